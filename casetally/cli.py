@@ -5,6 +5,7 @@ import configparser
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -13,18 +14,20 @@ from casetally.jobs import backfill, daily, registry, workbooks
 from casetally.operators.cases import REGISTRY_ENTRY_DATE
 from casetally.plans.catalog import QUERIES
 from casetally.session import session_builder
+from casetally.sources.headers import INPUT_HEADERS
+from casetally.sources.jdbc import Database
 from casetally.sources.parquet import store
 from casetally.sources.tables import checked, read_table, read_tables
 from casetally.sources.workbook_reader import workbook_files
-from casetally.streaming import exports, follow_ups
+from casetally.streaming import exports, follow_ups, once
 from casetally.streaming.work_plan import PlanUpsertStream
 from casetally.streaming.workbooks import WorkbookLandingStream
 
 STREAMS = {
     "closure-ledger": exports.ClosureLedgerStream,
     "plan-adherence": exports.TeamAdherenceStream,
-    "overdue-alerts": exports.OverdueAlertStream,
-    "follow-up-dedup": follow_ups.FirstListingStream,
+    "overdue-alerts": once.OverdueAlertStream,
+    "follow-up-dedup": once.FirstListingStream,
     "follow-up-hourly": follow_ups.HourlyCountStream,
     "production-progress": follow_ups.ProductionProgressStream,
     "plan-follow-up-match": follow_ups.FollowUpMatchStream,
@@ -65,9 +68,10 @@ def _import_registry(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = configparser.ConfigParser(interpolation=None, default_section="connection")
     settings.optionxform = str
     if args.properties:
-        settings.read_file(args.properties)
-    how = (args.table, args.split_column, args.connections, settings.defaults())
-    registry.import_registry(spark, args.input, args.output, *how)
+        settings.read_string(args.properties.read_text())
+    database = Database(args.input, settings.defaults(), args.connections)
+    source = (args.table, args.split_column, args.entry_date, args.entry_column)
+    registry.import_registry(spark, database, args.output, *source)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,8 +140,10 @@ def _parser() -> argparse.ArgumentParser:
     copy = command("import-registry", _import_registry)
     copy.add_argument("--table", default=registry.REGISTRY_TABLE)
     copy.add_argument("--split-column", default="registry_id", help="an integer column")
+    copy.add_argument("--entry-date", help="dd/MM/yyyy; copy only that midnight's entries")
+    copy.add_argument("--entry-column", default=INPUT_HEADERS["entry_ts"])
     copy.add_argument("--connections", type=int, default=8)
-    copy.add_argument("--properties", type=open, help="INI file with a [connection] section")
+    copy.add_argument("--properties", type=Path, help="INI file with a [connection] section")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)

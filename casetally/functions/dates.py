@@ -1,7 +1,7 @@
 """Calendar arithmetic. Times are local and carry no zone, so the session's zone never matters."""
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ def yesterday() -> date:
     return date.today() - timedelta(days=1)
 
 
+def day_first_midnight(text: str) -> datetime:
+    """The start of a day written ``dd/MM/yyyy``."""
+    return datetime.strptime(text, "%d/%m/%Y")
+
+
 def among_days(column: str, days: Collection[date]) -> Column:
     """``isin`` for thousands of days, sent to Spark as one expression instead of day by day."""
     return F.expr(f"`{column}` IN ({_literals(days)})") if days else F.lit(False)

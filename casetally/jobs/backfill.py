@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from casetally.functions.dates import among_days
 from casetally.operators.archive import Archive, distinct_days
@@ -11,6 +12,7 @@ from casetally.operators.closures import closure_ledger, tally_archive_closures
 from casetally.operators.rows import expand_copies
 from casetally.rules import DEFAULT_RULES, Rules
 from casetally.sources.ledger import Ledger
+from casetally.sources.tables import LEDGER_COLUMNS, schema_of
 
 
 def backfill_ledger(
@@ -40,6 +42,12 @@ def backfill_ledger(
     return pending
 
 
+def ledger_schema(follow_ups: DataFrame) -> StructType:
+    """The columns of a ledger that is backfilled with these follow-up lists."""
+    no_closures = follow_ups.sparkSession.createDataFrame([], schema_of(LEDGER_COLUMNS))
+    return closure_ledger(no_closures, follow_ups).schema
+
+
 def _ledger_of(
     days: Sequence[date], archive: Archive, follow_ups: DataFrame, rules: Rules
 ) -> DataFrame:

@@ -1,11 +1,10 @@
 """Copying the case registry out of its database."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
+from casetally.functions.dates import day_first_midnight
 from casetally.sources.headers import INPUT_HEADERS
-from casetally.sources.jdbc import read_database_table
+from casetally.sources.jdbc import Database
 from casetally.sources.parquet import store
 
 REGISTRY_TABLE = "BASE CND"
@@ -13,18 +12,20 @@ REGISTRY_TABLE = "BASE CND"
 
 def import_registry(
     spark: SparkSession,
-    url: str,
+    database: Database,
     output: str,
     table: str = REGISTRY_TABLE,
     split_column: str = "registry_id",
-    connections: int = 8,
-    properties: Mapping[str, str] | None = None,
+    entry_date: str | None = None,
+    entry_column: str = INPUT_HEADERS["entry_ts"],
 ) -> DataFrame:
     """Replace ``<output>/case_registry.parquet`` by a database table and return the stored rows.
 
-    Columns named like spreadsheet headers get their standard names, so that ``output`` can be the
-    daily job's input folder.
+    With an ``entry_date`` (``dd/MM/yyyy``), the database sends only the rows whose
+    ``entry_column`` is that day's midnight. Columns named like spreadsheet headers get their
+    standard names, so that ``output`` can be the daily job's input folder.
     """
-    rows = read_database_table(spark, url, table, split_column, connections, properties)
+    where = database.at_time(entry_column, day_first_midnight(entry_date)) if entry_date else None
     names = {header: column for column, header in INPUT_HEADERS.items()}
-    return store(rows.withColumnsRenamed(names), output, "case_registry.parquet")
+    rows = database.read(spark, table, split_column, where).withColumnsRenamed(names)
+    return store(rows, output, "case_registry.parquet")

@@ -1,10 +1,9 @@
 """Questions about whole cases: their registry entries, their descent and their links."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetally.functions.dates import day_first_midnight
 from casetally.operators import graphs
 from casetally.operators.joins import join_on
 from casetally.rules import DEFAULT_RULES, Rules
@@ -18,12 +17,11 @@ def registry_entries(
 ) -> DataFrame:
     """The registry rows entered exactly at midnight of a date written ``dd/MM/yyyy``.
 
-    A text column is compared with the text itself. Either filter reaches a Parquet or JDBC scan.
+    A text column is compared with the text itself.
     """
-    midnight = datetime.strptime(entry_date, "%d/%m/%Y")
-    if dict(registry.dtypes)[column] == "string":
-        return registry.where(registry[column] == entry_date)
-    return registry.where(registry[column] == F.lit(midnight.isoformat()).cast("timestamp_ntz"))
+    midnight = F.lit(day_first_midnight(entry_date).isoformat()).cast("timestamp_ntz")
+    is_text = dict(registry.dtypes)[column] == "string"
+    return registry.where(F.col(column) == (entry_date if is_text else midnight))
 
 
 def registry_reconciliation(

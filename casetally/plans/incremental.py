@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.jobs import merges
-from casetally.jobs.backfill import backfill_ledger
+from casetally.jobs.backfill import backfill_ledger, ledger_schema
 from casetally.plans.defaults import output_folder
 from casetally.sources.ledger import Ledger
 from casetally.sources.tables import read_table, read_tables
@@ -11,9 +11,10 @@ from casetally.sources.tables import read_table, read_tables
 
 def ledger_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The closure ledger of every archived day, resumed where an earlier run stopped."""
+    history, follow_ups = read_tables(spark, folder, "backlog_history", "follow_up_history")
     output = output_folder(spark, output)
-    backfill_ledger(*read_tables(spark, folder, "backlog_history", "follow_up_history"), output)
-    return Ledger(spark, output).read()
+    backfill_ledger(history, follow_ups, output)
+    return Ledger(spark, output).read(ledger_schema(follow_ups))
 
 
 def backlog_state_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetally.plans.defaults import output_folder
 from casetally.sources.tables import read_table
-from casetally.streaming import exports, follow_ups
+from casetally.streaming import exports, follow_ups, once
 from casetally.streaming.replay import replay
 from casetally.streaming.work_plan import PlanUpsertStream
 from casetally.streaming.workbooks import WorkbookLandingStream
@@ -23,14 +23,14 @@ def stream_plan_adherence(spark: SparkSession, folder: str, output: str | None =
 
 def stream_overdue_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One alert per open request and deadline that it passes."""
-    return replay(exports.OverdueAlertStream(spark, output_folder(spark, output)), folder)
+    return replay(once.OverdueAlertStream(spark, output_folder(spark, output)), folder)
 
 
 def stream_follow_up_dedup(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Each completed follow-up once, although lists repeat it."""
-    return replay(follow_ups.FirstListingStream(spark, output_folder(spark, output)), folder)
+    return replay(once.FirstListingStream(spark, output_folder(spark, output)), folder)
 
 
 def stream_follow_up_hourly(

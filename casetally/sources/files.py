@@ -14,6 +14,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
+def exists(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether any path below ``folder`` matches a glob pattern."""
+    system, path = _locate(spark, f"{folder}/{pattern}")
+    return bool(system.globStatus(path))
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder unless it exists, and return its full URI."""
     system, path = _locate(spark, folder)

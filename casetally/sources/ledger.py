@@ -5,9 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casetally.sources import files
-from casetally.sources.parquet import replace_partition, replace_partitions
+from casetally.sources.parquet import replace_partitions, replace_table
 from casetally.sources.tables import LEDGER_COLUMNS, schema_of
 
 
@@ -18,21 +19,21 @@ class Ledger:
         self.spark = spark
         self.root = f"{output}/ledger"
 
-    def read(self) -> DataFrame:
-        """All days, with every extra follow-up column that any day has."""
-        if not files.find(self.spark, self.root, "closed_date=*/*.parquet"):
-            return self.spark.createDataFrame([], schema_of(LEDGER_COLUMNS))
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """All days. Without a ``schema``, every extra follow-up column of any day is included."""
+        if not files.exists(self.spark, self.root, "closed_date=*/*.parquet"):
+            return self.spark.createDataFrame([], schema or schema_of(LEDGER_COLUMNS))
+        if schema:
+            return self.spark.read.schema(schema).parquet(self.root).to(schema.toNullable())
         rows = self.spark.read.parquet(self.root, mergeSchema=True)
-        standard = [name for name in LEDGER_COLUMNS if name in rows.columns]
-        extras = [f"`{name}`" for name in rows.columns if name not in standard]
-        return rows.withColumn("closed_date", F.to_date("closed_date")).select(*standard, *extras)
+        return rows.withColumn("closed_date", F.to_date("closed_date"))
 
     def replace_day(self, rows: DataFrame, day: date) -> DataFrame:
         """Make ``rows`` the finished ledger of one day, and return that day as stored.
 
         No rows leave the day empty. No other day is read or written.
         """
-        replace_partition(rows, self.root, "closed_date", day)
+        replace_table(rows.drop("closed_date"), self._folder(day))
         stored = self.spark.read.schema(rows.schema).parquet(self._folder(day))
         return stored.withColumn("closed_date", F.lit(day))
 

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from casetally.sources import files
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Overwrite a table and leave a success marker, whatever the session's defaults are."""
+def replace_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, *, mark_success: bool = True
+) -> None:
+    """Overwrite all of a table, whatever the session's defaults for partitions and markers are."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark_success)
     writer.parquet(path, partitionBy=partition_by)
 
 
@@ -21,11 +23,6 @@ def store(rows: DataFrame, folder: str, table: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partition(rows: DataFrame, root: str, column: str, value: object) -> None:
-    """Make ``rows``, even if there are none, the whole content of one partition."""
-    replace_table(rows.drop(column), f"{root}/{column}={value}")
-
-
 def replace_partitions(rows: DataFrame, root: str, column: str, values: Iterable[object]) -> None:
     """Make ``rows`` the whole content of the partitions ``values``, in one pass over them.
 
@@ -43,6 +40,5 @@ def replace_partitions(rows: DataFrame, root: str, column: str, values: Iterable
         return
     survivors = old_files.intersection(files.find(spark, root, data_files))
     passed_over = {path.split("/")[0] for path in survivors}
-    for value in values:
-        if f"{column}={value}" in passed_over:
-            replace_partition(rows.limit(0), root, column, value)
+    for folder in passed_over.intersection(f"{column}={value}" for value in values):
+        replace_table(rows.drop(column).limit(0), f"{root}/{folder}", mark_success=False)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.sources import files
+from casetally.sources.parquet import replace_table
 
 
 class VersionedTable:
@@ -55,12 +56,7 @@ class VersionedTable:
         if version in self.versions():
             return
         folder = f"{self.root}/version={version}"
-        (
-            rows.withColumn("part", part)
-            .write.option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            .parquet(folder, mode="overwrite", partitionBy="part")
-        )
+        replace_table(rows.withColumn("part", part), folder, "part", mark_success=False)
         for name in parts:
             files.make_folder(self.spark, f"{folder}/part={name}")
         files.mark_success(self.spark, folder)

@@ -1,22 +1,21 @@
-"""Jobs over backlog exports that arrive in date order."""
+"""Jobs that compare backlog exports as they arrive, in date order."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casetally.functions.dates import among_days
 from casetally.operators.adherence import plan_adherence
 from casetally.operators.archive import Archive, distinct_days
-from casetally.operators.backlog import is_overdue
 from casetally.operators.closures import tally_archive_closures
 from casetally.operators.rows import expand_copies, stack
 from casetally.operators.work_plan import archive_status
 from casetally.rules import DEFAULT_RULES, ITEM, Rules
 from casetally.sources.ledger import Ledger
-from casetally.sources.tables import schema_of
-from casetally.sources.versioned import VersionedTable
-from casetally.streaming.job import StreamJob, first_occurrences
+from casetally.sources.tables import LEDGER_COLUMNS, schema_of
+from casetally.streaming.job import StreamJob
 
 
 class ExportComparison(StreamJob):
@@ -63,7 +62,7 @@ class ClosureLedgerStream(ExportComparison):
             Ledger(self.spark, self.output).replace_days(closures, archive.days[:-1])
 
     def read(self) -> DataFrame:
-        return Ledger(self.spark, self.output).read()
+        return Ledger(self.spark, self.output).read(StructType.fromDDL(schema_of(LEDGER_COLUMNS)))
 
 
 class TeamAdherenceStream(ExportComparison):
@@ -91,35 +90,3 @@ class TeamAdherenceStream(ExportComparison):
 
     def read(self) -> DataFrame:
         return self.scores.read()
-
-
-class OverdueAlertStream(StreamJob):
-    """Raises one alert per open request and deadline, on the first export after the deadline.
-
-    The state has no expiry, since an item may return with its old deadline at any time.
-    """
-
-    inputs = ("backlog_history",)
-    output_mode = "update"
-
-    @property
-    def alerts(self) -> VersionedTable:
-        details = "due_date date, alert_date date, days_overdue int, assignee string"
-        return self.stored("alerts", f"{schema_of(ITEM)}, {details}")
-
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        overdue = self.rules.case_requests(rows).where(is_overdue())
-        first = first_occurrences(overdue, [*ITEM, "due_date"], "snapshot_date", ["assignee"])
-        return first.selectExpr(
-            *ITEM,
-            "due_date",
-            "snapshot_date AS alert_date",
-            "datediff(snapshot_date, due_date) AS days_overdue",
-            "assignee",
-        )
-
-    def store_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.alerts.append(batch_no, batch)
-
-    def read(self) -> DataFrame:
-        return self.alerts.read()

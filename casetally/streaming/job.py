@@ -1,19 +1,19 @@
 """What all streaming jobs share: declared inputs, a checkpoint and batches that can be repeated."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casetally.rules import DEFAULT_RULES, Rules
+from casetally.sources import files
 from casetally.sources.tables import LAYOUTS, schema_of
 from casetally.sources.versioned import VersionedTable
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The Parquet files that arrive anywhere below a folder, as a stream of an input table."""
+    files.make_folder(spark, folder)
     schema = schema_of(LAYOUTS[table].columns)
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
@@ -62,23 +62,3 @@ class StreamJob(ABC):
     def stored(self, name: str, schema: str) -> VersionedTable:
         """One of the job's tables."""
         return VersionedTable(self.spark, f"{self.output}/{name}", schema)
-
-
-def first_occurrences(
-    rows: DataFrame, keys: Sequence[str], day: str, values: Sequence[str] = ()
-) -> DataFrame:
-    """Each key of a stream once, with its earliest ``day`` and that day's greatest ``values``.
-
-    The stream must arrive in order of ``day`` and be written in update mode. ``dropDuplicates``
-    would pick any row of a batch that spans several days, and would shuffle every copy of a hot
-    key. Here the state keeps the first and the latest batch time at which a key was seen, and a
-    key passes while the two are equal.
-    """
-    earliest = F.max(F.struct(-F.unix_date(day), day, *values))
-    return (
-        rows.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(earliest.alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*keys, *(f"first.{name}" for name in (day, *values)))
-    )
