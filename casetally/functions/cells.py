@@ -1,19 +1,22 @@
 """Spreadsheet cells: from stored text to typed values, and from typed values to sheet XML."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casetally.sources.xlsx import CELL_CHARACTERS, DAY_ZERO
+from casetally.functions.constants import array_of
+from casetally.sources.xlsx import CELL_CHARACTERS, DATE_STYLE, DAY_ZERO, NUMBER_STYLE, TIME_STYLE
 
 _SECONDS_PER_DAY = 86_400
 _DAY_FIRST = r"\A(\d\d)/(\d\d)/((?!0000)\d{4})((?: \d\d:\d\d:\d\d)?)\z"
 # Spreadsheet programs keep 15 digits of a number, so longer ids are written as text.
 _LARGEST_EXACT_NUMBER = 10**15 - 1
 # Characters that XML cannot carry. A sheet holds them in the form _x001F_.
-_NOT_IN_XML = [*range(0x00, 0x09), 0x0B, 0x0C, *range(0x0E, 0x20), 0xFFFE, 0xFFFF]
+_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+_NOT_PLAIN = r"[\x00-\x1F&<>\uFFFE\uFFFF]|_x|\A | \z"
 _XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 
@@ -28,7 +31,7 @@ def cell_value(text: Column, is_number: Column, day_zero: Column, data_type: str
         return moment.cast(data_type)
     plain = F.when(is_number, plain_digits(text)).otherwise(text)
     if data_type == "bigint":
-        return F.when(plain.rlike(r"\A[+-]?\d+\z"), plain.try_cast("bigint"))
+        plain = F.regexp_extract(plain, r"\A[+-]?\d+\z", 0)
     return plain.try_cast(data_type)
 
 
@@ -48,54 +51,55 @@ def day_first_moment(text: Column) -> Column:
 def serial_moment(number: Column, day_zero: Column) -> Column:
     """A serial date as a timestamp, rounded to seconds; null outside the years 1 to 9999."""
     seconds = F.rint(number.try_cast("double") * _SECONDS_PER_DAY).try_cast("bigint")
-    day = F.floor(seconds / _SECONDS_PER_DAY)
     earliest, latest = (F.datediff(F.lit(str(limit)), day_zero) for limit in (date.min, date.max))
-    elapsed = F.make_dt_interval(days=day.cast("int"), secs=F.pmod(seconds, _SECONDS_PER_DAY))
-    return F.when(day.between(earliest, latest), day_zero.cast("timestamp_ntz") + elapsed)
+    moment = day_zero.cast("timestamp_ntz") + F.expr("INTERVAL 1 SECOND") * seconds
+    return F.when(F.floor(seconds / _SECONDS_PER_DAY).between(earliest, latest), moment)
 
 
-def cell_xml(value: Column, data_type: T.DataType, address: Column) -> Column:
-    """The sheet XML of one cell; null for a null value, which leaves the cell empty."""
+def stored_cell(value: Column, data_type: T.DataType) -> Column:
+    """A value as a cell stores it: its ``text`` and, unless it is a text cell, its ``style``."""
+    style = F.lit(None)
     if isinstance(data_type, T.DateType):
-        return _number_cell(F.datediff(value, F.lit(str(DAY_ZERO))), address, style=1)
-    if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
+        value, style = F.datediff(value, F.lit(str(DAY_ZERO))), F.lit(DATE_STYLE)
+    elif isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
         seconds = F.hour(value) * 3600 + F.minute(value) * 60 + F.second(value)
-        serial = F.datediff(value, F.lit(str(DAY_ZERO))) + seconds / _SECONDS_PER_DAY
-        return _number_cell(serial, address, style=2)
-    if isinstance(data_type, T.NumericType):
-        exact = value.between(-_LARGEST_EXACT_NUMBER, _LARGEST_EXACT_NUMBER)
-        return F.when(exact, _number_cell(value, address)).otherwise(_text_cell(value, address))
-    return _text_cell(_escaped(F.substring(value.cast("string"), 1, CELL_CHARACTERS)), address)
+        value = F.datediff(value, F.lit(str(DAY_ZERO))) + seconds / _SECONDS_PER_DAY
+        style = F.lit(TIME_STYLE)
+    elif isinstance(data_type, T.NumericType):
+        style = F.when(value.between(-_LARGEST_EXACT_NUMBER, _LARGEST_EXACT_NUMBER), NUMBER_STYLE)
+    return F.struct(value, style).cast("struct<text: string, style: string>")
 
 
-def well_formed(xml: Column) -> Column:
-    """Rendered cells with the characters that XML forbids in their escaped form."""
-    forbidden = "[" + "".join(f"\\u{code:04X}" for code in _NOT_IN_XML) + "]"
+def cell_xml(cell: Column, address: Column) -> Column:
+    """The sheet XML of a stored cell; null for a null value, which leaves the cell empty."""
+    text, style = F.substring(cell["text"], 1, CELL_CHARACTERS), cell["style"]
+    as_number = _joined(' s="', style, '"><v>', text, "</v>")
+    as_plain_text = _joined(' t="inlineStr"><is><t>', text, "</t></is>")
+    as_escaped = _joined(' t="inlineStr"><is><t xml:space="preserve">', _escaped(text), "</t></is>")
+    as_text = F.when(text.rlike(_NOT_PLAIN), as_escaped).otherwise(as_plain_text)
+    return _joined('<c r="', address, '"', F.nvl2(style, as_number, as_text), "</c>")
 
-    def escape(character: Column) -> Column:
-        code = F.format_string("_x%04X_", F.ascii(character))
-        return F.when(character.rlike(forbidden), code).otherwise(character)
 
-    escaped = F.array_join(F.transform(F.split(xml, ""), escape), "")
-    return F.when(xml.rlike(forbidden), escaped).otherwise(xml)
+def row_xml(cells: Column, columns: Sequence[str], number: Column) -> Column:
+    """The sheet XML of a row of stored cells, which go into the columns with the given letters."""
+    rendered = F.zip_with(
+        cells, array_of(columns), lambda cell, column: cell_xml(cell, F.concat(column, number))
+    )
+    return _joined('<row r="', number, '">', F.concat_ws("", rendered), "</row>")
 
 
 def _escaped(text: Column) -> Column:
+    def carried(character: Column) -> Column:
+        code = F.format_string("_x%04X_", F.ascii(character))
+        return F.when(character.rlike(_NOT_IN_XML), code).otherwise(character)
+
     # Text that happens to begin like an escaped character has its underscore escaped.
     text = F.regexp_replace(text, r"_(?=x\p{XDigit}{4})", "_x005F_")
     for character, entity in _XML_ENTITIES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
-    return text
-
-
-def _number_cell(number: Column, address: Column, style: int = 0) -> Column:
-    return _cell(address, f' s="{style}"><v>', number, "</v>")
-
-
-def _text_cell(text: Column, address: Column) -> Column:
-    return _cell(address, ' t="inlineStr"><is><t xml:space="preserve">', text, "</t></is>")
+    pieces = F.split(text, f"(?={_NOT_IN_XML})|(?<={_NOT_IN_XML})")
+    return F.array_join(F.transform(pieces, carried), "")
 
 
-def _cell(address: Column, opening: str, content: Column, closing: str) -> Column:
-    start = F.concat(F.lit('<c r="'), address, F.lit(f'"{opening}'))
-    return F.concat(start, content.cast("string"), F.lit(f"{closing}</c>"))
+def _joined(*pieces: Column | str) -> Column:
+    return F.concat(*map(F.lit, pieces))

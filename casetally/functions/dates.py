@@ -21,12 +21,8 @@ def day_first_midnight(text: str) -> datetime:
 
 def among_days(column: str, days: Collection[date]) -> Column:
     """``isin`` for thousands of days, sent to Spark as one expression instead of day by day."""
-    return F.expr(f"`{column}` IN ({_literals(days)})") if days else F.lit(False)
-
-
-def day_array(days: Collection[date]) -> Column:
-    """The days as one array constant."""
-    return F.expr(f"CAST(array({_literals(days)}) AS ARRAY<DATE>)")
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{column}` IN ({literals})") if days else F.lit(False)
 
 
 def hour_start(moment: Column) -> Column:
@@ -60,10 +56,6 @@ def working_days_until(day: date, deadline: Column | str) -> Column:
     return F.when(count < 0, 0).otherwise(count)
 
 
-def _literals(days: Collection[date]) -> str:
-    return ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-
-
 def _week_of(day: date) -> tuple[date, int]:
     """The Monday of a day's week, and the working days of that week through the day."""
     return day - timedelta(days=day.weekday()), min(day.weekday() + 1, 5)

@@ -7,6 +7,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from casetally.functions.constants import array_of
+
 # Portuguese month abbreviations, from January.
 MONTH_NAMES = ("JAN", "FEV", "MAR", "ABR", "MAI", "JUN", "JUL", "AGO", "SET", "OUT", "NOV", "DEZ")
 # The established monthly reports name January and number the other months.
@@ -15,7 +17,7 @@ JANUARY_ONLY = ("JAN",)
 
 def month_label(month: Column, names: Sequence[str] = JANUARY_ONLY) -> Column:
     """The name of a month given as 1 to 12, or its digits where ``names`` ends before it."""
-    named = F.try_element_at(F.lit(list(names)).cast("array<string>"), month)
+    named = F.try_element_at(array_of(names), month)
     return F.coalesce(named, month.cast("string"))
 
 

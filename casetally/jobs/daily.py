@@ -3,15 +3,17 @@
 Every output is replaced as a whole, so after a stop the run is simply started again.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import yesterday
 from casetally.functions.labels import JANUARY_ONLY
+from casetally.jobs.parallel import side_by_side
 from casetally.operators import adherence, closures, work_plan
 from casetally.operators.cases import REGISTRY_ENTRY_DATE, registry_entries
 from casetally.operators.rows import stack
@@ -65,9 +67,14 @@ def run_daily(
     plan = work_plan.normalized_plan(plan, day, rules)
 
     ledger = store_ledger(before, after, follow_ups, output, day, options, rules)
-    store_extracts(work_plan.portfolio_extracts(plan, ledger, day, rules), output, rules)
-    store(entries, output, "registry_entries")
-    return stack_reports(store_reports(plan, ledger, output, day, options, rules))
+    extracts = work_plan.portfolio_extracts(plan, ledger, day, rules)
+    reports, *_ = side_by_side(
+        spark,
+        lambda: store_reports(plan, ledger, output, day, options, rules),
+        lambda: store_extracts(extracts, output, rules),
+        lambda: store(entries, output, "registry_entries"),
+    )
+    return stack_reports(reports)
 
 
 def store_ledger(
@@ -107,27 +114,33 @@ def store_reports(
 
     Only the two daily reports read the plan. The others are rolled up from those as stored.
     """
-    reports = {}
-
-    def publish(name: str, report: DataFrame) -> DataFrame:
-        ordered = adherence.in_key_order(adherence.with_text(report), options.month_names)
-        reports[name] = store(ordered, f"{output}/reports", name)
-        return reports[name]
-
     if options.use_history:
         ledger = Ledger(plan.sparkSession, output).read()
     status = work_plan.plan_status(plan, ledger, None if options.use_history else day, rules)
-    volumes = adherence.production_adherence(plan, ledger, rules, match_counts=options.match_counts)
-    months = {"by_year": options.by_year, "month_names": options.month_names}
+    by_case = adherence.plan_adherence(status)
+    by_volume = adherence.production_adherence(
+        plan, ledger, rules, match_counts=options.match_counts
+    )
+    monthly = partial(adherence.monthly, by_year=options.by_year, month_names=options.month_names)
     total = adherence.yearly if options.by_year else adherence.roll_up
 
-    by_case = publish("plan_adherence_daily", adherence.plan_adherence(status))
-    publish("plan_adherence_monthly", adherence.monthly(by_case, **months))
-    publish("plan_adherence_yearly", adherence.yearly(by_case))
-    by_volume = publish("production_adherence_daily", volumes)
-    publish("production_adherence_monthly", adherence.monthly(by_volume, **months))
-    publish("production_adherence_total", total(by_volume))
-    return reports
+    def publish(name: str, report: DataFrame) -> DataFrame:
+        ordered = adherence.in_key_order(adherence.with_text(report), options.month_names)
+        return store(ordered, f"{output}/reports", name)
+
+    def publish_all(measure: str, per_day: DataFrame, **roll_ups: Callable) -> dict[str, DataFrame]:
+        stored = publish(f"{measure}_daily", per_day)
+        reports = {f"{measure}_daily": stored}
+        for grain, roll_up in roll_ups.items():
+            reports[f"{measure}_{grain}"] = publish(f"{measure}_{grain}", roll_up(stored))
+        return reports
+
+    plan_reports, production_reports = side_by_side(
+        plan.sparkSession,
+        lambda: publish_all("plan_adherence", by_case, monthly=monthly, yearly=adherence.yearly),
+        lambda: publish_all("production_adherence", by_volume, monthly=monthly, total=total),
+    )
+    return plan_reports | production_reports
 
 
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.dates import among_days
 from casetally.operators.archive import Archive, distinct_days
-from casetally.operators.backlog import HOLDING
+from casetally.operators.backlog import HOLDING, packed_states
 from casetally.operators.rows import stack
 from casetally.rules import DEFAULT_RULES, ITEM, Rules
 from casetally.sources.tables import schema_of
@@ -93,25 +93,21 @@ class BacklogVersions(ExportMerge):
     )
 
     def _store(self, load: Archive, version: int) -> None:
-        state = F.struct(*HOLDING)
-        listings = load.rows.groupBy(*ITEM, "snapshot_date").agg(F.max(state).alias("state"))
-        listings = load.on_calendar(listings).selectExpr(
-            *ITEM, "state", "snapshot_date AS valid_from", "next_date AS valid_to"
-        )
-        # What was open lasts until the first new export, where a listing may continue it.
+        runs = load.runs(packed_states(load, HOLDING), "listed")
+        # What was open lasts until the first new export, where a run may continue it.
         until_now = F.coalesce("valid_to", F.lit(load.days[0]))
-        stored = self.table.read(["latest"]).withColumns({"state": state, "valid_to": until_now})
+        stored = self.table.read(["latest"]).withColumn("valid_to", until_now)
 
         by_date = Window.partitionBy(*ITEM).orderBy("valid_from")
         adjoins = F.equal_null(F.lag("valid_to").over(by_date), "valid_from")
-        unchanged = F.equal_null(F.lag("state").over(by_date), "state")
+        unchanged = F.equal_null(F.lag(F.struct(*HOLDING)).over(by_date), F.struct(*HOLDING))
         first_no = F.coalesce(F.max("version_no").over(by_date), F.lit(1))
         versions = (
-            stack(stored.drop(*HOLDING), listings)
+            stack(stored, runs)
             .withColumn("starts", ~(adjoins & unchanged))
             .withColumn("is_latest", F.isnull(F.lead("valid_from").over(by_date)))
             .withColumn("version_no", first_no + F.count_if("starts").over(by_date).cast("int") - 1)
-            .groupBy(*ITEM, "version_no", *(f"state.{name}" for name in HOLDING))
+            .groupBy(*ITEM, "version_no", *HOLDING)
             .agg(
                 F.min("valid_from").alias("valid_from"),
                 F.max_by("valid_to", "valid_from").alias("valid_to"),

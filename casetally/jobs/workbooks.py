@@ -6,8 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetally.functions.constants import array_of
 from casetally.functions.dates import yesterday
 from casetally.jobs import daily
+from casetally.jobs.parallel import side_by_side
 from casetally.operators.work_plan import normalized_plan, portfolio_extracts
 from casetally.rules import DEFAULT_RULES, Rules
 from casetally.sources import xlsx
@@ -62,9 +64,13 @@ def run_daily_from_workbooks(
     intake = take_in(deliveries, output)
     ledger = store_ledger(intake, output, day, options, rules)
     plan = normalized_plan(intake.table("work_plan"), day, rules)
-    export_ledger(ledger, output, days=[day])
-    export_extracts(portfolio_extracts(plan, ledger, day, rules), output, rules)
-    return daily.stack_reports(daily.store_reports(plan, ledger, output, day, options, rules))
+    reports, *_ = side_by_side(
+        deliveries.sparkSession,
+        lambda: daily.store_reports(plan, ledger, output, day, options, rules),
+        lambda: export_ledger(ledger, output, days=[day]),
+        lambda: export_extracts(portfolio_extracts(plan, ledger, day, rules), output, rules),
+    )
+    return daily.stack_reports(reports)
 
 
 def export_ledger(
@@ -104,7 +110,7 @@ def export_extracts(
     return write_workbooks(
         extracts,
         f"{output}/workbooks",
-        F.map_from_arrays(F.lit(portfolios), F.lit(names))[F.col("portfolio")],
+        F.map_from_arrays(array_of(portfolios), array_of(names))[F.col("portfolio")],
         {name: EXTRACT_HEADERS[name] for name in EXTRACT_COLUMNS},
         [F.asc_nulls_last("due_date"), "row_seq"],
         always=names,

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetally.functions.constants import array_of
 from casetally.operators.joins import join_on
 from casetally.operators.rows import stack
 from casetally.sources import files
@@ -131,7 +132,7 @@ def _solve_by_elimination(
     system = _sum_of_outer_products(vectors, size + 1)
     effects = np.linalg.solve(system[:size, :size] + penalty * np.eye(size), system[:size, size])
 
-    known = F.lit(effects.tolist())
+    known = array_of(effects.tolist(), "double")
     unexplained = F.col("amount") - F.col("observations") * sum(known[at] for at in positions)
     majors = _per_level(cells.withColumn("amount", unexplained), [major])
     majors = majors.withColumn("effect", F.col("amount") / (F.col("observations") + penalty))
@@ -144,8 +145,8 @@ def _position(factor: str, minor: pa.Table) -> Column:
     levels = enumerate(minor.to_pylist())
     rows = {level["factor_value"]: at for at, level in levels if level["factor"] == factor}
     of_null = F.lit(rows.pop(None, None))
-    values = F.lit(list(rows)).cast("array<string>")
-    return F.coalesce(F.map_from_arrays(values, F.lit(list(rows.values())))[F.col(factor)], of_null)
+    by_value = F.map_from_arrays(array_of(rows), array_of(rows.values(), "int"))
+    return F.coalesce(by_value[F.col(factor)], of_null)
 
 
 def _sum_of_outer_products(vectors: DataFrame, size: int) -> np.ndarray:

@@ -7,7 +7,7 @@ from statistics import median
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetally.functions.dates import day_array
+from casetally.functions.constants import array_of
 from casetally.operators.rows import copies
 from casetally.rules import DEFAULT_RULES, Rules
 from casetally.sources.scratch import materialize
@@ -24,7 +24,7 @@ def daily_volumes(
         .agg(F.sum(copies(closures)).alias("closed"))
         .groupBy("portfolio")
         .agg(counted.alias("per_day"))
-        .withColumn("closed_date", F.explode(day_array(days)))
+        .withColumn("closed_date", F.explode(array_of(days, "date")))
         .selectExpr("portfolio", "closed_date", "coalesce(per_day[closed_date], 0) AS closed")
     )
 

@@ -92,6 +92,28 @@ class Archive:
             .drop("block", "_bit")
         )
 
+    def runs(self, packed: DataFrame, flag: str) -> DataFrame:
+        """Turn masks into a row per unbroken run of exports within a block.
+
+        A run lasts from ``valid_from`` until the export of ``valid_to``, null after the last one.
+        """
+        size = EXPORTS_PER_BLOCK
+        starts = (
+            packed.withColumn("_bit", F.explode(F.expr(f"sequence(0, {size - 1})")))
+            .where(f"getbit({flag} & ~shiftleft({flag}, 1), _bit) = 1")
+            .withColumn("_rest", F.expr(f"shiftright({flag} & {(1 << size) - 1}, _bit)"))
+            .withColumn("export_no", F.expr("block + _bit"))
+        )
+        length = F.expr("bit_count(_rest & ~(_rest + 1))")
+        ends = (
+            self.on_calendar(starts, by="export_no")
+            .withColumnRenamed("snapshot_date", "valid_from")
+            .withColumn("export_no", F.col("export_no") + length - 1)
+            .drop("next_date", "block", flag, "_bit", "_rest")
+        )
+        dated = self.on_calendar(ends, by="export_no").withColumnRenamed("next_date", "valid_to")
+        return dated.drop("export_no", "snapshot_date")
+
     def outcome_mask(self) -> Column:
         """For packed rows, the bits of the block's own exports that have a later export."""
         last = len(self.days) - 1

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetally.functions.constants import array_of
 from casetally.functions.labels import folded
 from casetally.operators.archive import Archive
 from casetally.operators.joins import join_on
@@ -29,24 +30,27 @@ def input_profile(
     tables: Mapping[str, DataFrame], columns: Sequence[str] = PROFILED_COLUMNS
 ) -> DataFrame:
     """Rows, nulls, distinct values and the heaviest value's rows, per table and column it has."""
-    cells = []
+    lines = [(table, name) for table in tables for name in columns if name in tables[table].columns]
+    counts = []
     for table, rows in tables.items():
-        values = rows.select(*(name for name in columns if name in rows.columns))
-        # A weightless row of nulls gives an empty table its lines in the profile.
-        blank = stack(values.limit(0), rows.sparkSession.range(1).select())
-        for part, weight in ((values, 1), (blank, 0)):
-            labels = {"table_name": F.lit(table), "weight": F.lit(weight)}
-            cells.append(_as_cells(part).withColumns(labels))
+        own = {name: line for line, (owner, name) in enumerate(lines) if owner == table}
+        line = F.coalesce(*(F.when(F.grouping(name) == 0, line) for name, line in own.items()))
+        per_value = rows.groupingSets([[name] for name in own], *own)
+        per_value = per_value.agg(line.alias("line"), F.count("*").alias("holders"))
+        has_value = " OR ".join(f"`{name}` IS NOT NULL" for name in own)
+        counts.append(per_value.selectExpr("line", "holders", f"{has_value} AS has_value"))
+    # A count of nothing per line keeps the lines of an empty table.
+    blanks = counts[0].sparkSession.range(len(lines), numPartitions=1)
+    counts.append(blanks.selectExpr("id AS line", "0 AS holders", "false AS has_value"))
+    table_names, column_names = (array_of(names)[F.col("line")] for names in zip(*lines))
     return (
-        stack(*cells)
-        .groupBy("table_name", "column_name", "value")
-        .agg(F.sum("weight").alias("holders"))
-        .groupBy("table_name", "column_name")
+        stack(*counts)
+        .groupBy(table_names.alias("table_name"), column_names.alias("column_name"))
         .agg(
             F.sum("holders").alias("total_rows"),
-            F.sum(F.nvl2("value", F.lit(0), "holders")).alias("null_rows"),
-            F.count("value").alias("distinct_values"),
-            F.max(F.nvl2("value", "holders", F.lit(0))).alias("top_value_rows"),
+            F.expr("sum(if(has_value, 0, holders))").alias("null_rows"),
+            F.count_if("has_value").alias("distinct_values"),
+            F.expr("max(if(has_value, holders, 0))").alias("top_value_rows"),
         )
     )
 
@@ -58,9 +62,10 @@ def label_variants(
     family = Window.partitionBy("column_name", "folded")
     usual_first = family.orderBy(F.desc("spelling_rows"), "spelling")
     return (
-        _as_cells(stack(*tables).select(*columns))
+        stack(*tables)
+        .unpivot([], list(columns), "column_name", "spelling")
         .dropna()
-        .groupBy("column_name", F.col("value").alias("spelling"))
+        .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("spelling_rows"))
         .withColumn("folded", folded("spelling"))
         .select(
@@ -209,9 +214,3 @@ def closure_sample(closures: DataFrame, size: int = 5, rules: Rules = DEFAULT_RU
     draw_no = F.row_number().over(Window.partitionBy(*keys).orderBy(digest))
     drawn = cases.select(*keys, draw_no.alias("draw_no"), "case_id").where(F.col("draw_no") <= size)
     return join_on(drawn, cases.groupBy(*keys).agg(F.count("*").alias("closed_cases")), keys)
-
-
-def _as_cells(rows: DataFrame) -> DataFrame:
-    """One row per cell: its ``column_name`` and its ``value`` as text."""
-    texts = rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in rows.columns))
-    return texts.unpivot([], rows.columns, "column_name", "value")

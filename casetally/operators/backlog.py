@@ -1,5 +1,7 @@
 """How the backlog itself changes: stock and flow, age, phase moves and returns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,22 +84,33 @@ def phase_counts(export: DataFrame) -> DataFrame:
     return states.groupBy("phase").agg(F.count("*").alias("items"))
 
 
-def phase_transitions(archive: Archive) -> DataFrame:
-    """How often items move from one phase to another, or stay, between successive exports.
+def packed_states(archive: Archive, columns: Sequence[str]) -> DataFrame:
+    """Per item, block and values of ``columns``, the mask ``listed`` of the exports showing them.
 
-    Each item gets a mask per phase of the exports in which that is its greatest phase. Its moves
-    from one phase to another are the bits that the first mask shares with the second, shifted by
-    one export. An item's masks are disjoint, so a block has no more of them than it has bits.
+    Where an export repeats an item, only the greatest values count. An item's masks are therefore
+    disjoint, and a block has no more of them than it has bits.
     """
-    item = Window.partitionBy(*ITEM, "block")
-    greater = item.orderBy(F.desc_nulls_last("phase")).rowsBetween(Window.unboundedPreceding, -1)
+    greater = (
+        Window.partitionBy(*ITEM, "block")
+        .orderBy(*map(F.desc_nulls_last, columns))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     outranked = F.coalesce(F.bit_or("listed").over(greater), F.lit(0))
-    states = (
-        archive.pack(archive.rows, [*ITEM, "phase"], listed=F.lit(True))
+    return (
+        archive.pack(archive.rows, [*ITEM, *columns], listed=F.lit(True))
         .withColumn("listed", F.col("listed").bitwiseAND(F.bitwise_not(outranked)))
         .where("listed != 0")
-        .fillna({"phase": BLANK})
     )
+
+
+def phase_transitions(archive: Archive) -> DataFrame:
+    """How often items move from one phase to another, or stay, between successive exports.
+
+    An item's moves from one phase to another are the bits that the first phase's mask shares with
+    the second's, shifted by one export.
+    """
+    item = Window.partitionBy(*ITEM, "block")
+    states = packed_states(archive, ["phase"]).fillna({"phase": BLANK})
     absent = F.bitwise_not(F.bit_or("listed").over(item))
     targets = F.array_append(
         F.collect_list(F.struct("phase", "listed")).over(item),

@@ -44,7 +44,7 @@ def tally_closures(
     before: DataFrame, after: DataFrame, day: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The closures between two exports, with repeats counted in ``COPIES``."""
-    closing = _closing_keys(before, after, ITEM, rules)
+    closing = _closing_keys(_both_exports(before, after, rules), ITEM)
     closed = join_on(before.where(rules.is_request()), closing, ITEM, "inner")
     return _stamp(closed, rules.request_phase, day).select(*LEDGER_COLUMNS, COPIES)
 
@@ -56,18 +56,22 @@ def closed_items(
 
     This is all that matching a plan needs, and it takes a single aggregation.
     """
-    closing = _closing_keys(before, after, ITEM, rules)
+    closing = _closing_keys(_both_exports(before, after, rules), ITEM)
     return _stamp(closing.drop(COPIES), rules.request_phase, day)
 
 
 def tally_archive_closures(archive: Archive, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The closures between all successive exports, with repeats counted in ``COPIES``."""
     keys = (*ITEM, "export_no")
-    before = archive.on_calendar(archive.rows.where(archive.has_outcome("snapshot_date")))
-    after = archive.on_calendar(archive.rows).where("export_no > 0")
-    after = after.withColumn("export_no", F.col("export_no") - 1)
-    closing = _closing_keys(before, after, keys, rules)
-    closed = join_on(before.where(rules.is_request()), closing, keys, "inner")
+    # In one scan, each row is set against the export before it and against the one after it.
+    roles = (
+        archive.on_calendar(archive.rows)
+        .withColumn("is_request", rules.is_request())
+        .selectExpr(*ITEM, "is_request", "stack(2, export_no, false, export_no - 1, true)")
+        .toDF(*ITEM, "is_request", "export_no", "is_later")
+    )
+    requests = archive.rows.where(rules.is_request() & archive.has_outcome("snapshot_date"))
+    closed = join_on(archive.on_calendar(requests), _closing_keys(roles, keys), keys, "inner")
     dated = _stamp(closed, rules.request_phase, F.col("snapshot_date"))
     return dated.select(*LEDGER_COLUMNS, COPIES)
 
@@ -103,18 +107,20 @@ def closure_ledger(
     return stack(closures, completed)
 
 
-def _closing_keys(
-    before: DataFrame, after: DataFrame, keys: Sequence[str], rules: Rules
-) -> DataFrame:
+def _both_exports(before: DataFrame, after: DataFrame, rules: Rules) -> DataFrame:
+    is_request = rules.is_request().alias("is_request")
+    earlier = before.select(*ITEM, is_request, F.lit(False).alias("is_later"))
+    return earlier.union(after.select(*ITEM, is_request, F.lit(True)))
+
+
+def _closing_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that close, with the number of closures that each of their request rows gives."""
-    requested = before.where(rules.is_request()).select(*keys, F.lit(True).alias("requested"))
-    listed = after.select(*keys, (~rules.is_request()).cast("int").alias("moved_on"))
     # The sum is null for a key that has left the backlog, which closes once.
-    per_row = F.coalesce(F.sum("moved_on"), F.lit(1))
+    per_row = F.expr("coalesce(sum(int(NOT is_request)) FILTER (WHERE is_later), 1)")
     return (
-        stack(requested, listed)
+        rows.where("is_later OR is_request")
         .groupBy(*keys)
-        .agg(F.bool_or("requested").alias("requested"), per_row.alias(COPIES))
+        .agg(F.expr("bool_or(NOT is_later) AS requested"), per_row.alias(COPIES))
         .where(f"requested AND {COPIES} > 0")
         .drop("requested")
     )

@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetally.functions.constants import array_of
 from casetally.operators.joins import join_on
 from casetally.sources.scratch import materialize
 
@@ -55,7 +56,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     ranges = _numbered_slices(rows.repartitionByRange(*order), order)
     sizes = dict(ranges.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    place = F.lit(list(starts))[F.col("_slice")] + F.col("_index")
+    place = array_of(starts, "bigint")[F.col("_slice")] + F.col("_index")
     return ranges.withColumn(name, place).drop("_slice", "_index")
 
 

@@ -6,10 +6,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetally.functions.constants import array_of
 from casetally.sources.headers import INPUT_HEADERS
 from casetally.sources.scratch import materialize
 from casetally.sources.tables import COLUMN_TYPES, LAYOUTS, schema_of
-from casetally.sources.workbook_reader import listed, sheet_records, typed_cell, unreadable_headers
+from casetally.sources.workbook_reader import listed, sheet_records, stored_text, typed_cell
 
 # Each kind of workbook is laid out like the input table of that name. Follow-ups require no
 # header and keep all their columns; of the other kinds, only the required columns are read.
@@ -81,10 +82,15 @@ def _judged(records: DataFrame) -> DataFrame:
         "extras": F.when(~F.col("kind").isin(_CLOSED_KINDS), others),
     }
     values = {name: typed_cell(INPUT_HEADERS[name], COLUMN_TYPES[name]) for name in INPUT_HEADERS}
+    unreadable = [
+        F.when(F.isnull(name) & F.isnotnull(stored_text(header)), header)
+        for name, header in INPUT_HEADERS.items()
+        if COLUMN_TYPES[name] != "string"
+    ]
     reason = F.coalesce(
         F.concat(F.lit("unreadable file: "), "damage"),
         F.concat(F.lit("missing columns: "), "missing_headers"),
-        F.concat(F.lit("unreadable cells: "), unreadable_headers(INPUT_HEADERS)),
+        F.concat(F.lit("unreadable cells: "), listed(F.array(*unreadable))),
     )
     evidence = {
         "cells": F.when(F.isnotnull("reason"), F.col("all_cells")),
@@ -105,7 +111,7 @@ def _judged(records: DataFrame) -> DataFrame:
 def _headers_of(kinds: Iterable[str]) -> Column:
     """The headers that are read for a record's kind; none unless it is one of ``kinds``."""
     choices = [
-        F.when(F.col("kind") == kind, F.lit([INPUT_HEADERS[name] for name in READ_COLUMNS[kind]]))
+        F.when(F.col("kind") == kind, array_of(map(INPUT_HEADERS.get, READ_COLUMNS[kind])))
         for kind in kinds
     ]
     return F.coalesce(*choices, F.array())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from casetally.functions.cells import cell_value
+from casetally.functions.constants import array_of
 from casetally.sources import xlsx
 from casetally.sources.tables import COLUMN_TYPES, LAYOUTS
 
@@ -39,7 +40,7 @@ def sheet_records(deliveries: DataFrame) -> DataFrame:
     contents = deliveries.select(*LAYOUTS["workbook_files"].required)
     cores = deliveries.sparkSession.sparkContext.defaultParallelism
     # Unzipping costs far more per byte than Spark expects when it sizes the tasks of a scan.
-    if contents.rdd.getNumPartitions() <= cores:
+    if contents.rdd.getNumPartitions() < cores:
         contents = contents.repartition(cores, "file_id")
     return contents.mapInArrow(xlsx.unzip_workbooks, from_arrow_schema(xlsx.RECORD_SCHEMA))
 
@@ -61,36 +62,22 @@ def read_sheets(deliveries: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     Standard columns get their standard type, others are text. A damaged file, a missing header or
     an unreadable cell fails the job; ``Intake`` sets such things aside instead.
     """
-    values = {
-        column: typed_cell(header, COLUMN_TYPES.get(column, "string"))
-        for column, header in headers.items()
-    }
-    absent = F.array_except(F.lit(list(headers.values())), F.map_keys("cells"))
-    problem = F.coalesce(
-        "damage",
-        F.concat(F.lit("missing "), listed(absent)),
-        F.concat(F.lit("unreadable "), unreadable_headers(headers)),
-    )
-    failure = F.raise_error(F.concat_ws(": ", "file_name", "problem"))
-    return (
-        sheet_records(deliveries)
-        .withColumns(values)
-        .withColumn("problem", problem)
-        .where(F.when(F.isnull("problem"), F.isnotnull("sheet_row")).otherwise(failure))
-        .select("file_name", "sheet_row", *headers)
-    )
-
-
-def unreadable_headers(headers: Mapping[str, str]) -> Column:
-    """For typed records, the headers whose cell holds something that gave no value, or null."""
-    failed = [
-        F.when(F.isnull(column), F.nvl2(stored_text(header), F.lit(header), F.lit(None)))
-        for column, header in headers.items()
-        if COLUMN_TYPES.get(column, "string") != "string"
-    ]
-    return listed(F.array(*failed).cast("array<string>"))
+    absent = F.array_except(array_of(headers.values()), F.map_keys("cells"))
+    file_fault = F.coalesce("damage", F.concat(F.lit("missing "), listed(absent)))
+    values = []
+    for column, header in headers.items():
+        cell_fault = F.when(F.isnotnull(stored_text(header)), f"unreadable {header}")
+        value = typed_cell(header, COLUMN_TYPES.get(column, "string"))
+        values.append(F.coalesce(value, _fail_on(cell_fault)).alias(column))
+    rows = sheet_records(deliveries).where(F.isnotnull("sheet_row") | _fail_on(file_fault))
+    return rows.select("file_name", "sheet_row", *values)
 
 
 def listed(names: Column) -> Column:
     """An array of names as text in code point order; null if it holds none."""
     return F.nullif(F.array_join(F.sort_array(names), ", "), F.lit(""))
+
+
+def _fail_on(fault: Column) -> Column:
+    """Null where there is no fault; otherwise an error that names the file and the fault."""
+    return F.when(F.isnotnull(fault), F.raise_error(F.concat_ws(": ", "file_name", fault)))

@@ -7,9 +7,10 @@ from collections.abc import Collection, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StringType
 
-from casetally.functions.cells import cell_xml, well_formed
+from casetally.functions.cells import row_xml, stored_cell
+from casetally.functions.constants import array_of
 from casetally.functions.ratios import quotient
 from casetally.operators.rows import number_within
 from casetally.sources import files, xlsx
@@ -54,21 +55,7 @@ def write_workbooks(
         rows = rows.withColumn("_part", F.lit(1))
 
     targets = _files_to_write(spark, folder, parts)
-    header_rows = spark.createDataFrame(targets).withColumn("_is_header", F.lit(True))
-    sheet = Window.partitionBy("_book", "_part").orderBy(F.desc_nulls_last("_is_header"), *order)
-    suffix = F.when(F.col("_part") > 1, F.format_string(".part%d", "_part"))
-    uri = F.concat_ws("", F.lit(f"{folder}/"), "_book", suffix, F.lit(".xlsx"))
-    tasks = min(targets.num_rows, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    written = (
-        rows.unionByName(header_rows, allowMissingColumns=True)
-        .repartition(max(1, tasks), "_book", "_part")
-        .withColumn("_row", F.row_number().over(sheet))
-        .sortWithinPartitions("_book", "_part", "_row")
-        .withColumn("_xml", _row_xml(rows.schema, headers))
-        .select(uri.alias("uri"), well_formed(F.col("_xml")).alias("xml"))
-        .mapInArrow(xlsx.zip_workbooks, "uri string")
-    )
-    return sorted(row.uri for row in written.collect())
+    return _write_sheets(rows, targets, headers, order) if targets else []
 
 
 def part_number(file_name: Column | str) -> Column:
@@ -77,26 +64,38 @@ def part_number(file_name: Column | str) -> Column:
 
 
 def _files_to_write(spark: SparkSession, folder: str, parts: Mapping[str, int]) -> pa.Table:
-    """Every part that a book needs now or has from an earlier run."""
+    """Every part that a book needs now or has from an earlier run, numbered and located."""
     targets = {(name, part + 1) for name, count in parts.items() for part in range(count)}
     earlier = (re.match(_CONTINUATION, name) for name in files.find(spark, folder, "*.part*.xlsx"))
     targets |= {(match[1], int(match[2])) for match in earlier if match and match[1] in parts}
-    records = [{"_book": name, "_part": part} for name, part in sorted(targets)]
-    return pa.Table.from_pylist(records, pa.schema({"_book": pa.string(), "_part": pa.int64()}))
-
-
-def _row_xml(schema: T.StructType, headers: Mapping[str, str]) -> Column:
-    """The XML of a sheet's row ``_row``, the first of which holds the headers."""
-    number = F.col("_row").cast("string")
-    columns, cells = [], []
-    for name in headers:
-        columns.append(xlsx.next_column(columns[-1] if columns else ""))
-        address = F.concat(F.lit(columns[-1]), number)
-        cells.append(cell_xml(F.col(f"`{name}`"), schema[name].dataType, address))
-    titles = F.zip_with(
-        F.lit(list(headers.values())),
-        F.lit([f"{letters}1" for letters in columns]),
-        lambda header, address: cell_xml(header, T.StringType(), address),
+    records = []
+    for number, (name, part) in enumerate(sorted(targets)):
+        uri = f"{folder}/{name}.xlsx" if part == 1 else f"{folder}/{name}.part{part}.xlsx"
+        records.append({"_book": name, "_part": part, "_file": number, "_uri": uri})
+    return pa.Table.from_pylist(records)
+
+
+def _write_sheets(
+    rows: DataFrame, targets: pa.Table, headers: Mapping[str, str], order: Sequence[Column | str]
+) -> list[str]:
+    """Deal the files out to tasks, and stream each one's header row and sorted rows into it."""
+    spark, letters = rows.sparkSession, ["A"]
+    while len(letters) < len(headers):
+        letters.append(xlsx.next_column(letters[-1]))
+    values = [stored_cell(F.col(f"`{name}`"), rows.schema[name].dataType) for name in headers]
+    titles = F.transform(array_of(headers.values()), lambda text: stored_cell(text, StringType()))
+    cells = F.when(F.col("_is_header"), titles).otherwise(F.array(*values))
+
+    places = spark.createDataFrame(targets).withColumn("_file", F.col("_file").cast("int"))
+    sheet = Window.partitionBy("_file").orderBy(F.desc_nulls_last("_is_header"), *order)
+    tasks = min(len(targets), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    written = (
+        rows.join(F.broadcast(places), ["_book", "_part"])
+        .unionByName(places.withColumn("_is_header", F.lit(True)), allowMissingColumns=True)
+        .repartitionById(tasks, "_file")
+        .withColumn("_row", F.row_number().over(sheet))
+        .sortWithinPartitions("_file", "_row")
+        .select("_uri", row_xml(cells, letters, F.col("_row").cast("string")).alias("xml"))
+        .mapInArrow(xlsx.zip_workbooks, "uri string")
     )
-    content = F.concat_ws("", F.when(F.col("_is_header"), titles).otherwise(F.array(*cells)))
-    return F.concat(F.lit('<row r="'), number, F.lit('">'), content, F.lit("</row>"))
+    return sorted(row.uri for row in written.collect())

@@ -11,7 +11,7 @@ import uuid
 import zipfile
 from collections.abc import Iterable, Iterator
 from datetime import date
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
 from xml.etree import ElementTree
@@ -29,6 +29,8 @@ CELL_CHARACTERS = 32_767
 # The day with serial number 0: the usual one, and that of workbooks in the 1904 date system.
 DAY_ZERO = date(1899, 12, 30)
 DAY_ZERO_1904 = date(1904, 1, 1)
+# The cell styles of a written workbook.
+NUMBER_STYLE, DATE_STYLE, TIME_STYLE = range(3)
 
 RECORD_SCHEMA = pa.schema(
     {
@@ -45,10 +47,12 @@ RECORD_SCHEMA = pa.schema(
     }
 )
 
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 2_000
+_BYTES_PER_PIECE = 1 << 16
+_BOOLEANS = ("FALSE", "TRUE")
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
-# The fixed parts of a workbook with one sheet. Cell style 1 shows a date, style 2 a date and time.
+# The fixed parts of a workbook with one sheet.
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINK = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -99,42 +103,49 @@ class FirstSheet:
         links = self._links(book_part)
         tab = book.find("{*}sheets/{*}sheet")
         self.part = next(links[link] for name, link in tab.items() if name.endswith("}id"))
-        shared = self._elements(links["sharedStrings"], "si") if "sharedStrings" in links else ()
+        shared = self._items(links["sharedStrings"], "sst") if "sharedStrings" in links else ()
         self.shared_strings = [self._text(item) for item in shared]
 
-    def rows(self) -> Iterator[tuple[int, dict[str, tuple[str, bool]]]]:
-        """Each row with a value: its number and, by column letters, ``(text, is_number)``."""
-        number = 0
-        for row in self._elements(self.part, "row"):
-            number, letters, cells = int(row.get("r", number + 1)), "", {}
-            for cell in row.iter(self.namespace + "c"):
-                letters = cell.get("r", "").rstrip("0123456789") or next_column(letters)
-                if text := self._value(cell):
-                    cells[letters] = (text, cell.get("t", "n") == "n")
-            if cells:
-                yield number, cells
-
-    def _value(self, cell: ElementTree.Element) -> str | None:
-        kind = cell.get("t")
-        if kind == "inlineStr":
-            return "".join(self._text(item) for item in cell.iter(self.namespace + "is"))
-        stored = cell.findtext(self.namespace + "v")
-        if stored and kind == "s":
-            return self.shared_strings[int(stored)]
-        return {"0": "FALSE", "1": "TRUE"}.get(stored) if kind == "b" else stored
-
-    def _text(self, item: ElementTree.Element) -> str:
-        runs = item.findall(self.namespace + "r") or [item]
-        text = "".join(run.findtext(self.namespace + "t", "") for run in runs)
-        return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
-
-    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
-        tag = self.namespace + name
+    def rows(self) -> Iterator[tuple[int, dict[str, str], list[str]]]:
+        """Each row with a value: its number, its texts by column and its columns of numbers."""
+        number, value_tag, inline_tag = 0, self.namespace + "v", self.namespace + "is"
+        for row in self._items(self.part, "worksheet/{*}sheetData"):
+            number, column, texts, numeric = int(row.get("r", number + 1)), "", {}, []
+            for cell in row:
+                column = cell.get("r", "").rstrip("0123456789") or next_column(column)
+                kind = cell.get("t", "n")
+                if kind == "inlineStr":
+                    text = self._text(cell.find(inline_tag))
+                elif text := cell.findtext(value_tag):
+                    if kind == "n":
+                        numeric.append(column)
+                    elif kind in ("s", "b"):
+                        text = (self.shared_strings if kind == "s" else _BOOLEANS)[int(text)]
+                if text:
+                    texts[column] = text
+            if texts:
+                yield number, texts, numeric
+
+    def _text(self, item: ElementTree.Element | None) -> str:
+        text = "" if item is None else item.findtext(self.namespace + "t")
+        if text is None:
+            text = "".join(run.text or "" for run in item.findall("{*}r/{*}t"))
+        if "_x" in text:
+            text = _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+        return text
+
+    def _items(self, part: str, container: str) -> Iterator[ElementTree.Element]:
+        """The children of one element of a part, which is parsed and let go of piece by piece."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         with self.archive.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+            while piece := stream.read(_BYTES_PER_PIECE):
+                parser.feed(piece)
+                for parent in document.findall("{*}" + container):
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall("{*}" + container + "/*")
 
     def _links(self, part: str) -> dict[str, str]:
         """The parts to which a part refers, both by link id and by type of link."""
@@ -178,38 +189,36 @@ def unzip_workbooks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _records(delivery: dict) -> Iterator[pa.RecordBatch]:
     sheet = FirstSheet(delivery["file_bytes"])
     common = {**delivery, "day_zero": sheet.day_zero, "file_bytes": None}
-    headers, data_rows, rows = {}, 0, sheet.rows()
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        if chunk[0][0] == 1:
-            headers = _headers(chunk.pop(0)[1])
-        data_rows += len(chunk)
-        yield _batch([common | _row(number, cells, headers) for number, cells in chunk])
-    yield _batch([{**delivery, "cells": dict.fromkeys(headers), "data_rows": data_rows}])
-
-
-def _headers(cells: dict) -> dict[str, str]:
-    """Column letters by header. Repeats of a header get the suffixes ``.1``, ``.2`` and so on."""
-    headers = {}
-    for letters, (text, _) in cells.items():
+    headers, records, data_rows = {}, [], 0
+    for number, texts, numeric in sheet.rows():
+        if number == 1:
+            headers = _distinct_headers(texts)
+            continue
+        cells = list(zip(headers.values(), map(texts.get, headers)))
+        numbers = [headers[column] for column in numeric if column in headers]
+        records.append({**common, "sheet_row": number, "cells": cells, "numbers": numbers})
+        data_rows += 1
+        if len(records) == _ROWS_PER_BATCH:
+            yield _batch(records)
+            records = []
+    summary = {**delivery, "cells": dict.fromkeys(headers.values()), "data_rows": data_rows}
+    yield _batch([*records, summary])
+
+
+def _distinct_headers(texts: dict[str, str]) -> dict[str, str]:
+    """The header of each column. Repeats get the suffixes ``.1``, ``.2`` and so on."""
+    columns = {}
+    for column, text in texts.items():
         header, repeat = text, 0
-        while header in headers:
+        while header in columns:
             repeat += 1
             header = f"{text}.{repeat}"
-        headers[header] = letters
-    return headers
-
-
-def _row(number: int, cells: dict, headers: dict[str, str]) -> dict:
-    found = [(header, *cells.get(letters, (None, False))) for header, letters in headers.items()]
-    return {
-        "sheet_row": number,
-        "cells": [(header, text) for header, text, _ in found],
-        "numbers": [header for header, _, is_number in found if is_number],
-    }
+        columns[header] = column
+    return {column: header for header, column in columns.items()}
 
 
 def _batch(records: list[dict]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
+    return pa.RecordBatch.from_struct_array(pa.array(records, pa.struct(RECORD_SCHEMA)))
 
 
 def zip_workbooks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +234,7 @@ def _write_workbook(uri: str, rows: Iterable[str]) -> None:
     system, path = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
     draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=2) as archive:
         for name, xml in _FIXED_PARTS.items():
             archive.writestr(zipfile.ZipInfo(name), xml)
         with io.TextIOWrapper(archive.open(_SHEET_PART, "w"), "utf-8", newline="") as sheet:
