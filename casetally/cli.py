@@ -15,6 +15,7 @@ from casetally.operators.cases import REGISTRY_ENTRY_DATE
 from casetally.plans.catalog import QUERIES
 from casetally.session import session_builder
 from casetally.sources.headers import INPUT_HEADERS
+from casetally.sources.intake import READ_COLUMNS
 from casetally.sources.jdbc import Database
 from casetally.sources.parquet import store
 from casetally.sources.tables import checked, read_table, read_tables
@@ -53,7 +54,12 @@ def _workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
         deliveries = read_table(spark, args.input, "workbook_files")
     else:
         deliveries = workbook_files(spark, args.input)
+    if args.kind:
+        deliveries = deliveries.replace(dict(args.kind), subset=["kind"])
     workbooks.run_daily_from_workbooks(deliveries, args.output, args.day, _options(args))
+    faults = spark.read.parquet(f"{args.output}/quarantine")
+    refused, left_out = faults.selectExpr("count_if(sheet_row IS NULL)", "count(sheet_row)").first()
+    print(f"Quarantined {refused} files and {left_out} rows")
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,6 +127,13 @@ def _parser() -> argparse.ArgumentParser:
     from_workbooks.add_argument(
         "--from-table", action="store_true", help="read <input>/workbook_files.parquet instead"
     )
+    from_workbooks.add_argument(
+        "--kind",
+        nargs=2,
+        action="append",
+        metavar=("NAME", "KIND"),
+        help=f"read the files NAME.xlsx as one of: {', '.join(READ_COLUMNS)}",
+    )
     switches = {
         "--true-ratio": "credit days over and under their planned volume too",
         "--by-year": "keep years apart in monthly reports and totals",

@@ -3,7 +3,7 @@
 Every output is replaced as a whole, so after a stop the run is simply started again.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from casetally.functions.dates import yesterday
 from casetally.functions.labels import JANUARY_ONLY
-from casetally.jobs.parallel import side_by_side
 from casetally.operators import adherence, closures, work_plan
 from casetally.operators.cases import REGISTRY_ENTRY_DATE, registry_entries
 from casetally.operators.rows import stack
 from casetally.rules import DEFAULT_RULES, Rules
+from casetally.session import side_by_side
 from casetally.sources.ledger import Ledger
-from casetally.sources.parquet import store
+from casetally.sources.parquet import store, store_all
 from casetally.sources.scratch import materialize
 from casetally.sources.tables import read_tables
 
@@ -95,11 +95,11 @@ def store_ledger(
 def store_extracts(extracts: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Replace each portfolio's extract, also by an empty one, and return the stored rows."""
     extracts = materialize(extracts, "extracts")
-    stored = [
-        store(extracts.where(F.col("portfolio") == portfolio), f"{output}/extracts", name)
+    by_name = {
+        name: extracts.where(F.col("portfolio") == portfolio)
         for portfolio, name in rules.extract_names.items()
-    ]
-    return stack(extracts.limit(0), *stored)
+    }
+    return stack(extracts.limit(0), *store_all(by_name, f"{output}/extracts").values())
 
 
 def store_reports(
@@ -114,33 +114,31 @@ def store_reports(
 
     Only the two daily reports read the plan. The others are rolled up from those as stored.
     """
+
+    def publish(**reports: DataFrame) -> dict[str, DataFrame]:
+        printable = {
+            name: adherence.in_key_order(adherence.with_text(report), options.month_names)
+            for name, report in reports.items()
+        }
+        return store_all(printable, f"{output}/reports")
+
     if options.use_history:
         ledger = Ledger(plan.sparkSession, output).read()
     status = work_plan.plan_status(plan, ledger, None if options.use_history else day, rules)
-    by_case = adherence.plan_adherence(status)
-    by_volume = adherence.production_adherence(
-        plan, ledger, rules, match_counts=options.match_counts
+    volumes = adherence.production_adherence(plan, ledger, rules, match_counts=options.match_counts)
+    per_day = publish(
+        plan_adherence_daily=adherence.plan_adherence(status), production_adherence_daily=volumes
     )
+
+    by_case, by_volume = per_day.values()
     monthly = partial(adherence.monthly, by_year=options.by_year, month_names=options.month_names)
     total = adherence.yearly if options.by_year else adherence.roll_up
-
-    def publish(name: str, report: DataFrame) -> DataFrame:
-        ordered = adherence.in_key_order(adherence.with_text(report), options.month_names)
-        return store(ordered, f"{output}/reports", name)
-
-    def publish_all(measure: str, per_day: DataFrame, **roll_ups: Callable) -> dict[str, DataFrame]:
-        stored = publish(f"{measure}_daily", per_day)
-        reports = {f"{measure}_daily": stored}
-        for grain, roll_up in roll_ups.items():
-            reports[f"{measure}_{grain}"] = publish(f"{measure}_{grain}", roll_up(stored))
-        return reports
-
-    plan_reports, production_reports = side_by_side(
-        plan.sparkSession,
-        lambda: publish_all("plan_adherence", by_case, monthly=monthly, yearly=adherence.yearly),
-        lambda: publish_all("production_adherence", by_volume, monthly=monthly, total=total),
+    return per_day | publish(
+        plan_adherence_monthly=monthly(by_case),
+        plan_adherence_yearly=adherence.yearly(by_case),
+        production_adherence_monthly=monthly(by_volume),
+        production_adherence_total=total(by_volume),
     )
-    return plan_reports | production_reports
 
 
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from casetally.operators.audits import with_plan_faults
-from casetally.sources.parquet import store
+from casetally.sources.parquet import store_all
 
 
 def validate_plan(plan: DataFrame, output: str) -> DataFrame:
@@ -12,5 +12,8 @@ def validate_plan(plan: DataFrame, output: str) -> DataFrame:
     Every row goes whole into exactly one of them, in the quarantine with its ``faults``.
     """
     judged = with_plan_faults(plan)
-    store(judged.where("faults IS NULL").drop("faults"), output, "clean_plan")
-    return store(judged.where("faults IS NOT NULL"), output, "plan_quarantine")
+    tables = {
+        "clean_plan": judged.where("faults IS NULL").drop("faults"),
+        "plan_quarantine": judged.where("faults IS NOT NULL"),
+    }
+    return store_all(tables, output)["plan_quarantine"]

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from casetally.functions.constants import array_of
 from casetally.functions.dates import yesterday
 from casetally.jobs import daily
-from casetally.jobs.parallel import side_by_side
 from casetally.operators.work_plan import normalized_plan, portfolio_extracts
 from casetally.rules import DEFAULT_RULES, Rules
+from casetally.session import side_by_side
 from casetally.sources import xlsx
 from casetally.sources.headers import EXTRACT_HEADERS, LEDGER_HEADERS
 from casetally.sources.intake import Intake

@@ -7,6 +7,7 @@ from casetally.functions.dates import day_first_midnight
 from casetally.operators import graphs
 from casetally.operators.joins import join_on
 from casetally.rules import DEFAULT_RULES, Rules
+from casetally.sources.scratch import materialize
 
 # The entry date whose registry rows the daily job delivers, written day first.
 REGISTRY_ENTRY_DATE = "15/10/2019"
@@ -61,6 +62,7 @@ def family_roots(
     """
     cases = registry.dropna(subset="case_id").withColumnRenamed("case_id", "node")
     parents = cases.groupBy("node").agg(F.max_by("parent_case_id", "registry_id").alias("parent"))
+    parents = materialize(parents, "parents")
     founders = parents.where("parent IS NULL").selectExpr("node", "node AS root", "0L AS depth")
     members = founders.unionByName(graphs.roots(parents.dropna())).selectExpr(
         "node AS case_id", "root AS root_case_id", "int(depth) AS depth"
@@ -80,7 +82,9 @@ def linked_groups(history: DataFrame) -> DataFrame:
     ``group_id`` is the group's smallest case. The cases of one filing number are linked to the
     smallest of them instead of to each other, which keeps the graph as small as the input.
     """
-    filings = history.select("case_id", "filing_no").dropna().distinct()
+    listed = history.select("case_id", "filing_no").dropna(subset="case_id").distinct()
+    listed = materialize(listed, "case-filings")
+    filings = listed.dropna()
     shared = (
         filings.groupBy("filing_no")
         .agg(F.min("case_id").alias("neighbour"), F.count("*").alias("cases"))
@@ -92,7 +96,7 @@ def linked_groups(history: DataFrame) -> DataFrame:
     linked = join_on(followers, sizes, ["group_id"]).unionByName(
         sizes.withColumn("case_id", F.col("group_id"))
     )
-    cases = history.select("case_id").dropna().distinct()
+    cases = listed.select("case_id").distinct()
     return cases.join(linked, "case_id", "left").selectExpr(
         "case_id",
         "coalesce(group_id, case_id) AS group_id",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.dates import working_days_until
 from casetally.operators.joins import join_on
-from casetally.operators.rows import number_within, stack
+from casetally.operators.rows import number_within, repeated, stack
 from casetally.operators.scheduling import daily_capacities, open_requests, schedule, with_capacity
 from casetally.rules import DEFAULT_RULES, ITEM, Rules
 from casetally.sources.scratch import materialize
@@ -135,12 +135,10 @@ def _offers(candidates: DataFrame, outlook: DataFrame) -> DataFrame:
     )
     quotas = materialize(quotas, "quotas")
 
-    slots = (
-        join_on(outlook.where("free_slots > 0"), quotas, ["team", "due_day"])
-        .where("supply - offered < used")
-        .selectExpr("team", "due_day", "assignee", "explode(sequence(1, least(free_slots, used)))")
-    )
-    slots = number_within(slots, ["team"], ["due_day", "assignee", "col"], "slot")
+    free = join_on(outlook.where("free_slots > 0"), quotas, ["team", "due_day"])
+    slots = repeated(free.where("supply - offered < used"), F.least("free_slots", "used"), "turn")
+    order = ["due_day", "assignee", "turn"]
+    slots = number_within(slots.select("team", *order), ["team"], order, "slot")
     served = (
         join_on(candidates, quotas, ["team", "due_day"])
         .withColumn("slot", F.expr("taken + place"))

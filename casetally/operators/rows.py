@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.constants import array_of
 from casetally.operators.joins import join_on
+from casetally.session import task_count
 from casetally.sources.scratch import materialize
 
 # Where this column is present, a row stands for that many equal rows.
@@ -33,21 +34,27 @@ def copies(rows: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
 
 
-def expand_copies(rows: DataFrame, chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
-    """Repeat each row as often as its ``COPIES`` column says.
+def repeated(
+    rows: DataFrame, times: Column, name: str, chunk: int = _COPIES_PER_CHUNK
+) -> DataFrame:
+    """Each row one or more ``times``, with its copies numbered from 1 in ``name``.
 
     Large counts are cut into chunks that are dealt out to all tasks before they are expanded.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    remaining = F.sequence(COPIES, F.lit(1), F.lit(-chunk))
+    chunk_ends = F.sequence(times, F.lit(1), F.lit(-chunk))
+    chunk_start = F.greatest(F.col(name) - (chunk - 1), F.lit(1))
     return (
-        rows.withColumn("_remaining", F.explode(remaining))
-        .repartition(tasks)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_remaining", F.lit(chunk)))))
-        .drop(COPIES, "_remaining", "_copy")
+        rows.withColumn(name, F.explode(chunk_ends))
+        .repartition(task_count(rows.sparkSession))
+        .withColumn(name, F.explode(F.sequence(chunk_start, name)))
     )
 
 
+def expand_copies(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``COPIES`` column says."""
+    return repeated(rows, F.col(COPIES), COPIES).drop(COPIES)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``: the row's place in ``order``, from 1.
 

@@ -1,4 +1,4 @@
-"""Proposing a day for every open request."""
+"""Proposing a day for every open request, and judging whether a plan can be met."""
 
 from datetime import date
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from casetally.functions.dates import working_day_after
 from casetally.functions.ratios import quotient
 from casetally.operators.joins import join_on
-from casetally.operators.rows import number_within
+from casetally.operators.rows import copies, number_within
+from casetally.operators.work_plan import planned_requests
 from casetally.rules import DEFAULT_RULES, ITEM, Rules
 
 
@@ -55,3 +56,31 @@ def clearance_plan(
     """Schedule every open request with its present assignee, at that assignee's usual pace."""
     requests = open_requests(backlog, rules).drop("team")
     return schedule(requests, daily_capacities(plan, day, rules), day)
+
+
+def plan_overload(
+    plan: DataFrame, closures: DataFrame, day: date, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The requests planned per assignee and day after ``day``, against that assignee's record.
+
+    Of the days on which the assignee has closed anything (``active_days``), ``days_achieved`` saw
+    at least as many closures as are planned. A plan is ``overloaded`` if under half of them did.
+    """
+    keys = ["assignee", "plan_date"]
+    ahead = plan.where(F.col("plan_date") > day).dropna(subset=["assignee", "case_id"])
+    planned = planned_requests(ahead, rules).groupBy(*keys).agg(F.count("*").alias("planned"))
+    record = (
+        closures.dropna(subset=["assignee", "case_id"])
+        .groupBy("assignee", "closed_date")
+        .agg(F.sum(copies(closures)).alias("closed"))
+        .groupBy("assignee")
+        .agg(F.collect_list("closed").alias("per_day"))
+    )
+    per_day = F.coalesce("per_day", F.array())
+    achieved = F.filter(per_day, lambda closed: closed >= F.col("planned"))
+    return (
+        planned.join(record, "assignee", "left")
+        .withColumns({"active_days": F.size(per_day), "days_achieved": F.size(achieved)})
+        .withColumn("overloaded", F.col("days_achieved") * 2 < F.col("active_days"))
+        .drop("per_day")
+    )

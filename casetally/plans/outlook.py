@@ -65,6 +65,12 @@ def backlog_clearance_plan(spark: SparkSession, folder: str, day: date = PLAN_DA
     return scheduling.clearance_plan(*read_tables(spark, folder, "backlog_curr", "work_plan"), day)
 
 
+def plan_overload(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+    """Coming days on which an assignee is planned for more than they have usually closed."""
+    closed = closures.tally_archive_closures(read_archive(spark, folder))
+    return scheduling.plan_overload(read_table(spark, folder, "work_plan"), closed, day)
+
+
 def workload_rebalancing(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
     """Handovers within each team that save deadlines, few in number and by whole cases."""
     return rebalancing.rebalance(*read_tables(spark, folder, "backlog_curr", "work_plan"), day)

@@ -64,3 +64,19 @@ queued AS (
 SELECT * EXCLUDE (waited), DATE '2021-02-01' + (waited + waited // 5 * 2)::INT AS proposed_date,
     coalesce(proposed_date > due_date, false) AS misses_deadline
 FROM queued"""
+
+PLAN_OVERLOAD = f"""{WITH_ARCHIVE},
+ahead AS (
+    SELECT assignee, plan_date, count(*) AS planned FROM kept
+    WHERE phase = 'Solicitação' AND plan_date > {DAY}
+        AND assignee IS NOT NULL AND case_id IS NOT NULL
+    GROUP BY ALL
+),
+record AS (
+    SELECT assignee, count(*) AS closed FROM closures WHERE case_id IS NOT NULL
+    GROUP BY assignee, closed_date
+)
+SELECT assignee, plan_date, planned, count(closed)::INT AS active_days,
+    (count(*) FILTER (closed >= planned))::INT AS days_achieved,
+    days_achieved < active_days / 2 AS overloaded
+FROM ahead LEFT JOIN record USING (assignee) GROUP BY 1, 2, 3"""

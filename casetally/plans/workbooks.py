@@ -11,7 +11,7 @@ from casetally.operators.rows import expand_copies
 from casetally.plans.defaults import PLAN_DAY, output_folder, read_archive
 from casetally.rules import ITEM
 from casetally.sources.headers import EXTRACT_HEADERS, LEDGER_HEADERS
-from casetally.sources.intake import READ_COLUMNS
+from casetally.sources.intake import READ_COLUMNS, Intake
 from casetally.sources.tables import LEDGER_COLUMNS, PLAN_COLUMNS, read_table, read_tables
 from casetally.sources.workbook_reader import read_sheets, workbook_files
 from casetally.sources.workbook_writer import DATA_ROWS_PER_SHEET, part_number
@@ -24,6 +24,11 @@ def workbook_intake_check(spark: SparkSession, folder: str, output: str | None =
     return workbooks.take_in(_deliveries(spark, folder), output_folder(spark, output)).files()
 
 
+def office_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Which workbooks each office has delivered, and the false closures that a gap would cause."""
+    return Intake(_deliveries(spark, folder)).readiness()
+
+
 def workbook_backlog_import(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:

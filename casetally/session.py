@@ -1,5 +1,9 @@
-"""A Spark session with the settings under which the jobs run best."""
+"""The Spark session: the settings under which the jobs run best, and keeping its cluster busy."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these; a session built elsewhere works too.
@@ -11,6 +15,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The jobs generate more classes than the default cache holds, and reuse many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building a lot.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,3 +25,19 @@ SETTINGS = {
 def session_builder(app_name: str = "casetally") -> SparkSession.Builder:
     """A builder with the recommended settings; master and sizing are left to the deployment."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks to deal out work that costs far more than its size in bytes suggests."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of ``steps``, run at once so that small jobs do not leave the cluster idle.
+
+    The steps keep the caller's job group and pool. All have ended before an error is raised.
+    """
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

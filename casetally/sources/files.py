@@ -1,23 +1,32 @@
 """Listing and marking files through Hadoop's client, so that any path Spark can read will do."""
 
+from itertools import islice
+
 from pyspark.sql import SparkSession
 
 # Spark writes this file into a folder once all of the folder's data is in place.
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def find(spark: SparkSession, folder: str, pattern: str, limit: int | None = None) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, relative to it and sorted."""
     system, path = _locate(spark, f"{folder}/{pattern}")
     depth = pattern.count("/") + 1
-    matches = (status.getPath().toString() for status in system.globStatus(path) or ())
+    matches = (found.getPath().toString() for found in islice(system.globStatus(path) or (), limit))
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
-def exists(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether any path below ``folder`` matches a glob pattern."""
-    system, path = _locate(spark, f"{folder}/{pattern}")
-    return bool(system.globStatus(path))
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists."""
+    system, path = _locate(spark, location)
+    return system.exists(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, which must not be taken."""
+    system, path = _locate(spark, source)
+    if exists(spark, target) or not system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"Cannot move {source} to {target}")
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:

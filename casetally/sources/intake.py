@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.constants import array_of
+from casetally.operators.rows import stack
+from casetally.rules import DEFAULT_RULES, Rules
 from casetally.sources.headers import INPUT_HEADERS
 from casetally.sources.scratch import materialize
 from casetally.sources.tables import COLUMN_TYPES, LAYOUTS, schema_of
@@ -58,6 +60,29 @@ class Intake:
             return rows.select(place.alias("row_seq"), *READ_COLUMNS[kind])
         return rows.select(*READ_COLUMNS[kind], *([] if kind in _CLOSED_KINDS else ["extras"]))
 
+    def readiness(self, rules: Rules = DEFAULT_RULES) -> DataFrame:
+        """The accepted and refused deliveries of every kind per office, which a folder names.
+
+        Without an accepted later export, all of an office's requests would pass for closed;
+        ``requests_at_risk`` counts them.
+        """
+        office = F.regexp_extract("file_name", r"(?s)(.*)/", 1).alias("office")
+        requests = self._current_rows.where((F.col("kind") == "backlog_prev") & rules.is_request())
+        facts = stack(
+            self.files().select(office, F.explode(array_of(READ_COLUMNS)).alias("kind")),
+            self.files().where(F.col("kind").isin(*READ_COLUMNS)).select(office, "kind", "status"),
+            requests.select(office, F.lit("backlog_curr").alias("kind"), "sheet_row"),
+        )
+        return (
+            facts.groupBy("office", "kind")
+            .agg(
+                F.count_if(F.col("status") == "accepted").alias("accepted"),
+                F.count_if(F.col("status") != "accepted").alias("refused"),
+                F.count("sheet_row").alias("requests_at_risk"),
+            )
+            .withColumn("requests_at_risk", F.expr("if(accepted = 0, requests_at_risk, 0)"))
+        )
+
     @cached_property
     def _current_rows(self) -> DataFrame:
         accepted = self.files().where("status = 'accepted'")

@@ -20,13 +20,15 @@ class Ledger:
         self.root = f"{output}/ledger"
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """All days. Without a ``schema``, every extra follow-up column of any day is included."""
-        if not files.exists(self.spark, self.root, "closed_date=*/*.parquet"):
-            return self.spark.createDataFrame([], schema or schema_of(LEDGER_COLUMNS))
-        if schema:
-            return self.spark.read.schema(schema).parquet(self.root).to(schema.toNullable())
-        rows = self.spark.read.parquet(self.root, mergeSchema=True)
-        return rows.withColumn("closed_date", F.to_date("closed_date"))
+        """All days, with the standard columns or those of ``schema``."""
+        schema = (schema or StructType.fromDDL(schema_of(LEDGER_COLUMNS))).toNullable()
+        if not files.exists(self.spark, self.root):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.root).to(schema)
+
+    def read_all_columns(self) -> DataFrame:
+        """All days, with every extra follow-up column of any day. This opens every file."""
+        return self.spark.read.parquet(self.root, mergeSchema=True)
 
     def replace_day(self, rows: DataFrame, day: date) -> DataFrame:
         """Make ``rows`` the finished ledger of one day, and return that day as stored.

@@ -1,9 +1,12 @@
 """Parquet sinks for results that a rerun replaces, whole or partition by partition."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from casetally.session import side_by_side
 from casetally.sources import files
 
 
@@ -18,11 +21,22 @@ def replace_table(
 
 def store(rows: DataFrame, folder: str, table: str) -> DataFrame:
     """Replace the table ``<folder>/<table>`` and return its stored rows."""
+    if not re.fullmatch(r"\w[\w. -]*", table):
+        raise ValueError(f"{table!r} is no plain table name, so replacing it could hit other data")
     path = f"{folder}/{table}"
     replace_table(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Replace several tables of a folder at the same time; return their stored rows by name."""
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(store, rows, folder, table) for table, rows in tables.items())
+    return dict(zip(tables, side_by_side(spark, *writes)))
+
+
 def replace_partitions(rows: DataFrame, root: str, column: str, values: Iterable[object]) -> None:
     """Make ``rows`` the whole content of the partitions ``values``, in one pass over them.
 
@@ -32,13 +46,15 @@ def replace_partitions(rows: DataFrame, root: str, column: str, values: Iterable
     """
     spark = rows.sparkSession
     files.make_folder(spark, root)
-    data_files = f"{column}=*/*.parquet"
-    old_files = set(files.find(spark, root, data_files))
+    existing = set(files.find(spark, root, f"{column}=*"))
+    old_files = [
+        path
+        for folder in existing.intersection(f"{column}={value}" for value in values)
+        for path in files.find(spark, root, f"{folder}/*.parquet", limit=1)
+    ]
     writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(root, mode="overwrite", partitionBy=column)
-    if not old_files:
-        return
-    survivors = old_files.intersection(files.find(spark, root, data_files))
-    passed_over = {path.split("/")[0] for path in survivors}
-    for folder in passed_over.intersection(f"{column}={value}" for value in values):
-        replace_table(rows.drop(column).limit(0), f"{root}/{folder}", mark_success=False)
+    for path in old_files:
+        if files.exists(spark, f"{root}/{path}"):
+            folder = f"{root}/{path.split('/')[0]}"
+            replace_table(rows.drop(column).limit(0), folder, mark_success=False)

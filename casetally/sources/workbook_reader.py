@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from casetally.functions.cells import cell_value
 from casetally.functions.constants import array_of
+from casetally.session import task_count
 from casetally.sources import xlsx
 from casetally.sources.tables import COLUMN_TYPES, LAYOUTS
 
@@ -38,10 +39,7 @@ def sheet_records(deliveries: DataFrame) -> DataFrame:
     headers as the keys of ``cells``.
     """
     contents = deliveries.select(*LAYOUTS["workbook_files"].required)
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    # Unzipping costs far more per byte than Spark expects when it sizes the tasks of a scan.
-    if contents.rdd.getNumPartitions() < cores:
-        contents = contents.repartition(cores, "file_id")
+    contents = contents.repartition(task_count(deliveries.sparkSession), "file_id")
     return contents.mapInArrow(xlsx.unzip_workbooks, from_arrow_schema(xlsx.RECORD_SCHEMA))
 
 

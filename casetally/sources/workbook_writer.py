@@ -13,6 +13,7 @@ from casetally.functions.cells import row_xml, stored_cell
 from casetally.functions.constants import array_of
 from casetally.functions.ratios import quotient
 from casetally.operators.rows import number_within
+from casetally.session import task_count
 from casetally.sources import files, xlsx
 from casetally.sources.scratch import materialize
 
@@ -88,7 +89,7 @@ def _write_sheets(
 
     places = spark.createDataFrame(targets).withColumn("_file", F.col("_file").cast("int"))
     sheet = Window.partitionBy("_file").orderBy(F.desc_nulls_last("_is_header"), *order)
-    tasks = min(len(targets), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(len(targets), task_count(spark))
     written = (
         rows.join(F.broadcast(places), ["_book", "_part"])
         .unionByName(places.withColumn("_is_header", F.lit(True)), allowMissingColumns=True)

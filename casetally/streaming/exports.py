@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from casetally.functions.dates import among_days
 from casetally.operators.adherence import plan_adherence
@@ -14,7 +13,7 @@ from casetally.operators.rows import expand_copies, stack
 from casetally.operators.work_plan import archive_status
 from casetally.rules import DEFAULT_RULES, ITEM, Rules
 from casetally.sources.ledger import Ledger
-from casetally.sources.tables import LEDGER_COLUMNS, schema_of
+from casetally.sources.tables import schema_of
 from casetally.streaming.job import StreamJob
 
 
@@ -53,7 +52,7 @@ class ExportComparison(StreamJob):
 
 
 class ClosureLedgerStream(ExportComparison):
-    """Adds a day's closures to the ledger when the next export arrives."""
+    """Adds a day's closures to a ledger of its own when the next export arrives."""
 
     def store_batch(self, batch: DataFrame, batch_no: int) -> None:
         archive = self.with_previous_export(batch, batch_no)
@@ -62,7 +61,7 @@ class ClosureLedgerStream(ExportComparison):
             Ledger(self.spark, self.output).replace_days(closures, archive.days[:-1])
 
     def read(self) -> DataFrame:
-        return Ledger(self.spark, self.output).read(StructType.fromDDL(schema_of(LEDGER_COLUMNS)))
+        return Ledger(self.spark, self.output).read()
 
 
 class TeamAdherenceStream(ExportComparison):

@@ -54,10 +54,13 @@ class StreamJob(ABC):
             .foreachBatch(self.store_batch)
         )
 
+    def streams(self, inbox: str) -> list[DataFrame]:
+        """The job's inputs as they arrive in ``<inbox>/<table>``."""
+        return [read_inbox(self.spark, f"{inbox}/{table}", table) for table in self.inputs]
+
     def catch_up(self, inbox: str) -> None:
-        """Process the files that have arrived in ``<inbox>/<table>`` for each input, then stop."""
-        streams = [read_inbox(self.spark, f"{inbox}/{table}", table) for table in self.inputs]
-        self.writer(*streams).trigger(availableNow=True).start().awaitTermination()
+        """Process the files that have arrived in an inbox since the last run, then stop."""
+        self.writer(*self.streams(inbox)).trigger(availableNow=True).start().awaitTermination()
 
     def stored(self, name: str, schema: str) -> VersionedTable:
         """One of the job's tables."""

@@ -1,8 +1,6 @@
 """Feeding archived tables to a streaming job, to build its tables before live files arrive."""
 
-from itertools import pairwise
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.sources import files
@@ -20,32 +18,36 @@ ARRIVAL_ORDER = {
 
 
 def replay(job: StreamJob, folder: str, deliveries: int = 3) -> DataFrame:
-    """Deliver a new job's inputs from a folder of tables to its inbox; return the job's result.
+    """Deliver a new job's inputs from a folder of tables, a batch at a time; return its result.
 
-    The job resumes from its checkpoint after each delivery, as it would on a schedule, and can go
-    on with live files in the same inbox, ``<output>/inbox``, afterwards. Deliveries that are in
-    place already are not made again, so a replay of the same tables can be restarted.
+    The deliveries are prepared aside and then moved into ``<output>/inbox`` one by one, so that
+    each appears whole and a stopped replay goes on with the rest. The job can continue with live
+    files in the same inbox afterwards.
     """
-    inbox = f"{job.output}/inbox"
-    delivered = files.find(job.spark, inbox, f"*/replay-*/{files.SUCCESS_MARKER}")
-    shares = {
-        table: in_deliveries(read_table(job.spark, folder, table), ARRIVAL_ORDER[table], deliveries)
-        for table in job.inputs
-    }
-    for number in range(deliveries):
-        for table, share in shares.items():
-            if f"{table}/replay-{number}/{files.SUCCESS_MARKER}" not in delivered:
-                replace_table(share[number], f"{inbox}/{table}/replay-{number}")
-        job.catch_up(inbox)
+    spark, inbox, waiting = job.spark, f"{job.output}/inbox", f"{job.output}/replay"
+    for table in job.inputs:
+        if not files.exists(spark, f"{waiting}/{table}/{files.SUCCESS_MARKER}"):
+            rows = read_table(spark, folder, table)
+            number = delivery_number(rows, ARRIVAL_ORDER[table], deliveries)
+            replace_table(rows.withColumn("delivery", number), f"{waiting}/{table}", "delivery")
+
+    query = job.writer(*job.streams(inbox)).start()
+    try:
+        for number in range(deliveries):
+            for delivery in files.find(spark, waiting, f"*/delivery={number}"):
+                files.move(spark, f"{waiting}/{delivery}", f"{inbox}/{delivery}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
     return job.read()
 
 
-def in_deliveries(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
-    """Cut a table into ``count`` successive ranges of a column, keeping equal values together."""
+def delivery_number(rows: DataFrame, column: str, count: int) -> Column:
+    """In which of ``count`` equally wide ranges of a column a row lies, from 0."""
     lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-    if lowest is None:
-        return [rows] * count
-    cuts = [lowest + (highest - lowest) * number // count for number in range(1, count)]
-    reached = [rows[column] <= F.lit(str(cut)).cast(rows.schema[column].dataType) for cut in cuts]
-    ranges = pairwise([F.lit(False), *reached, F.lit(True)])
-    return [rows.where(~earlier & through) for earlier, through in ranges]
+    number = F.lit(0)
+    if lowest is not None:
+        for step in range(1, count):
+            cut = F.lit(str(lowest + (highest - lowest) * step // count))
+            number += (F.col(column) > cut.cast(rows.schema[column].dataType)).cast("int")
+    return number

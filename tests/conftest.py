@@ -6,6 +6,10 @@ import pytest
 from casetally.session import session_builder
 from tests.support import messy
 
+ZONE = "America/Sao_Paulo"
+# The tests run thousands of tiny jobs, for which start-up counts and peak speed does not.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,9 +18,11 @@ def spark():
         session_builder("casetally-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Sao_Paulo")
+        .config("spark.sql.session.timeZone", ZONE)
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-Duser.timezone=America/Sao_Paulo")
+        .config("spark.driver.extraJavaOptions", f"-Duser.timezone={ZONE} {QUICK_START}")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.shuffle.sort.bypassMergeThreshold", "1")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

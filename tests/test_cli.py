@@ -34,12 +34,17 @@ def test_daily(spark, inputs, output):
     assert "PRESTAÇÃO DE CONTAS,37.5%" in lines(total, "portfolio", "adherence")
 
 
-def test_workbooks_from_a_folder(spark, tmp_path, output):
+def test_workbooks_from_a_folder(spark, tmp_path, output, capsys):
     office = tmp_path / "offices" / "north"
     office.mkdir(parents=True)
     for kind in KIND_COLUMNS:
-        (office / f"{kind}.xlsx").write_bytes(as_workbook(TABLES[kind]))
-    main(["workbooks", "--input", str(office.parent), "--output", output, "--day", str(DAY)])
+        name = "Plano geral" if kind == "work_plan" else kind
+        (office / f"{name}.xlsx").write_bytes(as_workbook(TABLES[kind]))
+    # A made-up damaged file.
+    (office / "draft.xlsx").write_bytes(b"Pasta;Fase")
+    folders = ["--input", str(office.parent), "--output", output]
+    main(["workbooks", *folders, "--day", str(DAY), "--kind", "Plano geral", "work_plan"])
+    assert capsys.readouterr().out == "Quarantined 1 files and 0 rows\n"
 
     def column(name: str, letters: str) -> list:
         rows = read_cells(Path(output, "workbooks", f"{name}.xlsx").read_bytes())

@@ -32,7 +32,7 @@ def report(spark, output: str, name: str) -> list[str]:
 
 
 def test_ledger_has_vanished_and_moved_on_requests_and_all_follow_ups(spark, finished):
-    ledger = Ledger(spark, finished).read()
+    ledger = Ledger(spark, finished).read_all_columns()
     assert lines(ledger, "case_id", "portfolio", "team", "stage", "note") == expected("""
         1,PRESTAÇÃO DE CONTAS,G1,Solicitação,
         2,PRESTAÇÃO DE CONTAS,G1,Solicitação,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from casetally.operators.rows import COPIES, expand_copies, number_rows, number_within
+from casetally.operators.rows import number_rows, number_within, repeated
 from tests.support.frames import settings, tuples
 
 
@@ -42,7 +42,9 @@ def test_identical_rows_get_consecutive_numbers(rows):
 
 def test_many_copies_are_expanded_by_many_tasks(spark):
     counts = {1: 1, 2: 9, 3: 10, 4: 11, 5: 995}
-    tallied = spark.createDataFrame(pa.table({"id": list(counts), COPIES: list(counts.values())}))
-    expanded = tuples(expand_copies(tallied, chunk=10).withColumn("task", F.spark_partition_id()))
-    assert Counter(key for key, _ in expanded) == counts
-    assert len({task for key, task in expanded if key == 5}) == 8
+    tallied = spark.createDataFrame(pa.table({"id": list(counts), "times": list(counts.values())}))
+    expanded = repeated(tallied, F.col("times"), "copy", chunk=10)
+    wanted = [(key, copy + 1) for key, times in counts.items() for copy in range(times)]
+    assert tuples(expanded, "id", "copy") == wanted
+    placed = tuples(expanded.select("id", F.spark_partition_id()))
+    assert len({task for key, task in placed if key == 5}) >= 8

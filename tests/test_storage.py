@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from casetally.jobs.quarantine import validate_plan
 from casetally.sources.ledger import Ledger
+from casetally.sources.parquet import store
 from casetally.sources.scratch import scratch_folder
 from casetally.sources.tables import read_table
 from casetally.sources.versioned import VersionedTable
@@ -32,17 +33,23 @@ def test_a_day_is_replaced_without_touching_the_others(spark, ledger):
     others = {name for name in file_names(ledger.root) if str(WEDNESDAY) in name}
     ledger.replace_day(frame(spark, "case_id,note\n7,corrected"), MONDAY)
     ledger.replace_day(frame(spark, "case_id"), TUESDAY)
-    assert lines(ledger.read(), "case_id", "note") == ["3,", "7,corrected"]
+    assert lines(ledger.read_all_columns(), "case_id", "note") == ["3,", "7,corrected"]
     assert others < file_names(ledger.root)
     assert ledger.finished_days() == {MONDAY, TUESDAY}
 
 
 def test_replacing_several_days_also_empties_those_without_rows(spark, ledger):
     ledger.replace_days(frame(spark, f"case_id,closed_date\n7,{MONDAY}"), [MONDAY, TUESDAY])
-    assert lines(ledger.read()) == [f"3,{WEDNESDAY}", f"7,{MONDAY}"]
+    assert lines(ledger.read(), "case_id", "closed_date") == [f"3,{WEDNESDAY}", f"7,{MONDAY}"]
     assert ledger.finished_days() == set()
 
 
+@pytest.mark.parametrize("name", ["", "..", "a/../..", "*"])
+def test_only_a_plainly_named_table_can_be_replaced(spark, output, name):
+    with pytest.raises(ValueError, match="no plain table name"):
+        store(spark.range(1), output, name)
+
+
 @pytest.fixture
 def table(spark, output) -> VersionedTable:
     stored = VersionedTable(spark, output, "team string, case_id bigint")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casetally.plans import streams_sql
 from casetally.sources.tables import LAYOUTS, read_table
 from casetally.streaming import exports, follow_ups, once
-from casetally.streaming.replay import ARRIVAL_ORDER, in_deliveries, replay
+from casetally.streaming.replay import ARRIVAL_ORDER, delivery_number, replay
 from casetally.streaming.work_plan import PlanUpsertStream
 from casetally.streaming.workbooks import WorkbookLandingStream
 from tests.support import messy
@@ -114,9 +114,10 @@ def test_the_order_of_arrival_does_not_matter(spark, folder, output, name):
     make_job, statement, _ = JOBS[name]
     job = make_job(spark, output, folder)
     for table in reversed(job.inputs):
-        shares = in_deliveries(read_table(spark, folder, table), ARRIVAL_ORDER[table], 2)
-        for share in reversed(shares):
-            deliver(job, table, share)
+        rows = read_table(spark, folder, table)
+        half = delivery_number(rows, ARRIVAL_ORDER[table], 2)
+        deliver(job, table, rows.where(half == 1))
+        deliver(job, table, rows.where(half == 0))
     assert_same_rows(tuples(job.read()), tuples(run_sql(folder, statement)))
 
 

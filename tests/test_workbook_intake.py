@@ -2,12 +2,14 @@
 
 from collections import defaultdict
 from datetime import datetime
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from casetally.plans import daily_sql, streams, workbooks
+from casetally.sources.headers import INPUT_HEADERS
 from casetally.sources.intake import Intake
 from casetally.sources.tables import LAYOUTS, LEDGER_COLUMNS
 from casetally.sources.workbook_reader import read_sheets
@@ -96,6 +98,30 @@ def test_landing_keeps_each_names_latest_good_file(spark, folder, verdicts):
     assert tuples(streams.stream_workbook_landing(spark, folder)) == ordered(wanted)
 
 
+def test_readiness_counts_every_kind_for_every_office(spark, folder, verdicts):
+    latest = {file["file_name"]: file for file in verdicts if file["status"] == "accepted"}
+    offices, wanted = {file["file_name"].split("/")[0] for file in verdicts}, []
+    for office, kind in product(offices, KIND_COLUMNS):
+        sent = [one["status"] for one in verdicts if one["file_name"] == f"{office}/{kind}.xlsx"]
+        accepted = sent.count("accepted")
+        listed = latest.get(f"{office}/backlog_prev.xlsx", {"rows": []})["rows"]
+        requests = sum(row["phase"] == "Solicitação" for row in listed)
+        at_risk = requests if kind == "backlog_curr" and not accepted else 0
+        wanted.append((office, kind, accepted, len(sent) - accepted, at_risk))
+    assert wanted and tuples(workbooks.office_readiness(spark, folder)) == ordered(wanted)
+
+
+def test_requests_are_at_risk_without_the_later_export(spark):
+    headers = [INPUT_HEADERS[name] for name in KIND_COLUMNS["backlog_prev"]]
+    earlier = workbook([headers, [1, None, "Solicitação"], [2, None, "Análise"]])
+    owed = Intake(deliveries(spark, earlier, kind="backlog_prev")).readiness().where("accepted = 0")
+    assert lines(owed, "kind", "requests_at_risk") == [
+        "backlog_curr,1",
+        "follow_ups,0",
+        "work_plan,0",
+    ]
+
+
 def test_loading_again_doubles_nothing(spark, messy_tables, output):
     first = tuples(workbooks.workbook_plan_import(spark, messy_tables, output))
     assert tuples(workbooks.workbook_plan_import(spark, messy_tables, output)) == first
