@@ -16,7 +16,7 @@ _DAY_FIRST = r"\A(\d\d)/(\d\d)/((?!0000)\d{4})((?: \d\d:\d\d:\d\d)?)\z"
 _LARGEST_EXACT_NUMBER = 10**15 - 1
 # Characters that XML cannot carry. A sheet holds them in the form _x001F_.
 _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
-_NOT_PLAIN = r"[\x00-\x1F&<>\uFFFE\uFFFF]|_x|\A | \z"
+_NOT_PLAIN = r"[\x00-\x1F&<>_\uFFFE-\uFFFF]"
 _XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 
@@ -76,12 +76,14 @@ def cell_xml(cell: Column, address: Column) -> Column:
     as_number = _joined(' s="', style, '"><v>', text, "</v>")
     as_plain_text = _joined(' t="inlineStr"><is><t>', text, "</t></is>")
     as_escaped = _joined(' t="inlineStr"><is><t xml:space="preserve">', _escaped(text), "</t></is>")
-    as_text = F.when(text.rlike(_NOT_PLAIN), as_escaped).otherwise(as_plain_text)
+    needs_care = text.rlike(_NOT_PLAIN) | (text != F.trim(text))
+    as_text = F.when(needs_care, as_escaped).otherwise(as_plain_text)
     return _joined('<c r="', address, '"', F.nvl2(style, as_number, as_text), "</c>")
 
 
 def row_xml(cells: Column, columns: Sequence[str], number: Column) -> Column:
     """The sheet XML of a row of stored cells, which go into the columns with the given letters."""
+    number = number.cast("string")
     rendered = F.zip_with(
         cells, array_of(columns), lambda cell, column: cell_xml(cell, F.concat(column, number))
     )

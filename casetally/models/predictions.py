@@ -1,6 +1,6 @@
 """What decides whether and when a request is closed, and predictions based on that."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,21 +77,25 @@ def predict_days_to_close(
 
     The model is learnt from requests that start after the first export and through
     ``learn_through``, and is stored in ``<output>/days_to_close_model``. It uses only what a
-    request's first export shows.
+    request's first export shows. Learning skips cut-short exports, whose exits are false.
     """
-    if (score_from - learn_through).days < horizon_days:
+    known_by = learn_through + timedelta(days=horizon_days)
+    if score_from < known_by:
         raise ValueError("The outcomes to learn from must be known when scoring starts")
-    timing = _timing("start_date")
-    factors = ["assignee", "request_type", *timing]
+    timing, start = _timing("start_date"), F.col("start_date")
     actual = F.least(F.datediff("exit_date", "start_date"), F.lit(horizon_days))
-    spells = first_spells(archive, ["request_type", "assignee", "due_date"], rules)
-    examples = materialize(spells.withColumns({**timing, "actual_days": actual}), "spell-examples")
-
-    start, path = F.col("start_date"), f"{output}/days_to_close_model"
-    is_new = start > F.lit(min(archive.days, default=None))
-    training = examples.where(is_new & (start <= learn_through))
-    effects.fit(training, F.col("actual_days"), factors).save(path)
-    scored = effects.predict(examples.where(start.between(score_from, score_through)), path, "days")
+
+    def examples(exports: Archive) -> DataFrame:
+        spells = first_spells(exports, ["request_type", "assignee", "due_date"], rules)
+        return spells.withColumns({**timing, "actual_days": actual})
+
+    path, first_day = f"{output}/days_to_close_model", min(archive.days, default=None)
+    training = examples(archive.covering(date.min, known_by).without_short_exports())
+    training = training.where((start > F.lit(first_day)) & (start <= learn_through))
+    effects.fit(training, F.col("actual_days"), ["assignee", "request_type", *timing]).save(path)
+
+    new = examples(archive).where(start.between(score_from, score_through))
+    scored = effects.predict(new, path, "days")
     predicted = _held_within("days", 1.0, float(horizon_days)).alias("predicted_days")
     return scored.select(*ITEM, "start_date", "actual_days", predicted)
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import cached_property
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from casetally.functions.dates import among_days
 
 # A bit mask covers this many exports and the one after them, which fills a positive bigint.
 EXPORTS_PER_BLOCK = 62
+# An export with less than this share of the previous one's rows is taken to be cut short.
+SHORT_BELOW = 0.75
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
@@ -33,7 +36,16 @@ class Archive:
     def covering(self, first: date, last: date) -> "Archive":
         """The exports that show the work done from ``first`` through ``last``."""
         days = [day for day in self.days if first <= day <= last]
-        days += [day for day in self.days if day > last][:1]
+        return self._only(days + [day for day in self.days if day > last][:1])
+
+    def without_short_exports(self) -> "Archive":
+        """The archive as if the cut-short exports had never been made."""
+        sizes = dict(self.rows.groupBy("snapshot_date").count().collect())
+        pairs = pairwise(self.days)
+        whole = [day for before, day in pairs if sizes[day] >= SHORT_BELOW * sizes[before]]
+        return self._only(self.days[:1] + whole)
+
+    def _only(self, days: list[date]) -> "Archive":
         return Archive(self.rows.where(among_days("snapshot_date", days)), days)
 
     @cached_property

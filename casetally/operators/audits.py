@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.constants import array_of
 from casetally.functions.labels import folded
-from casetally.operators.archive import Archive
+from casetally.operators.archive import SHORT_BELOW, Archive
 from casetally.operators.joins import join_on
 from casetally.operators.rows import stack
 from casetally.operators.work_plan import best_row
@@ -172,7 +172,7 @@ def rekeyed_closures(
     return lost.where("same_entry > 0 OR same_filing > 0")
 
 
-def export_completeness(archive: Archive, short_below: float = 0.75) -> DataFrame:
+def export_completeness(archive: Archive, short_below: float = SHORT_BELOW) -> DataFrame:
     """Every calendar day of the archive as ``ok``, ``missing`` or ``short``.
 
     An export is short if it has less than the share ``short_below`` of the previous one's rows.

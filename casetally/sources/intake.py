@@ -22,7 +22,7 @@ READ_COLUMNS = {
     "work_plan": tuple(name for name in LAYOUTS["work_plan"].required if name != "row_seq"),
     "follow_ups": LAYOUTS["follow_ups"].optional,
 }
-_CLOSED_KINDS = ["backlog_prev", "backlog_curr", "work_plan"]
+_FIXED_KINDS = ["backlog_prev", "backlog_curr", "work_plan"]
 
 _PLACE = ("file_id", "file_name", "kind", "sheet_row")
 _PLACE_SCHEMA = "file_id bigint, file_name string, kind string, sheet_row int"
@@ -34,7 +34,8 @@ class Intake:
     """A set of deliveries, unzipped and judged once."""
 
     def __init__(self, deliveries: DataFrame):
-        self.records = materialize(_judged(sheet_records(deliveries)), "intake")
+        judged = _with_reason(_with_values(_with_status(sheet_records(deliveries))))
+        self.records = materialize(judged, "intake")
 
     def files(self) -> DataFrame:
         """One row per delivery, with its status: accepted, missing_columns or unreadable."""
@@ -58,7 +59,7 @@ class Intake:
         if kind == "work_plan":
             place = F.col("file_id").cast("decimal(19)") * (1 << 31) + F.col("sheet_row")
             return rows.select(place.alias("row_seq"), *READ_COLUMNS[kind])
-        return rows.select(*READ_COLUMNS[kind], *([] if kind in _CLOSED_KINDS else ["extras"]))
+        return rows.select(*READ_COLUMNS[kind], *([] if kind in _FIXED_KINDS else ["extras"]))
 
     def readiness(self, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """The accepted and refused deliveries of every kind per office, which a folder names.
@@ -90,23 +91,35 @@ class Intake:
         return materialize(self.rows().join(latest, "file_id", "left_semi"), "current-rows")
 
 
-def _judged(records: DataFrame) -> DataFrame:
-    """Type the records and give each faulty one a ``reason``; drop the rows of refused files."""
-    missing = listed(F.array_except(_headers_of(_CLOSED_KINDS), F.map_keys("cells")))
+def _with_status(records: DataFrame) -> DataFrame:
+    """Add the file's ``status`` and ``missing_headers``, and drop the rows of refused files."""
+    missing = listed(F.array_except(_headers_of(_FIXED_KINDS), F.map_keys("cells")))
     status = (
         F.when(F.isnotnull("damage"), "unreadable")
         .when(F.isnotnull("missing_headers"), "missing_columns")
         .otherwise("accepted")
     )
+    judged = records.withColumn("missing_headers", missing).withColumn("status", status)
+    return judged.where("sheet_row IS NULL OR status = 'accepted'")
+
+
+def _with_values(records: DataFrame) -> DataFrame:
+    """Type the cells that the record's kind reads, and narrow ``cells`` down to those."""
     others = F.map_filter(
         "cells", lambda header, text: F.isnotnull(text) & ~F.array_contains("wanted", header)
     )
     split = {
         "all_cells": F.col("cells"),
         "cells": F.map_filter("cells", lambda header, _: F.array_contains("wanted", header)),
-        "extras": F.when(~F.col("kind").isin(_CLOSED_KINDS), others),
+        "extras": F.when(~F.col("kind").isin(_FIXED_KINDS), others),
     }
     values = {name: typed_cell(INPUT_HEADERS[name], COLUMN_TYPES[name]) for name in INPUT_HEADERS}
+    wanted = records.withColumn("wanted", _headers_of(READ_COLUMNS))
+    return wanted.withColumns(split).withColumns(values).drop("wanted", "numbers", "day_zero")
+
+
+def _with_reason(records: DataFrame) -> DataFrame:
+    """Give each faulty record a ``reason``. Only those keep their cells or bytes, as evidence."""
     unreadable = [
         F.when(F.isnull(name) & F.isnotnull(stored_text(header)), header)
         for name, header in INPUT_HEADERS.items()
@@ -121,16 +134,7 @@ def _judged(records: DataFrame) -> DataFrame:
         "cells": F.when(F.isnotnull("reason"), F.col("all_cells")),
         "file_bytes": F.when(F.isnotnull("reason"), F.col("file_bytes")),
     }
-    return (
-        records.withColumns({"missing_headers": missing, "wanted": _headers_of(READ_COLUMNS)})
-        .withColumn("status", status)
-        .where("sheet_row IS NULL OR status = 'accepted'")
-        .withColumns(split)
-        .withColumns(values)
-        .withColumn("reason", reason)
-        .withColumns(evidence)
-        .drop("wanted", "all_cells", "numbers", "day_zero", "damage")
-    )
+    return records.withColumn("reason", reason).withColumns(evidence).drop("all_cells", "damage")
 
 
 def _headers_of(kinds: Iterable[str]) -> Column:

@@ -35,7 +35,7 @@ class Ledger:
 
         No rows leave the day empty. No other day is read or written.
         """
-        replace_table(rows.drop("closed_date"), self._folder(day))
+        replace_table(rows.drop("closed_date").hint("rebalance"), self._folder(day))
         stored = self.spark.read.schema(rows.schema).parquet(self._folder(day))
         return stored.withColumn("closed_date", F.lit(day))
 

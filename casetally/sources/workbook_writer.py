@@ -95,8 +95,10 @@ def _write_sheets(
         .unionByName(places.withColumn("_is_header", F.lit(True)), allowMissingColumns=True)
         .repartitionById(tasks, "_file")
         .withColumn("_row", F.row_number().over(sheet))
+        .select("_file", "_row", "_uri", row_xml(cells, letters, F.col("_row")).alias("xml"))
+        .withColumn("size", F.sum(F.octet_length("xml")).over(Window.partitionBy("_file")))
         .sortWithinPartitions("_file", "_row")
-        .select("_uri", row_xml(cells, letters, F.col("_row").cast("string")).alias("xml"))
+        .select("_uri", "size", "xml")
         .mapInArrow(xlsx.zip_workbooks, "uri string")
     )
     return sorted(row.uri for row in written.collect())

@@ -49,6 +49,8 @@ RECORD_SCHEMA = pa.schema(
 
 _ROWS_PER_BATCH = 2_000
 _BYTES_PER_PIECE = 1 << 16
+# A larger sheet needs the 64-bit zip format, which not every spreadsheet program accepts.
+_PLAIN_ZIP_BYTES = 2_000_000_000
 _BOOLEANS = ("FALSE", "TRUE")
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
@@ -222,14 +224,17 @@ def _batch(records: list[dict]) -> pa.RecordBatch:
 
 
 def zip_workbooks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream ``(uri, xml)`` sheet rows, sorted by file and row, into workbooks; yield each uri."""
+    """Stream sheet rows, sorted by file and row, into workbooks, and yield each file's URI.
+
+    A row is its file's URI, the bytes of XML in its whole sheet, and its own XML.
+    """
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for uri, sheet in groupby(rows, key=itemgetter(0)):
-        _write_workbook(uri, (xml for _, xml in sheet))
+    for (uri, size), sheet in groupby(rows, key=itemgetter(0, 1)):
+        _write_workbook(uri, map(itemgetter(2), sheet), size > _PLAIN_ZIP_BYTES)
         yield pa.record_batch({"uri": [uri]})
 
 
-def _write_workbook(uri: str, rows: Iterable[str]) -> None:
+def _write_workbook(uri: str, rows: Iterable[str], is_huge: bool) -> None:
     """Write under a hidden name first, so that a lost or repeated task leaves no half file."""
     system, path = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
     draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
@@ -237,7 +242,8 @@ def _write_workbook(uri: str, rows: Iterable[str]) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=2) as archive:
         for name, xml in _FIXED_PARTS.items():
             archive.writestr(zipfile.ZipInfo(name), xml)
-        with io.TextIOWrapper(archive.open(_SHEET_PART, "w"), "utf-8", newline="") as sheet:
+        entry = archive.open(_SHEET_PART, "w", force_zip64=is_huge)
+        with io.TextIOWrapper(entry, "utf-8", newline="") as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>')
             sheet.writelines(rows)
             sheet.write("</sheetData></worksheet>")

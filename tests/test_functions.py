@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetally.functions import cells, dates, labels, ratios
-from tests.support.frames import frame, settings
+from casetally.functions.constants import array_of
+from tests.support.frames import final_plan, frame, settings
 
 
 def evaluate(spark, expression, **columns) -> list:
@@ -25,6 +26,13 @@ def test_percentages_print_all_their_digits_without_an_exponent(spark):
     assert evaluate(spark, text, part=[0, None], whole=[0, 4]) == ["nan%", "nan%"]
 
 
+def test_a_constant_array_is_exact_and_is_parsed_only_once(spark):
+    texts, numbers = ["a'\"\\", "ação \U0001f4ce", None], [0.1, 1e-300, -2 / 3]
+    rows = spark.range(1).select(array_of(texts), array_of(numbers, "double"), array_of([]))
+    assert tuple(rows.first()) == (texts, numbers, [])
+    assert "from_json" not in final_plan(rows.toDF("texts", "numbers", "nothing"))
+
+
 def test_months_without_a_name_are_numbered(spark):
     month, months = F.col("month").cast("int"), [1, 2, 12]
     assert evaluate(spark, labels.month_label(month), month=months) == ["JAN", "2", "12"]

@@ -86,7 +86,7 @@ def test_days_to_close_beat_the_training_mean_on_later_requests(spark, large_tab
     usual, rows = np.mean(run_sql(large_tables, learnt)["actual_days"]), scored.to_pandas()
     assert rows.predicted_days.between(1, 14).all()
     error = ((rows.actual_days - rows.predicted_days) ** 2).mean()
-    assert error < 0.95 * ((rows.actual_days - usual) ** 2).mean()
+    assert error < 0.87 * ((rows.actual_days - usual) ** 2).mean()
 
 
 def test_predictions_do_not_depend_on_later_exports(spark, messy_tables, output):
