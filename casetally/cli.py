@@ -18,6 +18,7 @@ from casetally.sources.headers import INPUT_HEADERS
 from casetally.sources.intake import READ_COLUMNS
 from casetally.sources.jdbc import Database
 from casetally.sources.parquet import store
+from casetally.sources.scratch import scratch_scope
 from casetally.sources.tables import checked, read_table, read_tables
 from casetally.sources.workbook_reader import workbook_files
 from casetally.streaming import exports, follow_ups, once
@@ -40,7 +41,9 @@ STREAMS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command named in ``arguments``, by default those of the process."""
     args = _parser().parse_args(arguments)
-    args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    with scratch_scope(spark):
+        args.run(spark, args)
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -103,6 +103,7 @@ def replanning_streaks(
     found on distinct dates, so a window holds no more rows than the calendar has days.
     """
     requests = rules.case_requests(plan).where(F.col("plan_date") <= day)
+    requests = requests.select(*REQUEST, "plan_date", "assignee").distinct()
     by_date = Window.partitionBy(*REQUEST).orderBy("plan_date")
     streak = Window.partitionBy(*REQUEST, "streak_no")
     measures = {

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -36,8 +37,11 @@ def task_count(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of ``steps``, run at once so that small jobs do not leave the cluster idle.
 
-    The steps keep the caller's job group and pool. All have ended before an error is raised.
+    The steps keep the caller's job group and context. All have ended before an error is raised.
     """
     with ThreadPoolExecutor(max(1, len(steps))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in running]

@@ -2,6 +2,7 @@
 
 from itertools import islice
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Spark writes this file into a folder once all of the folder's data is in place.
@@ -10,7 +11,7 @@ SUCCESS_MARKER = "_SUCCESS"
 
 def find(spark: SparkSession, folder: str, pattern: str, limit: int | None = None) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, relative to it and sorted."""
-    system, path = _locate(spark, f"{folder}/{pattern}")
+    system, path = locate(spark, f"{folder}/{pattern}")
     depth = pattern.count("/") + 1
     matches = (found.getPath().toString() for found in islice(system.globStatus(path) or (), limit))
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
@@ -18,30 +19,31 @@ def find(spark: SparkSession, folder: str, pattern: str, limit: int | None = Non
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.exists(path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new path, which must not be taken."""
-    system, path = _locate(spark, source)
-    if exists(spark, target) or not system.rename(path, _locate(spark, target)[1]):
+    system, path = locate(spark, source)
+    if exists(spark, target) or not system.rename(path, locate(spark, target)[1]):
         raise OSError(f"Cannot move {source} to {target}")
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder unless it exists, and return its full URI."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     system.mkdirs(path)
     return system.makeQualified(path).toString()
 
 
 def mark_success(spark: SparkSession, folder: str) -> None:
     """Record that a folder is completely written."""
-    system, path = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
+    system, path = locate(spark, f"{folder}/{SUCCESS_MARKER}")
     system.createNewFile(path)
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetally.sources import files
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch tables of the innermost scope")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path below ``spark.checkpoint.dir``, grouped by application for easy expiry.
@@ -25,4 +32,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, free of lineage."""
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    _made_in_scope.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that :func:`materialize` has made within it.
+
+    Results that are needed afterwards must be stored before the block ends.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for table in made:
+            system, path = files.locate(spark, table)
+            system.delete(path, True)

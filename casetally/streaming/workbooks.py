@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from casetally.operators.rows import stack
 from casetally.sources.intake import QUARANTINE_SCHEMA, ROW_SCHEMA, Intake
+from casetally.sources.scratch import scratch_scope
 from casetally.sources.versioned import VersionedTable, parts_of
 from casetally.streaming.job import StreamJob
 
@@ -33,7 +34,11 @@ class WorkbookLandingStream(StreamJob):
         return self.stored("quarantine", QUARANTINE_SCHEMA)
 
     def store_batch(self, batch: DataFrame, batch_no: int) -> None:
-        intake, this_part = Intake(batch), F.lit(f"batch-{batch_no}")
+        with scratch_scope(self.spark):
+            self._land(Intake(batch), batch_no)
+
+    def _land(self, intake: Intake, batch_no: int) -> None:
+        this_part = F.lit(f"batch-{batch_no}")
         self.quarantine.append(batch_no, intake.quarantine())
 
         before = self.names.read()

@@ -3,15 +3,17 @@
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from casetally.jobs.quarantine import validate_plan
+from casetally.session import side_by_side
 from casetally.sources.ledger import Ledger
 from casetally.sources.parquet import store
-from casetally.sources.scratch import scratch_folder
+from casetally.sources.scratch import materialize, scratch_folder, scratch_scope
 from casetally.sources.tables import read_table
 from casetally.sources.versioned import VersionedTable
 from tests.support.frames import file_names, frame, lines, settings, tuples
@@ -106,6 +108,17 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
         scratch_folder(session_on("yarn", None), "step")
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def folder_of_new_table() -> Path:
+        return Path(urlparse(materialize(spark.range(1), "step").inputFiles()[0]).path).parent
+
+    earlier = folder_of_new_table()
+    with scratch_scope(spark):
+        own = [folder_of_new_table(), *side_by_side(spark, folder_of_new_table)]
+        assert all(folder.exists() for folder in own)
+    assert earlier.exists() and not any(folder.exists() for folder in own)
+
+
 def test_clean_and_quarantined_rows_are_the_whole_plan(spark, messy_tables, output):
     plan = read_table(spark, messy_tables, "work_plan").withColumn("remark", F.lit("kept"))
     validate_plan(plan.withColumn("remark", F.lit("earlier run")), output)
