@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from casetally.functions.dates import yesterday
 from casetally.functions.labels import JANUARY_ONLY, MONTH_NAMES
 from casetally.jobs import backfill, daily, registry, workbooks
 from casetally.operators.cases import REGISTRY_ENTRY_DATE
@@ -97,10 +98,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the result of a ready-made query as <output>/results/<name>."""
     query = QUERIES[args.name]
     accepted = inspect.signature(query).parameters
-    if args.day and "day" not in accepted:
-        raise SystemExit(f"{args.name} takes no --day")
-    given = {"day": args.day, "output": args.output}
-    settings = {name: value for name, value in given.items() if value and name in accepted}
+    dates = {name: date.fromisoformat(value) for name, value in args.date}
+    known = [name for name, parameter in accepted.items() if parameter.annotation is date]
+    if not dates.keys() <= set(known):
+        raise SystemExit(f"The dates that {args.name} takes are: {', '.join(known) or 'none'}")
+    given = {"day": args.day or yesterday(), "output": args.output, **dates}
+    settings = {name: value for name, value in given.items() if name in accepted}
     store(query(spark, args.input, **settings), f"{args.output}/results", args.name).show()
 
 
@@ -167,5 +170,13 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    query.add_argument("--day", type=date.fromisoformat, help="the plan day")
+    query.add_argument("--day", type=date.fromisoformat, help="the plan day; default: yesterday")
+    query.add_argument(
+        "--date",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "DATE"),
+        help="another date that the query takes, such as the start of a forecast",
+    )
     return parser

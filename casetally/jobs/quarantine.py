@@ -11,9 +11,9 @@ def validate_plan(plan: DataFrame, output: str) -> DataFrame:
 
     Every row goes whole into exactly one of them, in the quarantine with its ``faults``.
     """
-    judged = with_plan_faults(plan)
+    checked = with_plan_faults(plan)
     tables = {
-        "clean_plan": judged.where("faults IS NULL").drop("faults"),
-        "plan_quarantine": judged.where("faults IS NOT NULL"),
+        "clean_plan": checked.where("faults IS NULL").drop("faults"),
+        "plan_quarantine": checked.where("faults IS NOT NULL"),
     }
     return store_all(tables, output)["plan_quarantine"]

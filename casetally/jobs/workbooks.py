@@ -24,7 +24,7 @@ EXTRACT_COLUMNS = (*PLAN_COLUMNS, "closed_case_id", "status")
 
 
 def take_in(deliveries: DataFrame, output: str, kinds: Sequence[str] = ()) -> Intake:
-    """Judge all deliveries, or those of some kinds, and replace ``<output>/quarantine``."""
+    """Check all deliveries, or those of some kinds, and replace ``<output>/quarantine``."""
     intake = Intake(deliveries.where(F.col("kind").isin(*kinds)) if kinds else deliveries)
     store(intake.quarantine(), output, "quarantine")
     return intake

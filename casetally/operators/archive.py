@@ -59,7 +59,7 @@ class Archive:
         return self.rows.sparkSession.createDataFrame(pa.table(columns))
 
     def has_outcome(self, column: str) -> Column:
-        """Whether a date's work can be judged: it has an export, and a later export exists."""
+        """Whether a date's work is known: it has an export, and a later export exists."""
         return among_days(column, self.days[:-1])
 
     def on_calendar(self, rows: DataFrame, by: str = "snapshot_date") -> DataFrame:

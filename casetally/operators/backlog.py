@@ -15,6 +15,8 @@ HOLDING = ("phase", "assignee", "team")
 BLANK = "(blank)"
 GONE = "(gone)"
 
+_SALTS = 1024
+
 
 def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each item of two exports as new, gone, phase_changed, reassigned or unchanged."""
@@ -88,19 +90,24 @@ def packed_states(archive: Archive, columns: Sequence[str]) -> DataFrame:
     """Per item, block and values of ``columns``, the mask ``listed`` of the exports showing them.
 
     Where an export repeats an item, only the greatest values count. An item's masks are therefore
-    disjoint, and a block has no more of them than it has bits.
+    disjoint, and a block has no more of them than it has bits. A hot key can be listed with any
+    number of values, so they first compete in salted groups and only the survivors meet.
     """
+    packed = archive.pack(archive.rows, [*ITEM, *columns], listed=F.lit(True))
+    survivors = _keep_greatest(packed, columns, F.pmod(F.xxhash64(*columns), _SALTS))
+    return _keep_greatest(survivors, columns)
+
+
+def _keep_greatest(packed: DataFrame, columns: Sequence[str], *salt: Column) -> DataFrame:
+    """Clear the bits that greater values of the same item have too, and drop the emptied masks."""
     greater = (
-        Window.partitionBy(*ITEM, "block")
+        Window.partitionBy(*ITEM, "block", *salt)
         .orderBy(*map(F.desc_nulls_last, columns))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     outranked = F.coalesce(F.bit_or("listed").over(greater), F.lit(0))
-    return (
-        archive.pack(archive.rows, [*ITEM, *columns], listed=F.lit(True))
-        .withColumn("listed", F.col("listed").bitwiseAND(F.bitwise_not(outranked)))
-        .where("listed != 0")
-    )
+    own = F.col("listed").bitwiseAND(F.bitwise_not(outranked))
+    return packed.withColumn("listed", own).where("listed != 0")
 
 
 def phase_transitions(archive: Archive) -> DataFrame:

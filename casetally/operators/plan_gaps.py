@@ -16,10 +16,10 @@ from casetally.rules import DEFAULT_RULES, ITEM, REQUEST, Rules
 
 def plan_slippage(plan: DataFrame, archive: Archive, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each planned request, its first closure on or after the planned day, and the delay."""
-    judged = plan.where(archive.has_outcome("plan_date")).dropna(subset="case_id")
+    covered = plan.where(archive.has_outcome("plan_date")).dropna(subset="case_id")
     closings = archive_closed_items(archive, rules)
     return (
-        with_dates(planned_requests(judged, rules), closings, REQUEST, "closed_date")
+        with_dates(planned_requests(covered, rules), closings, REQUEST, "closed_date")
         .withColumn("closed_date", earliest_from("dates", "plan_date"))
         .select("row_seq", *REQUEST, "portfolio", "plan_date", "closed_date")
         .withColumn("days_late", F.datediff("closed_date", "plan_date"))

@@ -149,10 +149,11 @@ def _offers(candidates: DataFrame, outlook: DataFrame) -> DataFrame:
 
 def _needed_handovers(offers: DataFrame) -> DataFrame:
     """The bundles that one receiver takes whole, until their assignee is no longer short."""
-    return (
-        number_within(offers, ["assignee"], ["slot"], "given_away")
-        .groupBy(*_BUNDLE, "size", "shortfall", "receiver")
-        .agg(F.count("*").alias("placed"), F.min("given_away").alias("given_away"))
-        .where("placed = size AND given_away <= shortfall")
-        .select(*_BUNDLE, "receiver")
+    whole = (
+        offers.groupBy(*_BUNDLE, "size", "shortfall", "receiver")
+        .agg(F.count("*").alias("placed"), F.min("slot").alias("slot"))
+        .where("placed = size")
     )
+    requests = repeated(whole, F.col("size"), "turn")
+    numbered = number_within(requests, ["assignee"], ["slot", "turn"], "given_away")
+    return numbered.where("turn = 1 AND given_away <= shortfall").select(*_BUNDLE, "receiver")

@@ -1,4 +1,4 @@
-"""Proposing a day for every open request, and judging whether a plan can be met."""
+"""Proposing a day for every open request, and telling whether a plan can be met."""
 
 from datetime import date
 

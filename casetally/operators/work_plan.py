@@ -82,8 +82,8 @@ def plan_status(
 
 def archive_status(plan: DataFrame, archive: Archive, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The status of the requests planned for the days whose outcome the archive shows."""
-    judged = recoded_plan(plan.where(archive.has_outcome("plan_date")), rules)
-    return plan_status(judged, archive_closed_items(archive, rules), rules=rules)
+    covered = recoded_plan(plan.where(archive.has_outcome("plan_date")), rules)
+    return plan_status(covered, archive_closed_items(archive, rules), rules=rules)
 
 
 def in_report_order(status: DataFrame) -> DataFrame:

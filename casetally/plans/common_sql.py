@@ -56,7 +56,7 @@ calendar AS (
     SELECT snapshot_date, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS next_date
     FROM (SELECT DISTINCT snapshot_date FROM backlog_history)
 ),
-judged_days AS (SELECT snapshot_date FROM calendar WHERE next_date IS NOT NULL),
+outcome_days AS (SELECT snapshot_date FROM calendar WHERE next_date IS NOT NULL),
 listings AS (SELECT * FROM backlog_history JOIN calendar USING (snapshot_date)),
 closed_rows AS (
     SELECT a.* FROM listings a
@@ -78,6 +78,6 @@ scored AS (
     SELECT a.*, a.case_id IS NOT NULL AND EXISTS (
         FROM closures b WHERE {SAME_REQUEST} AND b.closed_date = a.plan_date
     ) AS hit
-    FROM kept a WHERE phase = 'Solicitação' AND plan_date IN (FROM judged_days)
+    FROM kept a WHERE phase = 'Solicitação' AND plan_date IN (FROM outcome_days)
 )"""
 HIT_COUNTS = "count(case_id) AS allocated, count(*) FILTER (hit) AS closed"

@@ -27,8 +27,8 @@ def production_adherence_history(spark: SparkSession, folder: str) -> DataFrame:
     plan, archive = _plan_and_archive(spark, folder)
     follow_ups = read_table(spark, folder, "follow_up_history")
     ledger = closures.closure_ledger(closures.tally_archive_closures(archive), follow_ups)
-    judged = work_plan.recoded_plan(plan.where(archive.has_outcome("plan_date")))
-    return adherence.production_history(judged, ledger)
+    covered = work_plan.recoded_plan(plan.where(archive.has_outcome("plan_date")))
+    return adherence.production_history(covered, ledger)
 
 
 def production_adherence_calendar(spark: SparkSession, folder: str) -> DataFrame:

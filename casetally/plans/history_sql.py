@@ -26,7 +26,7 @@ SELECT *, {PERCENTAGE} AS adherence_pct FROM (
 PRODUCTION_ADHERENCE_HISTORY = f"""{WITH_ARCHIVE},
 planned AS (
     SELECT portfolio, phase, plan_date, count(case_id) AS allocated FROM recoded
-    WHERE portfolio IS NOT NULL AND phase IS NOT NULL AND plan_date IN (FROM judged_days)
+    WHERE portfolio IS NOT NULL AND phase IS NOT NULL AND plan_date IN (FROM outcome_days)
     GROUP BY ALL
 ),
 done AS (

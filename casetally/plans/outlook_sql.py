@@ -5,7 +5,7 @@ from casetally.plans.common_sql import DAY, WITH_ARCHIVE
 
 CLOSURE_VOLUME_ANOMALIES = f"""{WITH_ARCHIVE},
 grid AS (
-    SELECT portfolio, unnest((SELECT list(snapshot_date) FROM judged_days)) AS closed_date
+    SELECT portfolio, unnest((SELECT list(snapshot_date) FROM outcome_days)) AS closed_date
     FROM (SELECT DISTINCT portfolio FROM case_closures)
 ),
 volumes AS (

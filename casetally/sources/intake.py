@@ -31,11 +31,11 @@ QUARANTINE_SCHEMA = f"{_PLACE_SCHEMA}, reason string, cells map<string,string>,
 
 
 class Intake:
-    """A set of deliveries, unzipped and judged once."""
+    """A set of deliveries, unzipped and checked once."""
 
     def __init__(self, deliveries: DataFrame):
-        judged = _with_reason(_with_values(_with_status(sheet_records(deliveries))))
-        self.records = materialize(judged, "intake")
+        checked = _with_reason(_with_values(_with_status(sheet_records(deliveries))))
+        self.records = materialize(checked, "intake")
 
     def files(self) -> DataFrame:
         """One row per delivery, with its status: accepted, missing_columns or unreadable."""
@@ -99,8 +99,8 @@ def _with_status(records: DataFrame) -> DataFrame:
         .when(F.isnotnull("missing_headers"), "missing_columns")
         .otherwise("accepted")
     )
-    judged = records.withColumn("missing_headers", missing).withColumn("status", status)
-    return judged.where("sheet_row IS NULL OR status = 'accepted'")
+    checked = records.withColumn("missing_headers", missing).withColumn("status", status)
+    return checked.where("sheet_row IS NULL OR status = 'accepted'")
 
 
 def _with_values(records: DataFrame) -> DataFrame:

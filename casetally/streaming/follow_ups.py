@@ -18,7 +18,7 @@ from casetally.streaming.job import StreamJob
 class HourlyCountStream(StreamJob):
     """Counts follow-ups per team and hour of completion, and sets aside the untimely ones.
 
-    Lateness is judged from the row itself, not by a watermark, which would depend on how rows
+    Lateness is read from the row itself, not by a watermark, which would depend on how rows
     fall into batches and would drop late rows without a trace.
     """
 

@@ -56,7 +56,7 @@ class WorkbookLandingStream(StreamJob):
 
 
 def _merged_names(names: DataFrame, files: DataFrame) -> DataFrame:
-    """The table of file names with further judged deliveries counted in."""
+    """The table of file names with further checked deliveries counted in."""
     arrived = files.selectExpr(
         "file_name",
         "1 AS deliveries",

@@ -91,27 +91,27 @@ def read_cells(content: bytes) -> dict[int, dict[str, str | Decimal]] | None:
     return rows
 
 
-def judge(delivery: dict) -> dict:
+def examine(delivery: dict) -> dict:
     """A delivery with its status, missing headers, row count, typed rows and left-out rows."""
-    verdict = {**delivery, "missing_headers": None, "data_rows": None, "rows": [], "left_out": []}
+    finding = {**delivery, "missing_headers": None, "data_rows": None, "rows": [], "left_out": []}
     cells = read_cells(delivery["file_bytes"])
     if cells is None:
-        return {**verdict, "status": "unreadable"}
+        return {**finding, "status": "unreadable"}
     headers, columns = cells.pop(1, {}), KIND_COLUMNS.get(delivery["kind"], [])
-    verdict["data_rows"] = len(cells)
+    finding["data_rows"] = len(cells)
     missing = sorted({INPUT_HEADERS[name] for name in columns} - set(headers.values()))
     if missing and delivery["kind"] != "follow_ups":
-        return {**verdict, "status": "missing_columns", "missing_headers": ", ".join(missing)}
+        return {**finding, "status": "missing_columns", "missing_headers": ", ".join(missing)}
     for number, row in cells.items():
         named = {headers[letters]: value for letters, value in row.items() if letters in headers}
         try:
             typed = {name: _typed(named.pop(INPUT_HEADERS[name], None), name) for name in columns}
         except ValueError:
-            verdict["left_out"].append(number)
+            finding["left_out"].append(number)
         else:
             extras = [(header, str(value)) for header, value in named.items()]
-            verdict["rows"].append({**delivery, **typed, "sheet_row": number, "extras": extras})
-    return {**verdict, "status": "accepted"}
+            finding["rows"].append({**delivery, **typed, "sheet_row": number, "extras": extras})
+    return {**finding, "status": "accepted"}
 
 
 def _typed(value: str | Decimal | None, column: str) -> object:

@@ -80,3 +80,12 @@ def test_query(spark, inputs, output):
     main(["query", "planned_volume", "--input", inputs, "--output", output, "--day", "2020-06-30"])
     stored = spark.read.parquet(f"{output}/results/planned_volume")
     assert lines(stored) == ["PRESTAÇÃO DE CONTAS,Solicitação,2020-01-15,1"]
+
+
+def test_query_with_a_date_of_its_own(spark, messy_tables, output):
+    command = ["query", "closure_volume_forecast", "--input", messy_tables, "--output", output]
+    with pytest.raises(SystemExit, match="are: start"):
+        main([*command, "--date", "begin", "2021-01-26"])
+    main([*command, "--date", "start", "2021-01-26"])
+    stored = spark.read.parquet(f"{output}/results/closure_volume_forecast")
+    assert set(lines(stored, "closed_date")) == {"2021-01-26", "2021-01-27"}

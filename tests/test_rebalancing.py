@@ -9,13 +9,25 @@ from casetally.plans import outlook
 from casetally.plans.outlook_sql import BACKLOG_CLEARANCE_PLAN
 from casetally.rules import ITEM
 from tests.support.frames import frame, lines, run_sql, tuples
+from tests.support.messy import write_tables
 
 DAY = date(2021, 1, 29)
 PACE = f"""SELECT assignee, ceil(count(*) / count(DISTINCT plan_date))::INT AS per_day
     FROM work_plan WHERE phase = 'Solicitação' AND plan_date <= '{DAY}' GROUP BY ALL"""
 
 
-@pytest.fixture(scope="module", params=["sample_tables", "messy_tables"])
+@pytest.fixture(scope="module")
+def paired_tables(sample_tables, tmp_path_factory) -> str:
+    """The sample with a second request beside every one, and twice the planned work."""
+    twin = "SELECT * REPLACE (concat(filing_no, '/2') AS filing_no) FROM backlog_curr"
+    tables = {
+        "backlog_curr": run_sql(sample_tables, f"FROM backlog_curr UNION ALL {twin}"),
+        "work_plan": run_sql(sample_tables, "FROM work_plan UNION ALL FROM work_plan"),
+    }
+    return write_tables(tmp_path_factory.mktemp("paired"), tables)
+
+
+@pytest.fixture(scope="module", params=["sample_tables", "paired_tables", "messy_tables"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
@@ -68,7 +80,7 @@ def test_handovers_do_no_harm_and_each_saves_a_deadline(proposal, folder):
             assert not any(row["missed_after"] for row in bundle)
 
 
-@pytest.mark.parametrize("folder", ["sample_tables"], indirect=True)
+@pytest.mark.parametrize("folder", ["sample_tables", "paired_tables"], indirect=True)
 def test_more_deadlines_are_saved_than_requests_move(proposal):
     rows = proposal.to_pandas()
     saved = rows.missed_before.sum() - rows.missed_after.sum()

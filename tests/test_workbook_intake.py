@@ -15,7 +15,7 @@ from casetally.sources.tables import LAYOUTS, LEDGER_COLUMNS
 from casetally.sources.workbook_reader import read_sheets
 from tests.support.frames import arrow_table, lines, ordered, records, run_sql, tuples
 from tests.support.messy import write_tables
-from tests.support.sheets import KIND_COLUMNS, judge, package, workbook
+from tests.support.sheets import KIND_COLUMNS, examine, package, workbook
 
 
 @pytest.fixture(scope="module", params=["sample_tables", "messy_tables"])
@@ -24,15 +24,15 @@ def folder(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def verdicts(folder) -> list[dict]:
+def findings(folder) -> list[dict]:
     table = pq.read_table(f"{folder}/workbook_files.parquet").sort_by("file_id")
-    return [judge(delivery) for delivery in table.to_pylist()]
+    return [examine(delivery) for delivery in table.to_pylist()]
 
 
 @pytest.fixture(scope="module")
-def pooled(verdicts, tmp_path_factory) -> str:
+def pooled(findings, tmp_path_factory) -> str:
     """The rows of each name's latest accepted workbook, as a folder of input tables."""
-    latest = {file["file_name"]: file for file in verdicts if file["status"] == "accepted"}
+    latest = {file["file_name"]: file for file in findings if file["status"] == "accepted"}
     current = sorted(latest.values(), key=lambda file: file["file_id"])
     rows = defaultdict(list)
     for place, row in enumerate(row for file in current for row in file["rows"]):
@@ -53,12 +53,12 @@ def deliveries(spark, *contents: bytes, kind: str = "follow_ups"):
     return spark.createDataFrame(arrow_table(rows, LAYOUTS["workbook_files"].required))
 
 
-def test_every_file_is_judged_and_every_fault_quarantined(spark, folder, verdicts, output):
+def test_every_file_is_checked_and_every_fault_quarantined(spark, folder, findings, output):
     checked = workbooks.workbook_intake_check(spark, folder, output)
-    assert tuples(checked) == picked(verdicts, checked.columns)
+    assert tuples(checked) == picked(findings, checked.columns)
 
-    refused = [file for file in verdicts if file["status"] != "accepted"]
-    left_out = [(file["file_id"], row, None) for file in verdicts for row in file["left_out"]]
+    refused = [file for file in findings if file["status"] != "accepted"]
+    left_out = [(file["file_id"], row, None) for file in findings for row in file["left_out"]]
     columns = ("file_id", "sheet_row", "file_bytes")
     quarantine = spark.read.parquet(f"{output}/quarantine").dropna(subset="reason")
     assert refused and left_out
@@ -73,9 +73,9 @@ def test_every_file_is_judged_and_every_fault_quarantined(spark, folder, verdict
         (workbooks.workbook_follow_up_import, ("follow_ups",)),
     ],
 )
-def test_imports_give_the_typed_rows(spark, folder, verdicts, query, kinds):
+def test_imports_give_the_typed_rows(spark, folder, findings, query, kinds):
     imported = query(spark, folder)
-    rows = [row for file in verdicts if file["kind"] in kinds for row in file["rows"]]
+    rows = [row for file in findings if file["kind"] in kinds for row in file["rows"]]
     assert rows and tuples(imported) == picked(rows, imported.columns)
 
 
@@ -89,20 +89,20 @@ def test_the_daily_run_equals_that_from_tables(spark, folder, pooled):
     assert wanted and tuples(workbooks.workbook_daily_run(spark, folder)) == wanted
 
 
-def test_landing_keeps_each_names_latest_good_file(spark, folder, verdicts):
+def test_landing_keeps_each_names_latest_good_file(spark, folder, findings):
     wanted = []
-    for name in {file["file_name"] for file in verdicts}:
-        sent = [file for file in verdicts if file["file_name"] == name]
+    for name in {file["file_name"] for file in findings}:
+        sent = [file for file in findings if file["file_name"] == name]
         good = [(one["file_id"], one["data_rows"]) for one in sent if one["status"] == "accepted"]
         wanted.append((name, len(sent), len(sent) - len(good), *max(good, default=(None, None))))
     assert tuples(streams.stream_workbook_landing(spark, folder)) == ordered(wanted)
 
 
-def test_readiness_counts_every_kind_for_every_office(spark, folder, verdicts):
-    latest = {file["file_name"]: file for file in verdicts if file["status"] == "accepted"}
-    offices, wanted = {file["file_name"].split("/")[0] for file in verdicts}, []
+def test_readiness_counts_every_kind_for_every_office(spark, folder, findings):
+    latest = {file["file_name"]: file for file in findings if file["status"] == "accepted"}
+    offices, wanted = {file["file_name"].split("/")[0] for file in findings}, []
     for office, kind in product(offices, KIND_COLUMNS):
-        sent = [one["status"] for one in verdicts if one["file_name"] == f"{office}/{kind}.xlsx"]
+        sent = [one["status"] for one in findings if one["file_name"] == f"{office}/{kind}.xlsx"]
         accepted = sent.count("accepted")
         listed = latest.get(f"{office}/backlog_prev.xlsx", {"rows": []})["rows"]
         requests = sum(row["phase"] == "Solicitação" for row in listed)
