@@ -64,6 +64,9 @@ def _workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     faults = spark.read.parquet(f"{args.output}/quarantine")
     refused, left_out = faults.selectExpr("count_if(sheet_row IS NULL)", "count(sheet_row)").first()
     print(f"Quarantined {refused} files and {left_out} rows")
+    readiness = spark.read.parquet(f"{args.output}/readiness")
+    if at_risk := readiness.selectExpr("sum(requests_at_risk)").first()[0]:
+        print(f"Warning: {at_risk} requests belong to offices without a usable later export")
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:

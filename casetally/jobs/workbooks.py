@@ -58,7 +58,7 @@ def run_daily_from_workbooks(
 ) -> DataFrame:
     """The daily run with workbooks in and out; returns the six reports one below the other.
 
-    Writes ``quarantine``, ``ledger``, ``workbooks`` and ``reports`` below ``output``.
+    ``output`` gets ``quarantine``, ``readiness``, ``ledger``, ``workbooks`` and ``reports``.
     """
     day = day or yesterday()
     intake = take_in(deliveries, output)
@@ -67,6 +67,7 @@ def run_daily_from_workbooks(
     reports, *_ = side_by_side(
         deliveries.sparkSession,
         lambda: daily.store_reports(plan, ledger, output, day, options, rules),
+        lambda: store(intake.readiness(rules), output, "readiness"),
         lambda: export_ledger(ledger, output, days=[day]),
         lambda: export_extracts(portfolio_extracts(plan, ledger, day, rules), output, rules),
     )

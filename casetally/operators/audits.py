@@ -30,22 +30,14 @@ def input_profile(
     tables: Mapping[str, DataFrame], columns: Sequence[str] = PROFILED_COLUMNS
 ) -> DataFrame:
     """Rows, nulls, distinct values and the heaviest value's rows, per table and column it has."""
-    lines = [(table, name) for table in tables for name in columns if name in tables[table].columns]
-    counts = []
-    for table, rows in tables.items():
-        own = {name: line for line, (owner, name) in enumerate(lines) if owner == table}
-        line = F.coalesce(*(F.when(F.grouping(name) == 0, line) for name, line in own.items()))
-        per_value = rows.groupingSets([[name] for name in own], *own)
-        per_value = per_value.agg(line.alias("line"), F.count("*").alias("holders"))
-        has_value = " OR ".join(f"`{name}` IS NOT NULL" for name in own)
-        counts.append(per_value.selectExpr("line", "holders", f"{has_value} AS has_value"))
-    # A count of nothing per line keeps the lines of an empty table.
-    blanks = counts[0].sparkSession.range(len(lines), numPartitions=1)
-    counts.append(blanks.selectExpr("id AS line", "0 AS holders", "false AS has_value"))
-    table_names, column_names = (array_of(names)[F.col("line")] for names in zip(*lines))
+    counts = [
+        _value_counts(rows, own).withColumn("table_name", F.lit(table))
+        for table, rows in tables.items()
+        if (own := _present(rows, columns))
+    ]
     return (
         stack(*counts)
-        .groupBy(table_names.alias("table_name"), column_names.alias("column_name"))
+        .groupBy("table_name", "column_name")
         .agg(
             F.sum("holders").alias("total_rows"),
             F.expr("sum(if(has_value, 0, holders))").alias("null_rows"),
@@ -62,7 +54,7 @@ def label_variants(
     family = Window.partitionBy("column_name", "folded")
     usual_first = family.orderBy(F.desc("spelling_rows"), "spelling")
     return (
-        stack(*tables)
+        stack(*(rows.select(*_present(rows, columns)) for rows in tables))
         .unpivot([], list(columns), "column_name", "spelling")
         .dropna()
         .groupBy("column_name", "spelling")
@@ -214,3 +206,21 @@ def closure_sample(closures: DataFrame, size: int = 5, rules: Rules = DEFAULT_RU
     draw_no = F.row_number().over(Window.partitionBy(*keys).orderBy(digest))
     drawn = cases.select(*keys, draw_no.alias("draw_no"), "case_id").where(F.col("draw_no") <= size)
     return join_on(drawn, cases.groupBy(*keys).agg(F.count("*").alias("closed_cases")), keys)
+
+
+def _present(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    return [name for name in columns if name in rows.columns]
+
+
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How many rows hold each value of each column, null included, from a single scan."""
+    column_name = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
+    has_value = " OR ".join(f"`{name}` IS NOT NULL" for name in columns)
+    counts = (
+        rows.groupingSets([[name] for name in columns], *columns)
+        .agg(column_name.alias("column_name"), F.count("*").alias("holders"))
+        .selectExpr("column_name", "holders", f"{has_value} AS has_value")
+    )
+    # A count of nothing per column keeps the columns of an empty table.
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    return counts.union(one_row.select(F.explode(array_of(columns)), F.lit(0), F.lit(False)))

@@ -15,7 +15,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     partition over many tasks, so this join is also the one to use where keys are skewed.
     """
     aliases = {key: f"_right_{key}" for key in keys}
-    equal = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 

@@ -51,7 +51,6 @@ _ROWS_PER_BATCH = 2_000
 _BYTES_PER_PIECE = 1 << 16
 # A larger sheet needs the 64-bit zip format, which not every spreadsheet program accepts.
 _PLAIN_ZIP_BYTES = 2_000_000_000
-_BOOLEANS = ("FALSE", "TRUE")
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 # The fixed parts of a workbook with one sheet.
@@ -111,20 +110,21 @@ class FirstSheet:
     def rows(self) -> Iterator[tuple[int, dict[str, str], list[str]]]:
         """Each row with a value: its number, its texts by column and its columns of numbers."""
         number, value_tag, inline_tag = 0, self.namespace + "v", self.namespace + "is"
+        lookups = {"s": self.shared_strings, "b": ("FALSE", "TRUE")}
         for row in self._items(self.part, "worksheet/{*}sheetData"):
             number, column, texts, numeric = int(row.get("r", number + 1)), "", {}, []
             for cell in row:
                 column = cell.get("r", "").rstrip("0123456789") or next_column(column)
-                kind = cell.get("t", "n")
+                kind, text = cell.get("t", "n"), cell.findtext(value_tag)
                 if kind == "inlineStr":
                     text = self._text(cell.find(inline_tag))
-                elif text := cell.findtext(value_tag):
+                elif text and kind in lookups:
+                    text = lookups[kind][int(text)]
+                # A formula error such as #N/A counts as blank.
+                if text and kind != "e":
+                    texts[column] = text
                     if kind == "n":
                         numeric.append(column)
-                    elif kind in ("s", "b"):
-                        text = (self.shared_strings if kind == "s" else _BOOLEANS)[int(text)]
-                if text:
-                    texts[column] = text
             if texts:
                 yield number, texts, numeric
 

@@ -135,6 +135,7 @@ def test_less_usual_ways_to_store_cells_are_understood(spark):
     headers = "".join(f'<c t="s"><v>{index}</v></c>' for index in (0, 1, 2, 2))
     cells = '<c t="str"><f>6*7</f><v>42</v></c><c><v>1.5</v></c><c t="b"><v>1</v></c>'
     sheet = f'<row>{headers}</row><row>{cells}<c t="s"><v>3</v></c></row>'
+    sheet += '<row><c t="e"><v>#N/A</v></c></row>'
     content = package(sheet, shared, '<workbookPr date1904="1"/>')
     (row,) = records(Intake(deliveries(spark, content)).rows())
     assert (row["sheet_row"], row["case_id"], row["entry_ts"]) == (2, 42, datetime(1904, 1, 2, 12))
