@@ -1,39 +1,41 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
-import tempfile
+import gc
+import os
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.sources import files
 
+LOCAL_SCRATCH_VARIABLE = "CASETALLY_SCRATCH_DIR"
+
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch tables of the innermost scope")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path below ``spark.checkpoint.dir``, grouped by application for easy expiry.
 
-    Only a local session may leave that setting out. It then gets a temporary folder.
+    Only a local session may leave that setting out. It then works in the folder that the
+    environment variable ``CASETALLY_SCRATCH_DIR`` names, or else in its warehouse.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="casetally-"))
-        root = context.getCheckpointDir()
+        root = os.environ.get(LOCAL_SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/casetally/{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, free of lineage."""
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    _made_in_scope.get([]).append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, label, _made_in_scope.get([]))
 
 
 @contextmanager
@@ -51,3 +53,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for table in made:
             system, path = files.locate(spark, table)
             system.delete(path, True)
+
+
+def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of a DataFrame so that only its materialized result stays on disk.
+
+    The step's own scratch tables are removed. Spark frees shuffle files once their plans are
+    garbage collected, so a collection is asked for before the next step needs the room.
+    """
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark, callers_tables = rows.sparkSession, _made_in_scope.get([])
+        with scratch_scope(spark):
+            result = step(rows, *arguments, **options)
+            result = _store(result, step.__name__.strip("_"), callers_tables)
+        gc.collect()
+        spark._jvm.System.gc()
+        return result
+
+    return run
+
+
+def _store(rows: DataFrame, label: str, made: list[str]) -> DataFrame:
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    made.append(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
