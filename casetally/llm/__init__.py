@@ -8,5 +8,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task functions travel with their code, so executors need no copy of the package.
+# Task functions travel with their code, so executors need no copy of the package. For that, they
+# may name this subpackage's functions and classes, but not its modules.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

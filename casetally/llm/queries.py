@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 
 from casetally.llm import (
     byte_bpe,
+    embedding_dedup,
+    graph_search,
     hilbert_shards,
     identifiers,
+    jaccard_join,
     length_buckets,
     lexicon_learning,
+    nn_descent,
     sanitisation,
+    substring_dedup,
     toxicity,
 )
+from casetally.llm.words import SPACE
 from casetally.sources.scratch import materialize
 
 TOXIC_FROM = 0.7
@@ -51,6 +57,19 @@ def hilbert_layout(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def jaccard_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The classes of documents whose three-word shingles are at least 90% alike."""
+    rule = jaccard_join.Similarity(width=3, threshold=0.9)
+    return jaccard_join.similarity_classes(_read(spark, folder, "documents"), rule)
+
+
+def graph_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, its 20 nearest among all the others."""
+    embeddings = _read(spark, folder, "embeddings")
+    index = nn_descent.build_index(embeddings)
+    return graph_search.search(index, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The bucket and batch of every sequence of up to 4,096 words of every document."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
@@ -90,6 +109,20 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The classes of embeddings with a cosine of at least 0.9, and which one of each to keep."""
+    return embedding_dedup.near_duplicate_classes(_read(spark, folder, "embeddings"), 0.9)
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the runs of 50 words that an earlier one holds."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    single_spaced = F.trim(F.regexp_replace(_text(), f"{SPACE}(?:{SPACE}+|(?<! ))", " "))
+    return substring_dedup.remove_repeats(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, by a lexicon that has not seen the held-out third of the labels."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
