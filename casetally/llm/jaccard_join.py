@@ -127,7 +127,7 @@ def drop_near_duplicates(
     firsts = classes.where("doc_id = component_id").select(F.col("doc_id").alias("doc"))
     rows = wrapped(docs, doc=column(doc_id).cast("long"), variant=F.hash(column(text)))
     kept = keep_first(rows.join(firsts, "doc", "left_semi"), ["doc"], ["variant"])
-    return unwrapped(kept.union(rows.where("doc IS NULL")))
+    return unwrapped(kept.unionByName(rows.where("doc IS NULL")))
 
 
 def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:

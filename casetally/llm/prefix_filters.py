@@ -23,7 +23,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     shingles = window_hashes(hashes, width)
     for start, end in pairwise(offsets.tolist()):
         if end - start < width:
-            yield window_hashes(hashes[start:end], end - start)
+            yield window_hashes(hashes[start:end], end - start) + (end - start)
         else:
             own = np.sort(shingles[start : end - width + 1])
             yield own[np.concatenate([[True], own[1:] != own[:-1]])]

@@ -43,7 +43,7 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A fingerprint of each run of ``width`` consecutive hashes."""
+    """A fingerprint of each run of ``width`` hashes. It tells runs of that width apart only."""
     return sliding(hashes, width, lambda left, right: scrambled(left * _GOLDEN + right))
 
 
