@@ -6,16 +6,15 @@ prefix holds the encodings of all prefixes, and grows to the right without ever
 """
 
 from array import array
-from collections.abc import Mapping, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from itertools import accumulate, pairwise
 from math import inf
 
 import ahocorasick
 import regex
 
-_CACHED_RESULTS = 300_000
-_LONGEST_CACHED_PIECE = 64
+_REMEMBERED_RESULTS = 500_000
+_LONGEST_REMEMBERED_KEY = 64
 
 
 def merge_parts(ranks: Mapping[bytes, int]) -> dict[int, tuple[int, int]]:
@@ -47,8 +46,11 @@ class PrefixEncoder:
         self._ranks, self._parts = ranks, parts
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
-        self._can_follow = lru_cache(_CACHED_RESULTS)(self._stay_apart)
-        self._encoded = _PieceCache(self._encode_piece)
+        self._can_follow = _Memo(lambda pair: self._stay_apart(*pair))
+        self._encodings = _Memo(self._encode_prefix)
+        self._unmerged = {
+            token for token, rank in ranks.items() if len(token) > 1 and rank not in parts
+        }
         self._endings = ahocorasick.Automaton()
         for token, rank in ranks.items():
             if len(token) == 1 or rank in parts:
@@ -57,7 +59,10 @@ class PrefixEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, packed as 32-bit integers."""
-        return b"".join(map(self._encoded.__getitem__, self._split(text)))
+        pieces = self._pieces(text)
+        if self._unmerged and not self._unmerged.isdisjoint(pieces):
+            return array("i", self.read_table(text, self.table(text))).tobytes()
+        return b"".join(map(self._encodings.__getitem__, pieces))
 
     def table(self, text: str) -> list[int]:
         """For each byte of a text, the last token of its piece up to that byte."""
@@ -95,11 +100,19 @@ class PrefixEncoder:
         return edited, result, computed
 
     def _pieces(self, text: str) -> list[bytes]:
-        return [piece.encode() for piece in self._split(text)]
-
-    def _encode_piece(self, text: str) -> bytes:
-        piece = text.encode()
-        return array("i", self._walk_back(self._extended([], piece), piece)).tobytes()
+        return list(map(str.encode, self._split(text)))
+
+    def _encode_prefix(self, prefix: bytes) -> bytes:
+        """The recurrence from the top down, so that short pieces share their prefixes' results."""
+        if len(prefix) > _LONGEST_REMEMBERED_KEY:
+            return array("i", self._walk_back(self._extended([], prefix), prefix)).tobytes()
+        for cut in range(len(prefix)):
+            if (ending := prefix[cut:]) in self._ranks and ending not in self._unmerged:
+                token, ids = self._ranks[ending], array("i", self._encodings[prefix[:cut]])
+                if not ids or self._can_follow[ids[-1], token]:
+                    ids.append(token)
+                    return ids.tobytes()
+        return b""
 
     def _extended(self, last: list[int], piece: bytes) -> list[int]:
         """Grow the table of a prefix of ``piece`` into that of the whole."""
@@ -107,12 +120,13 @@ class PrefixEncoder:
         if done == len(piece):
             return last
         for end, (token, size) in self._endings.iter(piece.decode("latin-1")):
-            if end == done and (size > end or can_follow(last[end - size], token)):
+            if end == done and (size > end or can_follow[last[end - size], token]):
                 last.append(token)
                 done += 1
         return last
 
     def _walk_back(self, last: Sequence[int], piece: bytes) -> list[int]:
+        """The ids of a piece. One that is a token is that token, even if no merge yields it."""
         if piece in self._ranks:
             return [self._ranks[piece]]
         ids, end = [], len(piece)
@@ -139,17 +153,17 @@ class PrefixEncoder:
         return False
 
 
-class _PieceCache(dict):
-    """The results for short pieces. It starts afresh when full, so a hit needs no bookkeeping."""
+class _Memo(dict):
+    """The results for short keys. It starts afresh when full, so a hit needs no bookkeeping."""
 
-    def __init__(self, compute) -> None:
+    def __init__(self, compute: Callable) -> None:
         super().__init__()
         self._compute = compute
 
-    def __missing__(self, piece: str) -> bytes:
-        result = self._compute(piece)
-        if len(self) >= _CACHED_RESULTS:
+    def __missing__(self, key: Hashable) -> object:
+        result = self._compute(key)
+        if len(self) >= _REMEMBERED_RESULTS:
             self.clear()
-        if len(piece) <= _LONGEST_CACHED_PIECE:
-            self[piece] = result
+        if len(key) <= _LONGEST_REMEMBERED_KEY:
+            self[key] = result
         return result
