@@ -3,6 +3,7 @@
 import re
 import sys
 import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 
@@ -60,39 +61,56 @@ _UNKNOWN, _DROPPED = 0, 1
 
 
 class Folder:
-    """Folds texts through a table of code points, which fills as they are met."""
+    """Folds texts through tables of code points, which fill as those are met."""
 
     def __init__(self) -> None:
-        self._table = np.full(sys.maxunicode + 1, _UNKNOWN, np.uint32)
+        self._letters = _Translation(_folded_letter)
+        self._bases = _Translation(_base_letter)
 
     def fold(self, text: str | None) -> str:
         """The words of a text in folded form, with one space before, between and after them.
 
-        Case, accents, styled and look-alike letters are folded, and invisible characters dropped.
-        Digits and signs become letters only in a word that has letters, so numbers stay numbers.
+        Case, styled and look-alike letters are folded, and invisible characters dropped. Digits
+        and signs become letters only in a word that has letters, so numbers stay numbers.
         """
-        plain = unicodedata.normalize("NFKC", f" {text or ''} ")
-        points = np.frombuffer(plain.encode("utf-32-le"), np.uint32)
-        folded = self._table.take(points)
-        if folded.min() <= _DROPPED:
-            for point in set(points[folded == _UNKNOWN].tolist()):
-                self._table[point] = _folded_point(chr(point))
-            folded = self._table.take(points)
-            folded = folded[folded != _DROPPED]
-        return _SPACES.sub(" ", _STAND_IN_RUN.sub(_spelt_out, folded.tobytes().decode("utf-32-le")))
-
-
-def _folded_point(character: str) -> int:
+        letters = self._letters(unicodedata.normalize("NFKC", f" {text or ''} "))
+        return _SPACES.sub(" ", _STAND_IN_RUN.sub(_spelt_out, letters))
+
+    def without_accents(self, folded: str) -> str:
+        """A folded text with plain letters. Every character keeps its place."""
+        return folded if folded.isascii() else self._bases(folded)
+
+
+class _Translation:
+    """Like ``str.translate`` with a function of one character, but vectorised."""
+
+    def __init__(self, translate: Callable[[str], str]) -> None:
+        self._translate = translate
+        self._table = np.zeros(sys.maxunicode + 1, np.uint32)
+
+    def __call__(self, text: str) -> str:
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        result = self._table.take(points)
+        if result.min() <= _DROPPED:
+            for point in set(points[result == _UNKNOWN].tolist()):
+                self._table[point] = ord(self._translate(chr(point)) or chr(_DROPPED))
+            result = self._table.take(points)
+            result = result[result != _DROPPED]
+        return result.tobytes().decode("utf-32-le")
+
+
+def _base_letter(character: str) -> str:
     base, *marks = unicodedata.normalize("NFD", character)
-    if not all(map(unicodedata.combining, marks)):
-        base = character
-    kind = unicodedata.category(base)
-    if kind == "Cf" or unicodedata.combining(base):
-        return _DROPPED
-    if kind[0] in "LMN" or base in STAND_INS:
-        small = base.lower()[0]
-        return ord(_LATIN.get(base) or _LATIN.get(small, small))
-    return ord(" ")
+    return base if all(map(unicodedata.combining, marks)) else character
+
+
+def _folded_letter(character: str) -> str:
+    base, kind = _base_letter(character), unicodedata.category(character)
+    if kind == "Cf" or unicodedata.combining(character):
+        return ""
+    if kind[0] not in "LMN" and character not in STAND_INS:
+        return " "
+    return _LATIN.get(base) or _LATIN.get(base.lower(), character.lower()[0])
 
 
 def _spelt_out(run: re.Match) -> str:

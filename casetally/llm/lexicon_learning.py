@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.llm.folding import Folder
@@ -18,8 +18,10 @@ from casetally.sources.scratch import materialize, scratch_scope
 _LENGTH_PRIOR = 50
 # Clean use that every term is credited with: about two occurrences in a text of usual length.
 _CLEAN_PRIOR = 0.005
-_SHORTEST_STEM, _LONGEST_STEM = 4, 12
-_LEAST_CREDIT, _LEAST_TEXTS = 0.5, 3
+_SHORTEST_STEM, _LONGEST_STEM = 3, 12
+_LEAST_TEXTS = 3
+# An entry's credit, times the odds of its weight, must reach this.
+_LEAST_MERIT = 5
 
 
 def learn_lexicon(
@@ -71,18 +73,22 @@ def _candidates(examples: DataFrame, limit: int, min_weight: float) -> dict[str,
                 for word, times in Counter(words).items():
                     totals[word] = totals.get(word, 0) + times * share
             for toxic, totals in enumerate(use):
-                yield list(totals), [toxic] * len(totals), list(totals.values())
+                plain = folder.without_accents(" ".join(totals)).split()
+                yield list(totals), plain, [toxic] * len(totals), list(totals.values())
+
+    def terms_of(word: str) -> Column:
+        sizes = F.sequence(F.lit(_SHORTEST_STEM), F.lit(_LONGEST_STEM))
+        sizes = F.filter(sizes, lambda size: size <= F.length(word))
+        stems = F.transform(sizes, lambda size: F.concat(F.left(word, size), F.lit("*")))
+        return F.array_append(stems, F.col(word))
 
     sums = F.sum("toxic").alias("toxic"), F.sum("use").alias("use")
-    stems = f"""transform(
-        filter(sequence({_SHORTEST_STEM}, {_LONGEST_STEM}), size -> size <= length(word)),
-        size -> left(word, size) || '*')"""
     terms = (
-        map_chunks(examples, word_densities, "word string, toxic long, use long")
+        map_chunks(examples, word_densities, "word string, plain string, toxic long, use long")
         .withColumn("toxic", F.expr("toxic * use"))
-        .groupBy("word")
+        .groupBy("word", "plain")
         .agg(*sums)
-        .select(F.expr(f"explode(array_append({stems}, word)) AS term"), "toxic", "use")
+        .withColumn("term", F.explode(F.array_union(terms_of("word"), terms_of("plain"))))
         .groupBy("term")
         .agg(*sums)
         .withColumn("weight", F.col("toxic") / (F.col("use") + _CLEAN_PRIOR * 10**9))
@@ -116,12 +122,11 @@ def _explaining(examples: DataFrame, candidates: dict[str, float]) -> dict[str,
     credit, chosen = np.ones(len(packed)), {}
     while left:
         gains = {term: credit[rows].sum() * candidates[term] for term, rows in left.items()}
-        best = max(gains, key=gains.get)
-        if gains[best] < _LEAST_CREDIT:
-            break
-        chosen[best] = candidates[best]
-        credit[left.pop(best)] /= 2
-        left = {term: rows for term, rows in left.items() if not _covers(best, term)}
+        worthy = [term for term in left if gains[term] >= _LEAST_MERIT * (1 - candidates[term])]
+        if best := max(worthy, key=gains.get, default=None):
+            chosen[best] = candidates[best]
+            credit[left[best]] /= 2
+        left = {term: left[term] for term in worthy if term != best and not _covers(best, term)}
     return chosen
 
 

@@ -17,8 +17,10 @@ from casetally.llm.frames import Columns, annotate, column, unused_name
 class Lexicon:
     """Toxic words and phrases with positive weights, and harmless phrases that contain them.
 
-    An entry matches whole words; one that ends in ``*`` matches any word that starts so. The
-    evidence in a text is the sum of its matches' weights. Its odds of being toxic are
+    An entry matches whole words; one that ends in ``*`` matches any word that starts so. An entry
+    without accents matches with any accents, while one with accents needs exactly those.
+
+    The evidence in a text is the sum of its matches' weights. Its odds of being toxic are
     ``exp(bias) * evidence ** evidence_power / words ** length_power``.
     """
 
@@ -48,8 +50,11 @@ class Matcher:
 
     def occurrences(self, folded: str) -> Iterator[tuple[int, int, str | None]]:
         """Start, end of the last word, and entry of every match; an exception's entry is None."""
-        for last, (size, entry) in self._automaton.iter(folded) if len(self._automaton) else ():
-            yield last - size + 2, folded.index(" ", last), entry
+        plain = self._folder.without_accents(folded)
+        for last, (key, spellings) in self._automaton.iter(plain) if len(self._automaton) else ():
+            start = last + 1 - len(key)
+            for spelling in {key, folded[start : last + 1]} & spellings.keys():
+                yield start + 1, folded.index(" ", last), spellings[spelling]
 
     def matches(self, folded: str) -> list[tuple[int, int, str]]:
         """The matches that count: none lies within an exception or within another match."""
@@ -77,10 +82,11 @@ class Matcher:
         automaton, weights = ahocorasick.Automaton(), self._lexicon.weights
         phrases = [(entry, entry) for entry in sorted(weights, key=weights.get)]
         for phrase, entry in phrases + [(phrase, None) for phrase in self._lexicon.exceptions]:
-            key = self.fold(phrase)
-            if key.strip():
-                key = key.rstrip() if phrase.endswith("*") else key
-                automaton.add_word(key, (len(key), entry))
+            spelling = self.fold(phrase).rstrip() if phrase.endswith("*") else self.fold(phrase)
+            if spelling.strip():
+                key = self._folder.without_accents(spelling)
+                _, spellings = automaton.get(key, (key, {}))
+                automaton.add_word(key, (key, spellings | {spelling: entry}))
         automaton.make_automaton()
         return automaton
 
