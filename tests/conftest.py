@@ -12,12 +12,13 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session in a zone whose clocks have skipped midnight, which no result may notice."""
     session = (
         session_builder("casetally-tests")
-        .master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
+        .master("local[4]")
+        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.session.timeZone", ZONE)
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Duser.timezone={ZONE} {QUICK_START}")
@@ -33,6 +34,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
