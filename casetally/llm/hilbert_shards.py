@@ -5,7 +5,7 @@ Everything here is a DataFrame expression; no Python runs on the executors.
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,10 +39,9 @@ def hilbert_shards(
     if shards < 1 or bits < 1 or not 0 < len(dimensions) * bits <= 63:
         raise ValueError("Need at least one shard, and between 1 and 63 bits over all dimensions")
     quantisers = (partial(_quantised, rows, name, bits) for name in dimensions)
-    cells = side_by_side(rows.sparkSession, *quantisers)
-    axes = {f"axis_{number}": cell for number, cell in enumerate(cells)}
+    cell = side_by_side(rows.sparkSession, *quantisers)
     load = F.greatest(column(weight).cast("long"), F.lit(1)) if weight else F.lit(1)
-    points = with_curve_index(wrapped(rows, load=load, **axes), list(axes), bits)
+    points = wrapped(rows, load=load, curve_index=curve_index(cell, bits))
 
     order = ["curve_index", *(F.col("row")[name] for name in tie_break)]
     placed, total = _with_running_totals(points, order)
@@ -55,31 +54,37 @@ def hilbert_shards(
     return unwrapped(placed, "curve_index", "shard", "slot")
 
 
-def with_curve_index(points: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
-    """Replace the integer columns ``axes``, each below ``2**bits``, by ``curve_index``.
+def curve_index(cell: Sequence[Column], bits: int) -> Column:
+    """The place on the Hilbert curve of a cell whose coordinates are each below ``2**bits``.
 
     From the coarsest level down, the finer bits are reflected or swapped into the orientation of
     their sub-cube. The interleaved bits are then the index's Gray code (Skilling, "Programming
-    the Hilbert curve", 2004).
+    the Hilbert curve", 2004). Both loops are folds, as the optimizer would inline a chain of
+    projections into an expression of exponential size.
     """
-    lead = axes[0]
-    points = points.withColumns({axis: F.col(axis).cast("long") for axis in axes})
-    for level in range(bits - 1, 0, -1):
-        finer = (1 << level) - 1
-        for axis in axes:
-            upper, swap = f"getbit({axis}, {level}) = 1", f"({lead} ^ {axis}) & {finer}"
-            turned = {axis: F.expr(f"{axis} ^ if({upper}, 0, {swap})")}
-            turned[lead] = F.expr(f"{lead} ^ if({upper}, {finer}, {swap})")
-            points = points.withColumns(turned)
-    interleaved = " | ".join(
-        f"shiftleft(bigint(getbit({axis}, {level})), {level * len(axes) + place})"
-        for level in range(bits)
-        for place, axis in enumerate(reversed(axes))
+    order = product(reversed(range(bits)), range(len(cell)))
+    steps = array_of(
+        ({"axis": axis, "level": level, "finer": (1 << level) - 1} for level, axis in order),
+        "struct<axis: int, level: int, finer: bigint>",
     )
-    points = points.withColumn("curve_index", F.expr(interleaved)).drop(*axes)
-    for shift in (1, 2, 4, 8, 16, 32):
-        points = points.withColumn("curve_index", F.expr(f"curve_index ^ (curve_index >> {shift})"))
-    return points
+
+    def turned(point: Column, step: Column) -> Column:
+        is_upper = F.getbit(point[step.axis], step.level) == 1
+        swap = point[0].bitwiseXOR(point[step.axis]).bitwiseAND(step.finer)
+
+        def flips(axis: Column) -> Column:
+            reflected = F.when(is_upper & (axis == 0), step.finer)
+            return reflected.when(~is_upper & axis.isin(0, step.axis), swap).otherwise(0)
+
+        return F.transform(point, lambda value, axis: value.bitwiseXOR(flips(axis)))
+
+    def decoded(point: Column) -> Column:
+        def extended(index: Column, step: Column) -> Column:
+            return index * 2 + (index + F.getbit(point[step.axis], step.level)) % 2
+
+        return F.aggregate(steps, F.lit(0).cast("long"), extended)
+
+    return F.aggregate(steps, F.array(*cell).cast("array<long>"), turned, decoded)
 
 
 def shard_ranges(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
