@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from casetally.llm.folding import Folder
 from casetally.llm.frames import Columns, annotate, column, map_chunks
 from casetally.llm.toxicity import Lexicon, Matcher
+from casetally.llm.words import WORD
 from casetally.sources.scratch import materialize, scratch_scope
 
 # Added to every text's length, so that a very short one does not outweigh the others.
 _LENGTH_PRIOR = 50
-# Clean use that every term is credited with: about two occurrences in a text of usual length.
-_CLEAN_PRIOR = 0.005
+# Every term is credited with this many occurrences in a clean text of median length.
+_CLEAN_PRIOR = 2
 _SHORTEST_STEM, _LONGEST_STEM = 3, 12
 _LEAST_TEXTS = 3
 # An entry's credit, times the odds of its weight, must reach this.
@@ -68,8 +69,7 @@ def _candidates(examples: DataFrame, limit: int, min_weight: float) -> dict[str,
             use = (Counter(), Counter())
             for value, toxic in zip(chunk["text"].to_pylist(), chunk["toxic"].to_pylist()):
                 words, totals = folder.fold(value).split(), use[toxic]
-                # Whole billionths, so that sums do not depend on their order.
-                share = 10**9 // (len(words) + _LENGTH_PRIOR)
+                share = _density(len(words))
                 for word, times in Counter(words).items():
                     totals[word] = totals.get(word, 0) + times * share
             for toxic, totals in enumerate(use):
@@ -82,6 +82,8 @@ def _candidates(examples: DataFrame, limit: int, min_weight: float) -> dict[str,
         stems = F.transform(sizes, lambda size: F.concat(F.left(word, size), F.lit("*")))
         return F.array_append(stems, F.col(word))
 
+    median_words = examples.agg(F.median(F.regexp_count("text", F.lit(WORD)))).first()[0]
+    prior_use = _CLEAN_PRIOR * _density(int(median_words or 0))
     sums = F.sum("toxic").alias("toxic"), F.sum("use").alias("use")
     terms = (
         map_chunks(examples, word_densities, "word string, plain string, toxic long, use long")
@@ -91,13 +93,18 @@ def _candidates(examples: DataFrame, limit: int, min_weight: float) -> dict[str,
         .withColumn("term", F.explode(F.array_union(terms_of("word"), terms_of("plain"))))
         .groupBy("term")
         .agg(*sums)
-        .withColumn("weight", F.col("toxic") / (F.col("use") + _CLEAN_PRIOR * 10**9))
+        .withColumn("weight", F.col("toxic") / (F.col("use") + prior_use))
         .where(F.col("weight") >= min_weight)
     )
     most_used = terms.orderBy(F.desc("toxic"), "term").limit(limit)
     return dict(most_used.select("term", "weight").collect())
 
 
+def _density(words: int) -> int:
+    """What one occurrence counts, in whole billionths so that sums do not depend on their order."""
+    return 10**9 // (words + _LENGTH_PRIOR)
+
+
 def _explaining(examples: DataFrame, candidates: dict[str, float]) -> dict[str, float]:
     """Choose greedily by credit, which a toxic text halves for each chosen entry that it holds.
 
