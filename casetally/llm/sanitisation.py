@@ -132,7 +132,8 @@ def sanitise(
     exposed = docs if everywhere else materialize(marked.where(flag).drop(flag), "exposed")
     texts, exposed_texts = (rows.select(column(text).alias("text")) for rows in (docs, exposed))
     revealing = _revealing_terms(texts, exposed_texts, policy, everywhere).toDF(digest, terms)
-    exposed = join_on(exposed.withColumn(digest, _digest(column(text))), revealing, [digest])
+    exposed = exposed.withColumn(digest, _digest(column(text)))
+    exposed = join_on(exposed, revealing.hint("shuffle_hash"), [digest])
     changed = annotate(exposed, [text, terms], rewritten, f"`{text}` string, spans {_SPANS}")
     changed = changed.drop(digest, terms)
     if everywhere:
