@@ -23,6 +23,7 @@ LEVEL = ("factor", "factor_value")
 
 _MEAN = "overall-mean"
 _STORED_SCHEMA = "factor_value string, effect double"
+_MAX_ITERATIONS = 200
 _TOLERANCE = 1e-11
 
 
@@ -176,7 +177,9 @@ def _solve_by_iteration(cells: DataFrame, factors: Sequence[str], penalty: float
     state = _per_level(cells, factors).withColumnRenamed("amount", "residual")
     state = materialize(state.withColumns({"effect": F.lit(0.0), "direction": scaled}), "levels")
     error = first_error = state.agg(remaining).first()[0]
-    while error > _TOLERANCE**2 * first_error:
+    for _ in range(_MAX_ITERATIONS):
+        if error <= _TOLERANCE**2 * first_error:
+            return state.select(*LEVEL, "observations", "effect")
         tables = {name: state.where(F.col("factor") == name) for name in factors}
         moved = _add_up(cells.withColumn("amount", F.lit(0.0)), tables, "direction", "amount")
         moved = _per_level(moved.withColumn("amount", F.expr("amount * observations")), factors)
@@ -191,4 +194,4 @@ def _solve_by_iteration(cells: DataFrame, factors: Sequence[str], penalty: float
         )
         previous, error = error, state.agg(remaining).first()[0]
         state = state.withColumn("direction", scaled + error / previous * F.col("direction"))
-    return state.select(*LEVEL, "observations", "effect")
+    raise ArithmeticError(f"The effects did not converge in {_MAX_ITERATIONS} iterations")

@@ -77,7 +77,7 @@ def predict_days_to_close(
 
     The model is learnt from requests that start after the first export and through
     ``learn_through``, and is stored in ``<output>/days_to_close_model``. It uses only what a
-    request's first export shows. Learning skips cut-short exports, whose exits are false.
+    request's first export shows.
     """
     known_by = learn_through + timedelta(days=horizon_days)
     if score_from < known_by:
@@ -90,7 +90,7 @@ def predict_days_to_close(
         return spells.withColumns({**timing, "actual_days": actual})
 
     path, first_day = f"{output}/days_to_close_model", min(archive.days, default=None)
-    training = examples(archive.covering(date.min, known_by).without_short_exports())
+    training = examples(archive.covering(date.min, known_by))
     training = training.where((start > F.lit(first_day)) & (start <= learn_through))
     effects.fit(training, F.col("actual_days"), ["assignee", "request_type", *timing]).save(path)
 
