@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import among_days
@@ -35,8 +35,8 @@ class ExportMerge(ABC):
 
     def merged_through(self) -> date | None:
         """The date of the last export merged so far."""
-        versions = self.table.versions()
-        return datetime.strptime(str(versions[-1]), _VERSION_FORMAT).date() if versions else None
+        version = self.table.version()
+        return datetime.strptime(str(version), _VERSION_FORMAT).date() if version > 0 else None
 
     def merge(self, exports: DataFrame) -> None:
         """Merge one or more exports, dated by ``snapshot_date``."""
@@ -52,7 +52,12 @@ class ExportMerge(ABC):
 
 
 class BacklogState(ExportMerge):
-    """One row per item ever seen, with its latest known state and whether it is still open."""
+    """One row per item ever seen, with its latest known state and whether it is still open.
+
+    A merge reads and rewrites only the open items, and sets down those that have vanished in an
+    added part. An item that returns is thus stored twice until those parts are merged, so reading
+    combines an item's rows.
+    """
 
     name = "backlog_state"
     schema = (
@@ -60,24 +65,33 @@ class BacklogState(ExportMerge):
         "first_seen date, last_seen date, exports_seen bigint, is_open boolean"
     )
 
+    def read(self) -> DataFrame:
+        return self._per_item(self.table.read(), F.sum("exports_seen"), self.merged_through())
+
     def _store(self, load: Archive, version: int) -> None:
         seen = F.col("snapshot_date")
         sightings = load.rows.select(*ITEM, *HOLDING, "snapshot_date")
         sightings = sightings.withColumns({"first_seen": seen, "last_seen": seen})
-        earlier_exports = F.coalesce(F.sum("exports_seen"), F.lit(0))
-        merged = (
-            stack(self.read(), sightings)
-            .groupBy(*ITEM)
+        exports = F.coalesce(F.sum("exports_seen"), F.lit(0)) + F.size(F.collect_set(seen))
+        vanished, absorbed = self.table.next_addition(version)
+        stored = self.table.read(["open", *absorbed])
+        merged = self._per_item(stack(stored, sightings), exports, load.days[-1])
+        part = F.when(F.col("is_open"), "open").otherwise(vanished)
+        self.table.replace_parts(version, merged, part, ["open", *absorbed])
+
+    @staticmethod
+    def _per_item(rows: DataFrame, exports_seen: Column, last_day: date | None) -> DataFrame:
+        return (
+            rows.groupBy(*ITEM)
             .agg(
                 F.min("first_seen").alias("first_seen"),
                 F.max(F.struct("last_seen", *HOLDING)).alias("latest"),
-                (earlier_exports + F.size(F.collect_set(seen))).alias("exports_seen"),
+                exports_seen.alias("exports_seen"),
             )
             .select("*", "latest.*")
             .select(*ITEM, *HOLDING, "first_seen", "last_seen", "exports_seen")
-            .withColumn("is_open", F.col("last_seen") == load.days[-1])
+            .withColumn("is_open", F.col("last_seen") == F.lit(last_day))
         )
-        self.table.replace(version, merged)
 
 
 class BacklogVersions(ExportMerge):
@@ -151,7 +165,7 @@ class FollowUpCounts:
         )
         totals = [F.sum(name).alias(name) for name in ("as_filed", "restated", "filed_late")]
         merged = stored.union(credits).groupBy("portfolio", "report_date").agg(*totals)
-        self.table.replace(max(self.table.versions(), default=0) + 1, merged)
+        self.table.replace(self.table.version() + 1, merged)
 
 
 def merge_in_loads(

@@ -1,5 +1,7 @@
 """Listing and marking files through Hadoop's client, so that any path Spark can read will do."""
 
+import uuid
+from contextlib import closing
 from itertools import islice
 
 from py4j.java_gateway import JavaObject
@@ -17,6 +19,13 @@ def find(spark: SparkSession, folder: str, pattern: str, limit: int | None = Non
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
+def find_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The URI of the last match by name. The others never leave the JVM."""
+    system, path = locate(spark, f"{folder}/{pattern}")
+    matches = system.globStatus(path)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     system, path = locate(spark, location)
@@ -34,9 +43,31 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder unless it exists, and return its full URI."""
     system, path = locate(spark, folder)
     system.mkdirs(path)
+    return full_uri(spark, folder)
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location as Spark's readers report it."""
+    system, path = locate(spark, location)
     return system.makeQualified(path).toString()
 
 
+def publish(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    draft = f"{location.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    system, path = locate(spark, draft)
+    with closing(system.create(path)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, location)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    system, path = locate(spark, location)
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def mark_success(spark: SparkSession, folder: str) -> None:
     """Record that a folder is completely written."""
     system, path = locate(spark, f"{folder}/{SUCCESS_MARKER}")

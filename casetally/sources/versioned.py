@@ -1,6 +1,8 @@
 """A Parquet table that is updated in numbered steps and is readable at every moment."""
 
+import json
 from collections.abc import Collection
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +10,17 @@ from pyspark.sql import functions as F
 from casetally.sources import files
 from casetally.sources.parquet import replace_table
 
+# This many added parts of one generation are merged into one of the next.
+_PARTS_PER_GENERATION = 8
+
 
 class VersionedTable:
     """A table in folders ``<root>/version=<number>/part=<name>``.
 
-    An update writes only the parts that it changes, under a new version, and then marks that
-    version finished. The table consists of the newest finished copy of each part. So a stop during
-    an update leaves the table as it was, and repeating a finished update changes nothing. Part
-    names are made of letters, digits, ``-`` and ``_``.
+    An update writes only the parts that it changes, under a higher version. It then publishes
+    ``<root>/manifests/<number>.json``, which names the current copy of every part. So a stop during
+    an update leaves the table as it was, repeating a finished update changes nothing, and a reader
+    opens one small file. Part names are made of letters, digits, ``-`` and ``_``.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
@@ -23,18 +28,17 @@ class VersionedTable:
         self.root = root
         self.schema = schema
 
-    def versions(self) -> list[int]:
-        """The finished versions, ascending."""
-        markers = files.find(self.spark, self.root, f"version=*/{files.SUCCESS_MARKER}")
-        return sorted(_version_of(marker) for marker in markers)
+    def version(self) -> int:
+        """The last finished version, or -1 if there is none."""
+        return self._manifest()["version"]
 
     def parts(self) -> list[str]:
         """The names of the table's parts."""
-        return sorted(self._current_folders())
+        return sorted(self._manifest()["parts"])
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of all parts, or of the given ones."""
-        current = self._current_folders()
+        current = self._manifest()["parts"]
         wanted = current.keys() if parts is None else current.keys() & set(parts)
         if not wanted:
             return self.spark.createDataFrame([], self.schema).limit(0)
@@ -46,42 +50,59 @@ class VersionedTable:
         self.replace_parts(version, rows, F.lit("all"), ["all"])
 
     def append(self, version: int, rows: DataFrame) -> None:
-        """Add ``rows`` as a part of their own."""
-        self.replace_parts(version, rows, F.lit(f"added-{version}"))
+        """Add ``rows`` as a new part, which now and then absorbs earlier ones."""
+        name, absorbed = self.next_addition(version)
+        rows = rows.unionByName(self.read(absorbed)) if absorbed else rows
+        self.replace_parts(version, rows, F.lit(name), absorbed)
+
+    def next_addition(self, version: int) -> tuple[str, list[str]]:
+        """A name for the part that a version adds, and the added parts that it is to absorb.
+
+        Both the number of parts and the rewrites of a row grow with the logarithm of the additions.
+        """
+        parts, absorbed = self.parts(), []
+        for generation in count():
+            peers = [part for part in parts if part.startswith(f"added-{generation}-")]
+            if len(peers) + 1 < _PARTS_PER_GENERATION:
+                return f"added-{generation}-{version}", absorbed
+            absorbed += peers
 
     def replace_parts(
         self, version: int, rows: DataFrame, part: Column, parts: Collection[str] = ()
     ) -> None:
-        """Replace the parts into which ``rows`` fall, and empty the others of ``parts``."""
-        if version in self.versions():
+        """Replace the parts into which ``rows`` fall, and retire the others of ``parts``."""
+        manifest, name = self._manifest(), f"version={version}"
+        if version <= manifest["version"]:
             return
-        folder = f"{self.root}/version={version}"
-        replace_table(rows.withColumn("part", part), folder, "part", mark_success=False)
-        for name in parts:
-            files.make_folder(self.spark, f"{folder}/part={name}")
-        files.mark_success(self.spark, folder)
+        replace_table(rows.withColumn("part", part), f"{self.root}/{name}", "part")
+        current = {part: path for part, path in manifest["parts"].items() if part not in parts}
+        for path in files.find(self.spark, self.root, f"{name}/part=*"):
+            current[path.split("/part=")[1]] = path
+        content = json.dumps({"version": version, "parts": current})
+        files.publish(self.spark, f"{self.root}/manifests/{version:019}.json", content)
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced parts, which a retention job may expire once no reader uses them."""
-        current = set(self._current_folders().values())
-        return [f"{self.root}/{path}" for path in self._finished_folders() if path not in current]
-
-    def _finished_folders(self) -> list[str]:
-        finished = set(self.versions())
-        folders = files.find(self.spark, self.root, "version=*/part=*")
-        return sorted((path for path in folders if _version_of(path) in finished), key=_version_of)
+        manifest = self._manifest()
+        unused = set(files.find(self.spark, self.root, "version=*/part=*"))
+        unused -= set(manifest["parts"].values())
+        finished = (path for path in unused if _version_of(path) <= manifest["version"])
+        return sorted(f"{self.root}/{path}" for path in finished)
 
-    def _current_folders(self) -> dict[str, str]:
-        return {path.split("/part=")[1]: path for path in self._finished_folders()}
+    def _manifest(self) -> dict:
+        last = files.find_last(self.spark, f"{self.root}/manifests", "[0-9]*.json")
+        if last is None:
+            return {"version": -1, "parts": {}}
+        return json.loads(files.read_text(self.spark, last))
 
 
-def month_part(day: Column | str) -> Column:
-    """A part name per calendar month."""
-    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("undated"))
+def day_part(day: Column | str) -> Column:
+    """A part name per calendar day."""
+    return F.coalesce(F.date_format(day, "yyyy-MM-dd"), F.lit("undated"))
 
 
 def parts_of(rows: DataFrame, part: Column) -> list[str]:
-    """The parts into which ``rows`` fall. ``part`` must have few values, as months have."""
+    """The parts into which ``rows`` fall. ``part`` must have few values, as the calendar has."""
     return [row[0] for row in rows.select(part).distinct().collect()]
 
 

@@ -21,7 +21,8 @@ class ExportComparison(StreamJob):
     """A job that compares each arriving export with the one before it.
 
     That an item is missing from an export is no event of that item, so this cannot be keyed
-    state. The last exports of each batch are stored instead, and joined by the next batch.
+    state. The last exports of each batch are stored instead, and joined by the next batch. They
+    are retired as soon as not even a repeated batch can need them.
     """
 
     inputs = ("backlog_history",)
@@ -43,11 +44,12 @@ class ExportComparison(StreamJob):
         }
         if days[0] < max(earlier.values(), default=date.min):
             raise ValueError(f"The export of {days[0]} arrived after a later one")
-        last_two = batch.where(among_days("snapshot_date", days[-2:]))
-        kept.replace_parts(batch_no, last_two, F.concat_ws("_", "snapshot_date", F.lit(batch_no)))
-
         start = max((day for day in earlier.values() if day < days[0]), default=days[0])
-        needed = [part for part, day in earlier.items() if day >= start]
+        needed = {part for part, day in earlier.items() if day >= start}
+
+        last_two = batch.where(among_days("snapshot_date", days[-2:]))
+        own_part = F.concat_ws("_", "snapshot_date", F.lit(batch_no))
+        kept.replace_parts(batch_no, last_two, own_part, earlier.keys() - needed)
         return Archive(stack(kept.read(needed), batch), {start, *days})
 
 

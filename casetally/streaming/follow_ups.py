@@ -11,7 +11,7 @@ from casetally.operators.rows import stack
 from casetally.operators.work_plan import planned_follow_ups
 from casetally.rules import DEFAULT_RULES, REQUEST, Rules
 from casetally.sources.tables import LAYOUTS, schema_of
-from casetally.sources.versioned import VersionedTable, month_part, parts_of
+from casetally.sources.versioned import VersionedTable, day_part, parts_of
 from casetally.streaming.job import StreamJob
 
 
@@ -94,7 +94,7 @@ class FollowUpMatchStream(StreamJob):
 
     Either side may come first by any margin, which a watermarked join could not allow. A plan row
     is stored at once as ``unmatched`` and revised when its follow-up arrives. Both sides are
-    stored by month, and a batch rewrites only the months that it touches.
+    stored by plan date, and a batch rewrites only the days that it touches.
     """
 
     inputs = ("work_plan", "follow_up_history")
@@ -119,20 +119,21 @@ class FollowUpMatchStream(StreamJob):
         return stack(planned, filed)
 
     def store_batch(self, batch: DataFrame, batch_no: int) -> None:
-        keys, month = [*REQUEST, "plan_date"], month_part("plan_date")
-        months = parts_of(batch, month)
-        filings = stack(self.filings.read(months), batch.where("row_seq IS NULL")).groupBy(*keys)
+        keys, day = [*REQUEST, "plan_date"], day_part("plan_date")
+        days = parts_of(batch, day)
+        filings = stack(self.filings.read(days), batch.where("row_seq IS NULL")).groupBy(*keys)
         filings = filings.agg(F.min("first_filed").alias("first_filed"))
-        self.filings.replace_parts(batch_no, filings, month, months)
+        self.filings.replace_parts(batch_no, filings.hint("rebalance", "plan_date"), day, days)
 
-        planned = stack(self.outcomes.read(months), batch.where("row_seq IS NOT NULL"))
+        planned = stack(self.outcomes.read(days), batch.where("row_seq IS NOT NULL"))
         outcome = (
             F.when(F.isnull("first_filed"), "unmatched")
             .when(F.col("first_filed") == F.col("plan_date"), "on_day")
             .otherwise("late")
         )
-        matched = join_on(planned.select("row_seq", *keys), self.filings.read(months), keys)
-        self.outcomes.replace_parts(batch_no, matched.withColumn("outcome", outcome), month, months)
+        matched = join_on(planned.select("row_seq", *keys), self.filings.read(days), keys)
+        matched = matched.withColumn("outcome", outcome).hint("rebalance", "plan_date")
+        self.outcomes.replace_parts(batch_no, matched, day, days)
 
     def read(self) -> DataFrame:
         return self.outcomes.read()

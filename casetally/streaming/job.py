@@ -3,19 +3,46 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from casetally.rules import DEFAULT_RULES, Rules
 from casetally.sources import files
-from casetally.sources.tables import LAYOUTS, schema_of
+from casetally.sources.tables import COLUMN_TYPES, LAYOUTS, schema_of
 from casetally.sources.versioned import VersionedTable
 
+# What the Parquet reader puts in place of a column that a file lacks: values that no export holds.
+_ABSENT = {
+    "bigint": "-9223372036854775807L",
+    "string": "'<column absent from file>'",
+    "binary": "X'00FF00FF00FF00FF'",
+    "date": "DATE '0001-02-03'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-02-03 04:05:06.789'",
+}
+
 
 def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that arrive anywhere below a folder, as a stream of an input table."""
+    """The Parquet files that arrive anywhere below a folder, as a stream of an input table.
+
+    A stream must impose its schema, which would turn a missing column into nulls and a faulty
+    export into a mass closure. So the task that reads such a file fails, naming the file and the
+    column, before its batch stores anything. Spark does the same for a column of another type. The
+    job goes on once a sound file has been put under that name.
+    """
     files.make_folder(spark, folder)
-    schema = schema_of(LAYOUTS[table].columns)
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    layout, schema = LAYOUTS[table], StructType.fromDDL(schema_of(LAYOUTS[table].columns))
+    refusals = {}
+    for name in layout.required:
+        absent = _ABSENT[COLUMN_TYPES[name]]
+        schema[name].metadata = {"EXISTS_DEFAULT": absent}
+        fault = F.concat("_metadata.file_path", F.lit(f": column {name} is missing"))
+        refusals[name] = F.when(F.col(name) == F.expr(absent), F.raise_error(fault))
+    rows = spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    # The filter covers columns that a job never uses. The others are checked on every use as well,
+    # since a job's own filter may run first and discard all rows of the faulty file.
+    guarded = {name: refusal.otherwise(F.col(name)) for name, refusal in refusals.items()}
+    return rows.where(F.coalesce(*refusals.values(), F.lit(True))).withColumns(guarded)
 
 
 class StreamJob(ABC):

@@ -38,7 +38,7 @@ class FirstOccurrenceStream(StreamJob):
 
     def store_batch(self, batch: DataFrame, batch_no: int) -> None:
         table = self.stored(self.name, self.schema)
-        if batch_no in table.versions():
+        if batch_no <= table.version():
             # A repeated batch must still be computed, because that is what saves its state.
             batch.write.save(format="noop", mode="append")
         else:

@@ -7,7 +7,7 @@ from casetally.operators.rows import stack
 from casetally.operators.work_plan import best_row, recoded_plan
 from casetally.rules import PLAN_SLOT
 from casetally.sources.tables import PLAN_COLUMNS, schema_of
-from casetally.sources.versioned import VersionedTable, month_part, parts_of
+from casetally.sources.versioned import VersionedTable, day_part, parts_of
 from casetally.streaming.job import StreamJob
 
 _COLUMNS = ("row_seq", *PLAN_COLUMNS)
@@ -16,7 +16,7 @@ _COLUMNS = ("row_seq", *PLAN_COLUMNS)
 class PlanUpsertStream(StreamJob):
     """Keeps the winning row of each plan slot, and the number of rows seen for it.
 
-    The table is stored by month of the plan date; a batch rewrites only the months it touches.
+    The table is stored by plan date; a batch rewrites only the days that it touches.
     """
 
     inputs = ("work_plan",)
@@ -29,17 +29,17 @@ class PlanUpsertStream(StreamJob):
         return recoded_plan(rows, self.rules).withColumn("versions_seen", F.lit(1))
 
     def store_batch(self, batch: DataFrame, batch_no: int) -> None:
-        month = month_part("plan_date")
-        months = parts_of(batch, month)
+        day = day_part("plan_date")
+        days = parts_of(batch, day)
         winner = best_row(*(name for name in _COLUMNS if name not in PLAN_SLOT))
         merged = (
-            stack(self.plan.read(months), batch)
+            stack(self.plan.read(days), batch)
             .groupBy(*PLAN_SLOT)
             .agg(winner.alias("winner"), F.sum("versions_seen").alias("versions_seen"))
             .select("*", "winner.*")
             .select(*_COLUMNS, "versions_seen")
         )
-        self.plan.replace_parts(batch_no, merged, month, months)
+        self.plan.replace_parts(batch_no, merged.hint("rebalance", "plan_date"), day, days)
 
     def read(self) -> DataFrame:
         return self.plan.read()

@@ -1,15 +1,18 @@
 """Stopping a job at its most awkward moment: data written, but not yet marked finished."""
 
+from functools import partial
+
 from casetally.sources import files
 
 
 def stop_at_marker(monkeypatch, count: int) -> None:
-    """Stop the job just before it leaves its ``count``-th success marker."""
-    left, mark_success = iter(range(count - 1, -1, -1)), files.mark_success
+    """Stop the job just before it leaves its ``count``-th success marker or manifest."""
+    left = iter(range(count - 1, -1, -1))
 
-    def mark_or_stop(spark, folder):
+    def mark_or_stop(mark, *arguments):
         if next(left, None) == 0:
             raise InterruptedError
-        mark_success(spark, folder)
+        mark(*arguments)
 
-    monkeypatch.setattr(files, "mark_success", mark_or_stop)
+    for name in ("mark_success", "publish"):
+        monkeypatch.setattr(files, name, partial(mark_or_stop, getattr(files, name)))

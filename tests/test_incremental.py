@@ -10,7 +10,7 @@ from casetally.jobs.backfill import backfill_ledger, ledger_schema
 from casetally.plans import incremental_sql
 from casetally.sources.ledger import Ledger
 from casetally.sources.tables import read_table, read_tables
-from tests.support.frames import file_names, run_sql, tuples
+from tests.support.frames import file_names, frame, lines, run_sql, tuples
 from tests.support.messy import EXPORT_DAYS
 from tests.support.stops import stop_at_marker
 
@@ -73,3 +73,17 @@ def test_merges_survive_overlaps_and_stops(
     for _ in range(2):
         job(spark, output).merge(rows.where(day >= EXPORT_DAYS[40]))
     assert tuples(target.read()) == tuples(run_sql(messy_tables, statement))
+
+
+def test_a_merge_does_not_rewrite_vanished_items(spark, output):
+    state = merges.BacklogState(spark, output)
+    for day, cases in enumerate(["123", "23", "13"], 1):
+        rows = "".join(f"\n{case},2021-01-0{day}" for case in cases)
+        columns = "case_id,snapshot_date,entry_ts,filing_no,phase,assignee,team"
+        state.merge(frame(spark, columns + rows))
+    assert all(folder.endswith("part=open") for folder in state.table.superseded_folders())
+    assert lines(state.read(), "case_id", "first_seen", "exports_seen", "is_open") == [
+        "1,2021-01-01,2,True",
+        "2,2021-01-01,2,False",
+        "3,2021-01-01,3,True",
+    ]

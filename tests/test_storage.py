@@ -13,7 +13,7 @@ from casetally.jobs.quarantine import validate_plan
 from casetally.session import side_by_side
 from casetally.sources.ledger import Ledger
 from casetally.sources.parquet import store
-from casetally.sources.scratch import materialize, scratch_folder, scratch_scope
+from casetally.sources.scratch import materialize, scratch_folder, scratch_scope, stored_step
 from casetally.sources.tables import read_table
 from casetally.sources.versioned import VersionedTable
 from tests.support.frames import file_names, frame, lines, settings, tuples
@@ -73,6 +73,14 @@ def test_a_finished_version_is_not_written_again(spark, table):
     assert lines(table.read()) == ["a,1", "b,2", "c,3"]
 
 
+def test_added_parts_are_merged_now_and_then(spark, output):
+    log = VersionedTable(spark, output, "id bigint")
+    for version in range(10):
+        log.append(version, spark.range(version, version + 1))
+    assert log.parts() == ["added-0-8", "added-0-9", "added-1-7"]
+    assert tuples(log.read()) == [(number,) for number in range(10)]
+
+
 def test_an_unfinished_version_is_invisible_and_can_be_redone(spark, table):
     update = frame(spark, "team,case_id\na,4")
     with pytest.raises(SparkRuntimeException):
@@ -90,9 +98,6 @@ def session_on(master: str, checkpoint_dir: str | None) -> Mock:
     context = session.sparkContext
     context.configure_mock(master=master, applicationId="app-1")
     context.getCheckpointDir.return_value = None
-    context.setCheckpointDir = lambda path: context.getCheckpointDir.configure_mock(
-        return_value=path
-    )
     return session
 
 
@@ -102,10 +107,24 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder():
     assert first.startswith("hdfs:///shared/casetally/app-1/step-") and first != second
 
 
-def test_only_a_local_session_may_do_without_a_shared_folder():
-    assert Path(scratch_folder(session_on("local[2]", None), "step")).parents[2].is_dir()
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(session_on("yarn", None), "step")
+def test_only_a_local_session_may_do_without_a_shared_folder(monkeypatch):
+    monkeypatch.setenv("CASETALLY_SCRATCH_DIR", "/own")
+    assert scratch_folder(session_on("local[2]", None), "step").startswith("/own/casetally/")
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            scratch_folder(session_on(master, None), "step")
+
+
+def test_a_stored_step_leaves_only_its_result(spark):
+    made = []
+
+    @stored_step
+    def doubled(rows):
+        made.append(materialize(rows, "halfway"))
+        return made[0].selectExpr("2 * id AS id")
+
+    assert tuples(doubled(spark.range(2))) == [(0,), (2,)]
+    assert not Path(urlparse(made[0].inputFiles()[0]).path).exists()
 
 
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):

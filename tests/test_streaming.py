@@ -1,7 +1,10 @@
 """Streams under stops, cut deliveries and other orders of arrival."""
 
+from pathlib import Path
 from uuid import uuid4
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -121,6 +124,46 @@ def test_the_order_of_arrival_does_not_matter(spark, folder, output, name):
     assert_same_rows(tuples(job.read()), tuples(run_sql(folder, statement)))
 
 
+@pytest.mark.parametrize(
+    ("name", "column"), [("ledger", "phase"), ("adherence", "filing_no"), ("alerts", "phase")]
+)
+def test_a_file_without_a_required_column_stops_its_batch(spark, folder, output, name, column):
+    make_job, statement, _ = JOBS[name]
+    job = make_job(spark, output, folder)
+    history = pq.read_table(f"{folder}/backlog_history.parquet")
+    inbox, is_last = Path(output, "inbox"), pc.field("snapshot_date") == messy.EXPORT_DAYS[-1]
+    (inbox / "backlog_history").mkdir(parents=True)
+    pq.write_table(history.filter(~is_last), inbox / "backlog_history/earlier.parquet")
+    pq.write_table(history.filter(is_last).drop(column), inbox / "backlog_history/last.parquet")
+    with pytest.raises(StreamingQueryException, match=f"last.parquet: column {column} is missing"):
+        job.catch_up(str(inbox))
+    assert job.read().isEmpty()
+
+    pq.write_table(history.filter(is_last), inbox / "backlog_history/last.parquet")
+    job.catch_up(str(inbox))
+    assert_same_rows(tuples(job.read()), tuples(run_sql(folder, statement)))
+
+
+def test_only_the_last_two_of_ten_daily_exports_stay_live(spark, folder, output):
+    job = exports.ClosureLedgerStream(spark, output)
+    history = read_table(spark, folder, "backlog_history")
+    history = history.select(*LAYOUTS["backlog_history"].columns)
+    for number, day in enumerate(messy.EXPORT_DAYS[-10:]):
+        archive = job.with_previous_export(history.where(F.col("snapshot_date") == day), number)
+    kept = job.stored("recent_exports", "snapshot_date date")
+    live = [day for (day,) in tuples(kept.read().distinct())]
+    assert archive.days == live == messy.EXPORT_DAYS[-2:]
+    assert len(kept.superseded_folders()) == 8
+
+
+@pytest.mark.parametrize("name", ["match", "upsert"])
+def test_a_late_plan_row_rewrites_one_day(spark, folder, output, name):
+    job, plan = JOBS[name][0](spark, output, folder), read_table(spark, folder, "work_plan")
+    deliver(job, "work_plan", plan)
+    deliver(job, "work_plan", plan.where("phase = 'Finalizado'").dropna().limit(1))
+    assert len({part.name for part in Path(output).glob("*/version=1/part=*")}) == 1
+
+
 def test_untimely_follow_ups_are_set_aside_whole(spark, folder, output):
     job = follow_ups.HourlyCountStream(spark, output)
     replay(job, folder, deliveries=1)
