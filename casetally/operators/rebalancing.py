@@ -1,9 +1,10 @@
 """Handing requests that would be late to colleagues who have time for them.
 
 Days are counted in working days from the plan day. A request's ``due_day`` is the last one on
-which it is on time, 0 if it is overdue already. Requests and free time are matched by giving both
-consecutive numbers within the team and joining on the number. So nobody is compared with every
-colleague, and neither a team nor an assignee has to fit into one task.
+which it is on time, 0 if it is overdue already. Each pass takes a team's smallest cases that
+still fit somewhere, and cuts every colleague's free time into slots of just that size. Cases and
+slots get consecutive numbers within the team and are joined on the number. So nobody is compared
+with every colleague, and neither a team nor an assignee has to fit into one task.
 """
 
 from datetime import date
@@ -31,6 +32,7 @@ def rebalance(
     - Whatever is handed over is on time afterwards, and nothing that was on time becomes late.
     - Only cases with a request that would be late are handed over, and no more of them than it
       takes to relieve their assignee. A case that is already overdue stays where it is.
+    - No case stays late while a colleague has room for all of it by its first deadline.
     """
     capacities = materialize(daily_capacities(plan, day, rules), "capacities")
     teams = backlog.dropna(subset=["assignee", "team"]).groupBy("assignee")
@@ -40,13 +42,7 @@ def rebalance(
     queues = queues.withColumn("due_day", working_days_until(day, "due_date"))
     queues = materialize(_outcome_named(queues, "before"), "queues")
 
-    outlook = materialize(_outlook(queues, staff), "outlook")
-    offers = _offers(_candidates(queues, outlook), outlook)
-    reassigned = (
-        join_on(queues, _needed_handovers(offers), _BUNDLE)
-        .withColumnRenamed("assignee", "old_assignee")
-        .withColumn("assignee", F.coalesce("receiver", "old_assignee"))
-    )
+    reassigned = _reassigned(queues, _handovers(queues, materialize(staff, "staff")))
     return _outcome_named(schedule(reassigned, capacities, day), "after").selectExpr(
         "team",
         "old_assignee AS assignee",
@@ -66,12 +62,48 @@ def _outcome_named(scheduled: DataFrame, moment: str) -> DataFrame:
     return scheduled.withColumnsRenamed(names)
 
 
+def _reassigned(queues: DataFrame, bundles: DataFrame) -> DataFrame:
+    return (
+        join_on(queues, bundles.select(*_BUNDLE, "receiver").dropna(subset="receiver"), _BUNDLE)
+        .withColumnRenamed("assignee", "old_assignee")
+        .withColumn("assignee", F.coalesce("receiver", "old_assignee"))
+    )
+
+
+def _handovers(queues: DataFrame, staff: DataFrame) -> DataFrame:
+    """The late bundles, with a ``receiver`` if they move. Every pass moves at least one."""
+    bundles = _late_bundles(queues).withColumn("receiver", F.lit(None).cast("string"))
+    while True:
+        bundles = materialize(bundles, "bundles")
+        outlook = materialize(_outlook(_reassigned(queues, bundles), staff), "outlook")
+        due = materialize(_next_to_move(bundles.where("receiver IS NULL"), outlook), "next-to-move")
+        if due.isEmpty():
+            return bundles
+        placed = join_on(bundles, _placed(due, outlook), _BUNDLE)
+        bundles = placed.withColumn("receiver", F.coalesce("receiver", "taker")).drop("taker")
+
+
+def _late_bundles(queues: DataFrame) -> DataFrame:
+    """The bundles that a handover could save. A bundle is due with its most pressing request."""
+    return (
+        queues.groupBy(*_BUNDLE)
+        .agg(
+            F.count("*").alias("size"),
+            F.min("due_day").alias("due_day"),
+            F.max("team").alias("team"),
+            F.expr("min(team) = max(team) AND count(team) = count(*)").alias("in_one_team"),
+            F.bool_or("missed_before").alias("late"),
+        )
+        .where("late AND in_one_team AND due_day > 0")
+        .drop("late", "in_one_team")
+    )
+
+
 def _outlook(queues: DataFrame, staff: DataFrame) -> DataFrame:
     """How each assignee stands on every day on which something falls due in the team.
 
     ``shortfall`` is the most by which due work exceeds capacity on that day or a later one. If it
     is negative, that much more work fits in by that day without making anything late.
-    ``free_slots`` is the part of that room that did not exist the day before.
     """
     dated = queues.dropna(subset="due_day")
     team_days = dated.groupBy("team").agg(F.collect_set("due_day").alias("days"))
@@ -81,79 +113,60 @@ def _outlook(queues: DataFrame, staff: DataFrame) -> DataFrame:
 
     forwards = Window.partitionBy("assignee").orderBy("due_day")
     backwards = Window.partitionBy("assignee").orderBy(F.desc("due_day"))
-    room = F.greatest(-F.col("shortfall"), F.lit(0))
     return (
         load.join(staff, "assignee")
         .withColumn("excess", F.sum("due").over(forwards) - F.expr("daily_capacity * due_day"))
         .withColumn("shortfall", F.max("excess").over(backwards))
-        .withColumn("free_slots", room - F.lag(room, 1, 0).over(forwards))
-        .select("team", "assignee", "due_day", "shortfall", "free_slots")
+        .select("team", "assignee", "due_day", "shortfall")
     )
 
 
-def _candidates(queues: DataFrame, outlook: DataFrame) -> DataFrame:
-    """The requests of the bundles worth moving, with their ``place`` in the team's day.
+def _next_to_move(bundles: DataFrame, outlook: DataFrame) -> DataFrame:
+    """Each team's smallest bundles among those that are needed to relieve their assignee.
 
-    A bundle is due with its most pressing request. Small bundles come first.
+    Needed are the most pressing ones that fit a colleague, until the assignee is no longer short.
     """
-    bundles = (
-        queues.groupBy(*_BUNDLE)
-        .agg(
-            F.count("*").alias("size"),
-            F.min("due_day").alias("due_day"),
-            F.max("team").alias("team"),
-            F.expr("min(team) = max(team) AND count(team) = count(*)").alias("in_one_team"),
-            F.bool_or("missed_before").alias("late"),
-        )
-        .where("late AND in_one_team AND due_day > 0")
-    )
-    bundles = join_on(bundles, outlook, ["team", "assignee", "due_day"], "inner")
-    requests = join_on(queues.select("assignee", *ITEM), bundles, _BUNDLE, "inner")
-    return number_within(requests, ["team", "due_day"], ["size", "assignee", *ITEM], "place")
-
-
-def _offers(candidates: DataFrame, outlook: DataFrame) -> DataFrame:
-    """Give as many candidates as possible a ``receiver`` with a free slot by their due day.
-
-    Serving deadlines in order from the earliest slots is optimal. The requests that have gone
-    unserved by a day are then the most by which demand has ever been ahead of supply.
+    most_room = outlook.groupBy("team", "due_day").agg((-F.min("shortfall")).alias("room"))
+    fitting = join_on(bundles, outlook.drop("team"), ["assignee", "due_day"]).where("shortfall > 0")
+    fitting = join_on(fitting, most_room, ["team", "due_day"]).where("size <= room")
+    requests = fitting.withColumn("turn", F.expr("explode(sequence(1, size))"))
+    urgency = ["due_day", "size", "case_id", "turn"]
+    numbered = number_within(requests, ["assignee"], urgency, "given")
+    needed = numbered.where("turn = 1 AND given <= shortfall")
+    smallest = needed.groupBy("team").agg(F.min("size").alias("size"))
+    chosen = join_on(needed, smallest, ["team", "size"], "left_semi")
+    return chosen.select(*_BUNDLE, "team", "due_day", "size")
+
+
+def _placed(bundles: DataFrame, outlook: DataFrame) -> DataFrame:
+    """Give as many bundles as possible a ``taker`` with a free slot by their due day.
+
+    A team's bundles are of one size, so serving deadlines in order from the earliest slots is
+    optimal. Those unserved by a day are the most by which demand has ever been ahead of supply.
     """
-    counts = stack(
-        candidates.selectExpr("team", "due_day", "1 AS wanted", "0 AS free_slots"),
-        outlook.selectExpr("team", "due_day", "0 AS wanted", "free_slots"),
-    )
+    teams = bundles.groupBy("team", "size").count()
+    fits = F.expr("least(greatest(-shortfall, 0) DIV size, count)")
+    newly_free = fits - F.lag(fits, 1, 0).over(Window.partitionBy("assignee").orderBy("due_day"))
+    free = join_on(outlook, teams, ["team"], "inner").withColumn("slots", newly_free)
+    slots = repeated(free.where("slots > 0"), F.col("slots"), "turn")
+    slots = number_within(slots, ["team"], ["due_day", "assignee", "turn"], "slot")
+    bundles = number_within(bundles, ["team", "due_day"], _BUNDLE, "place")
+
     by_day = Window.partitionBy("team").orderBy("due_day")
     unserved = F.greatest(F.max(F.expr("demand - supply")).over(by_day), F.lit(0))
     quotas = (
-        counts.groupBy("team", "due_day")
-        .agg(F.sum("wanted").alias("wanted"), F.sum("free_slots").alias("offered"))
+        stack(bundles, slots)
+        .groupBy("team", "due_day")
+        .agg(F.count("place").alias("wanted"), F.count("slot").alias("offered"))
         .withColumn("demand", F.sum("wanted").over(by_day))
         .withColumn("supply", F.sum("offered").over(by_day))
         .withColumn("last_slot", F.col("demand") - unserved)
         .withColumn("taken", F.lag("last_slot", 1, 0).over(by_day))
-        .withColumn("used", F.max("last_slot").over(Window.partitionBy("team")))
     )
-    quotas = materialize(quotas, "quotas")
-
-    free = join_on(outlook.where("free_slots > 0"), quotas, ["team", "due_day"])
-    slots = repeated(free.where("supply - offered < used"), F.least("free_slots", "used"), "turn")
-    order = ["due_day", "assignee", "turn"]
-    slots = number_within(slots.select("team", *order), ["team"], order, "slot")
     served = (
-        join_on(candidates, quotas, ["team", "due_day"])
+        join_on(bundles, quotas, ["team", "due_day"])
         .withColumn("slot", F.expr("taken + place"))
         .where("slot <= last_slot")
     )
-    return served.join(slots.selectExpr("team", "slot", "assignee AS receiver"), ["team", "slot"])
-
-
-def _needed_handovers(offers: DataFrame) -> DataFrame:
-    """The bundles that one receiver takes whole, until their assignee is no longer short."""
-    whole = (
-        offers.groupBy(*_BUNDLE, "size", "shortfall", "receiver")
-        .agg(F.count("*").alias("placed"), F.min("slot").alias("slot"))
-        .where("placed = size")
-    )
-    requests = repeated(whole, F.col("size"), "turn")
-    numbered = number_within(requests, ["assignee"], ["slot", "turn"], "given_away")
-    return numbered.where("turn = 1 AND given_away <= shortfall").select(*_BUNDLE, "receiver")
+    takers = slots.selectExpr("team", "slot", "assignee AS taker")
+    return served.join(takers, ["team", "slot"]).select(*_BUNDLE, "taker")

@@ -1,5 +1,5 @@
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -11,7 +11,9 @@ from casetally.rules import ITEM
 from tests.support.frames import frame, lines, run_sql, tuples
 from tests.support.messy import write_tables
 
-DAY = date(2021, 1, 29)
+DAY, MONDAY = date(2021, 1, 29), date(2021, 2, 1)
+TEAMS = """SELECT assignee, team FROM backlog_curr WHERE assignee IS NOT NULL AND team IS NOT NULL
+    GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY assignee ORDER BY -count(*), team) = 1"""
 PACE = f"""SELECT assignee, ceil(count(*) / count(DISTINCT plan_date))::INT AS per_day
     FROM work_plan WHERE phase = 'Solicitação' AND plan_date <= '{DAY}' GROUP BY ALL"""
 
@@ -80,6 +82,26 @@ def test_handovers_do_no_harm_and_each_saves_a_deadline(proposal, folder):
             assert not any(row["missed_after"] for row in bundle)
 
 
+def test_no_late_case_stays_while_a_colleague_has_room_for_it(proposal, folder):
+    pace, rows = dict(tuples(run_sql(folder, PACE))), proposal.to_pylist()
+    colleagues = grouped(run_sql(folder, TEAMS).to_pylist(), "team")
+    for row in rows:
+        row["due_day"] = row["due_date"] and np.busday_count(MONDAY, row["due_date"] + timedelta(1))
+    queues = grouped([row for row in rows if row["due_date"]], "new_assignee")
+
+    def has_room(colleague: str, requests: int, due_day: int) -> bool:
+        queue = sorted([row["due_day"] for row in queues[colleague,]] + [due_day] * requests)
+        later = ((place, day) for place, day in enumerate(queue, 1) if day >= due_day)
+        return all(place <= day * pace.get(colleague, 1) for place, day in later)
+
+    for bundle in grouped(rows, "assignee", "case_id").values():
+        team, *other_teams = {row["team"] for row in bundle}
+        if any(row["missed_after"] for row in bundle) and not other_teams:
+            due_day = min(row["due_day"] for row in bundle if row["due_date"])
+            for colleague in colleagues[team,]:
+                assert not has_room(colleague["assignee"], len(bundle), due_day)
+
+
 @pytest.mark.parametrize("folder", ["sample_tables", "paired_tables"], indirect=True)
 def test_more_deadlines_are_saved_than_requests_move(proposal):
     rows = proposal.to_pandas()
@@ -108,3 +130,24 @@ def test_a_case_moves_whole_and_only_as_far_as_needed(spark):
         "3,busy,True,False",
         "4,busy,True,False",
     ]
+
+
+def test_room_that_a_single_request_leaves_goes_to_a_whole_case(spark):
+    backlog = frame(
+        spark,
+        """case_id,entry_ts,filing_no,phase,team,assignee,due_date
+        1,,a,Solicitação,G1,busy,2021-01-20
+        2,,a,Solicitação,G1,busy,2021-02-01
+        3,,a,Solicitação,G1,busy,2021-02-02
+        3,,b,Solicitação,G1,busy,2021-02-02
+        4,,a,Solicitação,G1,busy,2021-02-02
+        4,,b,Solicitação,G1,busy,2021-02-02
+        8,,a,Análise,G1,idle,
+        9,,a,Análise,G1,idle too,""",
+    )
+    result = rebalance(backlog, frame(spark, "assignee,phase,plan_date"), DAY)
+    assert lines(result.where("handed_over"), "case_id", "new_assignee") == [
+        "2,idle",
+        *["3,idle too"] * 2,
+    ]
+    assert lines(result.where("missed_after"), "case_id") == ["1", "4"]
