@@ -22,10 +22,14 @@ def import_registry(
     """Replace ``<output>/case_registry.parquet`` by a database table and return the stored rows.
 
     With an ``entry_date`` (``dd/MM/yyyy``), the database sends only the rows whose
-    ``entry_column`` is that day's midnight. Columns named like spreadsheet headers get their
-    standard names, so that ``output`` can be the daily job's input folder.
+    ``entry_column`` is that day's midnight, or that very text. Columns named like spreadsheet
+    headers get their standard names, so that ``output`` can be the daily job's input folder.
     """
-    where = database.at_time(entry_column, day_first_midnight(entry_date)) if entry_date else None
+    where = None
+    if entry_date:
+        where = database.at_time(entry_column, day_first_midnight(entry_date))
+        if database.column_types(spark, table).get(entry_column) == "string":
+            where = database.has_text(entry_column, entry_date)
     names = {header: column for column, header in INPUT_HEADERS.items()}
     rows = database.read(spark, table, split_column, where).withColumnsRenamed(names)
     return store(rows, output, "case_registry.parquet")

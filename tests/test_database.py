@@ -32,6 +32,8 @@ def url(spark, tmp_path_factory) -> str:
     columns = '("registry_id" BIGINT, "Data Entrada" TIMESTAMP, "summary" VARCHAR(50))'
     statement.execute(f'CREATE TABLE "BASE CND" {columns}')
     statement.execute(f'CREATE TABLE "no ""rows""" {columns}')
+    statement.execute('CREATE TABLE "texts" ("registry_id" BIGINT, "Data Entrada" VARCHAR(20))')
+    statement.execute("""INSERT INTO "texts" VALUES (1, '15/10/2019'), (2, '16/10/2019')""")
     for number, *texts in ROWS:
         values = [number, *(text if text is None else f"'{text}'" for text in texts)]
         listed = ", ".join("NULL" if value is None else str(value) for value in values)
@@ -52,6 +54,11 @@ def test_the_database_can_select_one_entry_date(spark, url, output):
     assert tuples(entries) == ROWS[:1]
 
 
+def test_the_database_can_select_an_entry_date_held_as_text(spark, url, output):
+    entries = import_registry(spark, Database(url, DERBY), output, "texts", entry_date="15/10/2019")
+    assert tuples(entries) == [(1, "15/10/2019")]
+
+
 def test_an_entry_date_held_as_text_is_compared_as_text(spark):
     registry = frame(spark, "registry_id,entered\n1,15/10/2019\n2,2019-10-15")
     assert lines(registry_entries(registry, column="entered"), "registry_id") == ["1"]
