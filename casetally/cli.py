@@ -7,11 +7,10 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from casetally.functions.dates import yesterday
 from casetally.functions.labels import JANUARY_ONLY, MONTH_NAMES
-from casetally.jobs import backfill, daily, registry, workbooks
+from casetally.jobs import backfill, consolidation, daily, registry, workbooks
 from casetally.operators.cases import REGISTRY_ENTRY_DATE
 from casetally.plans.catalog import QUERIES
 from casetally.session import session_builder
@@ -21,7 +20,7 @@ from casetally.sources.jdbc import Database
 from casetally.sources.parquet import store
 from casetally.sources.scratch import scratch_scope
 from casetally.sources.tables import checked, read_table, read_tables
-from casetally.sources.workbook_reader import workbook_files
+from casetally.sources.workbook_reader import folder_deliveries
 from casetally.streaming import exports, follow_ups, once
 from casetally.streaming.work_plan import PlanUpsertStream
 from casetally.streaming.workbooks import WorkbookLandingStream
@@ -54,19 +53,19 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the daily job from the files <office>/<kind>.xlsx and write workbooks."""
-    if args.from_table:
-        deliveries = read_table(spark, args.input, "workbook_files")
-    else:
-        deliveries = workbook_files(spark, args.input)
-    if args.kind:
-        deliveries = deliveries.replace(dict(args.kind), subset=["kind"])
+    deliveries = _deliveries(spark, args)
     workbooks.run_daily_from_workbooks(deliveries, args.output, args.day, _options(args))
     faults = spark.read.parquet(f"{args.output}/quarantine")
     refused, left_out = faults.selectExpr("count_if(sheet_row IS NULL)", "count(sheet_row)").first()
     print(f"Quarantined {refused} files and {left_out} rows")
     readiness = spark.read.parquet(f"{args.output}/readiness")
     if at_risk := readiness.selectExpr("sum(requests_at_risk)").first()[0]:
-        print(f"Warning: {at_risk} requests belong to offices without a usable later export")
+        print(f"Warning: {at_risk} requests count as closed for want of a later export")
+
+
+def _consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the files <office>/<kind>.xlsx into one workbook per kind."""
+    consolidation.consolidate(_deliveries(spark, args), args.output)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,14 +101,22 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
     accepted = inspect.signature(query).parameters
     dates = {name: date.fromisoformat(value) for name, value in args.date}
-    known = [name for name, parameter in accepted.items() if parameter.annotation is date]
+    known = [name for name, parameter in accepted.items() if parameter.annotation == date | None]
     if not dates.keys() <= set(known):
         raise SystemExit(f"The dates that {args.name} takes are: {', '.join(known) or 'none'}")
-    given = {"day": args.day or yesterday(), "output": args.output, **dates}
+    given = {"day": args.day, "output": args.output, **dates}
     settings = {name: value for name, value in given.items() if name in accepted}
     store(query(spark, args.input, **settings), f"{args.output}/results", args.name).show()
 
 
+def _deliveries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.from_table:
+        deliveries = read_table(spark, args.input, "workbook_files")
+    else:
+        deliveries = folder_deliveries(spark, args.input)
+    return deliveries.replace(dict(args.kind), subset=["kind"]) if args.kind else deliveries
+
+
 def _options(args: argparse.Namespace) -> daily.ReportOptions:
     return daily.ReportOptions(
         match_counts=not args.true_ratio,
@@ -133,16 +140,17 @@ def _parser() -> argparse.ArgumentParser:
 
     from_tables, from_workbooks = command("daily", _daily), command("workbooks", _workbooks)
     from_tables.add_argument("--registry-date", default=REGISTRY_ENTRY_DATE, help="dd/MM/yyyy")
-    from_workbooks.add_argument(
-        "--from-table", action="store_true", help="read <input>/workbook_files.parquet instead"
-    )
-    from_workbooks.add_argument(
-        "--kind",
-        nargs=2,
-        action="append",
-        metavar=("NAME", "KIND"),
-        help=f"read the files NAME.xlsx as one of: {', '.join(READ_COLUMNS)}",
-    )
+    for reader in (from_workbooks, command("consolidate", _consolidate)):
+        reader.add_argument(
+            "--from-table", action="store_true", help="read <input>/workbook_files.parquet instead"
+        )
+        reader.add_argument(
+            "--kind",
+            nargs=2,
+            action="append",
+            metavar=("NAME", "KIND"),
+            help=f"read the files NAME.xlsx as one of: {', '.join(READ_COLUMNS)}",
+        )
     switches = {
         "--true-ratio": "credit days over and under their planned volume too",
         "--by-year": "keep years apart in monthly reports and totals",

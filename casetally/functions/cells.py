@@ -10,7 +10,14 @@ from pyspark.sql import types as T
 from casetally.functions.constants import array_of
 from casetally.sources.xlsx import CELL_CHARACTERS, DATE_STYLE, DAY_ZERO, NUMBER_STYLE, TIME_STYLE
 
+STORED_CELL = "struct<text:string,style:string>"
+
 _SECONDS_PER_DAY = 86_400
+_MICROSECONDS_PER_DAY = _SECONDS_PER_DAY * 10**6
+# The ids of the built-in number formats that show dates or times, in brackets.
+_BUILT_IN_DATE_FORMAT = r"\A\[(1[4-9]|2[0-27-9]|3[0-6]|4[5-7]|5[0-8])]\z"
+# The parts of a format code that show no digits of the value: literals, colours and conditions.
+_FORMAT_DECORATION = r'"[^"]*"|[\\_*].|\[(?![hms]+])[^\]]*]'
 _DAY_FIRST = r"\A(\d\d)/(\d\d)/((?!0000)\d{4})((?: \d\d:\d\d:\d\d)?)\z"
 # Spreadsheet programs keep 15 digits of a number, so longer ids are written as text.
 _LARGEST_EXACT_NUMBER = 10**15 - 1
@@ -20,15 +27,17 @@ _NOT_PLAIN = r"[\x00-\x1F&<>_\uFFFE-\uFFFF]"
 _XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 
-def cell_value(text: Column, is_number: Column, day_zero: Column, data_type: str) -> Column:
+def cell_value(
+    text: Column, is_number: Column, day_zero: Column, data_type: str, fractions: bool = False
+) -> Column:
     """A cell as a string, bigint, timestamp_ntz or date; null if it cannot be read as one.
 
     Whole numbers may be stored as numbers or as text. Dates are serial numbers counted from
-    ``day_zero``, or day-first text.
+    ``day_zero``, or day-first text. They are rounded to seconds unless ``fractions`` are wanted.
     """
     if data_type in ("timestamp_ntz", "date"):
-        moment = F.when(is_number, serial_moment(text, day_zero)).otherwise(day_first_moment(text))
-        return moment.cast(data_type)
+        serial = serial_moment(text, day_zero, fractions)
+        return F.when(is_number, serial).otherwise(day_first_moment(text)).cast(data_type)
     plain = F.when(is_number, plain_digits(text)).otherwise(text)
     if data_type == "bigint":
         plain = F.regexp_extract(plain, r"\A[+-]?\d+\z", 0)
@@ -48,36 +57,63 @@ def day_first_moment(text: Column) -> Column:
     return iso.try_cast("timestamp_ntz")
 
 
-def serial_moment(number: Column, day_zero: Column) -> Column:
-    """A serial date as a timestamp, rounded to seconds; null outside the years 1 to 9999."""
+def serial_moment(number: Column, day_zero: Column, fractions: bool = False) -> Column:
+    """A serial date as a timestamp, to the second or finer; null outside the years 1 to 9999."""
     seconds = F.rint(number.try_cast("double") * _SECONDS_PER_DAY).try_cast("bigint")
+    if fractions:
+        seconds = F.round(number.try_cast("decimal(23,16)") * _SECONDS_PER_DAY, 6)
     earliest, latest = (F.datediff(F.lit(str(limit)), day_zero) for limit in (date.min, date.max))
     moment = day_zero.cast("timestamp_ntz") + F.expr("INTERVAL 1 SECOND") * seconds
     return F.when(F.floor(seconds / _SECONDS_PER_DAY).between(earliest, latest), moment)
 
 
+def is_date_format(code: Column) -> Column:
+    """Whether a number format, given by its code or by its built-in id in brackets, is a date's."""
+    has_date_part = F.regexp_replace(F.lower(code), _FORMAT_DECORATION, "").rlike("[dmyhs]")
+    return code.rlike(_BUILT_IN_DATE_FORMAT) | has_date_part
+
+
 def stored_cell(value: Column, data_type: T.DataType) -> Column:
     """A value as a cell stores it: its ``text`` and, unless it is a text cell, its ``style``."""
     style = F.lit(None)
+    if data_type.simpleString() == STORED_CELL:
+        return value
     if isinstance(data_type, T.DateType):
         value, style = F.datediff(value, F.lit(str(DAY_ZERO))), F.lit(DATE_STYLE)
     elif isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
-        seconds = F.hour(value) * 3600 + F.minute(value) * 60 + F.second(value)
-        value = F.datediff(value, F.lit(str(DAY_ZERO))) + seconds / _SECONDS_PER_DAY
-        style = F.lit(TIME_STYLE)
+        value, style = _serial_number(value.cast("timestamp_ntz")), F.lit(TIME_STYLE)
     elif isinstance(data_type, T.NumericType):
         style = F.when(value.between(-_LARGEST_EXACT_NUMBER, _LARGEST_EXACT_NUMBER), NUMBER_STYLE)
-    return F.struct(value, style).cast("struct<text: string, style: string>")
+    return F.struct(value, style).cast(STORED_CELL)
+
+
+def copied_cell(text: Column, number_format: Column, day_zero: Column) -> Column:
+    """A cell that was read, as a stored cell of the same type and value. Text has no format."""
+    is_date, shift = is_date_format(number_format), F.datediff(day_zero, F.lit(str(DAY_ZERO)))
+    serial = text.try_cast("double") + shift
+    date_style = F.when(serial % 1 == 0, DATE_STYLE).otherwise(TIME_STYLE)
+    style = F.when(F.isnotnull(serial), F.when(is_date, date_style).when(~is_date, NUMBER_STYLE))
+    shifted = F.when(is_date & (shift != 0), serial.cast("string"))
+    return F.struct(F.coalesce(shifted, text), style).cast(STORED_CELL)
+
+
+def fitted_to_cell(value: Column, data_type: T.DataType) -> Column:
+    """Text cut to the length that a cell holds, and a time cut to whole seconds."""
+    if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
+        return value - F.expr("INTERVAL 1 SECOND") * (F.extract(F.lit("SECOND"), value) % 1)
+    return F.substring(value, 1, CELL_CHARACTERS) if isinstance(data_type, T.StringType) else value
 
 
 def cell_xml(cell: Column, address: Column) -> Column:
-    """The sheet XML of a stored cell; null for a null value, which leaves the cell empty."""
-    text, style = F.substring(cell["text"], 1, CELL_CHARACTERS), cell["style"]
+    """The sheet XML of a stored cell; null for a null value. Text that is too long is an error."""
+    text, style = cell["text"], cell["style"]
+    refusal = F.raise_error(_joined("Cell ", address, f" exceeds {CELL_CHARACTERS} characters"))
     as_number = _joined(' s="', style, '"><v>', text, "</v>")
     as_plain_text = _joined(' t="inlineStr"><is><t>', text, "</t></is>")
     as_escaped = _joined(' t="inlineStr"><is><t xml:space="preserve">', _escaped(text), "</t></is>")
     needs_care = text.rlike(_NOT_PLAIN) | (text != F.trim(text))
-    as_text = F.when(needs_care, as_escaped).otherwise(as_plain_text)
+    too_long = F.length(text) > CELL_CHARACTERS
+    as_text = F.when(too_long, refusal).when(needs_care, as_escaped).otherwise(as_plain_text)
     return _joined('<c r="', address, '"', F.nvl2(style, as_number, as_text), "</c>")
 
 
@@ -90,6 +126,14 @@ def row_xml(cells: Column, columns: Sequence[str], number: Column) -> Column:
     return _joined('<row r="', number, '">', F.concat_ws("", rendered), "</row>")
 
 
+def _serial_number(moment: Column) -> Column:
+    """The days since day zero, as text. A double has too few digits for fractions of a second."""
+    elapsed = F.timestamp_diff("MICROSECOND", F.lit(str(DAY_ZERO)).cast("timestamp_ntz"), moment)
+    rounded = (elapsed / _MICROSECONDS_PER_DAY).cast("string")
+    exact = (elapsed.cast("decimal(23,4)") / _MICROSECONDS_PER_DAY).cast("decimal(23,16)")
+    return F.when(elapsed % 10**6 == 0, rounded).otherwise(exact.cast("string"))
+
+
 def _escaped(text: Column) -> Column:
     def carried(character: Column) -> Column:
         code = F.format_string("_x%04X_", F.ascii(character))

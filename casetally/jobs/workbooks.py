@@ -5,7 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from casetally.functions.cells import fitted_to_cell, stored_cell
 from casetally.functions.constants import array_of
 from casetally.functions.dates import yesterday
 from casetally.jobs import daily
@@ -14,7 +16,7 @@ from casetally.rules import DEFAULT_RULES, Rules
 from casetally.session import side_by_side
 from casetally.sources import xlsx
 from casetally.sources.headers import EXTRACT_HEADERS, LEDGER_HEADERS
-from casetally.sources.intake import Intake
+from casetally.sources.intake import FileCheck, Intake
 from casetally.sources.parquet import store
 from casetally.sources.tables import PLAN_COLUMNS
 from casetally.sources.workbook_writer import DATA_ROWS_PER_SHEET, write_workbooks
@@ -23,6 +25,13 @@ LEDGER_KINDS = ("backlog_prev", "backlog_curr", "follow_ups")
 EXTRACT_COLUMNS = (*PLAN_COLUMNS, "closed_case_id", "status")
 
 
+def check_files(deliveries: DataFrame, output: str) -> DataFrame:
+    """Replace ``<output>/quarantine`` by the refused files, and return every file's status."""
+    check = FileCheck(deliveries)
+    store(check.quarantine(), output, "quarantine")
+    return check.files()
+
+
 def take_in(deliveries: DataFrame, output: str, kinds: Sequence[str] = ()) -> Intake:
     """Check all deliveries, or those of some kinds, and replace ``<output>/quarantine``."""
     intake = Intake(deliveries.where(F.col("kind").isin(*kinds)) if kinds else deliveries)
@@ -83,14 +92,19 @@ def export_ledger(
     """Write ``<output>/workbooks/closures_<day>.xlsx`` per ledger day; return the files.
 
     Each of ``days`` gets a workbook even if it has no rows. Every key of an ``extras`` map becomes
-    a column of its own.
+    a column of its own, typed as ``extra_numbers`` says. The stored ledger has the whole values, so
+    here text is cut to what a cell holds, and times to whole seconds.
     """
-    headers = {name: LEDGER_HEADERS.get(name, name) for name in ledger.columns if name != "extras"}
-    extras = {f"extra {no}": header for no, header in enumerate(_extra_headers(ledger))}
-    ledger = ledger.withColumns({name: F.col("extras")[header] for name, header in extras.items()})
-    headers |= extras
+    fields = [field for field in ledger.schema if field.name not in ("extras", "extra_numbers")]
+    headers = {field.name: LEDGER_HEADERS.get(field.name, field.name) for field in fields}
+    cells = {f.name: fitted_to_cell(F.col(f"`{f.name}`"), f.dataType) for f in fields}
+    for number, header in enumerate(_extra_headers(ledger)):
+        cell = stored_cell(fitted_to_cell(F.col("extras")[header], StringType()), StringType())
+        if "extra_numbers" in ledger.columns:
+            cell = F.coalesce(F.col("extra_numbers")[header], cell)
+        headers[f"extra {number}"], cells[f"extra {number}"] = header, cell
     return write_workbooks(
-        ledger,
+        ledger.withColumns(cells),
         f"{output}/workbooks",
         F.concat_ws("_", F.lit("closures"), "closed_date"),
         headers,
@@ -106,7 +120,10 @@ def export_extracts(
     rules: Rules = DEFAULT_RULES,
     rows_per_sheet: int = DATA_ROWS_PER_SHEET,
 ) -> list[str]:
-    """Write each portfolio's extract to ``<output>/workbooks``, most pressing deadline first."""
+    """Write each portfolio's extract to ``<output>/workbooks``, most pressing deadline first.
+
+    No value is changed. Text that no cell can hold fails the export.
+    """
     portfolios, names = list(rules.extract_names), list(rules.extract_names.values())
     return write_workbooks(
         extracts,

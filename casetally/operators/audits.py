@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from casetally.functions.constants import array_of
 from casetally.functions.labels import folded
-from casetally.operators.archive import SHORT_BELOW, Archive
+from casetally.operators.archive import Archive
 from casetally.operators.joins import join_on
 from casetally.operators.rows import stack
 from casetally.operators.work_plan import best_row
-from casetally.rules import DEFAULT_RULES, ITEM, PLAN_SLOT, Rules
+from casetally.rules import DEFAULT_RULES, ITEM, PLAN_SLOT, REQUEST, Rules
 from casetally.sources.scratch import materialize
 
 # The columns on which the daily job matches and groups.
@@ -164,7 +164,7 @@ def rekeyed_closures(
     return lost.where("same_entry > 0 OR same_filing > 0")
 
 
-def export_completeness(archive: Archive, short_below: float = SHORT_BELOW) -> DataFrame:
+def export_completeness(archive: Archive, short_below: float = 0.75) -> DataFrame:
     """Every calendar day of the archive as ``ok``, ``missing`` or ``short``.
 
     An export is short if it has less than the share ``short_below`` of the previous one's rows.
@@ -208,6 +208,34 @@ def closure_sample(closures: DataFrame, size: int = 5, rules: Rules = DEFAULT_RU
     return join_on(drawn, cases.groupBy(*keys).agg(F.count("*").alias("closed_cases")), keys)
 
 
+def follow_up_reconciliation(
+    archive: Archive, follow_ups: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each request that was ever finished or listed as followed up, and whether the two agree.
+
+    The ledger takes the follow-up lists on trust. A listing counts here only from the first day on
+    which the backlog shows the request as finished. Without one, the request is ``waiting`` while
+    the last export still shows it so.
+    """
+    finished = archive.rows.where(F.col("phase") == rules.finished_phase)
+    facts = stack(finished.select(*REQUEST, "snapshot_date"), follow_ups).dropna(subset="case_id")
+    requests = facts.groupBy(*REQUEST).agg(
+        F.min("snapshot_date").alias("first_finished"),
+        F.max("snapshot_date").alias("last_finished"),
+        F.count("file_day").alias("listed_rows"),
+        F.collect_set("file_day").alias("filed"),
+    )
+    first_filed = F.array_min(F.filter("filed", lambda day: day >= F.col("first_finished")))
+    status = (
+        F.when(F.isnull("first_finished"), "never_seen_finished")
+        .when(F.isnotnull("first_filed"), "followed_up")
+        .when(F.col("last_finished").isin(archive.days[-1:]), "waiting")
+        .otherwise("left_without_follow_up")
+    )
+    requests = requests.withColumn("first_filed", first_filed).drop("filed")
+    return requests.withColumn("status", status)
+
+
 def _present(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     return [name for name in columns if name in rows.columns]
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casetally.functions.dates import day_first_midnight
 from casetally.operators import graphs
 from casetally.operators.joins import join_on
+from casetally.operators.rows import stack
 from casetally.rules import DEFAULT_RULES, Rules
 from casetally.sources.scratch import materialize
 
@@ -72,8 +73,8 @@ def family_roots(
         .groupBy("root_case_id")
         .agg(F.sum("count").alias("family_requests"))
     )
-    requests = F.when(F.isnotnull("root_case_id"), F.coalesce("family_requests", F.lit(0)))
-    return join_on(members, totals, ["root_case_id"]).withColumn("family_requests", requests)
+    rooted = join_on(members.dropna(subset="root_case_id"), totals, ["root_case_id"])
+    return stack(rooted.fillna({"family_requests": 0}), members.where("root_case_id IS NULL"))
 
 
 def linked_groups(history: DataFrame) -> DataFrame:

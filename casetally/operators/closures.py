@@ -11,7 +11,7 @@ its count in ``COPIES``. Reports add up those counts; only a stored ledger is ex
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.operators.archive import Archive
@@ -85,6 +85,18 @@ def archive_closed_items(archive: Archive, rules: Rules = DEFAULT_RULES) -> Data
     return stamped.select(*ITEM, "stage", "closed_date")
 
 
+def archive_closed_portfolios(archive: Archive, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Like :func:`archive_closed_items`, once for each ``portfolio`` of the item's request rows."""
+    phases = {"request": rules.is_request(), "other": ~rules.is_request()}
+    packed = archive.pack(archive.rows, (*ITEM, "portfolio"), **phases)
+    request, other = (F.bit_or(mask).over(Window.partitionBy(*ITEM, "block")) for mask in phases)
+    leaves = F.shiftright(other.bitwiseOR(F.bitwise_not(request)), 1)
+    closes = F.col("request").bitwiseAND(leaves).bitwiseAND(archive.outcome_mask())
+    closing = packed.withColumn("closes", closes).where("closes != 0")
+    dated = archive.on_calendar(archive.unpack(closing, "closes").where("closes"), by="export_no")
+    return dated.select(*ITEM, "portfolio", F.col("snapshot_date").alias("closed_date"))
+
+
 def follow_up_closures(
     follow_ups: DataFrame, day: date | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

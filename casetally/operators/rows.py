@@ -15,6 +15,7 @@ from casetally.sources.scratch import materialize
 # Where this column is present, a row stands for that many equal rows.
 COPIES = "_copies"
 
+_COPIES_IN_PLACE = 100
 _COPIES_PER_CHUNK = 100_000
 
 
@@ -39,15 +40,18 @@ def repeated(
 ) -> DataFrame:
     """Each row one or more ``times``, with its copies numbered from 1 in ``name``.
 
-    Large counts are cut into chunks that are dealt out to all tasks before they are expanded.
+    Small counts are expanded where they lie. Large ones are cut into chunks that are dealt out to
+    all tasks first.
     """
+    few, many = rows.where(times <= _COPIES_IN_PLACE), rows.where(times > _COPIES_IN_PLACE)
     chunk_ends = F.sequence(times, F.lit(1), F.lit(-chunk))
     chunk_start = F.greatest(F.col(name) - (chunk - 1), F.lit(1))
-    return (
-        rows.withColumn(name, F.explode(chunk_ends))
+    spread = (
+        many.withColumn(name, F.explode(chunk_ends))
         .repartition(task_count(rows.sparkSession))
         .withColumn(name, F.explode(F.sequence(chunk_start, name)))
     )
+    return few.withColumn(name, F.explode(F.sequence(F.lit(1), times))).union(spread)
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from casetally.functions.dates import working_day_after
 from casetally.functions.ratios import quotient
+from casetally.operators.archive import Archive
+from casetally.operators.closures import tally_archive_closures
 from casetally.operators.joins import join_on
-from casetally.operators.rows import copies, number_within
+from casetally.operators.rows import COPIES, number_within
 from casetally.operators.work_plan import planned_requests
 from casetally.rules import DEFAULT_RULES, ITEM, Rules
 
@@ -59,28 +61,33 @@ def clearance_plan(
 
 
 def plan_overload(
-    plan: DataFrame, closures: DataFrame, day: date, rules: Rules = DEFAULT_RULES
+    plan: DataFrame, archive: Archive, day: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The requests planned per assignee and day after ``day``, against that assignee's record.
 
-    Of the days on which the assignee has closed anything (``active_days``), ``days_achieved`` saw
-    at least as many closures as are planned. A plan is ``overloaded`` if under half of them did.
+    ``active_days`` are the archived days on which the assignee had requests planned or closed any.
+    ``days_achieved`` of them saw at least as many closures as are now planned. A plan is
+    ``overloaded`` if under half of them did, or if there is no record to support it.
     """
-    keys = ["assignee", "plan_date"]
-    ahead = plan.where(F.col("plan_date") > day).dropna(subset=["assignee", "case_id"])
-    planned = planned_requests(ahead, rules).groupBy(*keys).agg(F.count("*").alias("planned"))
+    keys, assigned = ["assignee", "plan_date"], plan.dropna(subset=["assignee", "case_id"])
+    ahead = planned_requests(assigned.where(F.col("plan_date") > day), rules)
+    past = planned_requests(assigned.where(archive.has_outcome("plan_date")), rules)
+    closures = tally_archive_closures(archive, rules).dropna(subset=["assignee", "case_id"])
     record = (
-        closures.dropna(subset=["assignee", "case_id"])
+        closures.select("assignee", "closed_date", COPIES)
+        .union(past.select(*keys, F.lit(0)))
         .groupBy("assignee", "closed_date")
-        .agg(F.sum(copies(closures)).alias("closed"))
+        .agg(F.sum(COPIES).alias("closed"))
         .groupBy("assignee")
         .agg(F.collect_list("closed").alias("per_day"))
     )
     per_day = F.coalesce("per_day", F.array())
     achieved = F.filter(per_day, lambda closed: closed >= F.col("planned"))
     return (
-        planned.join(record, "assignee", "left")
+        ahead.groupBy(*keys)
+        .agg(F.count("*").alias("planned"))
+        .join(record, "assignee", "left")
         .withColumns({"active_days": F.size(per_day), "days_achieved": F.size(achieved)})
-        .withColumn("overloaded", F.col("days_achieved") * 2 < F.col("active_days"))
+        .withColumn("overloaded", F.expr("days_achieved * 2 < greatest(active_days, 1)"))
         .drop("per_day")
     )

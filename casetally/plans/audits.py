@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetally.jobs.quarantine import validate_plan
 from casetally.operators import audits, closures, work_plan
-from casetally.plans.defaults import PLAN_DAY, output_folder, read_archive
+from casetally.plans.defaults import for_plan_day, output_folder, read_archive
 from casetally.sources.tables import read_table, read_tables
 
 _EXPORTS = ("backlog_prev", "backlog_curr")
@@ -29,7 +29,8 @@ def plan_validation(spark: SparkSession, folder: str, output: str | None = None)
     return faulty.select("row_seq", "case_id", "portfolio", "phase", "plan_date", "faults")
 
 
-def plan_duplicate_audit(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def plan_duplicate_audit(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """Each plan row that duplicate removal drops, the row that beat it and why."""
     plan = work_plan.normalized_plan(read_table(spark, folder, "work_plan"), day)
     return audits.dropped_duplicates(plan)
@@ -52,4 +53,10 @@ def export_completeness_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def closure_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Five closed cases per portfolio and day, drawn in a way that an auditor can repeat."""
-    return audits.closure_sample(closures.tally_archive_closures(read_archive(spark, folder)))
+    return audits.closure_sample(closures.archive_closed_portfolios(read_archive(spark, folder)))
+
+
+def follow_up_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which finished requests were followed up, still wait, or left without a follow-up."""
+    follow_ups = read_table(spark, folder, "follow_up_history")
+    return audits.follow_up_reconciliation(read_archive(spark, folder), follow_ups)

@@ -123,3 +123,20 @@ SELECT portfolio, closed_date,
     )::INT AS draw_no,
     case_id, count(*) OVER (PARTITION BY portfolio, closed_date) AS closed_cases
 FROM (SELECT DISTINCT portfolio, closed_date, case_id FROM case_closures) QUALIFY draw_no <= 5"""
+
+FOLLOW_UP_RECONCILIATION = """
+WITH finished AS (
+    SELECT case_id, entry_ts, min(snapshot_date) AS first_finished,
+        max(snapshot_date) AS last_finished
+    FROM backlog_history WHERE phase = 'Finalizado' AND case_id IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(a.case_id, b.case_id) AS case_id, coalesce(a.entry_ts, b.entry_ts) AS entry_ts,
+    first_finished, last_finished, count(file_day) AS listed_rows,
+    min(file_day) FILTER (file_day >= first_finished) AS first_filed,
+    CASE WHEN first_finished IS NULL THEN 'never_seen_finished'
+        WHEN first_filed IS NOT NULL THEN 'followed_up'
+        WHEN last_finished = (SELECT max(snapshot_date) FROM backlog_history) THEN 'waiting'
+        ELSE 'left_without_follow_up' END AS status
+FROM finished a FULL JOIN (FROM follow_up_history WHERE case_id IS NOT NULL) b
+    ON a.case_id = b.case_id AND a.entry_ts IS NOT DISTINCT FROM b.entry_ts
+GROUP BY 1, 2, 3, 4"""

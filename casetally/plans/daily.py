@@ -6,54 +6,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetally.jobs import daily
 from casetally.operators import adherence, closures, plan_gaps, work_plan
-from casetally.plans.defaults import PLAN_DAY, output_folder
+from casetally.plans.defaults import for_plan_day, output_folder
 from casetally.sources.tables import read_table, read_tables
 
 
+@for_plan_day
 def daily_report_run(
-    spark: SparkSession, folder: str, day: date = PLAN_DAY, output: str | None = None
+    spark: SparkSession, folder: str, day: date, output: str | None = None
 ) -> DataFrame:
     """The whole daily job, which stores the ledger, the extracts and six reports."""
     return daily.run_daily(spark, folder, output_folder(spark, output), day)
 
 
-def request_closures(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def request_closures(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """The requests that left the request phase, or the backlog, between the two exports."""
     return closures.request_closures(*_exports(spark, folder), day)
 
 
-def request_closures_once(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def request_closures_once(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """The closed requests, without the double counting that repeats in the later export cause."""
     return closures.request_closures_once(*_exports(spark, folder), day)
 
 
+@for_plan_day
 def closure_ledger(
-    spark: SparkSession, folder: str, day: date = PLAN_DAY, output: str | None = None
+    spark: SparkSession, folder: str, day: date, output: str | None = None
 ) -> DataFrame:
     """The day's closures and completed follow-ups, stored as one day of the ledger."""
     inputs = read_tables(spark, folder, "backlog_prev", "backlog_curr", "follow_ups")
     return daily.store_ledger(*inputs, output_folder(spark, output), day)
 
 
-def normalized_plan(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def normalized_plan(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """The plan through the plan day, with portfolios and phases recoded."""
     return work_plan.normalized_plan(read_table(spark, folder, "work_plan"), day)
 
 
-def matched_plan(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def matched_plan(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """The plan without duplicates, with the rows of any phase marked that closed as planned."""
     follow_ups = read_table(spark, folder, "follow_ups")
     ledger = closures.closure_ledger(_closed_items(spark, folder, day), follow_ups, day)
     return work_plan.matched_plan(normalized_plan(spark, folder, day), ledger, day)
 
 
-def plan_status(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def plan_status(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """All planned requests, numbered in report order and labelled closed or not closed."""
     return work_plan.in_report_order(_status(spark, folder, day))
 
 
+@for_plan_day
 def portfolio_extracts(
-    spark: SparkSession, folder: str, day: date = PLAN_DAY, output: str | None = None
+    spark: SparkSession, folder: str, day: date, output: str | None = None
 ) -> DataFrame:
     """The plan day's requests of two portfolios with their status, stored per portfolio."""
     plan = normalized_plan(spark, folder, day)
@@ -61,62 +69,71 @@ def portfolio_extracts(
     return daily.store_extracts(extracts, output_folder(spark, output))
 
 
-def plan_adherence_daily(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def plan_adherence_daily(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """Per portfolio and day, the share of planned requests that the plan day's ledger closes."""
     return adherence.with_text(adherence.plan_adherence(_status(spark, folder, day)))
 
 
-def plan_adherence_monthly(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def plan_adherence_monthly(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """Plan adherence per portfolio and month of the year."""
     return adherence.with_text(adherence.monthly(plan_adherence_daily(spark, folder, day)))
 
 
-def plan_adherence_yearly(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def plan_adherence_yearly(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """Plan adherence per portfolio and year."""
     return adherence.with_text(adherence.yearly(plan_adherence_daily(spark, folder, day)))
 
 
-def planned_volume(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def planned_volume(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """The planned work per portfolio, phase and day."""
     return adherence.planned_volume(normalized_plan(spark, folder, day))
 
 
-def closed_volume(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def closed_volume(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """The plan day's closed work per portfolio and stage, planned or not."""
     return adherence.in_volume_order(adherence.closed_volume(_tallied_ledger(spark, folder, day)))
 
 
-def production_adherence_daily(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def production_adherence_daily(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """Per portfolio, phase and day, whether exactly as much was closed as was planned."""
     plan, ledger = normalized_plan(spark, folder, day), _tallied_ledger(spark, folder, day)
     return adherence.with_text(adherence.production_adherence(plan, ledger))
 
 
-def production_adherence_monthly(
-    spark: SparkSession, folder: str, day: date = PLAN_DAY
-) -> DataFrame:
+@for_plan_day
+def production_adherence_monthly(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """Production adherence per month of the year, crediting days that met the plan exactly."""
     return adherence.with_text(adherence.monthly(production_adherence_daily(spark, folder, day)))
 
 
-def production_adherence_total(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def production_adherence_total(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """Production adherence over all time, crediting days that met the plan exactly."""
     return adherence.with_text(adherence.roll_up(production_adherence_daily(spark, folder, day)))
 
 
-def production_ratio_daily(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def production_ratio_daily(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """Closed against planned volume as a true ratio, which shows how far off a day was."""
     plan, ledger = normalized_plan(spark, folder, day), _tallied_ledger(spark, folder, day)
     return adherence.with_text(adherence.production_adherence(plan, ledger, match_counts=False))
 
 
-def missed_plan_reasons(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def missed_plan_reasons(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """Why each request planned for the plan day was not closed."""
     plan = read_table(spark, folder, "work_plan")
     return plan_gaps.missed_plan_reasons(plan, *_exports(spark, folder), day)
 
 
-def adherence_gap_bridge(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def adherence_gap_bridge(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """Per portfolio, the duplicates and unplanned closures that set the two measures apart."""
     plan = read_table(spark, folder, "work_plan")
     return plan_gaps.adherence_gap_bridge(plan, *_exports(spark, folder), day)

@@ -1,15 +1,33 @@
 """What the ready-made queries assume unless they are told otherwise."""
 
+import os
+from collections.abc import Callable
 from datetime import date
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from casetally.functions.dates import yesterday
 from casetally.operators.archive import Archive
 from casetally.sources.scratch import scratch_folder
 from casetally.sources.tables import read_table
 
-# The day being reported. Two exports do not say from which mornings they are.
-PLAN_DAY = date(2021, 1, 29)
+PLAN_DAY_VARIABLE = "CASETALLY_PLAN_DAY"
+
+
+def for_plan_day(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let callers leave out a query's ``day``, since two exports do not say when they were made.
+
+    It is then the ISO date in the environment variable ``CASETALLY_PLAN_DAY``, or else yesterday.
+    """
+
+    @wraps(query)
+    def dated(spark: SparkSession, folder: str, day: date | None = None, *others, **options):
+        if day is None and PLAN_DAY_VARIABLE in os.environ:
+            day = date.fromisoformat(os.environ[PLAN_DAY_VARIABLE])
+        return query(spark, folder, day or yesterday(), *others, **options)
+
+    return dated
 
 
 def read_archive(spark: SparkSession, folder: str) -> Archive:

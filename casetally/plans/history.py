@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casetally.functions.labels import MONTH_NAMES
 from casetally.operators import adherence, closures, plan_gaps, scorecards, work_plan
 from casetally.operators.archive import Archive
-from casetally.plans.defaults import PLAN_DAY, read_archive
+from casetally.plans.defaults import for_plan_day, read_archive
 from casetally.sources.tables import read_table
 
 
@@ -66,7 +66,8 @@ def plan_backlog_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return plan_gaps.plan_backlog_coverage(*_plan_and_archive(spark, folder))
 
 
-def replanning_streaks(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def replanning_streaks(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """Requests that are carried over from one daily plan to the next."""
     return plan_gaps.replanning_streaks(read_table(spark, folder, "work_plan"), day)
 

@@ -1,12 +1,12 @@
 """Looking ahead: models, forecasts and proposals for the coming days."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.models import predictions, projection, volumes
 from casetally.operators import closures, rebalancing, scheduling, work_plan
-from casetally.plans.defaults import PLAN_DAY, output_folder, read_archive
+from casetally.plans.defaults import for_plan_day, output_folder, read_archive
 from casetally.sources.tables import read_table, read_tables
 
 
@@ -16,37 +16,56 @@ def adherence_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return predictions.adjusted_rates(work_plan.archive_status(plan, archive))
 
 
+@for_plan_day
 def plan_hit_prediction(
     spark: SparkSession,
     folder: str,
-    score_from: date = date(2021, 1, 11),
+    day: date,
+    score_from: date | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """The chance that each planned request is closed on its day, learnt from earlier plans."""
+    """The chance that each planned request is closed on its day, learnt from earlier plans.
+
+    Unless told otherwise, scoring starts 18 days before the plan day.
+    """
     plan, archive = read_table(spark, folder, "work_plan"), read_archive(spark, folder)
+    score_from = score_from or day - timedelta(18)
     return predictions.predict_plan_hits(plan, archive, score_from, output_folder(spark, output))
 
 
+@for_plan_day
 def days_to_close_prediction(
     spark: SparkSession,
     folder: str,
-    learn_through: date = date(2020, 12, 20),
-    score_from: date = date(2021, 1, 4),
-    score_through: date = date(2021, 1, 14),
+    day: date,
+    learn_through: date | None = None,
+    score_from: date | None = None,
+    score_through: date | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """How long each new request will stay open, learnt from earlier requests."""
+    """How long each new request will stay open, learnt from earlier requests.
+
+    Unless told otherwise, it scores the last eleven days whose two-week outcome is known on the
+    plan day, and learns from the days whose outcome was known before those.
+    """
+    score_through = score_through or day - timedelta(15)
+    score_from = score_from or score_through - timedelta(10)
+    learn_through = learn_through or score_from - timedelta(15)
     archive, output = read_archive(spark, folder), output_folder(spark, output)
     return predictions.predict_days_to_close(
         archive, learn_through, score_from, score_through, output
     )
 
 
+@for_plan_day
 def closure_volume_forecast(
-    spark: SparkSession, folder: str, start: date = date(2021, 1, 14)
+    spark: SparkSession, folder: str, day: date, start: date | None = None
 ) -> DataFrame:
-    """Each portfolio's daily closures forecast two weeks ahead, beside the outcome."""
-    return volumes.forecast(_daily_volumes(spark, folder), start)
+    """Each portfolio's daily closures forecast two weeks ahead, beside the outcome.
+
+    Unless told otherwise, these are the last two weeks whose outcome the archive shows.
+    """
+    return volumes.forecast(_daily_volumes(spark, folder), start or day - timedelta(15))
 
 
 def closure_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,18 +79,21 @@ def backlog_phase_projection(spark: SparkSession, folder: str) -> DataFrame:
     return projection.project_phases(backlog, read_archive(spark, folder))
 
 
-def backlog_clearance_plan(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def backlog_clearance_plan(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """A day for every open request, by deadline and at its assignee's usual pace."""
     return scheduling.clearance_plan(*read_tables(spark, folder, "backlog_curr", "work_plan"), day)
 
 
-def plan_overload(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def plan_overload(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """Coming days on which an assignee is planned for more than they have usually closed."""
-    closed = closures.tally_archive_closures(read_archive(spark, folder))
-    return scheduling.plan_overload(read_table(spark, folder, "work_plan"), closed, day)
+    plan = read_table(spark, folder, "work_plan")
+    return scheduling.plan_overload(plan, read_archive(spark, folder), day)
 
 
-def workload_rebalancing(spark: SparkSession, folder: str, day: date = PLAN_DAY) -> DataFrame:
+@for_plan_day
+def workload_rebalancing(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """Handovers within each team that save deadlines, few in number and by whole cases."""
     return rebalancing.rebalance(*read_tables(spark, folder, "backlog_curr", "work_plan"), day)
 

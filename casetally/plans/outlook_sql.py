@@ -73,10 +73,16 @@ ahead AS (
     GROUP BY ALL
 ),
 record AS (
-    SELECT assignee, count(*) AS closed FROM closures WHERE case_id IS NOT NULL
-    GROUP BY assignee, closed_date
+    SELECT assignee, sum(closed) AS closed FROM (
+        SELECT assignee, closed_date, 1 AS closed FROM closures WHERE case_id IS NOT NULL
+        UNION ALL
+        SELECT assignee, plan_date, 0 FROM kept
+        WHERE phase = 'Solicitação' AND case_id IS NOT NULL
+            AND plan_date IN (SELECT snapshot_date FROM backlog_history)
+            AND plan_date < (SELECT max(snapshot_date) FROM backlog_history)
+    ) GROUP BY assignee, closed_date
 )
 SELECT assignee, plan_date, planned, count(closed)::INT AS active_days,
     (count(*) FILTER (closed >= planned))::INT AS days_achieved,
-    days_achieved < active_days / 2 AS overloaded
+    active_days = 0 OR days_achieved < active_days / 2 AS overloaded
 FROM ahead LEFT JOIN record USING (assignee) GROUP BY 1, 2, 3"""

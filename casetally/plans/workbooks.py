@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.jobs import workbooks
+from casetally.jobs import consolidation, workbooks
 from casetally.operators import closures, work_plan
 from casetally.operators.rows import expand_copies
-from casetally.plans.defaults import PLAN_DAY, output_folder, read_archive
+from casetally.plans.defaults import for_plan_day, output_folder, read_archive
 from casetally.rules import ITEM
 from casetally.sources.headers import EXTRACT_HEADERS, LEDGER_HEADERS
 from casetally.sources.intake import READ_COLUMNS, Intake
@@ -21,7 +21,7 @@ _PLACE = ("file_id", "sheet_row")
 
 def workbook_intake_check(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Whether each delivered workbook is readable and complete, and how many rows it holds."""
-    return workbooks.take_in(_deliveries(spark, folder), output_folder(spark, output)).files()
+    return workbooks.check_files(_deliveries(spark, folder), output_folder(spark, output))
 
 
 def office_readiness(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +53,9 @@ def workbook_follow_up_import(
     return workbooks.import_rows(_deliveries(spark, folder), output, ["follow_ups"], columns)
 
 
+@for_plan_day
 def workbook_closure_ledger(
-    spark: SparkSession, folder: str, day: date = PLAN_DAY, output: str | None = None
+    spark: SparkSession, folder: str, day: date, output: str | None = None
 ) -> DataFrame:
     """The day's ledger, built from the latest good workbooks of every office."""
     output = output_folder(spark, output)
@@ -62,14 +63,22 @@ def workbook_closure_ledger(
     return workbooks.store_ledger(intake, output, day).select(*LEDGER_COLUMNS)
 
 
+@for_plan_day
 def workbook_daily_run(
-    spark: SparkSession, folder: str, day: date = PLAN_DAY, output: str | None = None
+    spark: SparkSession, folder: str, day: date, output: str | None = None
 ) -> DataFrame:
     """The whole daily job from the offices' workbooks to ledger and extract workbooks."""
     output = output_folder(spark, output)
     return workbooks.run_daily_from_workbooks(_deliveries(spark, folder), output, day)
 
 
+def workbook_consolidation(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """The offices' workbooks merged into one per kind with all their cells, and read back."""
+    return consolidation.consolidate(_deliveries(spark, folder), output_folder(spark, output))
+
+
 def ledger_workbook_export(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
@@ -81,8 +90,9 @@ def ledger_workbook_export(
     return read_sheets(workbook_files(spark, *written), headers).drop("file_name", "sheet_row")
 
 
+@for_plan_day
 def extract_workbook_export(
-    spark: SparkSession, folder: str, day: date = PLAN_DAY, output: str | None = None
+    spark: SparkSession, folder: str, day: date, output: str | None = None
 ) -> DataFrame:
     """The two portfolio extracts, written as workbooks by deadline and read back."""
     plan, before, after = read_tables(spark, folder, "work_plan", "backlog_prev", "backlog_curr")
@@ -92,7 +102,7 @@ def extract_workbook_export(
 
     headers = {name: EXTRACT_HEADERS[name] for name in workbooks.EXTRACT_COLUMNS}
     line_no = (part_number("file_name") - 1) * DATA_ROWS_PER_SHEET + F.col("sheet_row") - 1
-    return read_sheets(workbook_files(spark, *written), headers).select(
+    return read_sheets(workbook_files(spark, *written), headers, fractions=True).select(
         "portfolio", line_no.alias("line_no"), *(name for name in headers if name != "portfolio")
     )
 

@@ -17,7 +17,8 @@ SELECT * REPLACE (
 EXTRACT_WORKBOOK_EXPORT = f"""
 SELECT portfolio,
     row_number() OVER (PARTITION BY portfolio ORDER BY due_date NULLS LAST, row_seq) AS line_no,
-    case_id, {_as_cells("request_type", "demand_type", "phase", "team")},
-    date_trunc('second', entry_ts) AS entry_ts, due_date, plan_date, {_as_cells("assignee")},
+    case_id, nullif(request_type, '') AS request_type,
+    nullif(demand_type, '') AS demand_type, phase,
+    nullif(team, '') AS team, entry_ts, due_date, plan_date, nullif(assignee, '') AS assignee,
     closed_case_id, status
 FROM ({PORTFOLIO_EXTRACTS})"""

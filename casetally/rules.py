@@ -32,6 +32,7 @@ class Rules:
     """The labels on which the jobs act. All of them are compared exactly."""
 
     request_phase: str = "Solicitação"
+    finished_phase: str = "Finalizado"
     follow_up_stage: str = "Follow Up"
     closed_status: str = "Baixado"
     open_status: str = "nao baixado"

@@ -7,12 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.constants import array_of
+from casetally.operators.joins import join_on
 from casetally.operators.rows import stack
-from casetally.rules import DEFAULT_RULES, Rules
+from casetally.rules import DEFAULT_RULES, ITEM, Rules
 from casetally.sources.headers import INPUT_HEADERS
 from casetally.sources.scratch import materialize
 from casetally.sources.tables import COLUMN_TYPES, LAYOUTS, schema_of
-from casetally.sources.workbook_reader import listed, sheet_records, stored_text, typed_cell
+from casetally.sources.workbook_reader import (
+    copied_cells,
+    listed,
+    sheet_records,
+    stored_text,
+    typed_cell,
+)
 
 # Each kind of workbook is laid out like the input table of that name. Follow-ups require no
 # header and keep all their columns; of the other kinds, only the required columns are read.
@@ -30,12 +37,11 @@ ROW_SCHEMA = f"{_PLACE_SCHEMA}, {schema_of(INPUT_HEADERS)}, extras map<string,st
 QUARANTINE_SCHEMA = f"{_PLACE_SCHEMA}, reason string, cells map<string,string>, file_bytes binary"
 
 
-class Intake:
-    """A set of deliveries, unzipped and checked once."""
+class FileCheck:
+    """A set of deliveries, each checked as a whole. No cell below the headers is fetched."""
 
     def __init__(self, deliveries: DataFrame):
-        checked = _with_reason(_with_values(_with_status(sheet_records(deliveries))))
-        self.records = materialize(checked, "intake")
+        self.records = materialize(self._checked(deliveries), "intake")
 
     def files(self) -> DataFrame:
         """One row per delivery, with its status: accepted, missing_columns or unreadable."""
@@ -43,98 +49,139 @@ class Intake:
             "file_id", "file_name", "kind", "status", "missing_headers", "data_rows"
         )
 
-    def rows(self) -> DataFrame:
-        """The readable rows of all accepted deliveries; ``extras`` holds further cells as text."""
-        readable = self.records.where("sheet_row IS NOT NULL AND reason IS NULL")
-        return readable.select(*_PLACE, *INPUT_HEADERS, "extras")
-
     def quarantine(self) -> DataFrame:
         """Refused files with their bytes and left-out rows with their cells, and the reasons."""
         faulty = self.records.where("reason IS NOT NULL")
         return faulty.select(*_PLACE, "reason", "cells", "file_bytes")
 
+    def current_records(self) -> DataFrame:
+        """The sound records of the latest accepted delivery of each name."""
+        accepted = self.files().where("status = 'accepted'")
+        latest = accepted.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
+        return self.records.where("reason IS NULL").join(latest, "file_id", "left_semi")
+
+    def _checked(self, deliveries: DataFrame) -> DataFrame:
+        return _checked_files(deliveries, wanted=array_of([]))
+
+
+class CellIntake(FileCheck):
+    """A set of deliveries with all their ``cells`` as they are, valid or not."""
+
+    def _checked(self, deliveries: DataFrame) -> DataFrame:
+        return _checked_files(deliveries, wanted=None, keep_repeats=False)
+
+
+class Intake(FileCheck):
+    """A set of deliveries with their rows typed and checked."""
+
+    def rows(self) -> DataFrame:
+        """The readable rows of all accepted deliveries; ``extras`` holds further cells as text."""
+        readable = self.records.where("sheet_row IS NOT NULL AND reason IS NULL")
+        return readable.select(*_PLACE, *INPUT_HEADERS, "extras")
+
     def table(self, kind: str) -> DataFrame:
-        """The input table of a kind, pooled from the latest accepted delivery of each name."""
+        """The input table of a kind, pooled from the latest accepted delivery of each name.
+
+        Follow-ups have ``extras``, and in ``extra_numbers`` the types of those that are no text.
+        """
         rows = self._current_rows.where(F.col("kind") == kind)
         if kind == "work_plan":
             place = F.col("file_id").cast("decimal(19)") * (1 << 31) + F.col("sheet_row")
             return rows.select(place.alias("row_seq"), *READ_COLUMNS[kind])
-        return rows.select(*READ_COLUMNS[kind], *([] if kind in _FIXED_KINDS else ["extras"]))
+        extras = [] if kind in _FIXED_KINDS else ["extras", "extra_numbers"]
+        return rows.select(*READ_COLUMNS[kind], *extras)
 
     def readiness(self, rules: Rules = DEFAULT_RULES) -> DataFrame:
-        """The accepted and refused deliveries of every kind per office, which a folder names.
+        """The deliveries and ``current_rows`` of every kind per office, which a folder names.
 
-        Without an accepted later export, all of an office's requests would pass for closed;
-        ``requests_at_risk`` counts them.
+        There is a ``gap`` where none was accepted, or where the later export has no rows. Then
+        ``requests_at_risk`` counts the office's requests that the ledger would close because no
+        office's later export lists them.
         """
-        office = F.regexp_extract("file_name", r"(?s)(.*)/", 1).alias("office")
-        requests = self._current_rows.where((F.col("kind") == "backlog_prev") & rules.is_request())
+        office, kind = F.regexp_extract("file_name", r"(?s)(.*)/", 1).alias("office"), F.col("kind")
+        rows, is_known = self._current_rows, kind.isin(*READ_COLUMNS)
+        requests = rows.where((kind == "backlog_prev") & rules.is_request())
+        listed_later = self.table("backlog_curr").select(*ITEM).distinct()
+        vanished = join_on(requests, listed_later, ITEM, "left_anti")
         facts = stack(
             self.files().select(office, F.explode(array_of(READ_COLUMNS)).alias("kind")),
-            self.files().where(F.col("kind").isin(*READ_COLUMNS)).select(office, "kind", "status"),
-            requests.select(office, F.lit("backlog_curr").alias("kind"), "sheet_row"),
+            self.files().where(is_known).select(office, "kind", "status"),
+            rows.where(is_known).select(office, "kind", "sheet_row"),
+            vanished.select(office, F.expr("'backlog_curr' AS kind"), F.expr("1 AS vanished")),
         )
+        gap = F.expr("accepted = 0 OR kind = 'backlog_curr' AND current_rows = 0")
         return (
             facts.groupBy("office", "kind")
             .agg(
                 F.count_if(F.col("status") == "accepted").alias("accepted"),
                 F.count_if(F.col("status") != "accepted").alias("refused"),
-                F.count("sheet_row").alias("requests_at_risk"),
+                F.count("sheet_row").alias("current_rows"),
+                F.count("vanished").alias("vanished"),
             )
-            .withColumn("requests_at_risk", F.expr("if(accepted = 0, requests_at_risk, 0)"))
+            .withColumn("gap", gap)
+            .withColumn("requests_at_risk", F.expr("if(gap, vanished, 0)"))
+            .drop("vanished")
         )
 
     @cached_property
     def _current_rows(self) -> DataFrame:
-        accepted = self.files().where("status = 'accepted'")
-        latest = accepted.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
-        return materialize(self.rows().join(latest, "file_id", "left_semi"), "current-rows")
+        return materialize(self.current_records().dropna(subset="sheet_row"), "current-rows")
 
+    def _checked(self, deliveries: DataFrame) -> DataFrame:
+        wanted = F.when(F.col("kind").isin(_FIXED_KINDS), _headers_of(_FIXED_KINDS))
+        return _with_row_faults(_with_values(_checked_files(deliveries, wanted)))
 
-def _with_status(records: DataFrame) -> DataFrame:
-    """Add the file's ``status`` and ``missing_headers``, and drop the rows of refused files."""
-    missing = listed(F.array_except(_headers_of(_FIXED_KINDS), F.map_keys("cells")))
+
+def _checked_files(deliveries: DataFrame, wanted: Column | None, **options: bool) -> DataFrame:
+    """The records of all files, with a file's ``status``, ``missing_headers`` and ``reason``."""
+    required = _headers_of(_FIXED_KINDS)
+    missing = F.when(F.isnull("sheet_row"), listed(F.array_except(required, F.map_keys("cells"))))
     status = (
         F.when(F.isnotnull("damage"), "unreadable")
         .when(F.isnotnull("missing_headers"), "missing_columns")
         .otherwise("accepted")
     )
-    checked = records.withColumn("missing_headers", missing).withColumn("status", status)
-    return checked.where("sheet_row IS NULL OR status = 'accepted'")
+    reason = F.coalesce(
+        F.concat(F.lit("unreadable file: "), "damage"),
+        F.concat(F.lit("missing columns: "), "missing_headers"),
+    )
+    return (
+        sheet_records(deliveries, required, wanted, **options)
+        .withColumn("missing_headers", missing)
+        .withColumns({"status": status, "reason": reason})
+        .drop("damage")
+    )
 
 
 def _with_values(records: DataFrame) -> DataFrame:
     """Type the cells that the record's kind reads, and narrow ``cells`` down to those."""
-    others = F.map_filter(
-        "cells", lambda header, text: F.isnotnull(text) & ~F.array_contains("wanted", header)
-    )
+    others = F.map_filter("cells", lambda header, _: ~F.array_contains("wanted", header))
     split = {
         "all_cells": F.col("cells"),
         "cells": F.map_filter("cells", lambda header, _: F.array_contains("wanted", header)),
         "extras": F.when(~F.col("kind").isin(_FIXED_KINDS), others),
     }
     values = {name: typed_cell(INPUT_HEADERS[name], COLUMN_TYPES[name]) for name in INPUT_HEADERS}
+    values["extra_numbers"] = copied_cells(
+        F.map_filter("extras", lambda header, _: F.isnotnull(F.try_element_at("formats", header)))
+    )
     wanted = records.withColumn("wanted", _headers_of(READ_COLUMNS))
-    return wanted.withColumns(split).withColumns(values).drop("wanted", "numbers", "day_zero")
+    return wanted.withColumns(split).withColumns(values).drop("wanted", "formats", "day_zero")
 
 
-def _with_reason(records: DataFrame) -> DataFrame:
-    """Give each faulty record a ``reason``. Only those keep their cells or bytes, as evidence."""
+def _with_row_faults(records: DataFrame) -> DataFrame:
+    """Give each faulty row a ``reason``. Only faulty records keep their cells, as evidence."""
     unreadable = [
         F.when(F.isnull(name) & F.isnotnull(stored_text(header)), header)
         for name, header in INPUT_HEADERS.items()
         if COLUMN_TYPES[name] != "string"
     ]
-    reason = F.coalesce(
-        F.concat(F.lit("unreadable file: "), "damage"),
-        F.concat(F.lit("missing columns: "), "missing_headers"),
-        F.concat(F.lit("unreadable cells: "), listed(F.array(*unreadable))),
+    fault = F.concat(F.lit("unreadable cells: "), listed(F.array(*unreadable)))
+    return (
+        records.withColumn("reason", F.coalesce("reason", fault))
+        .withColumn("cells", F.when(F.isnotnull("reason"), F.col("all_cells")))
+        .drop("all_cells")
     )
-    evidence = {
-        "cells": F.when(F.isnotnull("reason"), F.col("all_cells")),
-        "file_bytes": F.when(F.isnotnull("reason"), F.col("file_bytes")),
-    }
-    return records.withColumn("reason", reason).withColumns(evidence).drop("all_cells", "damage")
 
 
 def _headers_of(kinds: Iterable[str]) -> Column:

@@ -1,15 +1,17 @@
 """Reading many workbooks at once. A workbook cannot be split, so each file is a unit of work."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from casetally.functions.cells import cell_value
+from casetally.functions.cells import cell_value, copied_cell
 from casetally.functions.constants import array_of
+from casetally.operators.rows import number_rows
 from casetally.session import task_count
-from casetally.sources import xlsx
+from casetally.sources import files, xlsx
 from casetally.sources.tables import COLUMN_TYPES, LAYOUTS
 
 
@@ -30,17 +32,43 @@ def workbook_files(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
-def sheet_records(deliveries: DataFrame) -> DataFrame:
+def folder_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The .xlsx files below a folder, named by their relative paths and numbered in that order.
+
+    The numbers decide ties between plan rows, so no result depends on where the folder lies.
+    """
+    prefix = F.lit(files.full_uri(spark, folder).rstrip("/") + "/")
+    relative = F.substr("file_name", F.length(prefix) + 1)
+    found = workbook_files(spark, folder).drop("file_id").withColumn("file_name", relative)
+    return number_rows(found.select("file_name"), ["file_name"], "file_id").join(found, "file_name")
+
+
+def sheet_records(
+    deliveries: DataFrame,
+    required: Column | None = None,
+    wanted: Column | None = None,
+    *,
+    keep_repeats: bool = True,
+) -> DataFrame:
     """Unzip the first sheet of every delivery into untyped records.
 
-    A row's record has ``sheet_row``, ``cells`` (stored text by header, null if blank) and
-    ``numbers`` (the headers of its number cells). Each file also has one record without
-    ``sheet_row``. That holds ``file_bytes`` and either ``damage``, or ``data_rows`` and the
-    headers as the keys of ``cells``.
+    A row's record has ``sheet_row``, ``cells`` (stored text by header, without blanks) and
+    ``formats`` (those of its number cells). Each file also has one record without ``sheet_row``.
+    That holds either ``damage``, or ``data_rows`` and the headers as the keys of ``cells``.
+
+    Spark cannot prune inside the Python step, so it is told. Only cells under the ``wanted``
+    headers leave it: all where that array is null, and no rows where it is empty. A file that is
+    damaged or lacks a ``required`` header gives no rows, and only such a one its ``file_bytes``.
     """
-    contents = deliveries.select(*LAYOUTS["workbook_files"].required)
-    contents = contents.repartition(task_count(deliveries.sparkSession), "file_id")
-    return contents.mapInArrow(xlsx.unzip_workbooks, from_arrow_schema(xlsx.RECORD_SCHEMA))
+    contents = deliveries.select(
+        *LAYOUTS["workbook_files"].required,
+        F.coalesce(F.lit(required), array_of([])).alias("required"),
+        F.lit(wanted).cast("array<string>").alias("wanted"),
+    )
+    if len(deliveries.inputFiles()) < (tasks := task_count(deliveries.sparkSession)):
+        contents = contents.repartition(tasks, "file_id")
+    unzip = partial(xlsx.unzip_workbooks, keep_repeats=keep_repeats)
+    return contents.mapInArrow(unzip, from_arrow_schema(xlsx.RECORD_SCHEMA))
 
 
 def stored_text(header: str) -> Column:
@@ -48,26 +76,40 @@ def stored_text(header: str) -> Column:
     return F.try_element_at("cells", F.lit(header))
 
 
-def typed_cell(header: str, data_type: str) -> Column:
+def typed_cell(header: str, data_type: str, fractions: bool = False) -> Column:
     """The value of a record's cell; null if it is blank, absent or unreadable."""
-    is_number = F.array_contains("numbers", header)
-    return cell_value(stored_text(header), is_number, F.col("day_zero"), data_type)
+    is_number = F.map_contains_key("formats", header)
+    return cell_value(stored_text(header), is_number, F.col("day_zero"), data_type, fractions)
+
+
+def copied_cells(cells: Column | str) -> Column:
+    """A map of a record's cells with their types, so that they can be written again unchanged."""
+
+    def copied(header: Column, text: Column) -> Column:
+        return copied_cell(text, F.try_element_at("formats", header), F.col("day_zero"))
+
+    return F.transform_values(cells, copied)
 
 
-def read_sheets(deliveries: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def read_sheets(
+    deliveries: DataFrame, headers: Mapping[str, str], *, fractions: bool = False
+) -> DataFrame:
     """Read the columns ``headers`` (header by column name), after ``file_name`` and ``sheet_row``.
 
     Standard columns get their standard type, others are text. A damaged file, a missing header or
-    an unreadable cell fails the job; ``Intake`` sets such things aside instead.
+    an unreadable cell fails the job; ``Intake`` sets such things aside instead. Times are rounded
+    to seconds unless ``fractions`` are wanted.
     """
-    absent = F.array_except(array_of(headers.values()), F.map_keys("cells"))
+    wanted = array_of(headers.values())
+    absent = F.array_except(wanted, F.map_keys("cells"))
     file_fault = F.coalesce("damage", F.concat(F.lit("missing "), listed(absent)))
     values = []
     for column, header in headers.items():
         cell_fault = F.when(F.isnotnull(stored_text(header)), f"unreadable {header}")
-        value = typed_cell(header, COLUMN_TYPES.get(column, "string"))
+        value = typed_cell(header, COLUMN_TYPES.get(column, "string"), fractions)
         values.append(F.coalesce(value, _fail_on(cell_fault)).alias(column))
-    rows = sheet_records(deliveries).where(F.isnotnull("sheet_row") | _fail_on(file_fault))
+    records = sheet_records(deliveries, wanted, wanted)
+    rows = records.where(F.isnotnull("sheet_row") | _fail_on(file_fault))
     return rows.select("file_name", "sheet_row", *values)
 
 

@@ -39,7 +39,7 @@ RECORD_SCHEMA = pa.schema(
         "kind": pa.string(),
         "sheet_row": pa.int32(),
         "cells": pa.map_(pa.string(), pa.string()),
-        "numbers": pa.list_(pa.string()),
+        "formats": pa.map_(pa.string(), pa.string()),
         "day_zero": pa.date32(),
         "data_rows": pa.int64(),
         "damage": pa.string(),
@@ -51,6 +51,7 @@ _ROWS_PER_BATCH = 2_000
 _BYTES_PER_PIECE = 1 << 16
 # A larger sheet needs the 64-bit zip format, which not every spreadsheet program accepts.
 _PLAIN_ZIP_BYTES = 2_000_000_000
+_CODES = "{*}numFmts/{*}numFmt"
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 # The fixed parts of a workbook with one sheet.
@@ -106,13 +107,17 @@ class FirstSheet:
         self.part = next(links[link] for name, link in tab.items() if name.endswith("}id"))
         shared = self._items(links["sharedStrings"], "sst") if "sharedStrings" in links else ()
         self.shared_strings = [self._text(item) for item in shared]
+        styles = ElementTree.fromstring(self.archive.read(links.get("styles", book_part)))
+        codes = {code.get("numFmtId"): code.get("formatCode") for code in styles.findall(_CODES)}
+        used = (style.get("numFmtId", "0") for style in styles.findall("{*}cellXfs/{*}xf"))
+        self.formats = {str(place): codes.get(code, f"[{code}]") for place, code in enumerate(used)}
 
-    def rows(self) -> Iterator[tuple[int, dict[str, str], list[str]]]:
-        """Each row with a value: its number, its texts by column and its columns of numbers."""
+    def rows(self) -> Iterator[tuple[int, dict[str, str], dict[str, str]]]:
+        """Each row with a value: its number, and by column its texts and its numbers' formats."""
         number, value_tag, inline_tag = 0, self.namespace + "v", self.namespace + "is"
         lookups = {"s": self.shared_strings, "b": ("FALSE", "TRUE")}
         for row in self._items(self.part, "worksheet/{*}sheetData"):
-            number, column, texts, numeric = int(row.get("r", number + 1)), "", {}, []
+            number, column, texts, numeric = int(row.get("r", number + 1)), "", {}, {}
             for cell in row:
                 column = cell.get("r", "").rstrip("0123456789") or next_column(column)
                 kind, text = cell.get("t", "n"), cell.findtext(value_tag)
@@ -120,11 +125,10 @@ class FirstSheet:
                     text = self._text(cell.find(inline_tag))
                 elif text and kind in lookups:
                     text = lookups[kind][int(text)]
-                # A formula error such as #N/A counts as blank.
-                if text and kind != "e":
+                if text:
                     texts[column] = text
                     if kind == "n":
-                        numeric.append(column)
+                        numeric[column] = self.formats.get(cell.get("s", "0"), "")
             if texts:
                 yield number, texts, numeric
 
@@ -169,7 +173,9 @@ def next_column(letters: str) -> str:
     return letters[:-1] + chr(ord(letters[-1]) + 1)
 
 
-def unzip_workbooks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def unzip_workbooks(
+    batches: Iterable[pa.RecordBatch], keep_repeats: bool
+) -> Iterator[pa.RecordBatch]:
     """Turn deliveries into one record per sheet row and one, without ``sheet_row``, per file.
 
     A file's rows are held back until it has been read to its end, so a damaged one gives none.
@@ -178,7 +184,7 @@ def unzip_workbooks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for index in range(batch.num_rows):
             (delivery,) = batch.slice(index, 1).to_pylist()
             try:
-                records = list(_records(delivery))
+                records = list(_records(delivery, keep_repeats))
             except MemoryError:
                 raise
             except Exception as error:
@@ -188,35 +194,38 @@ def unzip_workbooks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield from records
 
 
-def _records(delivery: dict) -> Iterator[pa.RecordBatch]:
-    sheet = FirstSheet(delivery["file_bytes"])
+def _records(delivery: dict, keep_repeats: bool) -> Iterator[pa.RecordBatch]:
+    sheet, wanted = FirstSheet(delivery["file_bytes"]), delivery["wanted"]
     common = {**delivery, "day_zero": sheet.day_zero, "file_bytes": None}
-    headers, records, data_rows = {}, [], 0
+    headers, read, missing, records, data_rows = {}, {}, set(delivery["required"]), [], 0
     for number, texts, numeric in sheet.rows():
         if number == 1:
-            headers = _distinct_headers(texts)
+            headers = _columns_by_header(texts, keep_repeats)
+            missing -= headers.keys()
+            read = {name: at for name, at in headers.items() if wanted is None or name in wanted}
             continue
-        cells = list(zip(headers.values(), map(texts.get, headers)))
-        numbers = [headers[column] for column in numeric if column in headers]
-        records.append({**common, "sheet_row": number, "cells": cells, "numbers": numbers})
         data_rows += 1
+        if wanted != [] and not missing:
+            cells = [(name, texts[at]) for name, at in read.items() if at in texts]
+            formats = [(name, numeric[at]) for name, at in read.items() if at in numeric]
+            records.append({**common, "sheet_row": number, "cells": cells, "formats": formats})
         if len(records) == _ROWS_PER_BATCH:
             yield _batch(records)
             records = []
-    summary = {**delivery, "cells": dict.fromkeys(headers.values()), "data_rows": data_rows}
-    yield _batch([*records, summary])
+    summary = {"cells": dict.fromkeys(headers), "data_rows": data_rows}
+    yield _batch([*records, (delivery if missing else common) | summary])
 
 
-def _distinct_headers(texts: dict[str, str]) -> dict[str, str]:
-    """The header of each column. Repeats get the suffixes ``.1``, ``.2`` and so on."""
+def _columns_by_header(texts: dict[str, str], keep_repeats: bool) -> dict[str, str]:
+    """Repeats of a header are ignored, or get the suffixes ``.1``, ``.2`` and so on."""
     columns = {}
     for column, text in texts.items():
         header, repeat = text, 0
-        while header in columns:
+        while keep_repeats and header in columns:
             repeat += 1
             header = f"{text}.{repeat}"
-        columns[header] = column
-    return {column: header for header, column in columns.items()}
+        columns.setdefault(header, column)
+    return columns
 
 
 def _batch(records: list[dict]) -> pa.RecordBatch:

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from casetally.plans.defaults import PLAN_DAY_VARIABLE
 from casetally.session import session_builder
 from tests.support import messy
 
@@ -11,6 +12,14 @@ ZONE = "America/Sao_Paulo"
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
+@pytest.fixture(scope="session", autouse=True)
+def plan_day():
+    """The day that the sample tables report on."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(PLAN_DAY_VARIABLE, "2021-01-29")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a zone whose clocks have skipped midnight, which no result may notice."""

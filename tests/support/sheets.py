@@ -3,9 +3,10 @@
 import io
 import re
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 from string import ascii_uppercase
 from xml.dom import minidom
 from xml.sax.saxutils import escape
@@ -17,6 +18,11 @@ MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
+# The cell styles 0 to 3: general, a built-in date, a custom date and a custom number.
+_STYLES = """<numFmts><numFmt numFmtId="164" formatCode="[$-416]DD/MM/YYYY"/>
+<numFmt numFmtId="165" formatCode="[Red]0.0 &quot;dias&quot;"/></numFmts>
+<cellXfs><xf/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>"""
+
 _HELD = ["case_id", "entry_ts", "phase", "team", "assignee"]
 KIND_COLUMNS = {
     "backlog_curr": [*_HELD, "filing_no"],
@@ -37,7 +43,9 @@ def package(sheet_data: str, shared: str = "", book_settings: str = "") -> bytes
             ("worksheet", "worksheets/sheet1.xml"),
             ("worksheet", "/xl/worksheets/sheet2.xml"),
             ("sharedStrings", "sharedStrings.xml"),
+            ("styles", "styles.xml"),
         ),
+        "xl/styles.xml": f'<styleSheet xmlns="{MAIN}">{_STYLES}</styleSheet>',
         "xl/worksheets/sheet1.xml": _sheet('<row r="1"><c r="A1"><v>1</v></c></row>'),
         "xl/worksheets/sheet2.xml": _sheet(sheet_data),
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared}</sst>',
@@ -50,13 +58,20 @@ def package(sheet_data: str, shared: str = "", book_settings: str = "") -> bytes
 
 
 def workbook(rows: Sequence[Sequence]) -> bytes:
-    """Rows of text, numbers and None as a workbook; odd rows use shared strings, others inline."""
+    """Rows of text, numbers, ``(number, style)`` and None as a workbook.
+
+    Odd rows use shared strings, others inline ones. Text that starts with ``#`` is an error cell.
+    """
     shared, xml = [], []
     for number, row in enumerate(rows, 1):
         xml.append(f'<row r="{number}">')
         for letter, value in zip(ascii_uppercase, row):
-            if not isinstance(value, str):
+            if isinstance(value, tuple):
+                content = f' s="{value[1]}"><v>{value[0]}</v></c>'
+            elif not isinstance(value, str):
                 content = "/>" if value is None else f"><v>{value}</v></c>"
+            elif value.startswith("#"):
+                content = f' t="e"><v>{value}</v></c>'
             elif number % 2:
                 content = f' t="s"><v>{len(shared)}</v></c>'
                 shared.append(f"<si><t>{escape(value)}</t></si>")
@@ -67,6 +82,14 @@ def workbook(rows: Sequence[Sequence]) -> bytes:
     return package("".join(xml), "".join(shared))
 
 
+def saved(folder: Path, contents: Mapping[str, bytes]) -> str:
+    """Write workbooks to ``<folder>/<name>.xlsx``, and return the folder."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / f"{name}.xlsx").write_bytes(content)
+    return str(folder)
+
+
 def read_cells(content: bytes) -> dict[int, dict[str, str | Decimal]] | None:
     """The first sheet's values by row number and column letters; None if it is no workbook."""
     if not zipfile.is_zipfile(io.BytesIO(content)):

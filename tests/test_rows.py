@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from casetally.operators.rows import number_rows, number_within, repeated
+from casetally.session import task_count
 from tests.support.frames import settings, tuples
 
 
@@ -47,4 +48,5 @@ def test_many_copies_are_expanded_by_many_tasks(spark):
     wanted = [(key, copy + 1) for key, times in counts.items() for copy in range(times)]
     assert tuples(expanded, "id", "copy") == wanted
     placed = tuples(expanded.select("id", F.spark_partition_id()))
-    assert len({task for key, task in placed if key == 5}) >= 8
+    assert len({task for key, task in placed if key == 5}) == task_count(spark)
+    assert len({task for key, task in placed if key == 4}) == 1

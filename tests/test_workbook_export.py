@@ -1,19 +1,22 @@
 """The workbooks that are handed out, as a spreadsheet program would find them."""
 
 import zipfile
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from casetally.jobs.workbooks import EXTRACT_COLUMNS, export_extracts, export_ledger
+from casetally.operators.closures import follow_up_closures
+from casetally.sources.intake import Intake
 from casetally.sources.workbook_reader import read_sheets, workbook_files
 from casetally.sources.workbook_writer import part_number
 from casetally.sources.xlsx import next_column
 from tests.support.frames import arrow_table, frame, tuples
-from tests.support.sheets import read_cells
+from tests.support.sheets import read_cells, saved, workbook
 
 DAY = date(2021, 1, 29)
 
@@ -86,6 +89,27 @@ def test_extracts_continue_in_order_and_an_empty_one_keeps_its_headers(spark, ou
     assert len(headers) == len(EXTRACT_COLUMNS)
 
 
+def test_extracts_keep_fractions_of_a_second_and_refuse_to_cut_text(spark, output):
+    times = [datetime(1899, 12, 30, 0, 0, 0, 1), datetime(2021, 1, 4, 23, 59, 59, 999_999)]
+    rows = ({"portfolio": "PLANOS ECONOMICOS", "entry_ts": time} for time in times)
+    extracts = frame(spark, arrow_table(rows, ["row_seq", *EXTRACT_COLUMNS]))
+    written = workbook_files(spark, *export_extracts(extracts, output))
+    read = read_sheets(written, {"entry_ts": "Data Entrada"}, fractions=True)
+    assert tuples(read, "entry_ts") == list(zip(times))
+    with pytest.raises(SparkRuntimeException, match="Cell F2 exceeds 32767 characters"):
+        export_extracts(extracts.withColumn("team", F.repeat(F.lit("x"), 32_768)), output)
+
+
+def test_extra_follow_up_columns_keep_their_types(spark, tmp_path, output):
+    sent = workbook([["Pasta", "Feito", "Horas", "Nota"], [7, (44225.5, 1), 1.5, "44225"]])
+    intake = Intake(workbook_files(spark, saved(tmp_path / "in", {"follow_ups": sent})))
+    export_ledger(follow_up_closures(intake.table("follow_ups"), DAY), output)
+    path = Path(output, "workbooks", f"closures_{DAY}.xlsx")
+    assert sheets(output)[path.name][1][-3:] == [Decimal("44225.5"), Decimal("1.5"), "44225"]
+    sheet = zipfile.ZipFile(path).read("xl/worksheets/sheet1.xml").decode()
+    assert 's="2"><v>44225.5<' in sheet and 's="0"><v>1.5<' in sheet
+
+
 def test_a_sheet_cannot_be_made_longer_than_the_format_allows(spark, output):
     with pytest.raises(ValueError, match="No sheet holds"):
         export_ledger(frame(spark, "stage,closed_date"), output, rows_per_sheet=2**20)

@@ -3,19 +3,23 @@
 from collections import defaultdict
 from datetime import datetime
 from itertools import product
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from casetally.jobs.workbooks import take_in
 from casetally.plans import daily_sql, streams, workbooks
+from casetally.rules import ITEM
 from casetally.sources.headers import INPUT_HEADERS
-from casetally.sources.intake import Intake
-from casetally.sources.tables import LAYOUTS, LEDGER_COLUMNS
-from casetally.sources.workbook_reader import read_sheets
+from casetally.sources.intake import FileCheck, Intake
+from casetally.sources.tables import LAYOUTS, LEDGER_COLUMNS, read_table
+from casetally.sources.workbook_reader import folder_deliveries, read_sheets, sheet_records
 from tests.support.frames import arrow_table, lines, ordered, records, run_sql, tuples
 from tests.support.messy import write_tables
-from tests.support.sheets import KIND_COLUMNS, examine, package, workbook
+from tests.support.sheets import KIND_COLUMNS, examine, package, saved, workbook
 
 
 @pytest.fixture(scope="module", params=["sample_tables", "messy_tables"])
@@ -53,10 +57,15 @@ def deliveries(spark, *contents: bytes, kind: str = "follow_ups"):
     return spark.createDataFrame(arrow_table(rows, LAYOUTS["workbook_files"].required))
 
 
-def test_every_file_is_checked_and_every_fault_quarantined(spark, folder, findings, output):
+def test_every_file_is_checked_and_refused_ones_quarantined(spark, folder, findings, output):
     checked = workbooks.workbook_intake_check(spark, folder, output)
     assert tuples(checked) == picked(findings, checked.columns)
+    refused, columns = (one for one in findings if one["status"] != "accepted"), ["file_bytes"]
+    assert tuples(spark.read.parquet(f"{output}/quarantine"), *columns) == picked(refused, columns)
 
+
+def test_loading_quarantines_every_fault(spark, folder, findings, output):
+    take_in(read_table(spark, folder, "workbook_files"), output)
     refused = [file for file in findings if file["status"] != "accepted"]
     left_out = [(file["file_id"], row, None) for file in findings for row in file["left_out"]]
     columns = ("file_id", "sheet_row", "file_bytes")
@@ -99,29 +108,66 @@ def test_landing_keeps_each_names_latest_good_file(spark, folder, findings):
 
 
 def test_readiness_counts_every_kind_for_every_office(spark, folder, findings):
-    latest = {file["file_name"]: file for file in findings if file["status"] == "accepted"}
-    offices, wanted = {file["file_name"].split("/")[0] for file in findings}, []
+    accepted_files = (file for file in findings if file["status"] == "accepted")
+    latest = defaultdict(list, {file["file_name"]: file["rows"] for file in accepted_files})
+    offices, item = {file["file_name"].split("/")[0] for file in findings}, itemgetter(*ITEM)
+    later = {item(row) for office in offices for row in latest[f"{office}/backlog_curr.xlsx"]}
+    wanted = []
     for office, kind in product(offices, KIND_COLUMNS):
         sent = [one["status"] for one in findings if one["file_name"] == f"{office}/{kind}.xlsx"]
-        accepted = sent.count("accepted")
-        listed = latest.get(f"{office}/backlog_prev.xlsx", {"rows": []})["rows"]
-        requests = sum(row["phase"] == "Solicitação" for row in listed)
-        at_risk = requests if kind == "backlog_curr" and not accepted else 0
-        wanted.append((office, kind, accepted, len(sent) - accepted, at_risk))
+        accepted, rows = sent.count("accepted"), len(latest[f"{office}/{kind}.xlsx"])
+        earlier = latest[f"{office}/backlog_prev.xlsx"]
+        vanished = sum(row["phase"] == "Solicitação" and item(row) not in later for row in earlier)
+        unusable = kind == "backlog_curr" and not rows
+        counts = accepted, len(sent) - accepted, rows
+        wanted.append((office, kind, *counts, unusable or not accepted, vanished * unusable))
     assert wanted and tuples(workbooks.office_readiness(spark, folder)) == ordered(wanted)
 
 
-def test_requests_are_at_risk_without_the_later_export(spark):
-    headers = [INPUT_HEADERS[name] for name in KIND_COLUMNS["backlog_prev"]]
-    earlier = workbook([headers, [1, None, "Solicitação"], [2, None, "Análise"]])
-    owed = Intake(deliveries(spark, earlier, kind="backlog_prev")).readiness().where("accepted = 0")
-    assert lines(owed, "kind", "requests_at_risk") == [
-        "backlog_curr,1",
-        "follow_ups,0",
-        "work_plan,0",
+def test_requests_are_at_risk_if_no_later_export_can_list_them(spark, tmp_path):
+    def export(*cases: int) -> bytes:
+        headers = [INPUT_HEADERS[name] for name in KIND_COLUMNS["backlog_prev"]]
+        return workbook([headers, *([case, None, "Solicitação"] for case in cases)])
+
+    sent = {"empty/backlog_prev": export(1), "empty/backlog_curr": export()}
+    sent |= {"silent/backlog_prev": export(2, 3, 4)}
+    sent |= {"sound/backlog_prev": export(5), "sound/backlog_curr": export(2)}
+    readiness = Intake(folder_deliveries(spark, saved(tmp_path, sent))).readiness()
+    assert lines(readiness.where("kind = 'backlog_curr'"), "office", "gap", "requests_at_risk") == [
+        "empty,True,1",
+        "silent,True,2",
+        "sound,False,0",
     ]
 
 
+@pytest.mark.parametrize("place", ["here", "somewhere else #2"])
+def test_plan_rows_follow_the_order_of_their_relative_paths(spark, tmp_path, place):
+    headers = [INPUT_HEADERS[name] for name in KIND_COLUMNS["work_plan"]]
+    sent = {f"office{case}/work_plan": workbook([headers, [case]]) for case in range(6)}
+    plan = Intake(folder_deliveries(spark, saved(tmp_path / place, sent))).table("work_plan")
+    assert [case for _, case in tuples(plan, "row_seq", "case_id")] == list(range(6))
+
+
+def test_rows_with_error_cells_for_ids_or_dates_are_quarantined(spark):
+    # The broken formulas are made up for the test.
+    content = workbook([["Pasta", "Data Entrada"], ["#REF!"], [1, "#N/A"]])
+    intake = Intake(deliveries(spark, content))
+    assert lines(intake.files(), "data_rows") == ["2"] and intake.rows().isEmpty()
+    assert lines(intake.quarantine(), "sheet_row", "reason") == [
+        "2,unreadable cells: Pasta",
+        "3,unreadable cells: Data Entrada",
+    ]
+
+
+def test_unread_cells_and_sound_files_never_leave_python(spark):
+    lacking = workbook([["Anotação"], ["long text"]])
+    sent = deliveries(spark, workbook([["Pasta", "Anotação"], [7, "long text"]]), lacking)
+    found = records(sheet_records(sent, F.lit(["Pasta"]), F.lit(["Pasta"])))
+    assert [one["cells"] for one in found if one["sheet_row"]] == [[("Pasta", "7")]]
+    assert [one["file_bytes"] for one in found if one["file_bytes"]] == [lacking]
+    assert lines(FileCheck(sent).records, "sheet_row", "data_rows") == [",1", ",1"]
+
+
 def test_loading_again_doubles_nothing(spark, messy_tables, output):
     first = tuples(workbooks.workbook_plan_import(spark, messy_tables, output))
     assert tuples(workbooks.workbook_plan_import(spark, messy_tables, output)) == first
@@ -135,7 +181,6 @@ def test_less_usual_ways_to_store_cells_are_understood(spark):
     headers = "".join(f'<c t="s"><v>{index}</v></c>' for index in (0, 1, 2, 2))
     cells = '<c t="str"><f>6*7</f><v>42</v></c><c><v>1.5</v></c><c t="b"><v>1</v></c>'
     sheet = f'<row>{headers}</row><row>{cells}<c t="s"><v>3</v></c></row>'
-    sheet += '<row><c t="e"><v>#N/A</v></c></row>'
     content = package(sheet, shared, '<workbookPr date1904="1"/>')
     (row,) = records(Intake(deliveries(spark, content)).rows())
     assert (row["sheet_row"], row["case_id"], row["entry_ts"]) == (2, 42, datetime(1904, 1, 2, 12))
