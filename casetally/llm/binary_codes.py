@@ -90,7 +90,7 @@ def fit_codebook(sample: np.ndarray, threshold: float, recall: float, key_bits:
 def _trial_pairs(
     sample: np.ndarray, cosine: float, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sample vectors, and each turned to the given cosine in a direction in which the data varies."""
+    """Sample vectors, and each turned to the given cosine in a way in which the data varies."""
     ones, towards = sample[random.integers(len(sample), size=(2, _TRIAL_PAIRS))]
     towards = towards + 0.1 * directions(random.standard_normal(towards.shape))
     towards -= ones * (towards * ones).sum(axis=1, keepdims=True)

@@ -36,7 +36,7 @@ def near_duplicate_classes(
     bucket_size: int = 128,
     block_size: int = 512,
 ) -> DataFrame:
-    """``(vec_id, n_links, component_id, kept)``, where links have a cosine of ``threshold`` or more.
+    """``(vec_id, n_links, component_id, kept)``; links have a cosine of ``threshold`` or more.
 
     ``n_links`` counts the vectors linked directly, ``component_id`` is the smallest id that links
     reach, and that vector is ``kept``. No link is false. The codes are fitted on ``sample_size``
@@ -54,7 +54,8 @@ def near_duplicate_classes(
     if distinct.count:
         drawn = distinct.nodes.orderBy(F.xxhash64("node")).limit(sample_size).toArrow()
         sample = matrix(drawn["vector"].combine_chunks(), distinct.dimensions)
-    codebook = fit_codebook(sample, threshold, recall, int(log2(max(1, distinct.count / bucket_size))))
+    key_bits = int(log2(max(1, distinct.count / bucket_size)))
+    codebook = fit_codebook(sample, threshold, recall, key_bits)
 
     candidates = _retrieve(_table_entries(distinct, codebook, block_size), codebook)
     links = _rerank(candidates.join(distinct.nodes, "node"), codebook, threshold)
@@ -127,7 +128,8 @@ def _candidates(cell: pa.RecordBatch, codebook: Codebook) -> tuple[np.ndarray, n
     """
     tables, low, high, blocks, codes = numbers(cell, "table", "low", "high", "block", "code")
     length = codebook.projection.shape[1]
-    bits = np.unpackbits(np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), -1), 1, length)
+    packed = np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), -1)
+    bits = np.unpackbits(packed, axis=1, count=length)
     signs = bits.astype(np.float32) * 2 - 1
     pairs = signs @ signs.T >= length - 2 * codebook.radius
     np.fill_diagonal(pairs, False)

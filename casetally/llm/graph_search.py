@@ -49,7 +49,12 @@ def search(
 
 
 def exact_search(
-    index: GraphIndex, queries: DataFrame, k: int, *, vec_id: str = "vec_id", vector: str = "embedding"
+    index: GraphIndex,
+    queries: DataFrame,
+    k: int,
+    *,
+    vec_id: str = "vec_id",
+    vector: str = "embedding",
 ) -> DataFrame:
     """Like :func:`search`, but by scoring every row. It is the yardstick for :func:`recall`."""
 
@@ -142,5 +147,6 @@ def _walk(points: np.ndarray, links: np.ndarray, targets: np.ndarray, beam: int)
 
         steps = np.argsort(~is_open, axis=1, kind="stable")[:, :_STEPS_AT_ONCE]
         onward = links.take(best[walks, steps], axis=0, mode="clip")
-        reached = np.where(is_open[walks, steps][:, :, None], onward, nowhere).reshape(len(walks), -1)
+        onward[~is_open[walks, steps]] = nowhere
+        reached = onward.reshape(len(walks), -1)
         is_open[walks, steps] = False

@@ -9,6 +9,7 @@ from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from casetally.functions.constants import array_of
 from casetally.llm.frames import column, unwrapped, wrapped
@@ -116,7 +117,7 @@ def _quantised(rows: DataFrame, name: str, bits: int) -> Column:
     if not lowest:
         return F.lit(0)
     cells, values = zip(*sorted(lowest))
-    bounds = F.array(*map(F.lit, values)).cast(f"array<{rows.schema[name].dataType.simpleString()}>")
+    bounds = F.array(*map(F.lit, values)).cast(ArrayType(counts.schema["value"].dataType))
 
     def advance(found: Column, step: Column) -> Column:
         return F.when(F.get(bounds, found + step) <= column(name), found + step).otherwise(found)

@@ -223,7 +223,7 @@ def _hosts(postings: DataFrame, sizes: DataFrame, threshold: Fraction) -> DataFr
         postings.join(sizes, "doc")
         .withColumn("shared", F.count("*").over(Window.partitionBy("doc")))
         .where(f"shared >= needed AND (size - place) * {bottom} >= size * {top}")
-        .selectExpr("doc", "token", "size", f"(size - place) * {top + bottom} DIV {top} - size reach")
+        .withColumn("reach", F.expr(f"(size - place) * {top + bottom} DIV {top} - size"))
     )
     tokens = viable.groupBy("token").agg(
         F.count("*").alias("holders"),

@@ -40,7 +40,7 @@ def word_sequences(docs: DataFrame, max_length: int = 4096, *, text: str = "text
     A document's pieces, numbered from 0, add up to its text exactly. A text that is null or has no
     words is one piece of 0 tokens. The new columns replace columns of the same name.
     """
-    whole, piece = F.col("row")[text], F.col("piece")
+    whole, left_over = F.col("row")[text], F.col("words") - F.col("piece") * max_length
     counted = wrapped(docs, words=F.coalesce(F.regexp_count(column(text), F.lit(WORD)), F.lit(0)))
     # The quantifiers are possessive so that matching a long piece needs no stack.
     one_piece = F.lit(f"{SPACE}*+(?:{WORD}+{SPACE}*+){{1,{max_length}}}+")
@@ -50,7 +50,7 @@ def word_sequences(docs: DataFrame, max_length: int = 4096, *, text: str = "text
     )
     cut = cut.withColumns(
         {
-            "n_tokens": F.least(F.col("words") - piece * max_length, F.lit(max_length)).cast("long"),
+            "n_tokens": F.least(left_over, F.lit(max_length)).cast("long"),
             "row": F.col("row").withField(f"`{text}`", F.col("part")),
         }
     )

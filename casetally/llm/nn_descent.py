@@ -115,10 +115,11 @@ def _descend(graph: DataFrame, points: DataFrame, degree: int) -> DataFrame:
 
 def _admirers(graph: DataFrame, limit: int | None = None) -> DataFrame:
     """For each node, those that have it as a neighbour; with a ``limit``, the keenest of them."""
-    edges = graph.select(F.col("node").alias("admirer"), F.posexplode("neighbours").alias("at", "node"))
+    edges = graph.selectExpr("node AS admirer", "posexplode(neighbours) AS (place, node)")
     admirers = F.collect_list("admirer")
     if limit:
-        admirers = F.slice(F.sort_array(F.collect_list(F.struct("at", "admirer")))["admirer"], 1, limit)
+        keenest_first = F.sort_array(F.collect_list(F.struct("place", "admirer")))
+        admirers = F.slice(keenest_first["admirer"], 1, limit)
     return edges.groupBy("node").agg(admirers.alias("admirers"))
 
 

@@ -124,7 +124,7 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity, by a lexicon that has not seen the held-out third of the labels."""
+    """Every document's toxicity, by a lexicon that has not seen the held-out labels."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     return toxicity.score_toxicity(docs, trained_lexicon(spark, folder)).select(
         "doc_id",

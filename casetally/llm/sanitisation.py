@@ -75,7 +75,7 @@ class Policy:
             nearby.setdefault(f"{kind}:{value}", set()).update(word[0] for word in around)
         return {entity: self.concepts(found) for entity, found in nearby.items()}
 
-    def rewrite(self, text: str | None, revealing: Collection[str]) -> tuple[str | None, list[Span]]:
+    def rewrite(self, text: str | None, revealing: set[str]) -> tuple[str | None, list[Span]]:
         """A text with its entities and ``revealing`` terms replaced, and where they stood."""
         if not text:
             return text, []

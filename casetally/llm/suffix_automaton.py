@@ -72,7 +72,7 @@ class SuffixAutomaton:
             yield length
 
     def maximal_spans(self, text: bytes, document: int, least: int) -> list[list[int]]:
-        """``[start, end)`` in words of each stretch covered by matches of ``least`` words or more."""
+        """``[start, end)`` in words of each stretch covered by matches of ``least`` or more."""
         spans: list[list[int]] = []
         for end, length in enumerate(self.matching_statistics(text.split(), document), 1):
             if length < least:

@@ -30,7 +30,7 @@ class DistinctVectors:
 
 
 def usable_vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """``(id, vector)`` of the rows with an id and a finite vector that has no nulls and is not zero.
+    """``(id, vector)`` of the rows with an id and a finite, non-zero vector without nulls.
 
     Of several such vectors under one id, the smallest counts.
     """

@@ -50,7 +50,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 def sliding(
     values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """Fold each run of ``width`` values, by combining runs that double in length and may overlap."""
+    """Fold each run of ``width`` values, from runs that double in length and may overlap."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

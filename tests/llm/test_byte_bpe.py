@@ -21,7 +21,9 @@ def vocabulary(name="byte_bpe_50k"):
 
 
 def standard(ranks):
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -77,7 +79,8 @@ def test_unknown_ids_decode_to_null(spark, tokenizer):
 
 def test_appends_and_edits_only_recompute_what_is_near(spark, tokenizer):
     text = "the quick brown fox " * 500 + "jump"
-    edits = [(text, None, None, "ing"), (text, 4, 9, "slow"), (text, 9, 10, None), (None, 5, 2, "x")]
+    edits = [(text, None, None, "ing"), (text, 4, 9, "slow"), (text, 9, 10, None)]
+    edits.append((None, 5, 2, "x"))
     rows = spark.createDataFrame(edits, "text string, start int, end int, replacement string")
     edited = tokenizer.edit(tokenizer.with_prefix_tables(rows.coalesce(1))).collect()
     wanted = [text + "ing", "the slow" + text[9:], text[:9] + text[10:], "x"]
@@ -90,6 +93,7 @@ def test_the_query_agrees_with_tiktoken(spark, sample_tables):
     encode, wanted = standard(vocabulary()), []
     for row in spark.read.parquet(f"{sample_tables}/documents.parquet").collect():
         ids = encode(row.text)
-        digests = (sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), row.text))
+        listed = " ".join(map(str, ids))
+        digests = (sha256(text.encode()).hexdigest() for text in (listed, row.text))
         wanted.append((row.doc_id, len(ids), *digests))
     assert sorted(queries.bpe_round_trip(spark, sample_tables).collect()) == sorted(wanted)

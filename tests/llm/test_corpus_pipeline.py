@@ -11,7 +11,8 @@ def text(*parts):
 def write_tables(spark, folder, rows, labels):
     docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) n_chars", "'x' n_words")
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    marks = spark.createDataFrame(labels, "doc_id long, toxic int")
+    marks.write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

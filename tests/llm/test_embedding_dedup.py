@@ -45,7 +45,8 @@ def test_clusters_and_copies_give_the_result_of_comparing_all_pairs(spark):
 def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     random = np.random.default_rng(2)
     firsts = directions(random.standard_normal((1000, 64)))
-    points = [*firsts, *turned(firsts[:500], 0.90001, random), *turned(firsts[500:], 0.89999, random)]
+    above, below = turned(firsts[:500], 0.90001, random), turned(firsts[500:], 0.89999, random)
+    points = [*firsts, *above, *below]
     table = embeddings(spark, enumerate(np.array(points).tolist()))
     links = [row.n_links for row in sorted(near_duplicate_classes(table, bucket_size=8).collect())]
     assert 0.97 <= np.mean(links[:500]) <= 1

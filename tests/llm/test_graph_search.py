@@ -51,7 +51,8 @@ def test_the_query_has_high_recall_and_exact_scores(spark, large_tables):
     rows = sorted(spark.read.parquet(f"{large_tables}/embeddings.parquet").collect())
     points = np.array([row.embedding for row in rows])
     found = queries.graph_neighbours(spark, large_tables).collect()
-    wanted = {(query, other) for query in range(0, len(rows), 20) for other in nearest(points, query, 20)}
+    asked = range(0, len(rows), 20)
+    wanted = {(query, other) for query in asked for other in nearest(points, query, 20)}
     assert len(found) == len(wanted)
     assert len(wanted & {(row.query_id, row.vec_id) for row in found}) >= 0.95 * len(wanted)
     scores = [points[row.query_id] @ points[row.vec_id] for row in found]

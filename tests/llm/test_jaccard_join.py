@@ -18,7 +18,8 @@ CRAMPED = {"sketch_bits": 10, "crowd": 3, "block_documents": 5, "block_shingles"
 
 def shingles(text, width):
     words = words_of((text or "").encode().lower().decode())
-    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)) - {()}
+    starts = range(max(len(words) - width, 0) + 1) if words else ()
+    return frozenset(tuple(words[at : at + width]) for at in starts)
 
 
 def all_links(sets, threshold):

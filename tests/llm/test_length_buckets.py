@@ -31,7 +31,10 @@ def assert_sound_batches(rows, buckets, budget):
         assert len(slots) == budget // length or (batch + 1, length) not in batches
 
 
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 10**9), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 10**9), min_size=1, max_size=9),
+    st.integers(1, 5),
+)
 def test_no_other_boundaries_pad_less(histogram, buckets):
     *shorter, longest = sorted(histogram)
     choices = (some + (longest,) for size in range(buckets) for some in combinations(shorter, size))

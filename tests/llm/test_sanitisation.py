@@ -35,7 +35,7 @@ def plainly_matched(text):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and luhn(match)),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda card: 13 <= len(digits(card)) <= 19 and luhn(card)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
     return [
@@ -105,7 +105,8 @@ def test_odd_rows_keep_their_columns(spark):
 
 
 def test_the_query_lists_every_identifier(spark, sample_tables):
-    texts = {row.doc_id: row.text for row in spark.read.parquet(f"{sample_tables}/documents.parquet").collect()}
+    docs = spark.read.parquet(f"{sample_tables}/documents.parquet")
+    texts = dict(docs.select("doc_id", "text").collect())
     rows = queries.personal_data_spans(spark, sample_tables).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:

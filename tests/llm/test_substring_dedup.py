@@ -28,7 +28,7 @@ def kept_words(rows, width):
 @pytest.fixture(scope="module")
 def corpus():
     texts = [edited(prose(1, 300), seed % 4, seed) for seed in range(30)]
-    texts += [prose(seed, 20) + prose(2, 70)[seed % 9 :] + prose(-seed, 9) for seed in range(10, 50)]
+    texts += [prose(n, 20) + prose(2, 70)[n % 9 :] + prose(n + 50, 9) for n in range(10, 50)]
     texts += [[f"before{size}", *prose(3, size), f"after{size}"] for size in (60, 49, 50, 51)]
     texts += [prose(seed, 150, vocabulary=2) for seed in range(8)]
     texts += [["same"] * 5_000, ["same"] * 60, prose(4, 80) * 2, *[prose(5, 55)] * 25]
@@ -75,7 +75,8 @@ def test_the_query_agrees_with_looking_up_every_window(spark, sample_tables):
         (doc, len(words), len(words) - len(kept), sha256(" ".join(kept).encode()).hexdigest())
         for doc, words, kept in kept_words(rows.collect(), 50)
     ]
-    assert sorted(queries.repeated_passage_removal(spark, sample_tables).collect()) == sorted(wanted)
+    found = queries.repeated_passage_removal(spark, sample_tables)
+    assert sorted(found.collect()) == sorted(wanted)
 
 
 @given(st.lists(st.tuples(st.integers(0, 3), st.text("ab", max_size=12))), st.text("abc"))

@@ -81,6 +81,7 @@ def test_nothing_is_learnt_from_no_labels(spark):
 def test_held_out_documents_are_classified_well(spark, large_tables):
     labels = spark.read.parquet(f"{large_tables}/labels.parquet")
     scored = queries.toxicity_scores(spark, large_tables).where("held_out").join(labels, "doc_id")
-    hits, flagged, toxic = scored.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
+    totals = scored.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)")
+    hits, flagged, toxic = totals.first()
     assert hits / flagged >= 0.95
     assert hits / toxic >= 0.9

@@ -6,7 +6,10 @@ from casetally.llm.url_lists import judge_captures, validity_intervals
 from tests.llm.corpora import with_clashes
 
 # All lists and addresses here are made up.
-ENTRY = "list_name string, verdict string, pattern string, action string, effective_at timestamp_ntz"
+ENTRY = (
+    "list_name string, verdict string, pattern string, action string, effective_at timestamp_ntz"
+)
+VERDICTS = ["block", "allow"]
 CAPTURE = "url string, fetched_at timestamp_ntz"
 
 
@@ -46,7 +49,7 @@ def test_verdicts_equal_those_of_replaying_the_lists(spark):
     hosts = ["example", "a.example", "www.a.example", "ba.example", "x.y.b.example"]
     paths, days = ["", "/p", "/pq", "/p/q", "/p/q/r/s"], [day(n) for n in range(0, 200, 9)]
     entries = [
-        (pick("lm"), pick(["block", "allow"]), pick(hosts[1:]) + pick(paths[:4]), action, pick(days))
+        (pick("lm"), pick(VERDICTS), pick(hosts[1:]) + pick(paths[:4]), action, pick(days))
         for action in ["add", "remove"] * 150
     ]
     captures = [(f"https://{pick(hosts)}{pick(paths)}", pick(days)) for _ in range(600)]
@@ -59,10 +62,12 @@ def test_verdicts_equal_those_of_replaying_the_lists(spark):
 
 def test_odd_captures_are_all_returned(spark):
     entries = spark.createDataFrame([("l", "block", "bad.example", "add", day(1))], ENTRY)
-    blocked = ["HTTP://me:pw@WWW.Bad.Example.:80?q", "bad.example/" + "a/" * 50_000, "//bad.example#x"]
-    free = [None, "", "/", "http://bad.example@good.example/", "http://good.example/?to=@bad.example"]
+    blocked = ["HTTP://me:pw@WWW.Bad.Example.:80?q", "//bad.example#x"]
+    blocked.append("bad.example/" + "a/" * 50_000)
+    free = [None, "", "/", "http://bad.example@ok.example/", "http://ok.example/?to=@bad.example"]
     captures = [(url, day(1)) for url in blocked + free] + [("bad.example", None)] * 2
-    table = with_clashes(spark.createDataFrame(captures, CAPTURE)).withColumnRenamed("doc", "pattern")
+    table = with_clashes(spark.createDataFrame(captures, CAPTURE))
+    table = table.withColumnRenamed("doc", "pattern")
     judged = judge_captures(table, entries).collect()
     assert len(judged) == len(captures)
     assert {row.url for row in judged if row.blocked} == set(blocked)
