@@ -25,7 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without runs of 50 words that an earlier document holds, and documents that were only that."""
+    """Without runs of 50 words that an earlier document holds, and documents of nothing else."""
     cut = substring_dedup.remove_repeats(_id_and_text(docs))
     return _with_new_text(cut.where("n_removed = 0 OR n_removed < n_words"), docs)
 
@@ -70,4 +70,5 @@ def _id_and_text(docs: DataFrame) -> DataFrame:
 
 def _with_new_text(rewritten: DataFrame, docs: DataFrame) -> DataFrame:
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return rewritten.select(*(new.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
+    columns = (new.get(name, F.col("row")[name]).alias(name) for name in docs.columns)
+    return rewritten.select(*columns)
