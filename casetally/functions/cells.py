@@ -127,11 +127,11 @@ def row_xml(cells: Column, columns: Sequence[str], number: Column) -> Column:
 
 
 def _serial_number(moment: Column) -> Column:
-    """The days since day zero, as text. A double has too few digits for fractions of a second."""
-    elapsed = F.timestamp_diff("MICROSECOND", F.lit(str(DAY_ZERO)).cast("timestamp_ntz"), moment)
-    rounded = (elapsed / _MICROSECONDS_PER_DAY).cast("string")
-    exact = (elapsed.cast("decimal(23,4)") / _MICROSECONDS_PER_DAY).cast("decimal(23,16)")
-    return F.when(elapsed % 10**6 == 0, rounded).otherwise(exact.cast("string"))
+    """The days since day zero, as a decimal. A double has too few digits for microseconds."""
+    hours = F.datediff(moment, F.lit(str(DAY_ZERO))).cast("long") * 24 + F.hour(moment)
+    microseconds = (F.extract(F.lit("SECOND"), moment) * 10**6).cast("long")
+    elapsed = (hours * 60 + F.minute(moment)) * 60 * 10**6 + microseconds
+    return (elapsed.cast("decimal(23,4)") / _MICROSECONDS_PER_DAY).cast("decimal(23,16)")
 
 
 def _escaped(text: Column) -> Column:
