@@ -28,7 +28,11 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 class Tokenizer:
-    """A vocabulary, broadcast once. It has no special tokens: their spelling is ordinary text."""
+    """A vocabulary, broadcast once. It has no special tokens: their spelling is ordinary text.
+
+    Like the usual ones, the split ``pattern`` must match every character, and must start a new
+    piece at a space that follows anything but white space.
+    """
 
     def __init__(
         self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
@@ -39,9 +43,14 @@ class Tokenizer:
         """Add ``token_ids`` for whole texts of any length. A null text is an empty one."""
 
         def encoded(texts: pa.Array) -> Columns:
-            packed = [self._encoder.encode(value or "") for value in texts.to_pylist()]
+            words, firsts = _cut_before_spaces(texts)
+            coded = words.dictionary_encode()
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+            packed = list(map(self._encoder.encode, distinct))
             ids = np.frombuffer(b"".join(packed), np.int32)
-            return [lists(ids, [len(value) // ids.itemsize for value in packed])]
+            lengths = np.fromiter(map(len, packed), int) // ids.itemsize
+            per_word = lists(ids, lengths).take(coded.indices)
+            return [lists(per_word.flatten(), np.diff(per_word.offsets.to_numpy()[firsts]))]
 
         return annotate(docs, [text], encoded, "token_ids array<int>")
 
@@ -112,3 +121,22 @@ class Tokenizer:
         """The bytes of each id, then a null that stands for all unknown ids."""
         tokens = {rank: token for token, rank in self._vocabulary.value[0].items()}
         return pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
+
+
+def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut where a piece must start, and the offsets of each text's parts among them.
+
+    Most parts are words that recur, and a batch encodes each of them once. Cuts are made only after
+    visible ASCII characters and two-byte ones from U+00C0 up, none of which is white space.
+    """
+    texts = texts.fill_null("").cast(pa.large_string())
+    ends = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    content = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:] = (content > 0x20) & (content < 0x7F)
+    is_cut[2:] |= (content[:-1] >= 0xC3) & (content[:-1] <= 0xDF)
+    is_cut[:-1] &= content == 0x20
+    is_cut[ends - ends[0]] = True
+    cuts = np.flatnonzero(is_cut)
+    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content)))
+    return parts, np.searchsorted(cuts, ends - ends[0])

@@ -13,7 +13,8 @@ from math import inf
 import ahocorasick
 import regex
 
-_REMEMBERED_RESULTS = 500_000
+_ID_BYTES = 4
+_REMEMBERED_RESULTS = 400_000
 _LONGEST_REMEMBERED_KEY = 64
 
 
@@ -46,15 +47,17 @@ class PrefixEncoder:
         self._ranks, self._parts = ranks, parts
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
-        self._can_follow = _Memo(lambda pair: self._stay_apart(*pair))
+        self._can_follow = _Memo(lambda pair: self._stay_apart(*array("i", pair)))
         self._encodings = _Memo(self._encode_prefix)
-        self._unmerged = {
-            token for token, rank in ranks.items() if len(token) > 1 and rank not in parts
+        self._packed = {
+            token: array("i", [rank]).tobytes()
+            for token, rank in ranks.items()
+            if len(token) == 1 or rank in parts
         }
+        self._unmerged = ranks.keys() - self._packed.keys()
         self._endings = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            if len(token) == 1 or rank in parts:
-                self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
+        for token in self._packed:
+            self._endings.add_word(token.decode("latin-1"), (ranks[token], len(token)))
         self._endings.make_automaton()
 
     def encode(self, text: str) -> bytes:
@@ -107,11 +110,10 @@ class PrefixEncoder:
         if len(prefix) > _LONGEST_REMEMBERED_KEY:
             return array("i", self._walk_back(self._extended([], prefix), prefix)).tobytes()
         for cut in range(len(prefix)):
-            if (ending := prefix[cut:]) in self._ranks and ending not in self._unmerged:
-                token, ids = self._ranks[ending], array("i", self._encodings[prefix[:cut]])
-                if not ids or self._can_follow[ids[-1], token]:
-                    ids.append(token)
-                    return ids.tobytes()
+            if last := self._packed.get(prefix[cut:]):
+                before = self._encodings[prefix[:cut]]
+                if not before or self._can_follow[before[-_ID_BYTES:] + last]:
+                    return before + last
         return b""
 
     def _extended(self, last: list[int], piece: bytes) -> list[int]:

@@ -1,5 +1,6 @@
 import os
 from hashlib import sha256
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -63,11 +64,13 @@ def test_a_token_that_no_merge_yields_only_stands_for_a_whole_piece():
 
 def test_odd_texts_make_the_round_trip(spark, tokenizer):
     texts = [*ODD_TEXTS, "<|endoftext|>", "a" * 30_000, "word " * 200_000, "one"]
+    texts += map("".join, product([" ", "\n", "\xa0", "\u2003", "é", "a", "'s", "世"], repeat=4))
     docs = documents(spark, enumerate(texts)).withColumnRenamed("size", "token_ids")
     rows = sorted(tokenizer.decode(tokenizer.encode(docs)).collect())
     encode = standard(vocabulary())
     assert [row.token_ids for row in rows] == [encode(text or "") for text in texts]
     assert [row.decoded for row in rows] == [(text or "").encode() for text in texts]
+    assert tokenizer.decode(tokenizer.encode(docs.where("text IS NULL"))).first().decoded == b""
     assert tokenizer.decode(tokenizer.encode(docs.limit(0))).collect() == []
 
 
