@@ -40,14 +40,15 @@ class Policy:
     Entities are the identifiers that :mod:`casetally.llm.identifiers` finds, and the ``protected``
     names or phrases, in any case. Terms are runs of letters and digits, in lower case. A term is
     revealing if it discloses ``threshold`` or more of an entity and stands within ``context_words``
-    of it in ``min_texts`` different texts. ``broader`` gives a term's next more general term, or
+    of it in ``min_texts`` different texts. One text is enough by default, since a very rare word
+    beside an address tends to be a name. ``broader`` gives a term's next more general term, or
     None; a taxonomy's ``dict.get`` will do.
     """
 
     protected: Sequence[str] = ()
     threshold: float = 0.9
-    context_words: int = 20
-    min_texts: int = 2
+    context_words: int = 10
+    min_texts: int = 1
     broader: Callable[[str], str | None] = truncated
 
     def entities(self, text: str) -> list[Span]:

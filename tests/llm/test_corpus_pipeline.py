@@ -25,12 +25,12 @@ def planted():
         2: text(prose(2, 100), passage, ["again"]),
         3: text(prose(3, 30), passage, prose(4, 30)),
         4: text(passage),
-        5: text(prose(5, 20), ["ann@town.example"]),
+        5: "and Zebulon and zeb@town.example",
         6: text(prose(6, 9_000)),
     }
     cases |= dict(enumerate(ODD_TEXTS[:4], 10))
     cases |= {doc: text(prose(doc, 40), ["blarg"] * 2) for doc in range(100, 110)}
-    return cases | {doc: text(prose(doc, 40)) for doc in range(110, 130)}
+    return cases | {doc: text(prose(doc, 40), ["and"]) for doc in range(110, 130)}
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, planted, output):
@@ -39,7 +39,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, planted
     docs = write_tables(spark, output, rows, labels)
     wanted = {doc: value for doc, value in rows if doc not in range(100, 110)}
     changes = [{}, {2: "gone"}, {3: text(prose(3, 30), prose(4, 30)), 4: "gone"}]
-    changes.append({5: text(prose(5, 20), ["[EMAIL]"])})
+    changes.append({5: "and [REMOVED] and [EMAIL]"})
     for (name, stage), change in zip(corpus_pipeline.STAGES, changes):
         stage(spark, docs, output).write.parquet(f"{output}/{name}")
         before, docs = docs, spark.read.parquet(f"{output}/{name}")

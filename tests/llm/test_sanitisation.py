@@ -65,7 +65,8 @@ def test_long_runs_take_linear_time(unit):
 
 
 def test_disclosure_is_mutual_over_own_information(spark):
-    found = {row.term: row for row in disclosures(documents(spark, enumerate(NOTES))).collect()}
+    measured = disclosures(documents(spark, enumerate(NOTES)), Policy(min_texts=2))
+    found = {row.term: row for row in measured.collect()}
     assert {row.entity for row in found.values()} == {"email:ann@town.example"}
     assert found["zeppelin"].disclosure == pytest.approx(1)
     assert found["oakhaven"].disclosure == pytest.approx(log(2 / 3 / (3 / 64)) / log(64 / 3))
@@ -73,10 +74,11 @@ def test_disclosure_is_mutual_over_own_information(spark):
     assert "mayor" not in found
 
 
-def test_revealing_terms_are_generalised_or_removed(spark):
-    assert rewritten(spark, NOTES, Policy(threshold=0.8)) == [
+@pytest.mark.parametrize(("min_texts", "seen_once"), [(1, "[REMOVED] [REMOVED]"), (2, "write to")])
+def test_revealing_terms_are_generalised_or_removed(spark, min_texts, seen_once):
+    assert rewritten(spark, NOTES, Policy(threshold=0.8, min_texts=min_texts)) == [
         "the mayor of oak* is [EMAIL]",
-        "write to [EMAIL] in oak*, the oak* [REMOVED] office",
+        f"{seen_once} [EMAIL] in oak*, the oak* [REMOVED] office",
         "the [REMOVED] of [EMAIL]",
         *NOTES[3:],
     ]
@@ -85,7 +87,7 @@ def test_revealing_terms_are_generalised_or_removed(spark):
 def test_a_protected_topic_is_hidden_even_where_it_is_not_named(spark):
     texts = ["Blue Pox needs zorax", "zorax cures blue pox", "takes zorax", *["takes aspirin"] * 40]
     taxonomy = {"zorax": "antiviral", "antiviral": "medicine", "aspirin": "medicine"}
-    policy = Policy(protected=["blue pox"], threshold=0.8, broader=taxonomy.get)
+    policy = Policy(protected=["blue pox"], threshold=0.8, min_texts=2, broader=taxonomy.get)
     wanted = ["[PROTECTED] needs medicine", "medicine cures [PROTECTED]", "takes medicine"]
     assert rewritten(spark, texts, policy, everywhere=True) == wanted + texts[3:]
 
@@ -94,7 +96,7 @@ def test_odd_rows_keep_their_columns(spark):
     long, overlapping = "word " * 200_000, "😀 +4222 2222 2222 2 at 10.0.0.1"
     rows = [(None, text) for text in ODD_TEXTS] + [(1, overlapping)] * 2 + [(2, long + "a@b.c")]
     docs = documents(spark, rows).withColumnRenamed("doc", "spans")
-    result = sanitise(docs)
+    result = sanitise(docs, Policy(min_texts=2))
     assert result.columns == docs.columns
     spans = [("ip", 23, 31), ("card", 3, 19), ("phone", 2, 19)]
     wanted = [(None, text, []) for text in ODD_TEXTS] + [(1, "😀 [PHONE] at [IP]", spans)] * 2
@@ -109,9 +111,10 @@ def test_the_query_lists_every_identifier(spark, sample_tables):
     texts = dict(docs.select("doc_id", "text").collect())
     rows = queries.personal_data_spans(spark, sample_tables).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
+    assert any("term" in row.spans for row in rows)
     for row in rows:
         spans = plainly_matched(texts[row.doc_id])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == sha256(listed.encode()).hexdigest()
-        assert row.spans.startswith(listed)
+        assert row.spans.startswith(listed) and bool(row.spans) == bool(spans)
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(spans)
