@@ -118,4 +118,4 @@ def _cut(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
 
     roles = "host int, is_reference boolean, is_probe boolean"
     schema = f"doc long, variant int, start int, text string, {roles}"
-    return map_chunks(texts.join(routes, _PLACE), passages, schema)
+    return map_chunks(texts.join(routes.hint("shuffle_hash"), _PLACE), passages, schema)

@@ -79,7 +79,8 @@ def remove_repeats(
     key, variant = column(doc_id).cast("long"), F.hash(column(text))
     texts = docs.select(key, variant, column(text)).toDF("doc", "variant", "text").dropna()
     helpers = [unused_name(docs, stem) for stem in ("doc", "variant", "spans")]
-    spans = _repeated_spans(texts, rule).toDF(*helpers)
+    # The spans grow with the corpus, and hashing them spares the texts a sort.
+    spans = _repeated_spans(texts, rule).toDF(*helpers).hint("shuffle_hash")
     joined = docs.join(spans, (key == F.col(helpers[0])) & (variant == F.col(helpers[1])), "left")
     added = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
     return annotate(joined, [text, helpers[2]], cut, f"`{text}` string, {added}").drop(*helpers)
