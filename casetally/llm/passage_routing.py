@@ -7,7 +7,8 @@ every repeated window has the same host as its first occurrence.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,26 @@ from casetally.sources.scratch import materialize, stored_step
 # Hosts and passages end at multiples of this many words, however long a document is.
 _SECTION = 2048
 _PLACE = ["doc", "variant", "start"]
+_PLACE_SCHEMA = "doc long, variant int, start int"
+
+
+class _Route(NamedTuple):
+    """The windows from ``begin`` to before ``end``, their host and their roles there."""
+
+    begin: int
+    end: int
+    host: int | None
+    is_reference: bool
+    is_probe: bool
 
 
 def routed_passages(texts: DataFrame, window: int, crowd: int) -> DataFrame:
     """Passages ``(doc, variant, start, text, host, is_reference, is_probe)`` of the given texts.
 
-    ``start`` counts words. A reference may hold a window's first occurrence, and a probe a later
-    one. A host's references are bounded: where over ``crowd`` passages share an anchor, equal ones
+    ``variant`` is a hash that tells texts under one id apart, and ``start`` counts words. A
+    reference may hold a window's first occurrence, and a probe a later one.
+
+    A host's references are bounded: where over ``crowd`` passages share an anchor, equal ones
     are set aside, and the rest are routed again by whole windows, each with one reference.
     """
     texts = texts.withColumn("start", F.lit(0))
@@ -77,13 +91,17 @@ def _anchors(texts: DataFrame, window: int, run: int) -> DataFrame:
     def anchors(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:
             hashes, offsets = word_hashes(chunk["text"])
-            lowest = sliding(window_hashes(hashes, run).view(np.int64), window - run + 1, np.minimum)
-            found = [ranges(lowest[a : max(a, b - window + 1)]) for a, b in pairwise(offsets.tolist())]
+            runs = window_hashes(hashes, run).view(np.int64)
+            lowest = sliding(runs, window - run + 1, np.minimum)
+            found = [
+                ranges(lowest[first : max(first, end - window + 1)])
+                for first, end in pairwise(offsets.tolist())
+            ]
             sizes = [len(values) for values, _, _ in found]
             columns = (lists(np.concatenate(parts), sizes) for parts in zip(*found))
             yield *chunk.select(_PLACE).columns, *columns
 
-    schema = "doc long, variant int, start int, anchor array<long>, begin array<int>, end array<int>"
+    schema = f"{_PLACE_SCHEMA}, anchor array<long>, begin array<int>, end array<int>"
     return map_chunks(texts, anchors, schema)
 
 
@@ -91,31 +109,32 @@ def _anchors(texts: DataFrame, window: int, run: int) -> DataFrame:
 def _cut(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     """Cut out the routed windows. Ranges of one host whose words overlap become one passage."""
 
-    def merged(own_routes: list[tuple]) -> Iterator[tuple]:
-        growing = {}
-        for begin, end, host, is_reference, is_probe in sorted(own_routes, key=lambda r: r[0]):
-            key = host, begin // _SECTION
-            if (last := growing.get(key)) and begin < last[1] + window:
-                begin, is_reference, is_probe = last[0], is_reference or last[3], is_probe or last[4]
-            elif last:
-                yield last
-            growing[key] = begin, end, host, is_reference, is_probe
-        yield from growing.values()
-
     def passages(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:
             fields = chunk["routes"].flatten().flatten()
-            all_routes = list(zip(*(field.to_pylist() for field in fields)))
-            ends = np.cumsum([0, *chunk["routes"].value_lengths().to_pylist()])
-            places, found = zip(*chunk.select([*_PLACE, "text"]).to_pydict().values()), []
-            for (doc, variant, start, text), (low, high) in zip(places, pairwise(ends)):
+            all_routes = map(_Route, *(field.to_pylist() for field in fields))
+            counts, found = chunk["routes"].value_lengths().to_pylist(), []
+            places = chunk.select([*_PLACE, "text"]).to_pydict().values()
+            for doc, variant, start, text, count in zip(*places, counts):
                 words = text.encode().split()
                 found += [
                     (doc, variant, start + begin, b" ".join(words[begin : end + window - 1]), *role)
-                    for begin, end, *role in merged(all_routes[low:high])
+                    for begin, end, *role in _merged(islice(all_routes, count), window)
                 ]
             yield list(zip(*found))
 
-    roles = "host int, is_reference boolean, is_probe boolean"
-    schema = f"doc long, variant int, start int, text string, {roles}"
+    schema = f"{_PLACE_SCHEMA}, text string, host int, is_reference boolean, is_probe boolean"
     return map_chunks(texts.join(routes.hint("shuffle_hash"), _PLACE), passages, schema)
+
+
+def _merged(routes: Iterator[_Route], window: int) -> Iterator[_Route]:
+    growing: dict[tuple, _Route] = {}
+    for route in sorted(routes, key=lambda route: route.begin):
+        key = route.host, route.begin // _SECTION
+        if (last := growing.get(key)) and route.begin < last.end + window:
+            roles = route.is_reference or last.is_reference, route.is_probe or last.is_probe
+            route = _Route(last.begin, route.end, route.host, *roles)
+        elif last:
+            yield last
+        growing[key] = route
+    yield from growing.values()

@@ -6,7 +6,7 @@ Streaming everything through every shard would be quadratic, so :mod:`casetally.
 first leaves out what cannot repeat and tells which shard each passage needs.
 
 The automata in most demand are built once and broadcast, up to a fixed size. Any other is built
-in the few tasks that need it, so the reference never passes through the driver as a whole.
+in the few tasks that need it, so the shards are never collected as a whole.
 """
 
 import re
@@ -106,7 +106,8 @@ def _repeated_spans(texts: DataFrame, rule: Repeats) -> DataFrame:
     spans = _through_broadcast(passages.where(is_busy), rule).union(
         _through_local_automata(passages.where(~is_busy), loads, rule)
     )
-    return spans.groupBy("doc", "variant").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    span = F.array("start", "end")
+    return spans.groupBy("doc", "variant").agg(F.collect_set(span).alias("spans"))
 
 
 def _through_broadcast(passages: DataFrame, rule: Repeats) -> DataFrame:
@@ -136,10 +137,11 @@ def _through_local_automata(passages: DataFrame, loads: DataFrame, rule: Repeats
         return _spans(automaton, group.filter(group["is_probe"]), rule.min_words)
 
     slices = loads.select("shard", F.ceil(F.col("streamed") / rule.slice_bytes).alias("slices"))
+    destinations = F.expr("if(is_reference, sequence(0, slices - 1), array(own))")
     dealt = (
         join_on(passages, slices.dropna(), ["shard"], "inner")
         .withColumn("own", F.expr("pmod(hash(doc, start), slices)"))
-        .withColumn("slice", F.expr("explode(if(is_reference, sequence(0, slices - 1), array(own)))"))
+        .withColumn("slice", F.explode(destinations))
         .withColumn("is_probe", F.expr("is_probe AND slice = own"))
     )
     return map_groups(dealt, ["shard", "slice"], build_and_stream, _SPAN)
