@@ -32,7 +32,7 @@ def search(
     *,
     vec_id: str = "vec_id",
     vector: str = "embedding",
-    beam: int = 192,
+    beam: int = 384,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` nearest found, by inner product.
 
