@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from casetally.llm.binary_codes import Codebook, fit_codebook
 from casetally.llm.blocks import in_block_pairs
-from casetally.llm.frames import Columns, annotate, column, lists, map_groups, numbers
+from casetally.llm.columns import column
+from casetally.llm.frames import Columns, annotate, lists, map_groups, numbers
 from casetally.llm.vectors import DistinctVectors, distinct_vectors, matrix, scaled
 from casetally.operators.graphs import components
 from casetally.operators.joins import join_on

@@ -1,12 +1,11 @@
-"""Running Python over Arrow batches of bounded size, and carrying a caller's columns along."""
+"""Running Python over Arrow batches of bounded size: row by row, or group by group."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,29 +17,6 @@ Columns = Sequence[Sequence]
 _CHUNK_BYTES = 2 << 20
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a helper column that clashes with none of ``rows``."""
-    taken = {name.lower() for name in rows.columns}
-    return next(name for number in count() if (name := f"{stem}_{number}") not in taken)
-
-
-def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
-    """The ``working`` columns, with all columns of ``rows`` out of the way in a struct ``row``."""
-    named = (value.alias(name) for name, value in working.items())
-    return rows.select(F.struct("*").alias("row"), *named)
-
-
-def unwrapped(rows: DataFrame, *results: str) -> DataFrame:
-    """The columns in ``row``, then the ``results``, which replace columns of the same name."""
-    carried = (name for name in rows.schema["row"].dataType.names if name.lower() not in results)
-    return rows.select(*(F.col("row")[name].alias(name) for name in carried), *results)
-
-
 def map_chunks(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:

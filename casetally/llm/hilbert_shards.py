@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from casetally.functions.constants import array_of
-from casetally.llm.frames import column, unwrapped, wrapped
+from casetally.llm.columns import column, unwrapped, wrapped
 from casetally.session import side_by_side
 from casetally.sources.scratch import materialize, scratch_scope
 

@@ -19,16 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.llm.blocks import in_block_pairs
-from casetally.llm.frames import (
-    Columns,
-    column,
-    lists,
-    map_chunks,
-    map_groups,
-    numbers,
-    unwrapped,
-    wrapped,
-)
+from casetally.llm.columns import column, unwrapped, wrapped
+from casetally.llm.frames import Columns, lists, map_chunks, map_groups, numbers
 from casetally.llm.prefix_filters import Block, PrefixFilters, counter_of, shingle_sets
 from casetally.operators.graphs import components
 from casetally.operators.joins import join_on, with_flag

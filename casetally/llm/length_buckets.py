@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.constants import array_of
-from casetally.llm.frames import column, unwrapped, wrapped
+from casetally.llm.columns import column, unwrapped, wrapped
 from casetally.llm.words import SPACE, WORD
 from casetally.operators.rows import number_rows
 

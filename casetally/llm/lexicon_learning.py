@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetally.llm.columns import column
 from casetally.llm.folding import Folder
-from casetally.llm.frames import Columns, annotate, column, map_chunks
+from casetally.llm.frames import Columns, annotate, map_chunks
 from casetally.llm.toxicity import Lexicon, Matcher
 from casetally.llm.words import WORD
 from casetally.sources.scratch import materialize, scratch_scope

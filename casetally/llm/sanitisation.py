@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.llm.frames import Columns, annotate, column, map_chunks, unused_name
+from casetally.llm.columns import column, unused_name
+from casetally.llm.frames import Columns, annotate, map_chunks
 from casetally.llm.identifiers import Span, find_identifiers
 from casetally.operators.joins import join_on
 from casetally.sources.scratch import materialize, stored_step

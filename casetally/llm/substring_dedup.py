@@ -19,15 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.llm.frames import (
-    Columns,
-    annotate,
-    column,
-    map_chunks,
-    map_groups,
-    numbers,
-    unused_name,
-)
+from casetally.llm.columns import column, unused_name
+from casetally.llm.frames import Columns, annotate, map_chunks, map_groups, numbers
 from casetally.llm.passage_routing import routed_passages
 from casetally.llm.suffix_automaton import SuffixAutomaton
 from casetally.llm.words import SPACE, WORD, split_words

@@ -9,8 +9,9 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from casetally.llm.columns import column, unused_name
 from casetally.llm.folding import Folder
-from casetally.llm.frames import Columns, annotate, column, unused_name
+from casetally.llm.frames import Columns, annotate
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.constants import array_of
-from casetally.llm.frames import column, unwrapped, wrapped
+from casetally.llm.columns import column, unwrapped, wrapped
 from casetally.operators.joins import join_on
 from casetally.sources.scratch import materialize
 

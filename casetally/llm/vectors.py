@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.llm.frames import column
+from casetally.llm.columns import column
 from casetally.operators.joins import join_on
 from casetally.operators.rows import keep_first
 from casetally.sources.scratch import materialize

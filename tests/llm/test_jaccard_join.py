@@ -1,6 +1,8 @@
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from casetally.llm import queries
@@ -10,6 +12,7 @@ from casetally.llm.jaccard_join import (
     similar_pairs,
     similarity_classes,
 )
+from casetally.llm.prefix_filters import Block, PrefixFilters, shingle_sets
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, smallest_reachable, words_of
 
 # So small that the sketch is mostly noise, crowds form, and hosts need many blocks.
@@ -67,6 +70,19 @@ def test_no_link_between_different_sets_is_lost(spark, corpus):
     assert sorted(pairs.collect()) == sorted((*pair, value) for pair, value in wanted.items())
 
 
+def test_each_further_order_removes_candidates_but_no_link(spark):
+    texts = [" ".join(prose(seed, 30, vocabulary=100)) for seed in range(100)]
+    texts += [f"{text} more" for text in texts[:20]]
+    sets, passed = list(shingle_sets(pa.array(texts), 1)), []
+    sketch = spark.sparkContext.broadcast(np.zeros(16, np.int32))
+    for orders in (1, 2, 3):
+        pairs = Block(sets, PrefixFilters(1, Fraction(4, 5), orders, sketch, 0)).candidates()
+        passed.append(set(map(tuple, np.argwhere(pairs).tolist())))
+    links = all_links({doc: shingles(text, 1) for doc, text in enumerate(texts)}, 0.8)
+    assert len(links) == 20
+    assert passed[0] > passed[1] > passed[2] >= links.keys()
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     words = prose(1, 100)
     text, near = " ".join(words), " ".join([*words, "more"])
