@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.llm import jaccard_join, length_buckets, sanitisation, substring_dedup, toxicity
-from casetally.llm.frames import wrapped
+from casetally.llm.columns import wrapped
 from casetally.llm.queries import TOXIC_FROM, trained_lexicon
 from casetally.sources.scratch import stored_step
 
