@@ -17,7 +17,8 @@ def matched(text):
 
 
 @pytest.mark.parametrize(
-    "word", ["IDIOT", "idiots", "1d10t", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "ìdíöt", "id​iot", "id!ot!"]
+    "word",
+    ["IDIOT", "idiots", "1d10t", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "ìdíöt", "id\u200biot", "id!ot!"],
 )
 def test_disguises_are_seen_through(word):
     assert matched(f"you {word}, you") == ["idiot*"]
