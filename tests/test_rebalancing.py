@@ -1,5 +1,5 @@
 from collections import defaultdict
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -85,9 +85,10 @@ def test_handovers_do_no_harm_and_each_saves_a_deadline(proposal, folder):
 def test_no_late_case_stays_while_a_colleague_has_room_for_it(proposal, folder):
     pace, rows = dict(tuples(run_sql(folder, PACE))), proposal.to_pylist()
     colleagues = grouped(run_sql(folder, TEAMS).to_pylist(), "team")
-    for row in rows:
-        row["due_day"] = row["due_date"] and np.busday_count(MONDAY, row["due_date"] + timedelta(1))
-    queues = grouped([row for row in rows if row["due_date"]], "new_assignee")
+    dated = [row for row in rows if row["due_date"]]
+    for row in dated:
+        row["due_day"] = np.busday_count(MONDAY, np.datetime64(row["due_date"]) + 1)
+    queues = grouped(dated, "new_assignee")
 
     def has_room(colleague: str, requests: int, due_day: int) -> bool:
         queue = sorted([row["due_day"] for row in queues[colleague,]] + [due_day] * requests)
