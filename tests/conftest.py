@@ -25,8 +25,8 @@ def spark(tmp_path_factory):
     """A local session in a zone whose clocks have skipped midnight, which no result may notice."""
     session = (
         session_builder("casetally-tests")
-        .master("local[4]")
-        .config("spark.sql.shuffle.partitions", "4")
+        .master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.session.timeZone", ZONE)
         .config("spark.driver.memory", "4g")
