@@ -81,20 +81,13 @@ def _shared_windows(texts: DataFrame, window: int, run: int, crowd: int | None)
 def _anchors(texts: DataFrame, window: int, run: int) -> DataFrame:
     """Each text's anchors, with the windows from ``begin`` to before ``end`` that have them."""
 
-    def ranges(lowest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        is_bound = np.ones(len(lowest) + 1, bool)
-        is_bound[1:-1] = lowest[1:] != lowest[:-1]
-        is_bound[::_SECTION] = True
-        bounds = np.flatnonzero(is_bound)
-        return lowest[bounds[:-1]], bounds[:-1], bounds[1:]
-
     def anchors(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:
             hashes, offsets = word_hashes(chunk["text"])
             runs = window_hashes(hashes, run).view(np.int64)
             lowest = sliding(runs, window - run + 1, np.minimum)
             found = [
-                ranges(lowest[first : max(first, end - window + 1)])
+                _ranges(lowest[first : max(first, end - window + 1)], window)
                 for first, end in pairwise(offsets.tolist())
             ]
             sizes = [len(values) for values, _, _ in found]
@@ -105,6 +98,25 @@ def _anchors(texts: DataFrame, window: int, run: int) -> DataFrame:
     return map_chunks(texts, anchors, schema)
 
 
+def _ranges(lowest: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the anchor of each window of a text, ``(anchor, begin, end)`` for ranges of windows.
+
+    An anchor that returns within a window's length keeps its range, so a phrase that is repeated
+    over and over gives a few rows instead of one per word.
+    """
+    is_bound = np.ones(len(lowest) + 1, bool)
+    is_bound[1:-1] = lowest[1:] != lowest[:-1]
+    is_bound[::_SECTION] = True
+    bounds = np.flatnonzero(is_bound)
+    by_anchor = np.argsort(lowest[bounds[:-1]], kind="stable")
+    begin, end = bounds[by_anchor], bounds[by_anchor + 1]
+    anchor, section = lowest[begin], begin // _SECTION
+    is_apart = np.ones(len(bounds), bool)
+    is_apart[1:-1] = (anchor[1:] != anchor[:-1]) | (section[1:] != section[:-1])
+    is_apart[1:-1] |= begin[1:] >= end[:-1] + window
+    return anchor[is_apart[:-1]], begin[is_apart[:-1]], end[is_apart[1:]]
+
+
 @stored_step
 def _cut(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     """Cut out the routed windows. Ranges of one host whose words overlap become one passage."""
@@ -133,7 +145,7 @@ def _merged(routes: Iterator[_Route], window: int) -> Iterator[_Route]:
         key = route.host, route.begin // _SECTION
         if (last := growing.get(key)) and route.begin < last.end + window:
             roles = route.is_reference or last.is_reference, route.is_probe or last.is_probe
-            route = _Route(last.begin, route.end, route.host, *roles)
+            route = _Route(last.begin, max(last.end, route.end), route.host, *roles)
         elif last:
             yield last
         growing[key] = route

@@ -32,6 +32,7 @@ def corpus():
     texts += [[f"before{size}", *prose(3, size), f"after{size}"] for size in (60, 49, 50, 51)]
     texts += [prose(seed, 150, vocabulary=2) for seed in range(8)]
     texts += [["same"] * 5_000, ["same"] * 60, prose(4, 80) * 2, *[prose(5, 55)] * 25]
+    texts += [prose(n, n % 4) + prose(7, 2 + n % 2 * 5) * (8 + n) for n in range(40)]
     texts += [prose(6, 20_000), edited(prose(6, 20_000), 100, 1)]
     texts = [" \n"[place % 2].join(words) for place, words in enumerate(texts)] + ODD_TEXTS * 2
     rows = [((place * 7919) % 1000 - 500, text) for place, text in enumerate(texts)]
