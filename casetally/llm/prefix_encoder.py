@@ -5,6 +5,7 @@ a prefix, exactly one can follow the last token of what precedes it. A table of
 prefix holds the encodings of all prefixes, and grows to the right without ever changing.
 """
 
+import re
 from array import array
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from itertools import accumulate, pairwise
@@ -17,6 +18,24 @@ _ID_BYTES = 4
 _REMEMBERED_RESULTS = 400_000
 _LONGEST_REMEMBERED_KEY = 64
 
+# Letters and numbers that Unicode assigned after version 16. The ``regex`` module knows them, but
+# tiktoken takes them for signs, and ids must not depend on which of the two has split a text.
+_RECENT_CHARACTER = re.compile(
+    r"[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F"
+    r"\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE"
+    r"\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
+    r"\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6"
+    r"\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2"
+    r"\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6"
+    r"\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED"
+    r"\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF"
+    r"\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U00033479\U0003D000-\U0003FC3F]"
+)
+
 
 def merge_parts(ranks: Mapping[bytes, int]) -> dict[int, tuple[int, int]]:
     """The two tokens that each token is merged from. Tokens that no merge yields are left out."""
@@ -103,7 +122,10 @@ class PrefixEncoder:
         return edited, result, computed
 
     def _pieces(self, text: str) -> list[bytes]:
-        return list(map(str.encode, self._split(text)))
+        if text.isascii() or not _RECENT_CHARACTER.search(text):
+            return list(map(str.encode, self._split(text)))
+        lengths = map(len, self._split(_RECENT_CHARACTER.sub("\N{REPLACEMENT CHARACTER}", text)))
+        return [text[start:end].encode() for start, end in pairwise(accumulate(lengths, initial=0))]
 
     def _encode_prefix(self, prefix: bytes) -> bytes:
         """The recurrence from the top down, so that short pieces share their prefixes' results."""

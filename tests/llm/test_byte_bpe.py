@@ -1,10 +1,12 @@
 import os
+import sys
 from hashlib import sha256
-from itertools import product
+from itertools import batched, product
 from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +16,7 @@ from casetally.llm.byte_bpe import SPLIT_PATTERN, Tokenizer, read_ranks
 from casetally.llm.prefix_encoder import PrefixEncoder, merge_parts
 from tests.llm.corpora import ODD_TEXTS, documents
 
-TEXTS = st.text("aaeht sn'l\n\t0.=é世😀  \x1c\x85\x00", max_size=90)
+TEXTS = st.text("aaeht sn'l\n\t0.=é世😀  \x1c\x85\x00\ua7ce\U00011de0", max_size=90)
 
 
 def vocabulary(name="byte_bpe_50k"):
@@ -62,6 +64,18 @@ def test_a_token_that_no_merge_yields_only_stands_for_a_whole_piece():
         assert np.frombuffer(encoder.encode(text), np.int32).tolist() == standard(ranks)(text)
 
 
+@pytest.mark.parametrize("before", ["a", "1", "="])
+def test_every_code_point_joins_the_same_pieces_as_in_tiktoken(before):
+    ranks = {bytes([value]): value for value in range(256)}
+    ranks |= {before.encode() + byte: 256 + value for byte, value in ranks.items()}
+    encoder, expected = PrefixEncoder(ranks, merge_parts(ranks), SPLIT_PATTERN), standard(ranks)
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", everything)
+    for characters in batched(assigned, 500):
+        text = "".join(f"{before}{character}\n" for character in characters)
+        assert np.frombuffer(encoder.encode(text), np.int32).tolist() == expected(text)
+
+
 def test_odd_texts_make_the_round_trip(spark, tokenizer):
     texts = [*ODD_TEXTS, "<|endoftext|>", "a" * 30_000, "word " * 200_000, "one"]
     texts += map("".join, product([" ", "\n", "\xa0", "\u2003", "é", "a", "'s", "世"], repeat=4))
