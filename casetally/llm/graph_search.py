@@ -6,17 +6,18 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.llm.frames import Columns, map_groups
 from casetally.llm.nn_descent import GraphIndex
 from casetally.llm.vectors import matrix, usable_vectors
-from casetally.operators.joins import with_flag
+from casetally.operators.joins import join_on, with_flag
 from casetally.operators.rows import stack
+from casetally.session import task_count
 from casetally.sources.scratch import materialize
 
-_QUERIES_PER_TASK = 1024
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 512, 16_384
 _WALKS_AT_ONCE = 32
 _ENTRY_POINTS = 64
 _STEPS_AT_ONCE = 16
@@ -94,7 +95,7 @@ def _nearest(
         return [np.concatenate(parts) for parts in zip(*results)]
 
     asked = materialize(usable_vectors(queries, vec_id, vector), "queries")
-    blocks = max(1, ceil(asked.count() / _QUERIES_PER_TASK))
+    blocks = _block_count(asked, index.shards)
     asked = asked.withColumn("block", F.pmod(F.hash("id"), F.lit(blocks)))
     work = stack(
         index.graph.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
@@ -103,12 +104,26 @@ def _nearest(
     schema = "query_id long, node long, score double"
     found = map_groups(work, ["shard", "block"], search_shard, schema)
 
-    # Copies tie, so only a node's first k + 1 ids can reach a result.
-    place = F.row_number().over(Window.partitionBy("node").orderBy("id"))
-    members = index.members.withColumn("place", place).where(F.col("place") <= k + 1)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = found.join(members, "node").where("id != query_id").withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k).selectExpr("query_id", "rank", "id AS vec_id", "score")
+    # A node is named by its smallest id and its copies tie. So only a query's best k + 1 nodes,
+    # and a node's first k + 1 ids, can reach a result; the one extra may be the query itself.
+    found = _top(found, "query_id", [F.desc("score"), "node"], k + 1).drop("rank")
+    members = _top(index.members, "node", ["id"], k + 1).drop("rank")
+    others = join_on(found, members, ["node"], "inner").where("id != query_id")
+    ranked = _top(others, "query_id", [F.desc("score"), "id"], k)
+    return ranked.selectExpr("query_id", "rank", "id AS vec_id", "score")
+
+
+def _block_count(queries: DataFrame, shards: int) -> int:
+    """Each block costs a copy of the graph, so there are only as many as memory and cores need."""
+    count = queries.count()
+    for_all_cores = min(ceil(task_count(queries.sparkSession) / shards), count // _SMALLEST_BLOCK)
+    return max(1, ceil(count / _LARGEST_BLOCK), for_all_cores)
+
+
+def _top(rows: DataFrame, key: str, order: list[Column | str], count: int) -> DataFrame:
+    """Each key's first ``count`` rows and their ``rank``. Spark cuts before the shuffle as well."""
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def _link_table(ids: np.ndarray, links: pa.ListArray) -> np.ndarray:

@@ -41,6 +41,14 @@ def test_few_odd_rows_are_all_ranked_with_ties_to_the_smaller_id(spark):
     assert sorted(found) == [(4, 1, 2, 2.0), (4, 2, 3, 2.0), (4, 3, 9, 1.0), (4, 4, 1, -1.0)]
 
 
+def test_ties_among_copies_and_across_shards_and_blocks_go_to_the_smaller_id(spark):
+    points = np.random.default_rng(2).integers(1, 4, (1200, 4)).astype(float)
+    table = embeddings(spark, enumerate(points.tolist()))
+    found = search(build_index(table, shard_size=30, max_passes=1), table, 5).collect()
+    wanted = [other for query in range(len(points)) for other in nearest(points, query, 5)]
+    assert [row.vec_id for row in sorted(found)] == wanted
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["none", "one"])
 def test_without_other_rows_nothing_is_found(spark, rows):
     table = embeddings(spark, rows)
