@@ -201,7 +201,9 @@ def _disclosures(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataF
         .withColumn("key", F.xxhash64("term"))
     )
     mentions = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    counted = join_on(pairs, mentions, ["entity"]).join(_document_counts(texts, policy), "key")
+    counted = join_on(pairs, mentions, ["entity"])
+    # A common word stands near most entities, so its key is hot.
+    counted = join_on(counted, _document_counts(texts, policy), ["key"], "inner")
     information = F.log(texts.count() / F.col("with_entity"))
     mutual = information + F.log(F.col("together") / F.col("with_term"))
     disclosure = F.coalesce(F.try_divide(mutual, information), F.lit(0.0))
