@@ -4,7 +4,7 @@ A term ``t`` discloses the share ``PMI(e, t) / IC(e)`` of an entity ``e``, where
 ``IC(e) = -log p(e)`` and ``PMI(e, t) = log p(e, t) / (p(e) p(t))``. At 1, whoever sees the term
 knows the entity (Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
 sanitization", 2016). The probabilities are shares of all documents, and ``p(e, t)`` counts those
-that have the term near the entity.
+that hold both the term and the entity, however far apart.
 """
 
 import re
@@ -26,6 +26,10 @@ from casetally.sources.scratch import materialize, stored_step
 
 _TERM = re.compile(r"\w+")
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
+_PROFILE = (
+    "digest binary, contexts array<struct<entity: string, near: array<string>>>, "
+    "outside array<string>, inside array<string>"
+)
 _TERMS_PER_TASK = 400_000
 
 
@@ -40,10 +44,11 @@ class Policy:
 
     Entities are the identifiers that :mod:`casetally.llm.identifiers` finds, and the ``protected``
     names or phrases, in any case. Terms are runs of letters and digits, in lower case. A term is
-    revealing if it discloses ``threshold`` or more of an entity and stands within ``context_words``
-    of it in ``min_texts`` different texts. One text is enough by default, since a very rare word
-    beside an address tends to be a name. ``broader`` gives a term's next more general term, or
-    None; a taxonomy's ``dict.get`` will do.
+    revealing if it discloses ``threshold`` or more of an entity and accompanies it, at any
+    distance, in ``min_texts`` different texts. One text is enough by default, since a very rare
+    word beside an address tends to be a name. But if only one text holds both, the term must stand
+    within ``context_words`` of the entity, or every rare word of that text would count.
+    ``broader`` gives a term's next more general term, or None; a taxonomy's ``dict.get`` will do.
     """
 
     protected: Sequence[str] = ()
@@ -114,8 +119,8 @@ def sanitise(
 
     An entity gives way to its kind, as in ``[EMAIL]``; overlapping ones share a mark. A revealing
     term gives way to its nearest generalisation that is not revealing, or else to ``[REMOVED]``.
-    That happens throughout each text that has the term near the entity, so texts without personal
-    data stay as they are and are not shuffled. With ``everywhere``, it happens in all texts.
+    That happens throughout each text that holds the entity, so texts without personal data stay as
+    they are and are not shuffled. With ``everywhere``, it happens in all texts.
 
     Spans are ordered by kind (email, ip, card, phone, protected, term), then by start. Null and
     empty texts stay, with no spans. Repeated rows stay and are rewritten alike. No rows give no
@@ -150,7 +155,7 @@ def disclosures(docs: DataFrame, policy: Policy = Policy(), *, text: str = "text
     An entity that is in every document has no information to disclose, and gets 0.
     """
     texts = docs.select(column(text).alias("text"))
-    return _disclosures(texts, materialize(_contexts(texts, policy), "contexts"), policy)
+    return _disclosures(texts, _profiles(texts, policy), policy)
 
 
 @stored_step
@@ -162,45 +167,84 @@ def _revealing_terms(
     def all_concepts(values: pa.Array) -> Columns:
         return [[list(policy.concepts(_TERM.findall(text or ""))) for text in values.to_pylist()]]
 
-    contexts = materialize(_contexts(exposed, policy), "contexts")
-    revealing = _disclosures(texts, contexts, policy).where(F.col("disclosure") >= policy.threshold)
-    held, keys = contexts, ["entity", "term"]
+    profiles = _profiles(exposed, policy)
+    revealing = _disclosures(texts, profiles, policy).where(F.col("disclosure") >= policy.threshold)
+    held, keys = _cooccurrences(profiles).where("place != 'inside'"), ["entity", "term"]
     if everywhere:
-        held = annotate(exposed, ["text"], all_concepts, "terms array<string>")
-        held, keys = held.withColumn("digest", _digest(F.col("text"))), ["term"]
-    found = join_on(held.withColumn("term", F.explode("terms")), revealing, keys, "left_semi")
+        held, keys = annotate(exposed, ["text"], all_concepts, "terms array<string>"), ["term"]
+        held = held.select(_digest(F.col("text")).alias("digest"), F.explode("terms").alias("term"))
+    found = join_on(held, revealing, keys, "left_semi")
     return found.groupBy("digest").agg(F.collect_set("term").alias("terms"))
 
 
-def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
-    """``(digest, entity, terms)`` for each entity of each document."""
+@stored_step
+def _profiles(texts: DataFrame, policy: Policy) -> DataFrame:
+    """A row for each different text that has entities, with its ``digest`` and ``copies``.
+
+    ``contexts`` has the concepts near each entity, and ``recurring`` the entities that another text
+    holds too. The text's concepts stand ``outside`` its entities, or only ``inside`` them.
+    """
 
-    def contexts(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def profiles(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:
-            rows = (
-                (digest, entity, list(terms))
-                for text, digest in zip(chunk["text"].to_pylist(), chunk["digest"].to_pylist())
-                for entity, terms in policy.contexts(text or "").items()
-            )
+            rows = []
+            for text, digest in zip(chunk["text"].to_pylist(), chunk["digest"].to_pylist()):
+                if contexts := policy.contexts(text or ""):
+                    near = [(entity, list(terms)) for entity, terms in contexts.items()]
+                    words = _words_outside(text, policy.entities(text))
+                    outside = policy.concepts([word[0] for word in words])
+                    inside = policy.concepts(_TERM.findall(text)) - outside
+                    rows.append((digest, near, list(outside), list(inside)))
             yield list(zip(*rows))
 
     digested = texts.withColumn("digest", _digest(F.col("text")))
-    return map_chunks(digested, contexts, "digest binary, entity string, terms array<string>")
+    documents = materialize(map_chunks(digested, profiles, _PROFILE), "documents")
+    held = documents.select("digest", F.explode("contexts.entity").alias("entity")).distinct()
+    shared = join_on(held, held.groupBy("entity").count().where("count > 1"), ["entity"], "semi")
+    recurring = shared.groupBy("digest").agg(F.collect_list("entity").alias("recurring"))
+    # Copies are counted before their terms are spread out.
+    distinct = documents.groupBy("digest").agg(
+        F.count("*").alias("copies"),
+        *(F.any_value(name).alias(name) for name in ("contexts", "outside", "inside")),
+    )
+    return distinct.join(recurring, "digest", "left")
 
 
-def _disclosures(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    # Copies are counted before their terms are spread out.
-    distinct = contexts.groupBy("entity", "digest").agg(
-        F.count("*").alias("copies"), F.any_value("terms").alias("terms")
+def _cooccurrences(profiles: DataFrame) -> DataFrame:
+    """``(digest, copies, entity, place, term)``; the place is ``near``, ``far`` or ``inside``.
+
+    An entity of one text alone can be revealed only by terms near it, so it needs no other pairs.
+    """
+    recurs = F.array_contains("recurring", F.col("entity"))
+    places = F.create_map(
+        *(F.lit("near"), F.col("near")),
+        *(F.lit("far"), F.when(recurs, F.array_except("outside", "near"))),
+        *(F.lit("inside"), F.when(recurs, F.col("inside"))),
+    )
+    return (
+        profiles.select("*", F.inline("contexts"))
+        .select("digest", "copies", "entity", F.explode(places).alias("place", "terms"))
+        .select("digest", "copies", "entity", "place", F.explode("terms").alias("term"))
     )
+
+
+def _disclosures(texts: DataFrame, profiles: DataFrame, policy: Policy) -> DataFrame:
+    # The words within an entity count towards p(e, t), as towards p(t), but do not accompany it.
     pairs = (
-        distinct.select("entity", F.explode("terms").alias("term"), "copies")
+        _cooccurrences(profiles)
         .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+        .agg(
+            F.sum("copies").alias("together"),
+            F.count("*").alias("texts"),
+            F.count_if(F.col("place") != "inside").alias("accompanied"),
+            F.bool_or(F.col("place") == "near").alias("near"),
+        )
+        .where(F.col("accompanied") >= max(1, policy.min_texts))
+        .where("near OR texts > 1")
         .withColumn("key", F.xxhash64("term"))
     )
-    mentions = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    held = profiles.select("copies", F.explode("contexts.entity").alias("entity"))
+    mentions = held.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
     counted = join_on(pairs, mentions, ["entity"])
     # A common word stands near most entities, so its key is hot.
     counted = join_on(counted, _document_counts(texts, policy), ["key"], "inner")

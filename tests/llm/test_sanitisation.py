@@ -22,6 +22,7 @@ NOTES = [
     "Oakhaven is a town",
     *[f"the mayor of oakwood is in the office {number}" for number in range(60)],
 ]
+FILLER = "and so on " * 5
 
 
 def plainly_matched(text):
@@ -84,6 +85,39 @@ def test_revealing_terms_are_generalised_or_removed(spark, min_texts, seen_once)
     ]
 
 
+def test_a_revealing_name_is_masked_however_far_from_its_address(spark):
+    beside = [f"Marlowe m@town.example {FILLER}{number}" for number in range(9)]
+    others = [f"Marlowe {FILLER}x@y.example", "Marlowe", *[FILLER] * 200]
+    texts = [f"Marlowe {FILLER}m@town.example", *beside, *others]
+    assert rewritten(spark, texts) == [
+        f"[REMOVED] {FILLER}[EMAIL]",
+        *[f"[REMOVED] [EMAIL] {FILLER}{number}" for number in range(9)],
+        f"Marlowe {FILLER}[EMAIL]",
+        *others[1:],
+    ]
+
+
+@pytest.mark.parametrize("everywhere", [False, True])
+def test_a_name_that_is_never_near_needs_two_different_texts(spark, everywhere):
+    letters = [f"Marlowe {rare} {FILLER}m@town.example" for rare in ("quince", "walrus")]
+    copies, clean = [f"Fenwick {FILLER}f@town.example"] * 2, [FILLER] * 60
+    assert rewritten(spark, letters + copies + clean, everywhere=everywhere) == [
+        f"[REMOVED] quince {FILLER}[EMAIL]",
+        f"[REMOVED] walrus {FILLER}[EMAIL]",
+        *[f"Fenwick {FILLER}[EMAIL]"] * 2,
+        *clean,
+    ]
+
+
+def test_terms_are_counted_alike_with_and_without_the_entity(spark):
+    address = "marlowe@town.example"
+    together = [f"Marlowe {address}", *[f"Marlowe {FILLER}{address}"] * 2, address]
+    docs = documents(spark, enumerate([*together, "Marlowe", *[FILLER] * 59]))
+    found = {row.term: row.disclosure for row in disclosures(docs).collect()}
+    assert found["marlowe"] == pytest.approx(log(64 / 5) / log(64 / 4))
+    assert "town" not in found
+
+
 def test_a_protected_topic_is_hidden_even_where_it_is_not_named(spark):
     texts = ["Blue Pox needs zorax", "zorax cures blue pox", "takes zorax", *["takes aspirin"] * 40]
     taxonomy = {"zorax": "antiviral", "antiviral": "medicine", "aspirin": "medicine"}
