@@ -89,12 +89,20 @@ def stored_cell(value: Column, data_type: T.DataType) -> Column:
 
 def copied_cell(text: Column, number_format: Column, day_zero: Column) -> Column:
     """A cell that was read, as a stored cell of the same type and value. Text has no format."""
-    is_date, shift = is_date_format(number_format), F.datediff(day_zero, F.lit(str(DAY_ZERO)))
+
+    def stored(value: Column, style: Column) -> Column:
+        return F.struct(value, style).cast(STORED_CELL)
+
+    shift = F.datediff(day_zero, F.lit(str(DAY_ZERO)))
     serial = text.try_cast("double") + shift
-    date_style = F.when(serial % 1 == 0, DATE_STYLE).otherwise(TIME_STYLE)
-    style = F.when(F.isnotnull(serial), F.when(is_date, date_style).when(~is_date, NUMBER_STYLE))
-    shifted = F.when(is_date & (shift != 0), serial.cast("string"))
-    return F.struct(F.coalesce(shifted, text), style).cast(STORED_CELL)
+    shifted = F.coalesce(F.when(shift != 0, serial.cast("string")), text)
+    date_style = F.when(serial % 1 == 0, DATE_STYLE).when(F.isnotnull(serial), TIME_STYLE)
+    # Text is told apart first, since every cast that fails costs an exception.
+    return (
+        F.when(F.isnull(number_format), stored(text, F.lit(None)))
+        .when(is_date_format(number_format), stored(shifted, date_style))
+        .otherwise(stored(text, F.when(F.isnotnull(serial), NUMBER_STYLE)))
+    )
 
 
 def fitted_to_cell(value: Column, data_type: T.DataType) -> Column:

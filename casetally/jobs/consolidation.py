@@ -14,7 +14,12 @@ from casetally.sources.headers import INPUT_HEADERS
 from casetally.sources.intake import READ_COLUMNS, CellIntake
 from casetally.sources.parquet import store
 from casetally.sources.scratch import materialize
-from casetally.sources.workbook_reader import copied_cells, sheet_records, workbook_files
+from casetally.sources.workbook_reader import (
+    copied_cells,
+    in_excerpts,
+    sheet_records,
+    workbook_files,
+)
 from casetally.sources.workbook_writer import DATA_ROWS_PER_SHEET, part_number, write_workbooks
 
 
@@ -31,9 +36,10 @@ def consolidate(
     spark, intake = deliveries.sparkSession, CellIntake(deliveries)
     current = intake.current_records()
     rows = current.where("sheet_row IS NOT NULL AND size(cells) > 0").select(
-        "kind", "file_name", "sheet_row", copied_cells("cells").alias("cells")
+        "kind", "file_name", "sheet_row", "cells", "formats", "day_zero"
     )
     rows = number_within(rows, ["kind"], ["file_name", "sheet_row"], "line_no")
+    rows = rows.withColumn("cells", copied_cells("cells")).drop("formats", "day_zero")
     rows = materialize(rows, "lines")
 
     def write(kind: str, titles: list[str]) -> list[str]:
@@ -47,7 +53,7 @@ def consolidate(
             headers,
             ["line_no"],
             always=[book],
-            ordered_across_files=True,
+            numbered=True,
             rows_per_sheet=rows_per_sheet,
         )
 
@@ -57,8 +63,9 @@ def consolidate(
         lambda: store(intake.quarantine(), output, "quarantine"),
         *(partial(write, kind, titles) for kind, titles in _headers_by_kind(current).items()),
     )
-    books = workbook_files(spark, *(path for paths in written for path in paths))
-    return origins.join(_read_back(books, rows_per_sheet), ["kind", "line_no"])
+    books = in_excerpts(workbook_files(spark, *(path for paths in written for path in paths)))
+    # The origins compress so well that Spark would take millions of them for a small table.
+    return origins.hint("merge").join(_read_back(books, rows_per_sheet), ["kind", "line_no"])
 
 
 def _headers_by_kind(records: DataFrame) -> dict[str, list[str]]:

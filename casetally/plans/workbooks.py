@@ -13,7 +13,7 @@ from casetally.rules import ITEM
 from casetally.sources.headers import EXTRACT_HEADERS, LEDGER_HEADERS
 from casetally.sources.intake import READ_COLUMNS, Intake
 from casetally.sources.tables import LEDGER_COLUMNS, PLAN_COLUMNS, read_table, read_tables
-from casetally.sources.workbook_reader import read_sheets, workbook_files
+from casetally.sources.workbook_reader import in_excerpts, read_sheets, workbook_files
 from casetally.sources.workbook_writer import DATA_ROWS_PER_SHEET, part_number
 
 _PLACE = ("file_id", "sheet_row")
@@ -87,7 +87,8 @@ def ledger_workbook_export(
     ledger = closures.closure_ledger(closed, read_table(spark, folder, "follow_up_history"))
     written = workbooks.export_ledger(ledger, output_folder(spark, output))
     headers = {name: LEDGER_HEADERS.get(name, name) for name in ledger.columns}
-    return read_sheets(workbook_files(spark, *written), headers).drop("file_name", "sheet_row")
+    books = in_excerpts(workbook_files(spark, *written))
+    return read_sheets(books, headers).drop("file_name", "sheet_row")
 
 
 @for_plan_day
@@ -102,7 +103,8 @@ def extract_workbook_export(
 
     headers = {name: EXTRACT_HEADERS[name] for name in workbooks.EXTRACT_COLUMNS}
     line_no = (part_number("file_name") - 1) * DATA_ROWS_PER_SHEET + F.col("sheet_row") - 1
-    return read_sheets(workbook_files(spark, *written), headers, fractions=True).select(
+    books = in_excerpts(workbook_files(spark, *written))
+    return read_sheets(books, headers, fractions=True).select(
         "portfolio", line_no.alias("line_no"), *(name for name in headers if name != "portfolio")
     )
 

@@ -1,4 +1,4 @@
-"""Reading many workbooks at once. A workbook cannot be split, so each file is a unit of work."""
+"""Reading many workbooks at once. Each delivered file is a unit of work."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -14,6 +14,8 @@ from casetally.session import task_count
 from casetally.sources import files, xlsx
 from casetally.sources.tables import COLUMN_TYPES, LAYOUTS
 
+_BYTES_PER_EXCERPT = 1 << 20
+
 
 def workbook_files(spark: SparkSession, *paths: str) -> DataFrame:
     """The .xlsx files at or below ``paths``, shaped like the table of deliveries.
@@ -27,11 +29,28 @@ def workbook_files(spark: SparkSession, *paths: str) -> DataFrame:
     return found.select(
         F.xxhash64("path").alias("file_id"),
         F.col("path").alias("file_name"),
-        F.regexp_extract("path", r"([^/]*)\.xlsx$", 1).alias("kind"),
+        _kind_of("path"),
         F.col("content").alias("file_bytes"),
     )
 
 
+def in_excerpts(books: DataFrame, size: int = _BYTES_PER_EXCERPT) -> DataFrame:
+    """Files of ``write_workbooks`` as many small deliveries, so that all tasks share a long sheet.
+
+    An excerpt has its file's name and header row, and about ``size`` bytes of XML. Rows keep their
+    numbers.
+    """
+    cut = partial(xlsx.cut_workbooks, size=size)
+    contents = books.select("file_name", "file_bytes")
+    excerpts = contents.mapInArrow(cut, from_arrow_schema(xlsx.EXCERPT_SCHEMA)).select(
+        F.xxhash64("file_name", "excerpt").alias("file_id"),
+        "file_name",
+        _kind_of("file_name"),
+        "file_bytes",
+    )
+    return excerpts.repartition(task_count(books.sparkSession), "file_id")
+
+
 def folder_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The .xlsx files below a folder, named by their relative paths and numbered in that order.
 
@@ -118,6 +137,10 @@ def listed(names: Column) -> Column:
     return F.nullif(F.array_join(F.sort_array(names), ", "), F.lit(""))
 
 
+def _kind_of(path: str) -> Column:
+    return F.regexp_extract(path, r"([^/]*)\.xlsx$", 1).alias("kind")
+
+
 def _fail_on(fault: Column) -> Column:
     """Null where there is no fault; otherwise an error that names the file and the fault."""
     return F.when(F.isnotnull(fault), F.raise_error(F.concat_ws(": ", "file_name", fault)))

@@ -7,12 +7,13 @@ from collections.abc import Collection, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType
 
 from casetally.functions.cells import row_xml, stored_cell
 from casetally.functions.constants import array_of
 from casetally.functions.ratios import quotient
-from casetally.operators.rows import number_within
+from casetally.operators.rows import number_within, stack
 from casetally.session import task_count
 from casetally.sources import files, xlsx
 from casetally.sources.scratch import materialize
@@ -20,7 +21,9 @@ from casetally.sources.scratch import materialize
 # The first row of a sheet holds the headers.
 DATA_ROWS_PER_SHEET = xlsx.SHEET_ROWS - 1
 
-_CONTINUATION = r"(.*)\.part(\d+)\.xlsx$"
+_ROWS_PER_BLOCK = 2_000
+_PART_SUFFIX = r"\.part(\d+)\.xlsx$"
+_CONTINUATION = f"(.*){_PART_SUFFIX}"
 
 
 def write_workbooks(
@@ -32,6 +35,7 @@ def write_workbooks(
     *,
     always: Collection[str] = (),
     ordered_across_files: bool = False,
+    numbered: bool = False,
     rows_per_sheet: int = DATA_ROWS_PER_SHEET,
 ) -> list[str]:
     """Write the columns ``headers`` of each row to ``<folder>/<book>.xlsx``; return the files.
@@ -40,6 +44,9 @@ def write_workbooks(
     Every sheet is sorted by ``order``. With ``ordered_across_files`` the parts follow that order
     too, which costs a further shuffle and needs an order with few ties. The books ``always`` are
     written even without rows. Parts left by an earlier, longer run are reduced to their header row.
+
+    ``numbered`` says that ``order`` names one column that counts each book's rows from 1 without
+    gaps. Every row's place is then known, so all tasks share in rendering a sheet.
     """
     if not 0 < rows_per_sheet <= DATA_ROWS_PER_SHEET or len(headers) > xlsx.SHEET_COLUMNS:
         raise ValueError(f"No sheet holds {rows_per_sheet} rows of {len(headers)} columns")
@@ -49,19 +56,26 @@ def write_workbooks(
 
     sizes = dict.fromkeys(always, 0) | dict(rows.groupBy("_book").count().collect())
     parts = {name: max(1, math.ceil(size / rows_per_sheet)) for name, size in sizes.items()}
-    if max(parts.values(), default=1) > 1:
+    if numbered:
+        (line,) = order
+        index = F.col(line) - 1
+        place = {"_part": quotient(index, rows_per_sheet) + 1, "_row": index % rows_per_sheet + 2}
+        rows = rows.withColumns(place)
+    elif max(parts.values(), default=1) > 1:
         rows = number_within(rows, ["_book"], order if ordered_across_files else [], "_line")
         rows = rows.withColumn("_part", quotient(F.col("_line") - 1, rows_per_sheet) + 1)
     else:
         rows = rows.withColumn("_part", F.lit(1))
 
     targets = _files_to_write(spark, folder, parts)
-    return _write_sheets(rows, targets, headers, order) if targets else []
+    return _write_sheets(rows, targets, headers, order, numbered) if targets else []
 
 
 def part_number(file_name: Column | str) -> Column:
     """Which of its book's files a workbook is, from 1."""
-    return F.coalesce(F.regexp_extract(file_name, _CONTINUATION, 2).try_cast("bigint"), F.lit(1))
+    # A cast that fails costs an exception, which every row of a first part would pay for.
+    digits = F.nullif(F.regexp_extract(file_name, _PART_SUFFIX, 1), F.lit(""))
+    return F.coalesce(digits.try_cast("bigint"), F.lit(1))
 
 
 def _files_to_write(spark: SparkSession, folder: str, parts: Mapping[str, int]) -> pa.Table:
@@ -76,10 +90,32 @@ def _files_to_write(spark: SparkSession, folder: str, parts: Mapping[str, int])
     return pa.Table.from_pylist(records)
 
 
+def _in_sheet_order(
+    rows: DataFrame, order: Sequence[Column | str], sheets: int, numbered: bool
+) -> DataFrame:
+    """Give rows their ``_row`` and ``_block``, and sort each block's rows within one task.
+
+    Rows that have their number already are shared by all tasks. The others meet sheet by sheet.
+    """
+    tasks, block = task_count(rows.sparkSession), quotient(F.col("_row"), _ROWS_PER_BLOCK)
+    if numbered:
+        rows = rows.withColumn("_row", F.when(F.col("_is_header"), 1).otherwise(F.col("_row")))
+        rows = rows.withColumn("_block", block).repartition(tasks, "_file", "_block")
+    else:
+        sheet = Window.partitionBy("_file").orderBy(F.desc_nulls_last("_is_header"), *order)
+        rows = rows.repartitionById(min(sheets, tasks), "_file")
+        rows = rows.withColumn("_row", F.row_number().over(sheet)).withColumn("_block", block)
+    return rows.sortWithinPartitions("_file", "_row")
+
+
 def _write_sheets(
-    rows: DataFrame, targets: pa.Table, headers: Mapping[str, str], order: Sequence[Column | str]
+    rows: DataFrame,
+    targets: pa.Table,
+    headers: Mapping[str, str],
+    order: Sequence[Column | str],
+    numbered: bool,
 ) -> list[str]:
-    """Deal the files out to tasks, and stream each one's header row and sorted rows into it."""
+    """Render rows into compressed blocks, and stream each file's blocks into it in one task."""
     spark, letters = rows.sparkSession, ["A"]
     while len(letters) < len(headers):
         letters.append(xlsx.next_column(letters[-1]))
@@ -88,17 +124,18 @@ def _write_sheets(
     cells = F.when(F.col("_is_header"), titles).otherwise(F.array(*values))
 
     places = spark.createDataFrame(targets).withColumn("_file", F.col("_file").cast("int"))
-    sheet = Window.partitionBy("_file").orderBy(F.desc_nulls_last("_is_header"), *order)
-    tasks = min(len(targets), task_count(spark))
+    header_rows = places.select("_file", F.lit(True).alias("_is_header"))
+    rows = stack(rows.join(F.broadcast(places.drop("_uri")), ["_book", "_part"]), header_rows)
     written = (
-        rows.join(F.broadcast(places), ["_book", "_part"])
-        .unionByName(places.withColumn("_is_header", F.lit(True)), allowMissingColumns=True)
-        .repartitionById(tasks, "_file")
-        .withColumn("_row", F.row_number().over(sheet))
-        .select("_file", "_row", "_uri", row_xml(cells, letters, F.col("_row")).alias("xml"))
-        .withColumn("size", F.sum(F.octet_length("xml")).over(Window.partitionBy("_file")))
-        .sortWithinPartitions("_file", "_row")
-        .select("_uri", "size", "xml")
+        _in_sheet_order(rows, order, len(targets), numbered)
+        .select("_file", "_block", row_xml(cells, letters, F.col("_row")).alias("xml"))
+        .withColumn("xml", F.col("xml").cast("binary"))
+        .mapInArrow(xlsx.pack_rows, from_arrow_schema(xlsx.BLOCK_SCHEMA))
+        .join(F.broadcast(places.select("_file", "_uri")), "_file")
+        .repartitionById(min(len(targets), task_count(spark)), "_file")
+        .withColumn("size", F.sum("size").over(Window.partitionBy("_file")))
+        .sortWithinPartitions("_file", "_block")
+        .select("_uri", "size", "packed")
         .mapInArrow(xlsx.zip_workbooks, "uri string")
     )
     return sorted(row.uri for row in written.collect())

@@ -1,13 +1,15 @@
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from casetally.cli import main
 from casetally.jobs.consolidation import consolidate
 from casetally.plans.workbooks import workbook_consolidation
-from casetally.sources.workbook_reader import folder_deliveries
-from tests.support.frames import records, tuples
+from casetally.sources.workbook_reader import folder_deliveries, sheet_records
+from tests.support.frames import final_plan, records, tuples
 from tests.support.sheets import examine, package, read_cells, saved, workbook
 
 
@@ -57,6 +59,24 @@ def test_types_survive_across_column_orders_date_systems_and_parts(spark, tmp_pa
     assert tuples(quarantine, "file_name") == [("d/notas 1.0.xlsx",)]
 
 
+def test_several_tasks_share_one_long_workbook(spark, tmp_path, output, monkeypatch):
+    spy = Mock(wraps=sheet_records)
+    monkeypatch.setattr("casetally.jobs.consolidation.sheet_records", spy)
+    cases, note = range(1, 6_001), "nota " * 200
+    sent = {"follow_ups": workbook([["Pasta", "Nota"], *([case, note] for case in cases)])}
+    merged = consolidate(folder_deliveries(spark, saved(tmp_path / "in", sent)), output)
+    per_task = sheet_records(*spy.call_args.args).groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in records(per_task)) < len(cases)
+    assert "Broadcast" not in final_plan(merged)
+
+    found = records(merged)
+    assert sorted((row["line_no"], row["numbers"], row["texts"]) for row in found) == [
+        (case, [("Pasta", case)], [("Nota", note)]) for case in cases
+    ]
+    sheet = read_cells(Path(output, "consolidated", "follow_ups.xlsx").read_bytes())
+    assert [(at, row["A"]) for at, row in sheet.items()] == list(enumerate(["Pasta", *cases], 1))
+
+
 def test_a_rerun_replaces_the_workbooks(spark, tmp_path, output):
     for run, (kind, rows) in enumerate([("follow_ups", 2), ("other", 1)]):
         sent = saved(tmp_path / f"in{run}", {kind: workbook([["Pasta"], [1]])})

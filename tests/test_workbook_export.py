@@ -6,14 +6,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from casetally.jobs.workbooks import EXTRACT_COLUMNS, export_extracts, export_ledger
 from casetally.operators.closures import follow_up_closures
 from casetally.sources.intake import Intake
-from casetally.sources.workbook_reader import read_sheets, workbook_files
-from casetally.sources.workbook_writer import part_number
+from casetally.sources.workbook_reader import in_excerpts, read_sheets, workbook_files
+from casetally.sources.workbook_writer import part_number, write_workbooks
 from casetally.sources.xlsx import next_column
 from tests.support.frames import arrow_table, frame, tuples
 from tests.support.sheets import read_cells, saved, workbook
@@ -110,6 +110,24 @@ def test_extra_follow_up_columns_keep_their_types(spark, tmp_path, output):
     assert 's="2"><v>44225.5<' in sheet and 's="0"><v>1.5<' in sheet
 
 
+@pytest.mark.parametrize("size", [5, 300, 10_000])
+def test_excerpts_hold_every_row_once_wherever_they_are_cut(spark, output, size):
+    teams = ["</row>", "ação 🙂", None, "</sheetData></worksheet>", " G1 "]
+    rows = spark.createDataFrame(list(enumerate(teams, 1)), "line bigint, team string")
+    headers, options = {"team": "Grupo"}, {"always": ["b"], "numbered": True, "rows_per_sheet": 3}
+    written = write_workbooks(rows, output, F.lit("a"), headers, ["line"], **options)
+    read = read_sheets(in_excerpts(workbook_files(spark, *written), size), headers)
+    assert tuples(read.select(part_number("file_name").alias("part"), "sheet_row", "team")) == [
+        (index // 3 + 1, index % 3 + 2, team) for index, team in enumerate(teams) if team
+    ]
+
+
+def test_a_workbook_from_elsewhere_is_not_cut(spark, tmp_path):
+    sent = saved(tmp_path / "in", {"follow_ups": workbook([["Grupo"], ["G1"]])})
+    with pytest.raises(PythonException, match="that this library wrote"):
+        in_excerpts(workbook_files(spark, sent)).collect()
+
+
 def test_a_sheet_cannot_be_made_longer_than_the_format_allows(spark, output):
     with pytest.raises(ValueError, match="No sheet holds"):
         export_ledger(frame(spark, "stage,closed_date"), output, rows_per_sheet=2**20)
