@@ -1,14 +1,36 @@
 """Parquet sinks for results that a rerun replaces, whole or partition by partition."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from casetally.session import side_by_side
 from casetally.sources import files
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES_PER_TASK = 16
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task that writes to a few partitions keeps a file open for each.
+
+    It would otherwise sort all its rows by partition first, and decoded rows take many times the
+    room of their file. A task that meets many partitions still sorts the rest of its rows.
+    """
+    own = spark.conf.get(_OPEN_FILES_SETTING, None)
+    spark.conf.set(_OPEN_FILES_SETTING, max(int(own or 0), _OPEN_FILES_PER_TASK))
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(_OPEN_FILES_SETTING)
+        else:
+            spark.conf.set(_OPEN_FILES_SETTING, own)
+
 
 def replace_table(
     rows: DataFrame, path: str, partition_by: str | None = None, *, mark_success: bool = True

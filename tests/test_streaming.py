@@ -19,6 +19,7 @@ from tests.support import messy
 from tests.support.frames import arrow_table, assert_same_rows, lines, run_sql, tuples
 from tests.support.sheets import workbook
 from tests.support.stops import stop_at_marker
+from tests.support.tasks import task_metrics
 
 
 @pytest.fixture(scope="module")
@@ -144,6 +145,21 @@ def test_a_file_without_a_required_column_stops_its_batch(spark, folder, output,
     assert_same_rows(tuples(job.read()), tuples(run_sql(folder, statement)))
 
 
+@pytest.mark.parametrize("name", ["ledger"])
+def test_exports_are_copied_without_being_held_in_memory(spark, folder, tmp_path, output, name):
+    job, settings = JOBS[name][0](spark, output, folder), spark.conf.getAll
+    job.store_batch = job.with_previous_export
+    tasks = task_metrics(spark, tmp_path / "log", lambda: replay(job, folder))
+    copying = [task for task in tasks if task["Output Metrics"]["Records Written"]]
+    assert {task["Peak Execution Memory"] for task in copying} == {0}
+    assert spark.conf.getAll == settings
+
+    delivered = spark.read.parquet(f"{output}/inbox/backlog_history")
+    assert tuples(delivered.select("delivery").distinct()) == [(0,), (1,), (2,)]
+    history = read_table(spark, folder, "backlog_history")
+    assert tuples(delivered.drop("delivery")) == tuples(history)
+
+
 def test_only_the_last_two_of_ten_daily_exports_stay_live(spark, folder, output):
     job = exports.ClosureLedgerStream(spark, output)
     history = read_table(spark, folder, "backlog_history")
