@@ -1,36 +1,14 @@
 """Parquet sinks for results that a rerun replaces, whole or partition by partition."""
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from casetally.session import side_by_side
 from casetally.sources import files
 
-_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-_OPEN_FILES_PER_TASK = 16
-
-
-@contextmanager
-def unsorted_writes(spark: SparkSession) -> Iterator[None]:
-    """Within the block, a task that writes to a few partitions keeps a file open for each.
-
-    It would otherwise sort all its rows by partition first, and decoded rows take many times the
-    room of their file. A task that meets many partitions still sorts the rest of its rows.
-    """
-    own = spark.conf.get(_OPEN_FILES_SETTING, None)
-    spark.conf.set(_OPEN_FILES_SETTING, max(int(own or 0), _OPEN_FILES_PER_TASK))
-    try:
-        yield
-    finally:
-        if own is None:
-            spark.conf.unset(_OPEN_FILES_SETTING)
-        else:
-            spark.conf.set(_OPEN_FILES_SETTING, own)
-
 
 def replace_table(
     rows: DataFrame, path: str, partition_by: str | None = None, *, mark_success: bool = True
@@ -41,6 +19,24 @@ def replace_table(
     writer.parquet(path, partitionBy=partition_by)
 
 
+def replace_table_unsorted(
+    rows: DataFrame, path: str, column: str, values: Iterable[object]
+) -> None:
+    """Overwrite all of a table that is partitioned by a few plain ``values``, in one pass each.
+
+    In a single pass every task would sort all its rows by partition first, and decoded rows take
+    many times the room of their file.
+    """
+    nothing = rows.limit(0)
+    replace_table(nothing, path, column, mark_success=False)
+    for value in values:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        own = rows.where(rows[column].eqNullSafe(value)).drop(column)
+        replace_table(own, f"{path}/{column}={name}", mark_success=False)
+    last = nothing.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    last.parquet(path, mode="append", partitionBy=column)
+
+
 def store(rows: DataFrame, folder: str, table: str) -> DataFrame:
     """Replace the table ``<folder>/<table>`` and return its stored rows."""
     if not re.fullmatch(r"\w[\w. -]*", table):

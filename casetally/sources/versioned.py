@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.sources import files
-from casetally.sources.parquet import replace_table
+from casetally.sources.parquet import replace_table, replace_table_unsorted
 
 # This many added parts of one generation are merged into one of the next.
 _PARTS_PER_GENERATION = 8
@@ -68,13 +68,26 @@ class VersionedTable:
             absorbed += peers
 
     def replace_parts(
-        self, version: int, rows: DataFrame, part: Column, parts: Collection[str] = ()
+        self,
+        version: int,
+        rows: DataFrame,
+        part: Column,
+        parts: Collection[str] = (),
+        *,
+        filled: Collection[str] | None = None,
     ) -> None:
-        """Replace the parts into which ``rows`` fall, and retire the others of ``parts``."""
+        """Replace the parts into which ``rows`` fall, and retire the others of ``parts``.
+
+        If the rows fall into a few known parts, name all of those in ``filled`` to save a sort.
+        """
         manifest, name = self._manifest(), f"version={version}"
         if version <= manifest["version"]:
             return
-        replace_table(rows.withColumn("part", part), f"{self.root}/{name}", "part")
+        rows = rows.withColumn("part", part)
+        if filled is None:
+            replace_table(rows, f"{self.root}/{name}", "part")
+        else:
+            replace_table_unsorted(rows, f"{self.root}/{name}", "part", filled)
         current = {part: path for part, path in manifest["parts"].items() if part not in parts}
         for path in files.find(self.spark, self.root, f"{name}/part=*"):
             current[path.split("/part=")[1]] = path

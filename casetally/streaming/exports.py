@@ -13,7 +13,6 @@ from casetally.operators.rows import expand_copies, stack
 from casetally.operators.work_plan import archive_status
 from casetally.rules import DEFAULT_RULES, ITEM, Rules
 from casetally.sources.ledger import Ledger
-from casetally.sources.parquet import unsorted_writes
 from casetally.sources.tables import schema_of
 from casetally.streaming.job import StreamJob
 
@@ -50,8 +49,8 @@ class ExportComparison(StreamJob):
 
         last_two = batch.where(among_days("snapshot_date", days[-2:]))
         own_part = F.concat_ws("_", "snapshot_date", F.lit(batch_no))
-        with unsorted_writes(batch.sparkSession):
-            kept.replace_parts(batch_no, last_two, own_part, earlier.keys() - needed)
+        filled = [f"{day}_{batch_no}" for day in days[-2:]]
+        kept.replace_parts(batch_no, last_two, own_part, earlier.keys() - needed, filled=filled)
         return Archive(stack(kept.read(needed), batch), {start, *days})
 
 

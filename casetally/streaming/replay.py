@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.sources import files
-from casetally.sources.parquet import replace_table, unsorted_writes
+from casetally.sources.parquet import replace_table_unsorted
 from casetally.sources.tables import read_table
 from casetally.streaming.job import StreamJob
 
@@ -29,8 +29,9 @@ def replay(job: StreamJob, folder: str, deliveries: int = 3) -> DataFrame:
         if not files.exists(spark, f"{waiting}/{table}/{files.SUCCESS_MARKER}"):
             rows = read_table(spark, folder, table)
             number = delivery_number(rows, ARRIVAL_ORDER[table], deliveries)
-            with unsorted_writes(spark):
-                replace_table(rows.withColumn("delivery", number), f"{waiting}/{table}", "delivery")
+            rows = rows.withColumn("delivery", number)
+            filled = [row.delivery for row in rows.select("delivery").distinct().collect()]
+            replace_table_unsorted(rows, f"{waiting}/{table}", "delivery", filled)
 
     query = job.writer(*job.streams(inbox)).start()
     try:
