@@ -1,7 +1,10 @@
 """Jobs that compare backlog exports as they arrive, in date order."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from casetally.operators.rows import expand_copies, stack
 from casetally.operators.work_plan import archive_status
 from casetally.rules import DEFAULT_RULES, ITEM, Rules
 from casetally.sources.ledger import Ledger
+from casetally.sources.scratch import materialize, scratch_scope
 from casetally.sources.tables import schema_of
 from casetally.streaming.job import StreamJob
 
@@ -58,10 +62,13 @@ class ClosureLedgerStream(ExportComparison):
     """Adds a day's closures to a ledger of its own when the next export arrives."""
 
     def store_batch(self, batch: DataFrame, batch_no: int) -> None:
-        archive = self.with_previous_export(batch, batch_no)
-        if len(archive.days) > 1:
-            closures = expand_copies(tally_archive_closures(archive, self.rules))
-            Ledger(self.spark, self.output).replace_days(closures, archive.days[:-1])
+        with _read_once(batch), scratch_scope(self.spark):
+            archive = self.with_previous_export(batch, batch_no)
+            if len(archive.days) > 1:
+                # Expanding reads its input twice, which would repeat the comparison.
+                tallied = materialize(tally_archive_closures(archive, self.rules), "closures")
+                closures = expand_copies(tallied)
+                Ledger(self.spark, self.output).replace_days(closures, archive.days[:-1])
 
     def read(self) -> DataFrame:
         return Ledger(self.spark, self.output).read()
@@ -92,3 +99,17 @@ class TeamAdherenceStream(ExportComparison):
 
     def read(self) -> DataFrame:
         return self.scores.read()
+
+
+@contextmanager
+def _read_once(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch on the executors' disks, from its first use until the end of the block.
+
+    Spark pushes neither filters nor column lists into a stream's batch, so every use would read
+    and check all of its files again. A batch can be of any size, so none of it is kept in memory.
+    """
+    batch.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        batch.unpersist()

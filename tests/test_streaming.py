@@ -16,7 +16,16 @@ from casetally.streaming.replay import ARRIVAL_ORDER, delivery_number, replay
 from casetally.streaming.work_plan import PlanUpsertStream
 from casetally.streaming.workbooks import WorkbookLandingStream
 from tests.support import messy
-from tests.support.frames import arrow_table, assert_same_rows, lines, run_sql, tuples
+from tests.support.frames import (
+    arrow_table,
+    assert_same_rows,
+    file_names,
+    frame,
+    lines,
+    run_sql,
+    settings,
+    tuples,
+)
 from tests.support.sheets import workbook
 from tests.support.stops import stop_at_marker
 from tests.support.tasks import task_metrics
@@ -160,6 +169,52 @@ def test_exports_are_copied_without_being_held_in_memory(spark, folder, tmp_path
     assert tuples(delivered.drop("delivery")) == tuples(history)
 
 
+@pytest.mark.parametrize("name", ["ledger"])
+def test_arriving_exports_are_read_and_compared_once(spark, folder, tmp_path, output, name):
+    make_job, statement, _ = JOBS[name]
+    job, history = make_job(spark, output, folder), read_table(spark, folder, "backlog_history")
+    history.coalesce(1).write.parquet(f"{output}/inbox/backlog_history/all")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tasks = task_metrics(spark, tmp_path / "log", lambda: job.catch_up(f"{output}/inbox"))
+    assert_same_rows(tuples(job.read()), tuples(run_sql(folder, statement)))
+
+    assert [task["Input Metrics"]["Records Read"] for task in tasks].count(history.count()) == 1
+    fetched = sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    written = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert fetched <= written
+
+
+@pytest.mark.parametrize("name", ["ledger"])
+def test_no_working_copy_outlasts_a_stored_or_refused_batch(spark, folder, output, name):
+    def working_copies() -> tuple[set, set]:
+        scratch = file_names(spark.conf.get("spark.checkpoint.dir"))
+        return set(spark._jsc.getPersistentRDDs()), scratch
+
+    job, before = JOBS[name][0](spark, output, folder), working_copies()
+    history = read_table(spark, folder, "backlog_history")
+    deliver(job, "backlog_history", history)
+    with pytest.raises(StreamingQueryException, match="arrived after a later one"):
+        deliver(job, "backlog_history", history)
+    assert working_copies() == before
+
+
+def deliver_odd_exports(job) -> None:
+    """Two exports with null keys, null phases and repeats, and an empty file between them."""
+    request, (first, second) = "Solicitação", messy.EXPORT_DAYS[:2]
+    earlier = [(None, request), (1, request), (1, request), (2, request), (3, request), (4, None)]
+    later = [(1, "Análise")] * 150 + [(2, request), (2, None), (3, request), (3, request)]
+    for day, listed in ((first, earlier), (first, []), (second, later)):
+        rows = ({"case_id": case, "phase": phase, "snapshot_date": day} for case, phase in listed)
+        export = arrow_table(rows, LAYOUTS["backlog_history"].columns)
+        deliver(job, "backlog_history", frame(job.spark, export))
+
+
+def test_the_ledger_keeps_null_keys_and_every_repeat(spark, output):
+    job = exports.ClosureLedgerStream(spark, output)
+    deliver_odd_exports(job)
+    assert tuples(job.read().groupBy("case_id").count()) == [(1, 300), (2, 1), (None, 1)]
+
+
 def test_only_the_last_two_of_ten_daily_exports_stay_live(spark, folder, output):
     job = exports.ClosureLedgerStream(spark, output)
     history = read_table(spark, folder, "backlog_history")
