@@ -169,7 +169,7 @@ def test_exports_are_copied_without_being_held_in_memory(spark, folder, tmp_path
     assert tuples(delivered.drop("delivery")) == tuples(history)
 
 
-@pytest.mark.parametrize("name", ["ledger"])
+@pytest.mark.parametrize("name", ["ledger", "adherence"])
 def test_arriving_exports_are_read_and_compared_once(spark, folder, tmp_path, output, name):
     make_job, statement, _ = JOBS[name]
     job, history = make_job(spark, output, folder), read_table(spark, folder, "backlog_history")
@@ -184,7 +184,7 @@ def test_arriving_exports_are_read_and_compared_once(spark, folder, tmp_path, ou
     assert fetched <= written
 
 
-@pytest.mark.parametrize("name", ["ledger"])
+@pytest.mark.parametrize("name", ["ledger", "adherence"])
 def test_no_working_copy_outlasts_a_stored_or_refused_batch(spark, folder, output, name):
     def working_copies() -> tuple[set, set]:
         scratch = file_names(spark.conf.get("spark.checkpoint.dir"))
@@ -215,6 +215,20 @@ def test_the_ledger_keeps_null_keys_and_every_repeat(spark, output):
     assert tuples(job.read().groupBy("case_id").count()) == [(1, 300), (2, 1), (None, 1)]
 
 
+def test_adherence_counts_a_repeated_request_once_and_none_without_a_case(spark, output):
+    slot = {"phase": "Solicitação", "plan_date": messy.EXPORT_DAYS[0]}
+    planned = [("a", 1), ("a", 1), ("a", 3), ("b", 2), ("c", None), (None, 4)]
+    rows = (
+        slot | {"row_seq": number, "team": team, "case_id": case}
+        for number, (team, case) in enumerate(planned)
+    )
+    plan = frame(spark, arrow_table(rows, LAYOUTS["work_plan"].columns))
+    job = exports.TeamAdherenceStream(spark, output, plan)
+    deliver_odd_exports(job)
+    scores = lines(job.read(), "team", "allocated", "closed", "adherence_pct")
+    assert scores == ["a,2,1,50.0", "b,1,1,100.0", "c,0,0,"]
+
+
 def test_only_the_last_two_of_ten_daily_exports_stay_live(spark, folder, output):
     job = exports.ClosureLedgerStream(spark, output)
     history = read_table(spark, folder, "backlog_history")
