Shuffle the plan once in plan_duplicate_audit

Symptom: Listing the dropped duplicates of a 25 MB plan shuffled 164 MB.
Evidence: Most slots hold one row, so aggregating the winners reduced almost nothing and shuffled 92 MB. The join back then shuffled the plan again (67 MB) and the winners (5 MB).
Fix: Find each slot's winner in a window after a single shuffle. A small count per bucket of slots finds the hot ones, which keep the aggregation and join so that they can be split over tasks.
Effect: at 1 GB of input CPU 491 -> 341 s, shuffle 1.72 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.39 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1537 -> 1112 s, shuffle 10.30 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.36 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 638 -> 302 MB; with hot keys, at 1 GB of input CPU 426 -> 390 s, shuffle 1.70 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.39 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -9,8 +9,8 @@ from casetally.functions.constants import array_of
 from casetally.functions.labels import folded
 from casetally.operators.archive import Archive
 from casetally.operators.joins import join_on
-from casetally.operators.rows import stack
-from casetally.operators.work_plan import best_row
+from casetally.operators.rows import has_hot_key, stack
+from casetally.operators.work_plan import best_row, precedence
 from casetally.rules import DEFAULT_RULES, ITEM, PLAN_SLOT, REQUEST, Rules
 from casetally.sources.scratch import materialize
 
@@ -87,18 +87,13 @@ def with_plan_faults(plan: DataFrame) -> DataFrame:
 
 def dropped_duplicates(plan: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows that duplicate removal drops from a normalized plan, and what beat each of them."""
-    winners = (
-        plan.groupBy(*PLAN_SLOT)
-        .agg(best_row("row_seq", "phase", "due_date").alias("kept"), F.count("*").alias("rivals"))
-        .where("rivals > 1")
-    )
     decided_by = (
         F.when(~F.equal_null("phase", "kept.phase"), "phase")
         .when(~F.equal_null("due_date", "kept.due_date"), "due_date")
         .otherwise("row_seq")
     )
     return (
-        join_on(plan, winners, PLAN_SLOT, "inner")
+        _with_kept_row(plan)
         .where("row_seq != kept.row_seq")
         .select(
             "row_seq",
@@ -236,6 +231,26 @@ def follow_up_reconciliation(
     return requests.withColumn("status", status)
 
 
+def _with_kept_row(plan: DataFrame) -> DataFrame:
+    """Each plan row's slot and deciding columns, with those of the slot's winner in ``kept``.
+
+    A window needs a single shuffle, but holds a slot in one task. So hot slots are aggregated and
+    joined back, which can be split over tasks.
+    """
+    deciding = ("row_seq", "phase", "due_date")
+    rows = plan.select(*PLAN_SLOT, *deciding)
+    is_hot = has_hot_key(rows, PLAN_SLOT)
+
+    best_first = Window.partitionBy(*PLAN_SLOT).orderBy(*map(F.desc_nulls_last, precedence()))
+    kept = F.struct(*(F.first(name).over(best_first).alias(name) for name in deciding))
+    # Dealing the rows out first keeps the derived sort columns out of the shuffle.
+    usual = rows.where(~is_hot).repartition(*PLAN_SLOT).withColumn("kept", kept)
+
+    hot = rows.where(is_hot)
+    winners = hot.groupBy(*PLAN_SLOT).agg(best_row(*deciding).alias("kept"))
+    return stack(usual, join_on(hot, winners, PLAN_SLOT, "inner"))
+
+
 def _present(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     return [name for name in columns if name in rows.columns]
 

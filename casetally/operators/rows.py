@@ -17,6 +17,7 @@ COPIES = "_copies"
 
 _COPIES_IN_PLACE = 100
 _COPIES_PER_CHUNK = 100_000
+_BUCKETS_PER_TASK = 16
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -30,6 +31,20 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key may have too many rows to be gathered in one task. Never null.
+
+    Rows are counted per bucket of keys, so what is shuffled and collected is bounded by the number
+    of tasks. A bucket is hot beyond twice its even share; no key of another bucket can fill more
+    than a small part of a task.
+    """
+    buckets = _BUCKETS_PER_TASK * task_count(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = 2 * sum(sizes.values()) / buckets
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
 def copies(rows: DataFrame) -> Column:
     """How many rows each row stands for."""
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1)

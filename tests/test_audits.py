@@ -1,7 +1,19 @@
-"""Audits of inputs whose columns are not the usual ones."""
+"""Audits of inputs whose columns, values or keys are not the usual ones."""
+
+import pytest
 
 from casetally.operators import audits
-from tests.support.frames import frame, lines
+from casetally.operators.rows import has_hot_key
+from casetally.rules import PLAN_SLOT
+from tests.support.frames import expected, frame, lines, settings, tuples
+from tests.support.tasks import task_metrics
+
+SMALL_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def test_each_table_is_profiled_on_the_columns_that_it_has(spark):
@@ -18,3 +30,74 @@ def test_labels_are_pooled_whatever_else_the_tables_hold(spark):
         frame(spark, "phase\nanalise").selectExpr("phase", "array(1) AS due_date"),
     ]
     assert lines(audits.label_variants(tables)) == ["phase,analise,Análise,1,2"]
+
+
+def long_plan(spark, case_id: str):
+    """60,000 plan rows whose slots differ only in ``case_id``, an expression of ``id``."""
+    plan = spark.range(60_000, numPartitions=8).selectExpr(
+        "id AS row_seq",
+        f"{case_id} AS case_id",
+        "string(NULL) AS request_type",
+        "DATE '2021-01-29' AS plan_date",
+        "CAST(NULL AS timestamp_ntz) AS entry_ts",
+        "string(NULL) AS assignee",
+        "'Solicitação' AS phase",
+        "date(NULL) AS due_date",
+    )
+    # As in a stored table, the optimizer must not know which columns are constant.
+    return plan.localCheckpoint()
+
+
+def test_plan_rows_are_shuffled_once_to_find_duplicates(spark, tmp_path):
+    plan, found = long_plan(spark, "id % 59000"), []
+    with settings(spark, SMALL_TASKS):
+        tasks = task_metrics(
+            spark, tmp_path / "log", lambda: found.append(audits.dropped_duplicates(plan).toArrow())
+        )
+    assert tuples(*found, "row_seq", "kept_row_seq") == [(59_000 + no, no) for no in range(1000)]
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 90_000
+
+
+def test_a_hot_plan_slot_is_split_over_tasks(spark, tmp_path):
+    plan, found = long_plan(spark, "if(id % 2 = 0, NULL, id)"), []
+    with settings(spark, SMALL_TASKS):
+        tasks = task_metrics(
+            spark, tmp_path / "log", lambda: found.append(audits.dropped_duplicates(plan).toArrow())
+        )
+    assert tuples(*found, "row_seq", "kept_row_seq") == [(no, 0) for no in range(2, 60_000, 2)]
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 15_000
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_nulls_and_repeated_rows_are_judged_alike_in_hot_and_usual_slots(spark, hot):
+    odd = frame(
+        spark,
+        """
+        row_seq,case_id,phase,due_date,request_type,plan_date,entry_ts,assignee
+        1,,,2021-01-01
+        2,,Solicitação,2021-01-01
+        3,,Triagem
+        4,7,Solicitação
+        5,7,Solicitação,2021-01-02
+        5,7,Solicitação,2021-01-02
+        6,7,Solicitação,2021-01-02
+        6,7,Solicitação,2021-01-02
+        7,8
+        8,8
+        9,9,Análise
+        9,9,Análise
+        """,
+    )
+    plan = odd if hot else odd.unionByName(long_plan(spark, "id"))
+    assert tuples(odd.select(has_hot_key(plan, PLAN_SLOT)).distinct()) == [(hot,)]
+    assert lines(audits.dropped_duplicates(plan)) == expected(
+        """
+        1,,,3,phase,False
+        2,,,3,phase,True
+        4,7,,5,due_date,False
+        6,7,,5,row_seq,False
+        6,7,,5,row_seq,False
+        8,8,,7,row_seq,False
+        """
+    )
+    assert audits.dropped_duplicates(plan.limit(0)).isEmpty()

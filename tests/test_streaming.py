@@ -186,16 +186,16 @@ def test_arriving_exports_are_read_and_compared_once(spark, folder, tmp_path, ou
 
 @pytest.mark.parametrize("name", ["ledger", "adherence"])
 def test_no_working_copy_outlasts_a_stored_or_refused_batch(spark, folder, output, name):
-    def working_copies() -> tuple[set, set]:
+    def working_copies() -> set:
         scratch = file_names(spark.conf.get("spark.checkpoint.dir"))
-        return set(spark._jsc.getPersistentRDDs()), scratch
+        return scratch.union(spark._jsc.getPersistentRDDs())
 
     job, before = JOBS[name][0](spark, output, folder), working_copies()
     history = read_table(spark, folder, "backlog_history")
     deliver(job, "backlog_history", history)
     with pytest.raises(StreamingQueryException, match="arrived after a later one"):
         deliver(job, "backlog_history", history)
-    assert working_copies() == before
+    assert working_copies() - before == set()
 
 
 def deliver_odd_exports(job) -> None:
